@@ -52,7 +52,9 @@ class _Grouping:
             sized = sized.join(broadcast_if_small(volumes, self.volumes.count), end)
         expected = F.col("src_volume") / self.total * F.col("dst_volume")
         gain = F.when(F.col("src") == F.col("dst"), 0).otherwise(F.col("ends") - expected)
-        best = F.max_by("dst", F.struct(gain, "dst_volume", "dst")).alias("partner")
+        # Discounting large partners keeps a few groups from swallowing their surroundings.
+        appeal = gain / F.sqrt("dst_volume")
+        best = F.max_by("dst", F.struct(appeal, "dst_volume", "dst")).alias("partner")
         return stage(sized.groupBy(F.col("src").alias("group")).agg(best))
 
     def merged(self, labels: Stage) -> "_Grouping":

@@ -132,29 +132,26 @@ def title_casts(appearances: DataFrame) -> DataFrame:
     )
 
 
-def list_links(seats: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
-    """Every link among the memberships ``seats``, once, with its number of ``shared_titles``.
+def list_meetings(seats: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
+    """One row per title and two of its people, ``person_a`` < ``person_b``.
 
     Use this only where the links themselves are the result: it is as large as they are, though
-    spread evenly over tasks. Seats with a number of ``credits`` also give ``credit_pairs``. With
-    ``scope`` columns, each scope is a graph of its own.
+    spread evenly over tasks. ``seats`` are memberships. If they have a number of ``credits``, that
+    of ``person_b`` comes as ``credits_b``. With ``scope`` columns, each scope is its own graph.
     """
-    weighted = "credits" in seats.columns
-    weight = F.col("credits") if weighted else F.lit(1)
     group = [*scope, "title_id"]
+    own = [F.col("person_id").alias("person_b")]
+    if "credits" in seats.columns:
+        own.append(F.col("credits").alias("credits_b"))
+    firsts = seats.withColumnRenamed("person_id", "person_a")
+    met = join_in_blocks(firsts, seats.select(*group, "cast_size", *own), group, "person_b", "cast_size")
+    return met.where(F.col("person_a") < F.col("person_b"))
 
-    def side(person: str, credits: str) -> DataFrame:
-        return seats.select(
-            *group, "cast_size", F.col("person_id").alias(person), weight.alias(credits)
-        )
 
-    met = join_in_blocks(
-        side("person_a", "credits_a"), side("person_b", "credits_b"), group, "person_b", "cast_size"
-    ).where(F.col("person_a") < F.col("person_b"))
-    totals = [F.count("*").alias("shared_titles")]
-    if weighted:
-        totals.append(F.sum(F.col("credits_a") * F.col("credits_b")).alias("credit_pairs"))
-    return met.groupBy(*scope, "person_a", "person_b").agg(*totals)
+def list_links(seats: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
+    """Each pair of :func:`list_meetings` once, with its number of ``shared_titles``."""
+    pairs = list_meetings(seats, scope).groupBy(*scope, "person_a", "person_b")
+    return pairs.agg(F.count("*").alias("shared_titles"))
 
 
 def collaborator_pairs(appearances: DataFrame) -> DataFrame:
@@ -162,7 +159,9 @@ def collaborator_pairs(appearances: DataFrame) -> DataFrame:
     seats = stage(credits_per_membership(appearances)).rows
     sizes = seats.groupBy("title").agg(F.count("*").alias("cast_size"))
     titles = stage(sizes.withColumn("title_id", F.monotonically_increasing_id())).rows
-    return both_ways(list_links(seats.join(titles, "title")))
+    pairs = list_meetings(seats.join(titles, "title")).groupBy("person_a", "person_b")
+    credit_pairs = F.sum(F.col("credits") * F.col("credits_b")).alias("credit_pairs")
+    return both_ways(pairs.agg(F.count("*").alias("shared_titles"), credit_pairs))
 
 
 def adjacency_lists(graph: CastGraph) -> DataFrame:

@@ -164,7 +164,7 @@ def _add_hub_circles(
         hubs,
         members,
         reader="person_id",
-        ranking="partner",
+        ranking=["partner"],
         allowed=lambda pairs: links.strangers(pairs, "person_id", "candidate_id"),
         k=k,
     )

@@ -1,6 +1,6 @@
 """The best allowed entries of a shared ranking, without pairing every reader with all of it."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -16,33 +16,34 @@ def first_allowed(
     readers: DataFrame,
     rankings: DataFrame,
     reader: str,
-    ranking: str,
+    ranking: Sequence[str],
     allowed: Callable[[DataFrame], DataFrame],
     k: int,
 ) -> DataFrame:
-    """For each reader, the first ``k`` entries of their ranking that ``allowed`` lets through.
+    """For each reader and ranking, the first ``k`` entries that ``allowed`` lets through.
 
-    ``readers`` has one row per ``reader``, naming a ``ranking``. ``rankings`` numbers the entries
-    of each by ``position`` from 1. Readers look at a few entries first, and only those who are
-    still short read on, in growing slices, until their ranking ends. The result is exact.
+    ``readers`` has a row per ``reader`` and ranking that they read, named by the ``ranking``
+    columns. ``rankings`` numbers the entries of each by ``position`` from 1. Readers look at a few
+    entries first, and only those who are still short read on, in growing slices, until the
+    ranking ends. So the result is exact.
     """
+    key = [reader, *ranking]
     tasks = shuffle_partitions(readers.sparkSession)
-    lengths = rankings.groupBy(ranking).agg(F.max("position").alias("_length"))
     waiting = readers.withColumn("_missing", F.lit(k))
     found = []
     start, stop = 0, _GROWTH * k
     while True:
         entries = rankings.where(F.col("position").between(start + 1, stop))
-        offered = allowed(waiting.repartition(tasks, reader).join(entries, ranking))
-        best = top_per_group(offered, [reader], ["position"], k)
+        offered = allowed(waiting.repartition(tasks, reader).join(entries, list(ranking)))
+        best = top_per_group(offered, key, ["position"], k)
         found.append(stage(best.where("rank <= _missing").drop("rank", "_missing")).rows)
 
-        taken = found[-1].groupBy(reader).agg(F.count("*").alias("_taken"))
+        taken = found[-1].groupBy(*key).agg(F.count("*").alias("_taken"))
         short = stage(
-            waiting.join(taken, reader, "left")
+            waiting.join(rankings.where(F.col("position") == stop + 1), list(ranking), "semi")
+            .join(taken, key, "left")
             .withColumn("_missing", F.col("_missing") - F.coalesce("_taken", F.lit(0)))
             .where("_missing > 0")
-            .join(lengths.where(F.col("_length") > stop), ranking, "semi")
             .drop("_taken")
         )
         if not short.count:

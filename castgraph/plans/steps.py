@@ -6,9 +6,11 @@ When a report surprises, these show where a person or a title was lost or gained
 from pyspark.sql import DataFrame, SparkSession
 
 from castgraph.defaults import ACTORS, ACTRESSES, ORIGIN_NAME
-from castgraph.operators import cleaning, graph, identity, reach, traversal
+from castgraph.jobs import reports
+from castgraph.operators import cleaning, graph, identity, reach, report, traversal
 from castgraph.plans.inputs import list_records
 from castgraph.sources.tables import read_table
+from castgraph.workspace import scratch_path, stage
 
 _PROFILE = ["cohort", "record_no", "name", "credits"]
 
@@ -145,6 +147,19 @@ def numbered_roster(spark: SparkSession, data_dir: str) -> DataFrame:
     return reach.numbered_roster(people_at_distance(spark, data_dir))
 
 
+def report_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The report on the lists as numbered lines."""
+    network, people = _graph_and_people(spark, data_dir)
+    figures = report.report_figures(network, traversal.labelled_distances(network, people))
+    return report.report_lines(stage(figures).rows)
+
+
+def write_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The text of that report, read back from the files that were written."""
+    lines = stage(report_lines(spark, data_dir)).rows
+    return spark.read.text(reports.write_report(lines, scratch_path(spark, "report"))).toDF("line")
+
+
 def _filmographies(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     cleaned = cleaning.clean_records(read_table(spark, data_dir, table))
     return cleaning.drop_creditless(cleaned).select("record_no", "name", "titles")

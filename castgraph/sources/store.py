@@ -84,22 +84,20 @@ class BatchTable:
         versions = _live_versions(self._spark, self._path)
         return versions[-1].number if versions else -1
 
-    def read(self, before: int | None = None) -> DataFrame:
-        """The current rows, or the rows as they were before the given batch."""
+    def read(self, before: int | None = None, matching: DataFrame | None = None) -> DataFrame:
+        """The current rows, or the rows as they were before the given batch.
+
+        ``matching`` holds values of some key columns. Only rows with those values are returned,
+        and only those are shuffled to find their latest version.
+        """
         versions = _live_versions(self._spark, self._path, before)
         rows = self._scan(versions)
+        if matching is not None:
+            rows = rows.join(matching, matching.columns, "semi").select(*rows.columns)
         if self._key and len(versions) > 1:
             rows = self._latest(rows)
         return rows.drop("_batch")
 
-    def read_matching(self, wanted: DataFrame, before: int) -> DataFrame:
-        """Like :meth:`read`, for the rows that match ``wanted`` in its (key) columns.
-
-        The rows are picked before versions are reconciled, so only the matches are aggregated.
-        """
-        rows = self._scan(_live_versions(self._spark, self._path, before))
-        return self._latest(rows.join(wanted, wanted.columns, "semi")).drop("_batch")
-
     def write(self, rows: DataFrame, batch: int) -> None:
         """Append or upsert the rows of a batch, unless an earlier attempt already did."""
         versions = _live_versions(self._spark, self._path)
