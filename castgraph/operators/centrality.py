@@ -1,12 +1,11 @@
-"""Who matters in the network: counts of shortest chains, betweenness, PageRank and cores."""
+"""Who matters in the network: counts of shortest chains, betweenness and PageRank."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from castgraph.defaults import MAX_HOPS
 from castgraph.operators.frames import stack
 from castgraph.operators.graph import CastGraph
-from castgraph.operators.joins import broadcast_if_small
 from castgraph.operators.links import Links
 from castgraph.operators.traversal import single_seed
 from castgraph.workspace import Stage, stage
@@ -64,25 +63,24 @@ def pagerank(graph: CastGraph, damping: float = 0.85, tolerance: float = 0.01) -
     """Each linked person's PageRank ``score``, provably within ``tolerance`` of its exact value.
 
     Chebyshev acceleration, valid because links run both ways, needs about a third of the steps of
-    plain power iteration. The loop ends when the residual bounds every person's relative error.
+    plain power iteration: each new ``guess`` overshoots from the ``earlier`` one through the score
+    of the last. The loop ends when the residual bounds every person's relative error.
     """
     links = Links(graph)
-    people = max(links.homes.count, 1)
-    teleport = (1 - damping) / people
+    degrees = stage(links.degrees(), total=F.sum("degree"))
+    teleport = (1 - damping) / max(degrees.count, 1)
     guess, earlier, score, degree = map(F.col, ("guess", "earlier", "score", "degree"))
-    residual = F.abs(score - earlier)
-    # The residual bounds the error both relative to the teleport share and relative to the degree.
-    error = F.least(
-        F.max(residual) / teleport,
-        F.max(residual / degree) * F.max(degree / F.greatest(score, F.lit(teleport))) / (1 - damping),
-    )
-    state = stage(links.degrees().withColumns(dict.fromkeys(["guess", "earlier"], F.lit(1 / people))))
+    error = _relative_error_bound(F.abs(score - earlier), teleport, damping)
+
+    by_degree = degree / (degrees.metrics["total"] or 1)
+    state = Stage(degrees.rows.withColumns({"guess": by_degree, "earlier": by_degree}), degrees.count)
     weight, next_weight = 1.0, 2 / (2 - damping**2)
     with links.pinned():
         while True:
             shares = state.rows.select("person_id", (guess / degree).alias("inflow"))
             stepped = (
-                state.rows.join(links.neighbour_sums(shares, state.count), "person_id")
+                links.neighbour_sums(shares, state.count)
+                .join(state.rows, "person_id")
                 .withColumn("score", teleport + damping * F.col("inflow"))
                 .withColumns({"guess": earlier + weight * (score - earlier), "earlier": guess})
             )
@@ -93,47 +91,13 @@ def pagerank(graph: CastGraph, damping: float = 0.85, tolerance: float = 0.01) -
             weight, next_weight = next_weight, 1 / (1 - damping**2 * next_weight / 4)
 
 
-def core_numbers(graph: CastGraph) -> DataFrame:
-    """Each linked person's exact ``core`` number.
+def _relative_error_bound(residual: Column, teleport: float, damping: float) -> Column:
+    """The better of two bounds on every score's relative error, as an aggregate.
 
-    Starting from the degree, everyone's value falls to the largest k such that k of their
-    neighbours have at least k (Montresor, De Pellegrini and Miorandi, 2013). Nobody falls below
-    the *floor* that their largest cast gives them, and those who are there need no more work.
+    A residual below some fraction of the teleport share gives an error below that fraction of the
+    score. A residual below some multiple of the degree grows by at most 1 / (1 - damping).
     """
-    links = Links(graph)
-    floors = links.graph.rows.groupBy("person_id").agg(
-        F.max("title_id").alias("home"), (F.max("cast_size") - 1).alias("floor")
-    )
-    state = stage(links.degrees().join(floors, "person_id").withColumn("core", F.col("degree")))
-    bridges = links.bridges().select(F.col("src").alias("person_id"), "dst")
-    while True:
-        supported = F.greatest("floor", "supported")
-        lowered = state.rows.join(_supported_cores(state, bridges), "person_id", "left").withColumns(
-            {"core": supported, "fell": supported < F.col("core")}
-        )
-        previous, state = state, stage(lowered.drop("supported"), fell=F.count_if("fell"))
-        previous.discard()
-        if not state.metrics["fell"]:
-            return state.rows.select("person_id", "degree", F.col("core").cast("int"))
-
-
-def _supported_cores(state: Stage, bridges: DataFrame) -> DataFrame:
-    """For those above their floor, the largest k that k of their neighbours reach."""
-    unsettled = state.rows.where("core > floor").select("person_id", "home", "floor", "core")
-    levels = state.rows.select(F.col("person_id").alias("dst"), F.col("core").alias("level"))
-    outside = (
-        bridges.join(broadcast_if_small(unsettled, state.count), "person_id")
-        .join(broadcast_if_small(levels, state.count), "dst")
-        .withColumn("count", F.lit(1))
-    )
-    at_home = unsettled.join(state.rows.groupBy("home", F.col("core").alias("level")).count(), "home")
-    histogram = (
-        stack(outside, at_home)
-        .where("level > floor")
-        .groupBy("person_id", F.least("level", "core").alias("level"))
-        .agg(F.sum("count").alias("count"))
-    )
-    # The count at home includes the person themselves.
-    others = F.sum("count").over(Window.partitionBy("person_id").orderBy(F.desc("level"))) - 1
-    reachable = histogram.withColumn("supported", F.least("level", others))
-    return reachable.groupBy("person_id").agg(F.max("supported").alias("supported"))
+    degree = F.col("degree")
+    degree_per_score = F.max(degree / F.greatest("score", F.lit(teleport)))
+    by_degree = F.max(residual / degree) * degree_per_score / (1 - damping)
+    return F.least(F.max(residual) / teleport, by_degree)

@@ -15,6 +15,9 @@ from castgraph.operators.joins import broadcast_if_small
 from castgraph.operators.links import Links
 from castgraph.workspace import Stage, stage
 
+# Further steps taken per pass. Random numbers rarely keep falling for longer.
+_JUMPS = 4
+
 
 def label_components(edges: DataFrame) -> DataFrame:
     """Give each ``node`` of the edges ``(a, b)`` a ``label``: some node of its component.
@@ -90,14 +93,17 @@ def _strongest_per_pair(edges: DataFrame) -> Stage:
 
 
 def _merge_neighbours(edges: DataFrame, salt: int) -> Stage:
-    """Map each ``node`` to a ``label``: the luckiest neighbour of its luckiest neighbour."""
+    """Map each ``node`` to a ``label``, by stepping a few times to the luckiest neighbour."""
     ends = both_ways(edges.select("a", "b"), "a", "b")
-    luck = {end: F.xxhash64(F.lit(salt), end) for end in ("src", "dst")}
+    luck = {end: F.xxhash64(F.lit(f"pass {salt}"), end) for end in ("src", "dst")}
     luckier = F.when(luck["dst"] < luck["src"], F.col("dst")).otherwise(F.col("src"))
-    pick = F.min_by(luckier, F.least(*luck.values())).alias("via")
+    pick = F.min_by(luckier, F.least(*luck.values())).alias("label")
     picks = stage(ends.groupBy(F.col("src").alias("node")).agg(pick))
     onward = broadcast_if_small(picks.rows.toDF("via", "label"), picks.count)
-    return stage(picks.rows.join(onward, "via").select("node", "label"))
+    labels = picks.rows
+    for _ in range(_JUMPS):
+        labels = labels.toDF("node", "via").join(onward, "via").select("node", "label")
+    return stage(labels)
 
 
 def _rename_ends(edges: DataFrame, merged: Stage) -> DataFrame:

@@ -18,7 +18,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from castgraph.operators.frames import stack
+from castgraph.operators.frames import both_ways, stack
 from castgraph.operators.graph import CastGraph
 from castgraph.operators.joins import JoinSide, broadcast_if_small, join_in_blocks
 from castgraph.workspace import Stage, stage
@@ -46,10 +46,10 @@ class Links:
         homes = broadcast_if_small(self.homes.rows, self.homes.count)
         seats = self.graph.rows.join(homes, [*self._scope, "person_id"])
         visitors = seats.where(F.col("title_id") != F.col("home"))
-        hosts = seats.select(
-            "title_id", "cast_size", F.col("person_id").alias("host"), F.col("home").alias("venue")
+        hosts = seats.select("title_id", "cast_size", "person_id", "home").withColumnsRenamed(
+            {"person_id": "host", "home": "host_home"}
         )
-        visitor, home, host, host_home = map(F.col, ("person_id", "home", "host", "venue"))
+        visitor, home, host, host_home = map(F.col, ("person_id", "home", "host", "host_home"))
         # Of two people, the one with the larger home visits: that home cannot be the other's title.
         met = join_in_blocks(visitors, hosts, ["title_id"], "host", "cast_size").where(
             (host_home < home) | ((host_home == home) & (host < visitor))
@@ -74,33 +74,26 @@ class Links:
         if titles < 2:
             raise ValueError("Pairs that share a single title are not all listed.")
         frequent = self.ties.rows.where(F.col("shared_titles") >= titles)
-        return frequent.select("person_a", "person_b", "shared_titles")
+        return frequent.select(*self._scope, "person_a", "person_b", "shared_titles")
 
     def bridges(self) -> DataFrame:
         """The links between different homes, both ways: ``src``, ``dst`` and their homes."""
-        directions = F.array(
-            *(
-                F.struct(
-                    F.col(f"person_{src}").alias("src"),
-                    F.col(f"person_{dst}").alias("dst"),
-                    F.col(f"home_{src}").alias("src_home"),
-                    F.col(f"home_{dst}").alias("dst_home"),
-                )
-                for src, dst in ("ab", "ba")
-            )
-        )
         crossing = self.ties.rows.where(F.col("home_a") != F.col("home_b"))
-        return crossing.select(*self._scope, F.inline(directions))
+        there = crossing.select("person_a", "person_b", "home_a", "home_b")
+        back = crossing.select("person_b", "person_a", "home_b", "home_a")
+        return there.union(back).toDF("src", "dst", "src_home", "dst_home")
 
-    def residents(self, per_home: DataFrame, rows_per_home: int = 1) -> DataFrame:
-        """Hand values that belong to a ``home`` to each person who lives there."""
-        return self._by_home.join(per_home, self.graph.title_count * rows_per_home)
+    def residents(self, per_home: DataFrame) -> DataFrame:
+        """Hand the values of each ``home`` to every person who lives there."""
+        return JoinSide(self.homes.rows, "home").join(per_home, self.graph.title_count)
 
     def degrees(self) -> DataFrame:
-        """The exact ``degree`` of each linked person."""
-        housemates = self.homes.rows.groupBy("home").agg((F.count("*") - 1).alias("degree"))
-        outside = self.bridges().withColumns({"person_id": F.col("src"), "degree": F.lit(1)})
-        per_person = stack(self.residents(housemates), outside).groupBy(*self._scope, "person_id")
+        """The exact ``degree`` of each linked person: all co-stars, less those met repeatedly."""
+        met = self.graph.rows.withColumn("degree", F.col("cast_size") - 1)
+        met_again = both_ways(self.sharing(2)).withColumns(
+            {"person_id": F.col("src"), "degree": 1 - F.col("shared_titles")}
+        )
+        per_person = stack(met, met_again).groupBy(*self._scope, "person_id")
         return per_person.agg(F.sum("degree").alias("degree"))
 
     def neighbour_sums(
@@ -108,17 +101,18 @@ class Links:
     ) -> DataFrame:
         """For each person, sum every value column over the distinct people linked to them.
 
-        ``values`` has at most ``at_most`` rows, one per ``person_id`` and combination of the ``by``
-        columns, of which there are at most ``groups``. People near no value get no row or zeros.
+        Values are summed per title and handed to its cast, and whatever that counts too often is
+        taken off again. ``values`` has at most ``at_most`` rows, one per ``person_id`` and
+        combination of the ``by`` columns, of which there are at most ``groups``. People near no
+        value get no row, or zeros.
         """
         names = [name for name in values.columns if name not in ("person_id", *by)]
         sums = [F.sum(name).alias(name) for name in names]
-        per_home = self._by_person.join(values, at_most).groupBy("home", *by).agg(*sums)
-        own_share = values.withColumns({name: -F.col(name) for name in names})
-        sent = self._by_source.join(values.withColumnRenamed("person_id", "src"), at_most)
-        received = stack(
-            self.residents(per_home, groups), own_share, sent.withColumnRenamed("dst", "person_id")
+        per_title = self.graph.titles_of(values, at_most).groupBy("title_id", *by).agg(*sums)
+        taken_off = self._surplus.join(values, at_most).withColumns(
+            {"person_id": F.col("dst"), **{name: -F.col(name) * F.col("surplus") for name in names}}
         )
+        received = stack(self.graph.casts_of(per_title, groups), taken_off)
         return received.groupBy("person_id", *by).agg(*sums)
 
     def strangers(self, pairs: DataFrame, one: str, other: str) -> DataFrame:
@@ -133,18 +127,14 @@ class Links:
 
     @contextmanager
     def pinned(self) -> Iterator[None]:
-        """Within the block, repeated sums reuse the partitioned homes and bridges."""
-        with self._by_person.pinned(), self._by_home.pinned(), self._by_source.pinned():
+        """Within the block, repeated calls of :meth:`neighbour_sums` reuse partitioned tables."""
+        with self.graph.pinned(), self._surplus.pinned():
             yield
 
     @cached_property
-    def _by_person(self) -> JoinSide:
-        return JoinSide(self.homes.rows, "person_id")
-
-    @cached_property
-    def _by_home(self) -> JoinSide:
-        return JoinSide(self.homes.rows, "home")
-
-    @cached_property
-    def _by_source(self) -> JoinSide:
-        return JoinSide(self.bridges().select("src", "dst"), "src")
+    def _surplus(self) -> JoinSide:
+        """How many times too often sums over titles hand the value of ``person_id`` to ``dst``."""
+        repeats = both_ways(self.sharing(2)).select("src", "dst", F.col("shared_titles") - 1)
+        own = self.graph.rows.groupBy("person_id").count().select("person_id", "person_id", "count")
+        surplus = stage(repeats.union(own).toDF("person_id", "dst", "surplus"))
+        return JoinSide(surplus.rows, "person_id")

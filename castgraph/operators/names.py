@@ -39,7 +39,8 @@ def within_one_edit(left: DataFrame, right: DataFrame) -> DataFrame:
     (one,), (other,) = left.columns, right.columns
     return (
         _shortened_forms(left, one)
-        .join(_shortened_forms(right, other), "form")
+        # Spark underestimates exploded rows, and might otherwise broadcast them.
+        .join(_shortened_forms(right, other).hint("merge"), "form")
         .select(one, other, F.levenshtein(one, other, threshold=1).alias("edits"))
         .where("edits >= 0")
         .distinct()

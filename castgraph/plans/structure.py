@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from castgraph.operators import centrality, chains, communities, components, triangles
+from castgraph.operators import centrality, chains, communities, components, cores, triangles
 from castgraph.plans.inputs import catalogue_graph, graph_and_origin
 from castgraph.sources.tables import read_table
 
@@ -29,7 +29,7 @@ def person_pagerank(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def core_numbers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Everyone's core number, which tells the dense centre of the network from its fringe."""
-    return centrality.core_numbers(catalogue_graph(spark, data_dir))
+    return cores.core_numbers(catalogue_graph(spark, data_dir))
 
 
 def anchor_betweenness(spark: SparkSession, data_dir: str) -> DataFrame:

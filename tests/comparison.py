@@ -5,41 +5,32 @@ import os
 from datetime import datetime
 
 import duckdb
-from pyspark.sql import DataFrame
 
 from castgraph.sources.tables import SCHEMAS
+from tests.running import Outcome
 
 
-def data_dir(name: str) -> str:
-    """One of the folders of sample tables."""
-    return os.path.join(os.environ["TEST_DATA_DIR"], name)
-
-
-def run_sql(sql: str, tables: str) -> duckdb.DuckDBPyRelation:
+def run_sql(sql: str, data_dir: str) -> duckdb.DuckDBPyRelation:
     """Run a statement with every table of the folder as a view."""
     connection = duckdb.connect()
-    connection.execute("SET TimeZone = 'UTC'")
     for name in SCHEMAS:
-        path = os.path.join(tables, f"{name}.parquet")
-        if os.path.exists(path):
-            connection.read_parquet(path).create_view(name)
+        connection.read_parquet(os.path.join(data_dir, f"{name}.parquet")).create_view(name)
     return connection.sql(sql)
 
 
-def assert_matches_sql(result: DataFrame, sql: str, tables: str) -> None:
-    """Assert equal columns, types and rows, in any order and up to floating-point noise."""
-    found = result.toArrow()
-    expected = run_sql(sql, tables)
-    assert result.columns == expected.columns
-    assert duckdb.from_arrow(found).types == expected.types
-    assert_same_rows([tuple(row.values()) for row in found.to_pylist()], expected.fetchall())
+def assert_matches_sql(outcome: Outcome, sql: str) -> None:
+    """Assert equal columns, types and rows."""
+    expected = run_sql(sql, outcome.data_dir)
+    assert outcome.table.column_names == expected.columns
+    assert duckdb.connect().from_arrow(outcome.table).types == expected.types
+    assert_same_rows(outcome.rows, expected.fetchall())
 
 
 def assert_same_rows(found: list[tuple], expected: list[tuple]) -> None:
-    """Assert equal bags of rows, up to floating-point noise."""
+    """Assert equal rows, in any order and up to floating-point noise."""
     for one, other in zip(sorted(found, key=_order), sorted(expected, key=_order)):
         assert all(map(_close, one, other)), f"{one} != {other}"
-    assert len(found) == len(expected)
+    assert len(found) == len(expected), f"{len(found)} rows instead of {len(expected)}"
 
 
 def _order(row: tuple) -> list[str]:
