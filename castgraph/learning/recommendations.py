@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from castgraph.learning.forecasts import CUTOFF_YEAR
-from castgraph.operators.communities import label_people, merge_passes
+from castgraph.operators.communities import merge_homes
 from castgraph.operators.frames import number_rows, stack, top_per_group
 from castgraph.operators.graph import CastGraph, is_usable
 from castgraph.operators.links import Links
@@ -108,8 +108,8 @@ def hold_out_newest_members(appearances: DataFrame, min_cast: int = 5) -> tuple[
 
 
 def _troupes(links: Links) -> DataFrame:
-    labelled = label_people(links, merge_passes(links, _TROUPE_PASSES))
-    return labelled.withColumnRenamed("label", "troupe")
+    labelled, _ = merge_homes(links, _TROUPE_PASSES)
+    return labelled.select("person_id", F.col("label").alias("troupe"))
 
 
 def _rank_by_activity(members: DataFrame, ranking: list[str]) -> DataFrame:

@@ -2,10 +2,10 @@
 
 The first groups are the homes of :mod:`castgraph.operators.links`, which are fully linked inside.
 From then on only a table of groups and of the link counts between them is needed, and it shrinks
-with every pass.
+with every pass. Where that leaves the modularity low, single people then change sides.
 """
 
-from dataclasses import dataclass
+import itertools
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -17,40 +17,39 @@ from castgraph.operators.joins import broadcast_if_small
 from castgraph.operators.links import Links
 from castgraph.workspace import Stage, stage
 
-# Merging stops once a pass adds less than this fraction to the modularity.
+# A phase ends once a pass adds less than this fraction to the modularity.
 _WORTHWHILE_GAIN = 0.02
+# Modularity is at most 1. Above this, moving single people is not worth a pass over all links.
+_HIGH_MODULARITY = 0.7
 
 
-@dataclass(frozen=True)
 class _Grouping:
     """Link ``ends`` from each group to each other and to itself, and each group's ``volume``."""
 
-    ends: Stage
-    volumes: Stage
-
-    @classmethod
-    def of(cls, ends: DataFrame) -> "_Grouping":
+    def __init__(self, ends: DataFrame) -> None:
         inside = F.when(F.col("src") == F.col("dst"), F.col("ends")).otherwise(0)
-        summed = stage(ends.groupBy("src", "dst").agg(F.sum("ends").alias("ends")), inside=F.sum(inside))
-        volumes = summed.rows.groupBy("src").agg(F.sum("ends").alias("volume"))
-        return cls(summed, stage(volumes, total=F.sum("volume"), squares=F.sum(F.pow("volume", 2))))
-
-    @property
-    def total(self) -> int:
-        return self.volumes.metrics["total"]
+        summed = ends.groupBy("src", "dst").agg(F.sum("ends").alias("ends"))
+        self._ends = stage(summed, inside=F.sum(inside), total=F.sum("ends"))
+        volumes = self._ends.rows.groupBy("src").agg(F.sum("ends").alias("volume"))
+        self._volumes = stage(volumes, squares=F.sum(F.pow("volume", 2)))
+        self._total = self._ends.metrics["total"]
+        by_chance = self._volumes.metrics["squares"] / self._total
+        self.modularity = (self._ends.metrics["inside"] - by_chance) / self._total
 
-    @property
-    def modularity(self) -> float:
-        inside, squares = self.ends.metrics["inside"], self.volumes.metrics["squares"]
-        return inside / self.total - squares / self.total**2
+    @classmethod
+    def of_homes(cls, links: Links) -> "_Grouping":
+        sizes = links.homes.rows.groupBy("home").count()
+        inside = sizes.select("home", "home", F.col("count") * (F.col("count") - 1))
+        between = links.bridges().select("src_home", "dst_home", F.lit(1))
+        return cls(inside.union(between).toDF("src", "dst", "ends"))
 
     def best_partners(self) -> Stage:
-        """Per ``group``, the ``partner`` whose merger adds most modularity; itself if none does."""
-        sized = self.ends.rows
+        """Per ``group``, the ``partner`` it would best merge with; itself if none would pay."""
+        sized = self._ends.rows
         for end in ("src", "dst"):
-            volumes = self.volumes.rows.toDF(end, f"{end}_volume")
-            sized = sized.join(broadcast_if_small(volumes, self.volumes.count), end)
-        expected = F.col("src_volume") / self.total * F.col("dst_volume")
+            volumes = self._volumes.rows.toDF(end, f"{end}_volume")
+            sized = sized.join(broadcast_if_small(volumes, self._volumes.count), end)
+        expected = F.col("src_volume") / self._total * F.col("dst_volume")
         gain = F.when(F.col("src") == F.col("dst"), 0).otherwise(F.col("ends") - expected)
         # Discounting large partners keeps a few groups from swallowing their surroundings.
         appeal = gain / F.sqrt("dst_volume")
@@ -58,58 +57,95 @@ class _Grouping:
         return stage(sized.groupBy(F.col("src").alias("group")).agg(best))
 
     def merged(self, labels: Stage) -> "_Grouping":
-        ends = self.ends.rows
+        ends = self._ends.rows
         for end in ("src", "dst"):
             renamed = broadcast_if_small(labels.rows.toDF(end, "label"), labels.count)
             ends = ends.join(renamed, end).withColumn(end, F.col("label")).drop("label")
-        return _Grouping.of(ends)
+        return _Grouping(ends)
+
 
+def find_communities(graph: CastGraph) -> DataFrame:
+    """Each linked person's ``community_id``, its smallest member, and ``community_size``."""
+    links = Links(graph)
+    labels, modularity = merge_homes(links)
+    if links.homes.count and modularity < _HIGH_MODULARITY:
+        labels = _move_people(links, labels)
+    return name_groups(labels.select("person_id", "label"), "community")
 
-def merge_passes(links: Links, max_passes: int | None = None) -> list[Stage]:
-    """Tables that take each ``group`` to its ``label`` in the next pass, starting from homes.
 
-    At first every group follows its best partner, which shrinks the graph fast. Should that
+def merge_homes(links: Links, max_passes: int | None = None) -> tuple[DataFrame, float]:
+    """Each linked person's ``home`` and the ``label`` of their group, and the modularity reached.
+
+    In a pass every group follows its best partner, which shrinks the graph fast. Should that
     overshoot, only groups that choose each other merge, which never lowers the modularity.
     """
+    labels = links.graph.titles.select("title_id", "title_id").toDF("home", "label")
     if not links.homes.count:
-        return []
-    at_home = links.homes.rows.groupBy("home").agg(F.expr("count(*) * (count(*) - 1)").alias("ends"))
-    between = links.bridges().select("src_home", "dst_home", F.lit(1)).toDF("src", "dst", "ends")
-    grouping = _Grouping.of(stack(at_home.select("home", "home", "ends").toDF(*between.columns), between))
-
-    passes: list[Stage] = []
-    while max_passes is None or len(passes) < max_passes:
+        return links.residents(labels), 0.0
+    grouping = _Grouping.of_homes(links)
+    for _ in itertools.islice(itertools.count(), max_passes):
         partners, before = grouping.best_partners(), grouping.modularity
         for mutual_only in (False, True):
-            labels = _follow(partners, mutual_only)
-            trial = grouping.merged(labels)
+            merges = _follow(partners, mutual_only)
+            trial = grouping.merged(merges)
             if trial.modularity > before:
                 grouping = trial
-                passes.append(labels)
+                onward = broadcast_if_small(merges.rows, merges.count)
+                labels = labels.toDF("home", "group").join(onward, "group").drop("group")
                 break
-        if grouping.modularity - before <= _WORTHWHILE_GAIN * abs(grouping.modularity):
+        if not _worthwhile(before, grouping.modularity):
             break
-    return passes
-
-
-def label_people(links: Links, passes: list[Stage]) -> DataFrame:
-    """Each linked ``person_id`` with the ``label`` of their group after the given passes."""
-    labels = links.graph.titles.select(F.col("title_id").alias("home"), F.col("title_id").alias("label"))
-    for merged in passes:
-        groups = labels.withColumnRenamed("label", "group")
-        labels = groups.join(broadcast_if_small(merged.rows, merged.count), "group").drop("group")
-    return links.residents(labels).drop("home")
-
-
-def find_communities(graph: CastGraph) -> DataFrame:
-    """Each linked person's ``community_id``, its smallest member, and ``community_size``."""
-    links = Links(graph)
-    return name_groups(label_people(links, merge_passes(links)), "community")
+    return links.residents(labels), grouping.modularity
 
 
 def _follow(partners: Stage, mutual_only: bool) -> Stage:
     onward = broadcast_if_small(partners.rows.toDF("partner", "onward"), partners.count)
     couple = F.least("partner", "onward")
-    alone = F.col("group") if mutual_only else couple
-    label = F.when(F.col("onward") == F.col("group"), couple).otherwise(alone)
+    unrequited = F.col("group") if mutual_only else couple
+    label = F.when(F.col("onward") == F.col("group"), couple).otherwise(unrequited)
     return stage(partners.rows.join(onward, "partner").select("group", label.alias("label")))
+
+
+def _move_people(links: Links, labels: DataFrame) -> DataFrame:
+    """Let a random half of the people at a time change to the community that suits them best."""
+    people = stage(labels.join(links.degrees(), "person_id"), total=F.sum("degree"))
+    best = _weigh_options(links, people.rows, people.metrics["total"])
+    for attempt in itertools.count():
+        moves = F.xxhash64(F.lit(f"pass {attempt}"), "person_id") > 0
+        moved = best.rows.withColumn("label", F.when(moves, F.col("wish")).otherwise(F.col("label")))
+        trial = _weigh_options(links, moved, people.metrics["total"])
+        before, after = best.metrics["modularity"], trial.metrics["modularity"]
+        if after > before:
+            best = trial
+        if not _worthwhile(before, after):
+            break
+    return best.rows
+
+
+def _weigh_options(links: Links, people: DataFrame, total: int) -> Stage:
+    """Add the community that each person would ``wish`` for, and measure the modularity as is."""
+    settled = people.withColumnRenamed("label", "option")
+    volumes = stage(settled.groupBy("option").agg(F.sum("degree").alias("volume"))).rows
+    housemates = stage(settled.groupBy("home", "option").count()).rows
+    bridged = links.bridges().join(settled.select("person_id", "option").toDF("dst", "option"), "dst")
+    options = (
+        stack(bridged.withColumnRenamed("src", "person_id"), settled)
+        .groupBy("person_id", "option")
+        .agg(F.count("dst").alias("bridges"))
+        .join(people, "person_id")
+        .join(volumes, "option")
+        .join(housemates, ["home", "option"], "left")
+    )
+    own = (F.col("option") == F.col("label")).cast("int")
+    degree = F.col("degree")
+    linked = F.col("bridges") + F.coalesce("count", F.lit(0)) - own
+    surplus = linked - degree / total * F.col("volume")
+    per_person = options.groupBy("person_id", "home", "degree", "label").agg(
+        F.max_by("option", F.struct(surplus + own * degree / total * degree, own)).alias("wish"),
+        F.sum(own * surplus / total).alias("share"),
+    )
+    return stage(per_person, modularity=F.sum("share"))
+
+
+def _worthwhile(before: float, after: float) -> bool:
+    return after - before > _WORTHWHILE_GAIN * abs(after)

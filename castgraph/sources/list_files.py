@@ -16,6 +16,9 @@ def scan_records(
     Large plain files are read in parallel, ``.gz`` files are inflated as they are read, and a
     damaged archive fails the job. Folders named ``key=value`` add a column; files in a folder
     ``text_encoding=ISO-8859-1`` are decoded as that instead of as ``encoding``.
+
+    Spark cannot tell where a delimiter begins if it splits a file in the middle of three or more
+    line feeds, and may then read the next record twice. Compressed files are never split.
     """
     lines = spark.read.option("ignoreCorruptFiles", "false").text(path, lineSep=delimiter)
     return _decode_records(lines, encoding)

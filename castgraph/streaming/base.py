@@ -13,14 +13,6 @@ from castgraph.workspace import scratch_path, transient_stages
 FILES_PER_BATCH = 1000
 
 
-def watch_table(
-    spark: SparkSession, folder: str, table: str, files_per_batch: int = FILES_PER_BATCH
-) -> DataFrame:
-    """The Parquet files that appear in ``folder``, as a stream with the schema of ``table``."""
-    reader = spark.readStream.schema(SCHEMAS[table]).option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(folder)
-
-
 class StreamJob(ABC):
     """A stream whose checkpoint and tables all lie under ``path``.
 
@@ -31,12 +23,18 @@ class StreamJob(ABC):
     No job uses a watermark: a row counts however late it is.
     """
 
+    feed_table = "appearances"
     output_mode = "append"
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         self.spark = spark
         self.path = path
 
+    def watch(self, inbox: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
+        """A feed of the Parquet files that appear in a folder. Any stream of such rows will do."""
+        reader = self.spark.readStream.schema(SCHEMAS[self.feed_table])
+        return reader.option("maxFilesPerTrigger", files_per_batch).parquet(inbox)
+
     def start(self, feed: DataFrame, every: str | None = None) -> StreamingQuery:
         """Follow the feed at an interval such as ``"1 minute"``, or else until it is used up."""
         trigger = {"processingTime": every} if every else {"availableNow": True}
@@ -54,9 +52,13 @@ class StreamJob(ABC):
         self.start(feed).awaitTermination()
 
     def changes(self, feed: DataFrame) -> DataFrame:
-        """The streaming part of the job, whose output is handed to :meth:`store`."""
+        """The streaming part of the job, which may keep state."""
         return feed
 
+    def condense(self, rows: DataFrame) -> DataFrame:
+        """Reduce one batch of :meth:`changes` to what :meth:`store` needs."""
+        return rows
+
     @abstractmethod
     def store(self, rows: DataFrame, batch: int) -> None:
         """Bring the stored tables up to date with one batch."""
@@ -68,12 +70,11 @@ class StreamJob(ABC):
     def _table(self, name: str, schema: str, key: Sequence[str] = ()) -> BatchTable:
         return BatchTable(self.spark, f"{self.path}/{name}", schema, key)
 
-    def _settled(self, rows: DataFrame) -> DataFrame:
-        """Compute a batch once and read it in the job's session, where joins adapt to skew."""
-        folder = scratch_path(self.spark, "batch")
-        rows.write.parquet(folder)
-        return self.spark.read.schema(rows.schema).parquet(folder)
-
     def _run_batch(self, rows: DataFrame, batch: int) -> None:
+        # Writing the batch out computes it exactly once, which also advances the state store when
+        # a repeated batch has nothing left to store. It is read back in the job's own session,
+        # where joins adapt to skew.
         with transient_stages(self.spark):
-            self.store(rows, batch)
+            condensed, folder = self.condense(rows), scratch_path(self.spark, "batch")
+            condensed.write.parquet(folder)
+            self.store(self.spark.read.schema(condensed.schema).parquet(folder), batch)

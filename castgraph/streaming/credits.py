@@ -28,9 +28,8 @@ class UniqueCredits(StreamJob):
         return feed.dropDuplicates(["credit_id"])
 
     def store(self, rows: DataFrame, batch: int) -> None:
-        fresh = self._settled(rows)
-        self.quarantine.write(fresh.where(~is_usable()), batch)
-        accepted = fresh.where(is_usable()).select("credit_id", "person_id", "title", "credited_at")
+        self.quarantine.write(rows.where(~is_usable()), batch)
+        accepted = rows.where(is_usable()).select("credit_id", "person_id", "title", "credited_at")
         self.credits.write(accepted.join(self._people, "person_id", "left"), batch)
 
     def result(self) -> DataFrame:

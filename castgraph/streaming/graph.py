@@ -36,12 +36,14 @@ class FirstCollaborations(StreamJob):
     def changes(self, feed: DataFrame) -> DataFrame:
         return feed.select(*_SEAT, "credited_at").dropna()
 
+    def condense(self, rows: DataFrame) -> DataFrame:
+        return rows.groupBy(*_SEAT).agg(F.min("credited_at").alias("entered_at"))
+
     def store(self, rows: DataFrame, batch: int) -> None:
-        arrived = self._settled(rows.groupBy(*_SEAT).agg(F.min("credited_at").alias("entered_at")))
-        known = self.entries.read(before=batch, matching=arrived.select(*_SEAT))
+        known = self.entries.read(before=batch, matching=rows.select(*_SEAT))
         # A further episode changes nothing; only a new or earlier entry meets the cast again.
         moved = stage(
-            arrived.join(known.withColumnRenamed("entered_at", "known_at"), _SEAT, "left")
+            rows.join(known.withColumnRenamed("entered_at", "known_at"), _SEAT, "left")
             .where("known_at IS NULL OR entered_at < known_at")
             .drop("known_at")
         ).rows
@@ -55,7 +57,7 @@ class FirstCollaborations(StreamJob):
         return self.edges.read()
 
     def _meetings(self, moved: DataFrame, batch: int) -> DataFrame:
-        casts = stage(self.entries.read(before=batch + 1, matching=moved.select("title"))).rows
+        casts = stage(self.entries.read(before=batch + 1, matching=moved.select("title").distinct())).rows
         sizes = stage(casts.groupBy("title").agg(F.count("*").alias("cast_size"))).rows
         others = casts.toDF("title", "other", "other_entered_at").join(sizes, "title")
         met = join_in_blocks(moved.join(sizes, "title"), others, ["title"], "other", "cast_size")
@@ -88,10 +90,12 @@ class Distances(StreamJob):
     def changes(self, feed: DataFrame) -> DataFrame:
         return feed.where(is_usable()).select(*_SEAT)
 
+    def condense(self, rows: DataFrame) -> DataFrame:
+        return rows.distinct()
+
     def store(self, rows: DataFrame, batch: int) -> None:
-        arrived = self._settled(rows.distinct())
-        repeated = self.memberships.read(before=batch, matching=arrived)
-        fresh = stage(arrived.join(repeated, _SEAT, "anti")).rows
+        repeated = self.memberships.read(before=batch, matching=rows)
+        fresh = stage(rows.join(repeated, _SEAT, "anti")).rows
         self.memberships.write(fresh, batch)
 
         seats = self.memberships.read()
@@ -102,7 +106,8 @@ class Distances(StreamJob):
             return expand_frontier(graph, improved.where(F.col("distance") < self._max_hops), count)
 
         known = stage(self.distances.read(before=batch))
-        touched = known.rows.join(seats.join(fresh.select("title"), "title", "semi"), "person_id", "semi")
+        casts = seats.join(fresh.select("title").distinct(), "title", "semi")
+        touched = known.rows.join(casts.select("person_id").distinct(), "person_id", "semi")
         with graph.pinned():
             offers = stack(self._origin, pass_on(touched, known.count))
             current = relax(offers, "distance", pass_on, known.rows)
@@ -127,8 +132,11 @@ class Components(StreamJob):
     def changes(self, feed: DataFrame) -> DataFrame:
         return feed.where(is_usable()).select(*_SEAT)
 
+    def condense(self, rows: DataFrame) -> DataFrame:
+        return rows.distinct()
+
     def store(self, rows: DataFrame, batch: int) -> None:
-        ties = self._tie_to_stand_ins(self._settled(rows.distinct()), batch)
+        ties = self._tie_to_stand_ins(rows, batch)
         involved = ties.select(F.explode(F.array("a", "b")).alias("person_id")).distinct()
         known = stage(self.people.read(before=batch)).rows
         newcomers = involved.join(known, "person_id", "anti")
@@ -156,7 +164,7 @@ class Components(StreamJob):
 
     def _tie_to_stand_ins(self, seats: DataFrame, batch: int) -> DataFrame:
         """An edge ``(a, b)`` from each person to the stand-in of their title, new titles included."""
-        known = stage(self.titles.read(before=batch, matching=seats.select("title"))).rows
+        known = stage(self.titles.read(before=batch, matching=seats.select("title").distinct())).rows
         unseen = seats.join(known, "title", "anti")
         added = stage(unseen.groupBy("title").agg(F.min("person_id").alias("stand_in"))).rows
         self.titles.write(added, batch)

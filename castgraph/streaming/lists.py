@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from castgraph.defaults import COHORT_NAMES
 from castgraph.operators.cleaning import DEFAULT_RULES, CleaningRules, kept_credits, union_cohorts
 from castgraph.operators.frames import stack
 from castgraph.operators.updates import (
@@ -16,43 +17,41 @@ from castgraph.sources.tables import SCHEMAS
 from castgraph.streaming.base import FILES_PER_BATCH, StreamJob
 
 
-def watch_lists(
-    spark: SparkSession,
-    actors_folder: str,
-    actresses_folder: str,
-    files_per_batch: int = FILES_PER_BATCH,
-    encoding: str = UTF_8,
-) -> DataFrame:
-    """The records of the list files that appear in either folder, each with its ``cohort``."""
-    actors, actresses = (
-        watch_records(spark, folder, files_per_batch, encoding=encoding).select("record_text")
-        for folder in (actors_folder, actresses_folder)
-    )
-    return union_cohorts(actors, actresses)
-
-
 class ListIngest(StreamJob):
-    """Cleans the records of :func:`watch_lists` and keeps each person's filmography current."""
-
-    def __init__(self, spark: SparkSession, path: str, rules: CleaningRules = DEFAULT_RULES) -> None:
+    """Cleans list files as they arrive and keeps each person's filmography current."""
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        rules: CleaningRules = DEFAULT_RULES,
+        encoding: str = UTF_8,
+    ) -> None:
         super().__init__(spark, path)
         self._rules = rules
-        self.filmographies = self._table(
-            "filmographies", "cohort INT, name STRING, titles ARRAY<STRING>, credits BIGINT", PERSON_KEY
+        self._encoding = encoding
+        schema = "cohort INT, name STRING, titles ARRAY<STRING>, credits BIGINT"
+        self.filmographies = self._table("filmographies", schema, PERSON_KEY)
+
+    def watch(self, inbox: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
+        """A feed of the records in the text files under ``actors/`` and ``actresses/``."""
+        actors, actresses = (
+            watch_records(self.spark, f"{inbox}/{name}", files_per_batch, encoding=self._encoding)
+            for name in COHORT_NAMES.values()
         )
+        return union_cohorts(actors, actresses)
 
     def changes(self, feed: DataFrame) -> DataFrame:
         return kept_credits(feed, self._rules).select(*PERSON_KEY, "title")
 
+    def condense(self, rows: DataFrame) -> DataFrame:
+        titles = F.collect_set("title").alias("titles")
+        return rows.groupBy(*PERSON_KEY).agg(titles, F.count("*").alias("credits"))
+
     def store(self, rows: DataFrame, batch: int) -> None:
-        added = self._settled(
-            rows.groupBy(*PERSON_KEY).agg(
-                F.collect_set("title").alias("titles"), F.count("*").alias("credits")
-            )
-        )
-        earlier = self.filmographies.read(before=batch, matching=added.select(*PERSON_KEY))
+        earlier = self.filmographies.read(before=batch, matching=rows.select(*PERSON_KEY))
         titles = F.sort_array(F.array_distinct(F.flatten(F.collect_list("titles"))))
-        per_person = stack(added, earlier).groupBy(*PERSON_KEY)
+        per_person = stack(rows, earlier).groupBy(*PERSON_KEY)
         merged = per_person.agg(titles.alias("titles"), F.sum("credits").alias("credits"))
         self.filmographies.write(merged, batch)
 
@@ -66,6 +65,8 @@ class RecordUpdates(StreamJob):
     A deletion stays as a row, so that an older update arriving late cannot revive the record.
     """
 
+    feed_table = "record_updates"
+
     def __init__(self, spark: SparkSession, path: str) -> None:
         super().__init__(spark, path)
         self.records = self._table(
@@ -80,8 +81,8 @@ class RecordUpdates(StreamJob):
 
     def store(self, rows: DataFrame, batch: int) -> None:
         self.rejected.write(invalid_updates(rows), batch)
-        arrived = self._settled(latest_versions(record_versions(rows)))
-        earlier = self.records.read(before=batch, matching=arrived.select(*PERSON_KEY))
+        arrived = record_versions(rows)
+        earlier = self.records.read(before=batch, matching=arrived.select(*PERSON_KEY).distinct())
         self.records.write(latest_versions(stack(arrived, earlier)), batch)
 
     def result(self) -> DataFrame:

@@ -18,6 +18,8 @@ class RequestAnswers(StreamJob):
     Call :meth:`prepare` before the first run, and again whenever the catalogue has changed.
     """
 
+    feed_table = "distance_requests"
+
     def __init__(self, spark: SparkSession, path: str) -> None:
         super().__init__(spark, path)
         self.answers = self._table("answers", "request_id BIGINT, status STRING, distance INT")
@@ -30,7 +32,7 @@ class RequestAnswers(StreamJob):
     def store(self, rows: DataFrame, batch: int) -> None:
         distances = read_stored(self.spark, f"{self.path}/anchor_distances")
         anchors = distances.where("distance = 0").select("person_id", "source_id")
-        asked = resolve_names(self._settled(rows), read_stored(self.spark, f"{self.path}/directory"))
+        asked = resolve_names(rows, read_stored(self.spark, f"{self.path}/directory"))
         for end in ("from", "to"):
             asked = asked.join(anchors.toDF(f"{end}_id", f"{end}_anchor"), f"{end}_id", "left")
         other = F.when(F.col("from_anchor").isNull(), F.col("from_id")).otherwise(F.col("to_id"))
