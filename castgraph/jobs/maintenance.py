@@ -42,7 +42,7 @@ class ListStore:
         return self._replace("records", as_stored_records(records))
 
     def merge(self, updates: DataFrame) -> DataFrame:
-        """Apply a feed to the stored records, set its invalid rows aside, and return the records."""
+        """Apply a feed to the stored records, set invalid rows aside, and return the records."""
         self._replace("rejected_updates", invalid_updates(updates))
         return self._replace("records", apply_updates(self.table("records"), updates))
 

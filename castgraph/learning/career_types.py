@@ -12,6 +12,8 @@ from castgraph.operators.network import careers
 from castgraph.workspace import stage
 
 _TRAITS = ["titles", "collaborators", "span"]
+# A standard deviation below this is floating-point noise on a constant.
+_NO_SPREAD = 1e-9
 
 
 def cluster_careers(appearances: DataFrame, k: int = 5, restarts: int = 6) -> DataFrame:
@@ -29,7 +31,8 @@ def cluster_careers(appearances: DataFrame, k: int = 5, restarts: int = 6) -> Da
     if points.count <= k:
         types = points.rows.withColumn("cluster", F.row_number().over(Window.orderBy(*_TRAITS)) - 1)
     else:
-        scaled = (F.log1p(trait) / (people.metrics[trait] or 1) for trait in _TRAITS)
+        spreads = people.metrics.items()
+        scaled = (F.log1p(trait) / spread for trait, spread in spreads if spread > _NO_SPREAD)
         placed = points.rows.withColumn("features", array_to_vector(F.array(*scaled)))
         types = _best_fit(placed, k, restarts).transform(placed)
     typed = people.rows.join(stage(types.select(*_TRAITS, "cluster")).rows, _TRAITS)

@@ -26,12 +26,12 @@ _NUMERAL = r"\(([ivxlc]+)\)\z"
 
 
 def find_duplicates(graph: CastGraph, people: DataFrame) -> DataFrame:
-    """For each id that has a duplicate, the person's smallest id and their number of ``entries``."""
+    """Per duplicated id, the person's smallest as ``canonical_id``, and their ``entries``."""
     links = Links(graph)
     suspects = _similar_names(people)
     at_home = suspects.join(links.homes.rows, "person_id")
-    abroad = suspects.join(links.bridges().withColumnRenamed("src", "person_id"), "person_id")
-    abroad = stage(abroad.select("spelling", "person_id", "dst", F.col("dst_home").alias("home"))).rows
+    bridges = links.bridges().select("src", "dst", "dst_home").toDF("person_id", "dst", "home")
+    abroad = stage(suspects.join(bridges, "person_id")).rows
 
     # The common collaborator is a housemate of at least one of the two, or else of neither.
     matches = stack(
@@ -43,7 +43,7 @@ def find_duplicates(graph: CastGraph, people: DataFrame) -> DataFrame:
 
 
 def merged_distances(graph: CastGraph, people: DataFrame, origin: int) -> DataFrame:
-    """Everyone's ``canonical_id``, and their distance from the origin once duplicates are merged."""
+    """Everyone's ``canonical_id``, and their distance once duplicates are merged."""
     duplicates = stage(find_duplicates(graph, people)).rows
     canonical = F.coalesce("canonical_id", "person_id")
     resolved = people.join(duplicates, "person_id", "left").withColumn("canonical_id", canonical)
@@ -52,14 +52,14 @@ def merged_distances(graph: CastGraph, people: DataFrame, origin: int) -> DataFr
     seed = resolved.where(F.col("person_id") == origin).select(canonical.alias("person_id"))
     reached = shortest_hops(Memberships(seats.rows, seats.count, graph.title_count), seed)
     return (
-        resolved.join(reached.withColumnRenamed("person_id", "canonical_id"), "canonical_id", "left")
+        resolved.join(reached.toDF("canonical_id", "distance"), "canonical_id", "left")
         .select("person_id", "person_name", "cohort", "canonical_id", "entries", "distance")
         .fillna(1, ["entries"])
     )
 
 
 def _similar_names(people: DataFrame) -> DataFrame:
-    """Rows of ``person_id`` and ``spelling`` in which people with similar names share a spelling."""
+    """Rows of ``person_id`` and ``spelling``, where similar names have a spelling in common."""
     plain = single_spaced(folded(F.col("person_name"))).alias("plain")
     named = stage(people.select("person_id", plain)).rows
     names = named.select("plain")

@@ -8,7 +8,7 @@ from the top of a few shared rankings, and no pairs of strangers are ever enumer
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from castgraph.learning.forecasts import CUTOFF_YEAR
@@ -16,7 +16,7 @@ from castgraph.operators.communities import merge_homes
 from castgraph.operators.frames import number_rows, stack, top_per_group
 from castgraph.operators.graph import CastGraph, is_usable
 from castgraph.operators.links import Links
-from castgraph.operators.shortlists import first_allowed
+from castgraph.operators.shortlists import first_allowed, first_strangers
 from castgraph.workspace import stage
 
 # Two merging passes give groups of a few dozen people.
@@ -28,39 +28,23 @@ _YEARLY_DECAY = 0.6
 # Activity is summed in whole units, so that the order of summation cannot change a ranking.
 _UNITS_PER_TITLE = 1_000_000
 
+# Given readers, and people with their troupes, returns each reader's best candidates with a score.
 _Shortlist = Callable[[DataFrame, DataFrame], DataFrame]
 
 
-def predict_new_collaborators(graph: CastGraph, cutoff: int = CUTOFF_YEAR, k: int = 10) -> DataFrame:
+def predict_new_collaborators(
+    graph: CastGraph, cutoff: int = CUTOFF_YEAR, k: int = 10
+) -> DataFrame:
     """For everyone linked up to ``cutoff``, the ``k`` strangers they most likely work with next."""
     links = Links(graph.where(F.col("year") <= cutoff))
     worth = F.ceil(F.pow(F.lit(_YEARLY_DECAY), cutoff - F.col("year")) * _UNITS_PER_TITLE)
-    activity = links.graph.rows.groupBy("person_id").agg(
-        F.sum(worth).alias("activity"), F.max("title_id").alias("home")
-    )
+    activity = links.graph.rows.groupBy("person_id").agg(F.sum(worth).alias("activity"))
     people = stage(activity.join(_troupes(links), "person_id")).rows
 
     def shortlist(readers: DataFrame, members: DataFrame) -> DataFrame:
-        # Housemates are never strangers. So that those of a crowded cast do not each have to read
-        # past all the others, the people of a troupe's largest home get a ranking without it.
-        homes = members.groupBy("troupe", "home").count().groupBy("troupe")
-        largest = stage(homes.agg(F.max_by("home", F.struct("count", "home")).alias("largest")))
-        members = members.join(largest.rows, "troupe")
-        in_largest = F.col("home") == F.col("largest")
-        entries = stack(
-            members.withColumn("for_largest", F.lit(False)),
-            members.where(~in_largest).withColumn("for_largest", F.lit(True)),
-        )
-        ranking = ["troupe", "for_largest"]
-        tastes = members.join(readers, "person_id", "semi").withColumn("for_largest", in_largest)
-        return first_allowed(
-            tastes.select("person_id", *ranking),
-            _rank_by_activity(entries, ranking),
-            reader="person_id",
-            ranking=ranking,
-            allowed=lambda pairs: links.strangers(pairs, "person_id", "candidate_id"),
-            k=k,
-        ).withColumn("score", F.col("share"))
+        tastes = members.join(readers, "person_id", "semi")
+        found = first_strangers(links, tastes, _shares(members), "troupe", _most_active_first(), k)
+        return found.withColumn("score", F.col("share"))
 
     return _recommend(people.select("person_id"), people, shortlist, k)
 
@@ -80,9 +64,10 @@ def recommend_cast(graph: CastGraph, titles: DataFrame, k: int = 10) -> DataFram
             .groupBy("title_id", "troupe")
             .agg((F.count("*") / F.max("cast_size")).alias("affinity"))
         )
+        ranked = number_rows(_shares(members), _most_active_first(), "position", by=["troupe"])
         return first_allowed(
             tastes.rows,
-            _rank_by_activity(members, ["troupe"]),
+            stage(ranked).rows,
             reader="title_id",
             ranking=["troupe"],
             allowed=lambda offers: offers.join(seats, seats.columns, "anti"),
@@ -93,7 +78,9 @@ def recommend_cast(graph: CastGraph, titles: DataFrame, k: int = 10) -> DataFram
     return best.select("title", "rank", F.col("candidate_id").alias("person_id"), "score")
 
 
-def hold_out_newest_members(appearances: DataFrame, min_cast: int = 5) -> tuple[DataFrame, DataFrame]:
+def hold_out_newest_members(
+    appearances: DataFrame, min_cast: int = 5
+) -> tuple[DataFrame, DataFrame]:
     """Split memberships into the visible and the hidden, to measure :func:`recommend_cast`.
 
     Each title with at least ``min_cast`` people hides the member who was entered last.
@@ -112,15 +99,18 @@ def _troupes(links: Links) -> DataFrame:
     return labelled.select("person_id", F.col("label").alias("troupe"))
 
 
-def _rank_by_activity(members: DataFrame, ranking: list[str]) -> DataFrame:
-    """Each ranking's candidates by ``position``, with their ``share`` of its activity."""
-    totals = stage(members.groupBy(*ranking).agg(F.sum("activity").alias("total"))).rows
-    entries = members.join(totals, ranking).select(
-        *ranking,
+def _shares(members: DataFrame) -> DataFrame:
+    """Each member as a ``candidate_id``, with their ``share`` of their troupe's activity."""
+    totals = stage(members.groupBy("troupe").agg(F.sum("activity").alias("total"))).rows
+    return members.join(totals, "troupe").select(
+        "troupe",
         F.col("person_id").alias("candidate_id"),
         (F.col("activity") / F.col("total")).alias("share"),
     )
-    return stage(number_rows(entries, [F.desc("share"), "candidate_id"], "position", ranking)).rows
+
+
+def _most_active_first() -> list[Column]:
+    return [F.desc("share"), F.asc("candidate_id")]
 
 
 def _recommend(readers: DataFrame, people: DataFrame, shortlist: _Shortlist, k: int) -> DataFrame:

@@ -32,9 +32,8 @@ def betweenness(graph: CastGraph, sources: DataFrame, max_hops: int = MAX_HOPS)
         outer = Stage(levels[-1].rows.withColumn("load", F.lit(0.0)), levels[-1].count)
         for level in reversed(levels[1:-1]):
             per_chain = ((F.col("load") + 1) / F.col("chains")).alias("per_chain")
-            handed = links.neighbour_sums(
-                outer.rows.select(*_SEARCH_KEY, per_chain), outer.count, ["source_id"], levels[0].count
-            )
+            shares = outer.rows.select(*_SEARCH_KEY, per_chain)
+            handed = links.neighbour_sums(shares, outer.count, ["source_id"], levels[0].count)
             load = F.col("chains") * F.coalesce("per_chain", F.lit(0.0))
             outer = stage(level.rows.join(handed, _SEARCH_KEY, "left").withColumn("load", load))
             loads.append(outer.rows)
@@ -73,7 +72,8 @@ def pagerank(graph: CastGraph, damping: float = 0.85, tolerance: float = 0.01) -
     error = _relative_error_bound(F.abs(score - earlier), teleport, damping)
 
     by_degree = degree / (degrees.metrics["total"] or 1)
-    state = Stage(degrees.rows.withColumns({"guess": by_degree, "earlier": by_degree}), degrees.count)
+    start = degrees.rows.withColumns({"guess": by_degree, "earlier": by_degree})
+    state = Stage(start, degrees.count)
     weight, next_weight = 1.0, 2 / (2 - damping**2)
     with links.pinned():
         while True:

@@ -73,7 +73,7 @@ def _search_tree(graph: CastGraph, origin: int, reached: DataFrame) -> DataFrame
 
 
 def _trace_to_origin(steps: DataFrame, origin: int, arrays: list[str]) -> DataFrame:
-    """Prepend the ``arrays`` of each row's ``parent`` until that is the origin, doubling each time."""
+    """Prepend the ``arrays`` of each row's ``parent``, doubling, until that is the origin."""
     unfinished = F.col("parent") != origin
     state = stage(steps, unfinished=F.count_if(unfinished))
     while state.metrics["unfinished"]:
@@ -87,8 +87,8 @@ def _trace_to_origin(steps: DataFrame, origin: int, arrays: list[str]) -> DataFr
             .withColumns({"parent": F.col("above.parent"), **longer})
             .drop("above")
         )
-        previous = state
-        state = stage(stack(state.rows.where(~unfinished), extended), unfinished=F.count_if(unfinished))
+        longer_steps = stack(state.rows.where(~unfinished), extended)
+        previous, state = state, stage(longer_steps, unfinished=F.count_if(unfinished))
         previous.discard()
     return state.rows
 

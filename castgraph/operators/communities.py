@@ -112,8 +112,8 @@ def _move_people(links: Links, labels: DataFrame) -> DataFrame:
     best = _weigh_options(links, people.rows, people.metrics["total"])
     for attempt in itertools.count():
         moves = F.xxhash64(F.lit(f"pass {attempt}"), "person_id") > 0
-        moved = best.rows.withColumn("label", F.when(moves, F.col("wish")).otherwise(F.col("label")))
-        trial = _weigh_options(links, moved, people.metrics["total"])
+        label = F.when(moves, F.col("wish")).otherwise(F.col("label"))
+        trial = _weigh_options(links, best.rows.withColumn("label", label), people.metrics["total"])
         before, after = best.metrics["modularity"], trial.metrics["modularity"]
         if after > before:
             best = trial
@@ -127,7 +127,8 @@ def _weigh_options(links: Links, people: DataFrame, total: int) -> Stage:
     settled = people.withColumnRenamed("label", "option")
     volumes = stage(settled.groupBy("option").agg(F.sum("degree").alias("volume"))).rows
     housemates = stage(settled.groupBy("home", "option").count()).rows
-    bridged = links.bridges().join(settled.select("person_id", "option").toDF("dst", "option"), "dst")
+    far_ends = settled.select("person_id", "option").toDF("dst", "option")
+    bridged = links.bridges().join(far_ends, "dst")
     options = (
         stack(bridged.withColumnRenamed("src", "person_id"), settled)
         .groupBy("person_id", "option")

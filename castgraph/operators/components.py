@@ -53,7 +53,7 @@ def connected_components(graph: CastGraph) -> DataFrame:
 
 
 def name_groups(members: DataFrame, kind: str) -> DataFrame:
-    """Replace each person's ``label`` by ``<kind>_id``, its smallest person, and ``<kind>_size``."""
+    """Replace each ``label`` by ``<kind>_id``, its smallest person, and ``<kind>_size``."""
     members = stage(members).rows
     groups = members.groupBy("label").agg(
         F.min("person_id").alias(f"{kind}_id"), F.count("*").alias(f"{kind}_size")

@@ -8,11 +8,12 @@ d is their distance (Takes and Kosters, 2011).
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from castgraph.operators.frames import grid, stack
+from castgraph.operators.frames import stack
 from castgraph.operators.graph import CastGraph
+from castgraph.operators.joins import broadcast_if_small
 from castgraph.operators.lanes import distances_from_each
 from castgraph.operators.traversal import hops_from
-from castgraph.workspace import stage
+from castgraph.workspace import Stage, stage
 
 # Searches per pass, together one batch of lanes. Remote people raise the lower bound, and central
 # people bring everyone's ceiling down.
@@ -23,34 +24,36 @@ _CENTRAL_PROBES = 8
 def diameter_bounds(graph: CastGraph, origin: int, slack: int = 2) -> DataFrame:
     """One row: the size of the origin's network, and bounds on its diameter ``slack`` apart."""
     distances = hops_from(graph, origin, max_hops=None).withColumn("source_id", F.lit(origin))
-    people, eccentricity = distances.agg(F.count("*"), F.max("distance")).first()
-    lower, upper = eccentricity, 2 * eccentricity
-    known: list[DataFrame] = []
+    summary = distances.agg(
+        F.count("*").alias("people"), F.max("distance").alias("origin_eccentricity")
+    )
+    bounds = _eccentricity_bounds(distances)
+    lower = bounds.metrics["highest_floor"]
+    upper = 2 * lower
     while upper - lower > slack:
-        if known:
-            distances = distances_from_each(graph, _probes(known[0], lower), max_hops=None)
-        reach = distances.groupBy("source_id").agg(F.max("distance").alias("eccentricity"))
-        reach = stage(reach, largest=F.max("eccentricity"))
-        lower = max(lower, reach.metrics["largest"])
-        known = [_tighten(distances.join(F.broadcast(reach.rows), "source_id"), known)]
-        upper = min(upper, _upper_bound(distances, known[0], lower))
-    figures = {"origin_eccentricity": [eccentricity], "lower_bound": [lower], "upper_bound": [upper]}
-    return grid(graph.spark, **figures).select(F.lit(people).cast("bigint").alias("people"), "*")
+        distances = distances_from_each(graph, _probes(bounds.rows, lower), max_hops=None)
+        bounds = _eccentricity_bounds(distances, bounds.rows)
+        lower = bounds.metrics["highest_floor"]
+        upper = min(upper, _upper_bound(distances, bounds.rows, lower))
+    return summary.withColumns({"lower_bound": F.lit(lower), "upper_bound": F.lit(upper)})
 
 
-def _tighten(searches: DataFrame, known: list[DataFrame]) -> DataFrame:
+def _eccentricity_bounds(distances: DataFrame, *earlier: DataFrame) -> Stage:
+    """Everyone's ``floor`` and ``ceiling`` from some searches and any earlier bounds."""
+    farthest = stage(distances.groupBy("source_id").agg(F.max("distance").alias("eccentricity")))
     distance, eccentricity = F.col("distance"), F.col("eccentricity")
-    implied = searches.select(
+    implied = distances.join(broadcast_if_small(farthest.rows, farthest.count), "source_id").select(
         "person_id",
         F.greatest(distance, eccentricity - distance).alias("floor"),
         (eccentricity + distance).alias("ceiling"),
     )
-    per_person = stack(implied, *known).groupBy("person_id")
-    return stage(per_person.agg(F.max("floor").alias("floor"), F.min("ceiling").alias("ceiling"))).rows
+    per_person = stack(implied, *earlier).groupBy("person_id")
+    tightest = per_person.agg(F.max("floor").alias("floor"), F.min("ceiling").alias("ceiling"))
+    return stage(tightest, highest_floor=F.max("floor"))
 
 
 def _upper_bound(distances: DataFrame, bounds: DataFrame, lower: int) -> int:
-    """Two people farther apart than ``lower`` both have a higher ceiling, and meet at any source."""
+    """People farther apart than ``lower`` both have a higher ceiling, and meet at any source."""
     suspects = distances.join(bounds.where(F.col("ceiling") > lower), "person_id")
     per_source = suspects.groupBy("source_id").agg(
         F.least(F.max("distance") * 2, F.max("ceiling")).alias("bound")

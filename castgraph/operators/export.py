@@ -22,5 +22,5 @@ def render_records(appearances: DataFrame, people: DataFrame) -> DataFrame:
         as_field(F.col("person_name")),
         F.lit(FIELD_SEPARATOR),
         F.array_join("entries.credit", CREDIT_SEPARATOR),
-    )
-    return people.join(careers, "person_id").select("person_id", "cohort", text.alias("record_text"))
+    ).alias("record_text")
+    return people.join(careers, "person_id").select("person_id", "cohort", text)

@@ -23,7 +23,7 @@ def grid(spark: SparkSession, **axes: Iterable[int | str]) -> DataFrame:
 
 
 def count_in_grid(rows: DataFrame, **axes: Iterable[int | str]) -> DataFrame:
-    """Count rows as ``n`` for each cell of a :func:`grid`. Rows outside the grid are not counted."""
+    """Count rows as ``n`` for each cell of a :func:`grid`. Rows outside it are not counted."""
     counts = rows.groupBy(*axes).agg(F.count("*").alias("n"))
     return grid(rows.sparkSession, **axes).join(counts, list(axes), "left").fillna(0, ["n"])
 
@@ -65,6 +65,7 @@ def number_rows(
 
     A window would sort a whole group in one task. Here the rows are sorted by range across the
     cluster, each range is numbered on its own, and the sizes of the earlier ranges are added.
+    The ``by`` columns must not be null.
     """
     marks = {"_range": F.spark_partition_id(), "_serial": F.monotonically_increasing_id()}
     ranged = stage(rows.orderBy(*by, *order).withColumns(marks)).rows
@@ -77,3 +78,13 @@ def number_rows(
         shifts = F.broadcast(shifts)  # One row per shuffle partition.
     numbered = ranged.join(shifts, [*by, "_range"])
     return numbered.select(*rows.columns, (F.col("_serial") + F.col("_shift")).alias(name))
+
+
+def in_pages(rows: DataFrame, key: str, item: str, page_size: int) -> DataFrame:
+    """Each key's distinct items as sorted lists, ``items``, of at most ``page_size`` per ``page``.
+
+    Unlike one list per key, this works however large a key is.
+    """
+    numbered = number_rows(rows.select(key, item).distinct(), [item], "_place", by=[key], start=0)
+    page = F.expr(f"_place div {page_size} + 1").alias("page")
+    return numbered.groupBy(key, page).agg(F.sort_array(F.collect_list(item)).alias("items"))

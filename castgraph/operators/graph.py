@@ -11,10 +11,12 @@ from contextlib import contextmanager
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from castgraph.operators.frames import both_ways
+from castgraph.operators.frames import both_ways, in_pages
 from castgraph.operators.joins import JoinSide, join_in_blocks
 from castgraph.workspace import stage
 
+PAGE_SIZE = 100
+
 
 def is_usable() -> Column:
     """Whether an appearance names both a person and a title."""
@@ -120,7 +122,7 @@ def title_casts(appearances: DataFrame) -> DataFrame:
     """Each title's sorted ``members`` and their numbers of credits.
 
     Episodes are counted down to one row per member first, so a list is as long as the cast and no
-    longer. No other operator builds on these lists.
+    longer. No other operator builds on these lists; see also :func:`title_cast_pages`.
     """
     entries = F.sort_array(F.collect_list(F.struct("person_id", "credits"))).alias("entries")
     casts = credits_per_membership(appearances).groupBy("title").agg(entries)
@@ -132,6 +134,12 @@ def title_casts(appearances: DataFrame) -> DataFrame:
     )
 
 
+def title_cast_pages(appearances: DataFrame, page_size: int = PAGE_SIZE) -> DataFrame:
+    """Each title's sorted ``members`` in pages, for casts too large for one row."""
+    pages = in_pages(appearances.where(is_usable()), "title", "person_id", page_size)
+    return pages.withColumnRenamed("items", "members")
+
+
 def list_meetings(seats: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
     """One row per title and two of its people, ``person_a`` < ``person_b``.
 
@@ -144,7 +152,8 @@ def list_meetings(seats: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
     if "credits" in seats.columns:
         own.append(F.col("credits").alias("credits_b"))
     firsts = seats.withColumnRenamed("person_id", "person_a")
-    met = join_in_blocks(firsts, seats.select(*group, "cast_size", *own), group, "person_b", "cast_size")
+    seconds = seats.select(*group, "cast_size", *own)
+    met = join_in_blocks(firsts, seconds, group, "person_b", "cast_size")
     return met.where(F.col("person_a") < F.col("person_b"))
 
 
@@ -172,6 +181,12 @@ def adjacency_lists(graph: CastGraph) -> DataFrame:
     )
 
 
+def adjacency_pages(graph: CastGraph, page_size: int = PAGE_SIZE) -> DataFrame:
+    """Each linked person's sorted ``neighbors`` in pages, for circles too large for one row."""
+    edges = stage(both_ways(list_links(graph.linked().rows)).select("src", "dst")).rows
+    return in_pages(edges, "src", "dst", page_size).toDF("person_id", "page", "neighbors")
+
+
 def ego_networks(graph: CastGraph, anchors: DataFrame) -> DataFrame:
     """Per ``anchor_id``, all links among the anchor and the people linked to them."""
     centres = stage(anchors.select("person_id", F.col("person_id").alias("anchor_id")).distinct())

@@ -69,7 +69,7 @@ def unpack_lanes(reached: DataFrame, searches: int = LANES_PER_BATCH) -> DataFra
 
 
 def distances_from_each(graph: Memberships, sources: DataFrame, max_hops: int | None) -> DataFrame:
-    """The ``distance`` from each distinct source, as ``source_id``, to each ``person_id`` in reach."""
+    """The ``distance`` from each source, as ``source_id``, to each ``person_id`` in reach."""
     lanes = assign_lanes(sources.select("person_id").distinct(), ["person_id"])
     reached = unpack_lanes(search_lanes(graph, lanes.rows, max_hops), lanes.count)
     owners = broadcast_if_small(lanes.rows.withColumnRenamed("person_id", "source_id"), lanes.count)

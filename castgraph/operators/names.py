@@ -37,14 +37,10 @@ def within_one_edit(left: DataFrame, right: DataFrame) -> DataFrame:
     those shortened forms finds every pair without comparing unrelated texts.
     """
     (one,), (other,) = left.columns, right.columns
-    return (
-        _shortened_forms(left, one)
-        # Spark underestimates exploded rows, and might otherwise broadcast them.
-        .join(_shortened_forms(right, other).hint("merge"), "form")
-        .select(one, other, F.levenshtein(one, other, threshold=1).alias("edits"))
-        .where("edits >= 0")
-        .distinct()
-    )
+    edits = F.when(F.col(one) == F.col(other), 0).otherwise(F.levenshtein(one, other, threshold=1))
+    # Spark underestimates exploded rows, and without the hint might broadcast them.
+    forms = _shortened_forms(left, one).join(_shortened_forms(right, other).hint("merge"), "form")
+    return forms.select(one, other, edits.alias("edits")).where("edits >= 0").distinct()
 
 
 def suggest_names(asked: DataFrame, people: DataFrame) -> DataFrame:

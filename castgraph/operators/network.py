@@ -144,7 +144,7 @@ def _first_and_all(rows: DataFrame, first: str, total: str, weight: str | None =
 
 
 def cohort_mixing(graph: CastGraph, people: DataFrame) -> DataFrame:
-    """Ordered linked pairs per pair of cohorts, with their share and the share chance would give."""
+    """Ordered linked pairs per pair of cohorts, with their actual and expected share."""
     links = Links(graph)
     members = people.join(links.homes.rows, "person_id", "semi")
     flags = {f"to_{cohort}": (F.col("cohort") == cohort).cast("int") for cohort in COHORTS}

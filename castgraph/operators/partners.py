@@ -3,11 +3,11 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from castgraph.operators.frames import both_ways, number_rows, stack, top_per_group
+from castgraph.operators.frames import both_ways, stack, top_per_group
 from castgraph.operators.graph import CastGraph
 from castgraph.operators.joins import BLOCK_SIZE, join_in_blocks
 from castgraph.operators.links import Links
-from castgraph.operators.shortlists import first_allowed
+from castgraph.operators.shortlists import first_strangers
 from castgraph.operators.triangles import closing_corners
 from castgraph.workspace import stage
 
@@ -38,7 +38,7 @@ def top_collaborators(graph: CastGraph, k: int = 3) -> DataFrame:
 def similar_filmographies(
     graph: CastGraph, min_jaccard: float = 0.5, min_titles: int = 3
 ) -> DataFrame:
-    """All pairs with ``min_titles`` titles each whose titles overlap by at least ``min_jaccard``."""
+    """All pairs with at least ``min_titles`` titles each and an overlap of ``min_jaccard``."""
     if min_jaccard * (2 * min_titles - 1) <= 1:
         raise ValueError("With these limits a single shared title would make two people similar.")
     sizes = graph.rows.groupBy("person_id").count().where(F.col("count") >= min_titles)
@@ -89,7 +89,8 @@ def title_cast_overlap(graph: CastGraph, min_people: int = 3) -> DataFrame:
     lengths = graph.rows.groupBy("person_id").agg(F.count("*").alias("career"))
     seats = stage(graph.titles_of(lengths.where("career > 1")).drop("year")).rows
     busiest = [F.desc("career"), F.desc("person_id")]
-    stars = top_per_group(seats, ["title_id"], busiest, min_people - 1).groupBy("title_id").agg(
+    starring = top_per_group(seats, ["title_id"], busiest, min_people - 1)
+    stars = starring.groupBy("title_id").agg(
         F.collect_list("person_id").alias("stars"),
         F.min(F.struct("career", "person_id", "title_id")).alias("last_star"),
     )
@@ -108,7 +109,8 @@ def title_cast_overlap(graph: CastGraph, min_people: int = 3) -> DataFrame:
         .where(F.col("shared_people") >= min_people)
     )
     names = graph.titles.select("title_id", "title")
-    named = pairs.join(names, "title_id").join(names.toDF("other_title_id", "other"), "other_title_id")
+    other_names = names.toDF("other_title_id", "other")
+    named = pairs.join(names, "title_id").join(other_names, "other_title_id")
     either = F.col("cast_size") + F.col("other_cast_size") - F.col("shared_people")
     return named.select(
         F.least("title", "other").alias("title_a"),
@@ -130,8 +132,9 @@ def suggest_collaborators(graph: CastGraph, k: int = 5, hub_size: int = BLOCK_SI
     sizes = stage(regular.groupBy("partner").agg(F.count("*").alias("circle"))).rows
     circles = regular.join(sizes, "partner")
     members = circles.withColumnRenamed("person_id", "candidate_id")
+    is_hub = F.col("circle") > hub_size
     hubs = stage(
-        circles.where(F.col("circle") > hub_size)
+        circles.where(is_hub)
         .groupBy("person_id")
         .agg(F.max_by("partner", F.struct("circle", "partner")).alias("partner"))
     )
@@ -144,7 +147,7 @@ def suggest_collaborators(graph: CastGraph, k: int = 5, hub_size: int = BLOCK_SI
     )
     candidates = links.strangers(counted, "person_id", "candidate_id")
     if hubs.count:
-        candidates = _add_hub_circles(candidates, hubs.rows, members.drop("circle"), links, k)
+        candidates = _add_hub_circles(candidates, hubs.rows, members.where(is_hub), links, k)
     best = top_per_group(candidates, ["person_id"], [F.desc("common_partners"), "candidate_id"], k)
     return best.select("person_id", "rank", "candidate_id", "common_partners")
 
@@ -152,22 +155,13 @@ def suggest_collaborators(graph: CastGraph, k: int = 5, hub_size: int = BLOCK_SI
 def _add_hub_circles(
     candidates: DataFrame, hubs: DataFrame, members: DataFrame, links: Links, k: int
 ) -> DataFrame:
-    members = members.join(hubs.select("partner").distinct(), "partner", "semi")
-    members = stage(number_rows(members, ["candidate_id"], "position", by=["partner"])).rows
-    through_hub = F.col("position").isNotNull().cast("int")
+    through_hub = F.col("circle").isNotNull().cast("int")
     raised = (
         candidates.join(hubs, "person_id", "left")
         .join(members, ["partner", "candidate_id"], "left")
         .withColumn("common_partners", F.col("common_partners") + through_hub)
     )
-    smallest = first_allowed(
-        hubs,
-        members,
-        reader="person_id",
-        ranking=["partner"],
-        allowed=lambda pairs: links.strangers(pairs, "person_id", "candidate_id"),
-        k=k,
-    )
+    smallest = first_strangers(links, hubs, members, "partner", ["candidate_id"], k)
     return (
         stack(raised, smallest.withColumn("common_partners", F.lit(1)))
         .groupBy("person_id", "candidate_id")

@@ -55,8 +55,9 @@ def distances_by_year_window(
     )
     seeds = _origin_in_lanes(graph, origin, len(last_years))
     in_any_window = graph.where(F.col("year").between(min(last_years) - span + 1, max(last_years)))
-    reached = unpack_lanes(search_lanes(in_any_window, seeds, max_hops, open_lanes), len(last_years))
-    dated = reached.withColumn("last_year", F.get(F.lit(list(last_years)), "lane"))
+    reached = search_lanes(in_any_window, seeds, max_hops, open_lanes)
+    last_year = F.get(F.lit(list(last_years)), "lane")
+    dated = unpack_lanes(reached, len(last_years)).withColumn("last_year", last_year)
     return count_in_grid(dated, last_year=last_years, distance=range(1, max_hops + 1))
 
 

@@ -11,7 +11,6 @@ from castgraph.workspace import stage
 
 # About this many links are examined when triangles are estimated; smaller graphs are counted.
 SAMPLED_LINKS = 100_000
-_SAMPLE_RESOLUTION = 1 << 40
 
 
 def closing_corners(edges: DataFrame, fraction: float = 1.0) -> DataFrame:
@@ -32,8 +31,8 @@ def closing_corners(edges: DataFrame, fraction: float = 1.0) -> DataFrame:
     spread = lists.repartition(shuffle_partitions(edges.sparkSession), "src")
     bases = spread.withColumn("dst", F.explode("above"))
     if fraction < 1:
-        draw = F.pmod(F.xxhash64("src", "dst"), F.lit(_SAMPLE_RESOLUTION))
-        bases = bases.where(draw < fraction * _SAMPLE_RESOLUTION)
+        # Drawing from a hash gives the same sample when a lost task is run again.
+        bases = bases.where(F.xxhash64("src", "dst") / 2.0**64 + 0.5 < fraction)
     both = bases.join(lists.toDF("dst", "above_dst"), "dst")
     return both.select("src", "dst", F.array_intersect("above", "above_dst").alias("thirds"))
 

@@ -90,7 +90,7 @@ origin AS (SELECT min(person_id) AS person_id FROM people WHERE person_name = {O
 labelled AS (SELECT * FROM people JOIN distances USING (person_id)),
 anchor_ids AS (SELECT DISTINCT person_id AS anchor_id FROM anchors),
 unlimited(source_id, person_id, distance) USING KEY (source_id, person_id) AS (
-    (SELECT anchor_id, anchor_id, 0 FROM anchor_ids UNION SELECT person_id, person_id, 0 FROM origin)
+    SELECT anchor_id, anchor_id, 0 FROM (FROM anchor_ids UNION FROM origin)
     UNION ALL
     SELECT DISTINCT f.source_id, dst, f.distance + 1
     FROM unlimited f JOIN links ON src = f.person_id

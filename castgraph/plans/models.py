@@ -2,7 +2,14 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from castgraph.learning import career_types, duplicates, embeddings, forecasts, recommendations, years
+from castgraph.learning import (
+    career_types,
+    duplicates,
+    embeddings,
+    forecasts,
+    recommendations,
+    years,
+)
 from castgraph.operators.graph import build_graph
 from castgraph.plans.inputs import catalogue_graph, graph_and_origin
 from castgraph.sources.tables import read_table

@@ -24,6 +24,16 @@ def adjacency_lists(spark: SparkSession, data_dir: str) -> DataFrame:
     return graph.adjacency_lists(catalogue_graph(spark, data_dir))
 
 
+def title_cast_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The index from titles to people in pages of a hundred, which no cast is too large for."""
+    return graph.title_cast_pages(read_table(spark, data_dir, "appearances"))
+
+
+def adjacency_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each person's collaborators in pages of a hundred, which no circle is too large for."""
+    return graph.adjacency_pages(catalogue_graph(spark, data_dir))
+
+
 def anchor_ego_networks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each well-known person's circle, with all the links inside it."""
     anchors = read_table(spark, data_dir, "anchors")

@@ -16,6 +16,16 @@ ADJACENCY_LISTS = f"""{WITH_CATALOGUE}
 SELECT src AS person_id, list(dst ORDER BY dst) AS neighbors, count(*) AS degree
 FROM links GROUP BY src"""
 
+TITLE_CAST_PAGES = f"""{WITH_CATALOGUE}
+SELECT title, (place + 99) // 100 AS page, list(person_id ORDER BY person_id) AS members
+FROM (SELECT *, row_number() OVER (PARTITION BY title ORDER BY person_id) AS place FROM members)
+GROUP BY ALL"""
+
+ADJACENCY_PAGES = f"""{WITH_CATALOGUE}
+SELECT src AS person_id, (place + 99) // 100 AS page, list(dst ORDER BY dst) AS neighbors
+FROM (SELECT *, row_number() OVER (PARTITION BY src ORDER BY dst) AS place FROM links)
+GROUP BY ALL"""
+
 ANCHOR_EGO_NETWORKS = f"""{WITH_CATALOGUE},
 circles AS (SELECT anchor_id, person_id FROM from_anchors WHERE distance <= 1)
 SELECT a.anchor_id, src AS person_a, dst AS person_b, shared_titles

@@ -9,6 +9,13 @@ from castgraph.sources.tables import SCHEMAS
 from castgraph.streaming.base import StreamJob
 
 _LATE_AFTER = "INTERVAL 1 HOUR"
+_SALTS = 64
+
+
+def _first_seen(credits: DataFrame, *key: str) -> DataFrame:
+    """Each key once in the life of the stream. A salted pass first thins out hot keys."""
+    salt = F.pmod(F.xxhash64("credit_id"), F.lit(_SALTS)).alias("salt")
+    return credits.select(*key, salt).dropDuplicates().drop("salt").dropDuplicates()
 
 
 class UniqueCredits(StreamJob):
@@ -53,10 +60,9 @@ class DailyActivity(StreamJob):
         day = F.date_from_unix_date(((micros - F.pmod(micros, per_day)) / per_day).cast("int"))
         late = F.col("received_at") > F.col("credited_at") + F.expr(_LATE_AFTER)
         entered = feed.where(F.col("credited_at").isNotNull()).withColumn("day", day)
-        credits = entered.select("day", "credit_id", late.alias("late")).dropDuplicates(["credit_id"])
-        titles = entered.select("day", "title").dropDuplicates()
+        credits = entered.select("day", "credit_id", late.alias("late"))
         return (
-            stack(credits, titles)
+            stack(credits.dropDuplicates(["credit_id"]), _first_seen(entered, "day", "title"))
             .groupBy("day")
             .agg(
                 F.count("credit_id").alias("credits"),
@@ -88,9 +94,8 @@ class CastSizes(StreamJob):
     def changes(self, feed: DataFrame) -> DataFrame:
         usable = feed.where(is_usable())
         credits = usable.select("title", "credit_id", "credited_at").dropDuplicates(["credit_id"])
-        members = usable.select("title", "person_id").dropDuplicates()
         return (
-            stack(credits, members)
+            stack(credits, _first_seen(usable, "title", "person_id"))
             .groupBy("title")
             .agg(
                 F.count("person_id").alias("cast_size"),

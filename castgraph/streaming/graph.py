@@ -11,7 +11,7 @@ from castgraph.defaults import MAX_HOPS
 from castgraph.operators.components import label_components, name_groups
 from castgraph.operators.frames import ordered_pair, stack
 from castgraph.operators.graph import Memberships, is_usable
-from castgraph.operators.joins import join_in_blocks
+from castgraph.operators.joins import fits_broadcast, join_in_blocks
 from castgraph.operators.relaxation import relax
 from castgraph.operators.traversal import at_distance_zero, expand_frontier, single_seed
 from castgraph.streaming.base import StreamJob
@@ -57,7 +57,8 @@ class FirstCollaborations(StreamJob):
         return self.edges.read()
 
     def _meetings(self, moved: DataFrame, batch: int) -> DataFrame:
-        casts = stage(self.entries.read(before=batch + 1, matching=moved.select("title").distinct())).rows
+        titles = moved.select("title").distinct()
+        casts = stage(self.entries.read(before=batch + 1, matching=titles)).rows
         sizes = stage(casts.groupBy("title").agg(F.count("*").alias("cast_size"))).rows
         others = casts.toDF("title", "other", "other_entered_at").join(sizes, "title")
         met = join_in_blocks(moved.join(sizes, "title"), others, ["title"], "other", "cast_size")
@@ -73,6 +74,24 @@ def _earliest(meetings: DataFrame) -> DataFrame:
     return meetings.groupBy(*_PAIR).agg(first).select(*_PAIR, "first.*")
 
 
+class _StoredMemberships(Memberships):
+    """All memberships so far, of which a batch visits few.
+
+    The titles of each step are counted first. While they are few they are broadcast, and the
+    history is scanned but not shuffled.
+    """
+
+    def __init__(self, seats: DataFrame) -> None:
+        size = seats.count()
+        super().__init__(seats.withColumnRenamed("title", "title_id"), size, title_count=size)
+
+    def casts_of(self, titles: DataFrame, per_title: int = 1) -> DataFrame:
+        if fits_broadcast(self.spark, self.title_count * per_title):
+            return super().casts_of(titles, per_title)
+        counted = stage(titles)
+        return self._by_title.join(counted.rows, counted.count)
+
+
 class Distances(StreamJob):
     """Keeps the distance of everyone within ``max_hops`` of the origin.
 
@@ -80,7 +99,9 @@ class Distances(StreamJob):
     changed, and writes only the people who moved.
     """
 
-    def __init__(self, spark: SparkSession, path: str, origin: int, max_hops: int = MAX_HOPS) -> None:
+    def __init__(
+        self, spark: SparkSession, path: str, origin: int, max_hops: int = MAX_HOPS
+    ) -> None:
         super().__init__(spark, path)
         self._origin = at_distance_zero(single_seed(spark, origin))
         self._max_hops = max_hops
@@ -99,19 +120,18 @@ class Distances(StreamJob):
         self.memberships.write(fresh, batch)
 
         seats = self.memberships.read()
-        size = seats.count()
-        graph = Memberships(seats.withColumnRenamed("title", "title_id"), size, title_count=size)
+        graph = _StoredMemberships(seats)
 
         def pass_on(improved: DataFrame, count: int) -> DataFrame:
             return expand_frontier(graph, improved.where(F.col("distance") < self._max_hops), count)
 
-        known = stage(self.distances.read(before=batch))
+        known = stage(self.distances.read(before=batch)).rows
         casts = seats.join(fresh.select("title").distinct(), "title", "semi")
-        touched = known.rows.join(casts.select("person_id").distinct(), "person_id", "semi")
+        touched = stage(known.join(casts.select("person_id").distinct(), "person_id", "semi"))
         with graph.pinned():
-            offers = stack(self._origin, pass_on(touched, known.count))
-            current = relax(offers, "distance", pass_on, known.rows)
-        self.distances.write(current.join(known.rows, current.columns, "anti"), batch)
+            offers = stack(self._origin, pass_on(touched.rows, touched.count))
+            current = relax(offers, "distance", pass_on, known)
+        self.distances.write(current.join(known, current.columns, "anti"), batch)
 
     def result(self) -> DataFrame:
         return self._origin if self.distances.last_batch() < 0 else self.distances.read()
@@ -137,20 +157,18 @@ class Components(StreamJob):
 
     def store(self, rows: DataFrame, batch: int) -> None:
         ties = self._tie_to_stand_ins(rows, batch)
-        involved = ties.select(F.explode(F.array("a", "b")).alias("person_id")).distinct()
-        known = stage(self.people.read(before=batch)).rows
-        newcomers = involved.join(known, "person_id", "anti")
-
-        for end in ("a", "b"):
-            ties = ties.join(known.toDF(end, "group"), end, "left")
-            ties = ties.withColumn(end, F.coalesce("group", end)).drop("group")
-        merged = name_groups(label_components(ties).toDF("person_id", "label"), "merged")
-        renames = merged.select(F.col("person_id").alias("group"), "merged_id")
-
-        everyone = stack(known, newcomers).withColumn("group", F.coalesce("component_id", "person_id"))
-        current = F.coalesce("merged_id", "group")
-        changed = everyone.join(renames, "group", "left").where(~current.eqNullSafe(F.col("component_id")))
-        self.people.write(changed.select("person_id", current.alias("component_id")), batch)
+        involved = stage(ties.select(F.explode(F.array("a", "b")).alias("person_id")).distinct())
+        known = stage(self.people.read(before=batch, matching=involved.rows)).rows
+        newcomers = involved.rows.join(known, "person_id", "anti")
+        renames = _merge_groups(ties, known)
+        # An absorbed id never comes back, so every stored row that has a live id is current.
+        absorbed = self.people.read(before=batch, matching=renames.select("component_id"))
+        changed = (
+            stack(absorbed, newcomers.withColumn("component_id", F.col("person_id")))
+            .join(renames, "component_id", "left")
+            .select("person_id", F.coalesce("merged_id", "component_id").alias("component_id"))
+        )
+        self.people.write(changed, batch)
 
     def result(self) -> DataFrame:
         """One row per component, with its numbers of ``people`` and ``titles``."""
@@ -163,9 +181,20 @@ class Components(StreamJob):
         )
 
     def _tie_to_stand_ins(self, seats: DataFrame, batch: int) -> DataFrame:
-        """An edge ``(a, b)`` from each person to the stand-in of their title, new titles included."""
-        known = stage(self.titles.read(before=batch, matching=seats.select("title").distinct())).rows
-        unseen = seats.join(known, "title", "anti")
-        added = stage(unseen.groupBy("title").agg(F.min("person_id").alias("stand_in"))).rows
+        """An edge ``(a, b)`` from each person to their title's stand-in. New titles get one."""
+        titles = seats.groupBy("title").agg(F.min("person_id").alias("stand_in"))
+        known = stage(self.titles.read(before=batch, matching=titles.select("title"))).rows
+        added = stage(titles.join(known, "title", "anti")).rows
         self.titles.write(added, batch)
-        return seats.join(stack(known, added), "title").select("person_id", "stand_in").toDF("a", "b")
+        tied = seats.join(stack(known, added), "title")
+        return tied.select("person_id", "stand_in").toDF("a", "b")
+
+
+def _merge_groups(ties: DataFrame, known: DataFrame) -> DataFrame:
+    """The ``merged_id`` of each ``component_id`` that the ties join to a smaller one."""
+    for end in ("a", "b"):
+        ties = ties.join(known.toDF(end, "group"), end, "left")
+        ties = ties.withColumn(end, F.coalesce("group", end)).drop("group")
+    merged = name_groups(label_components(ties).toDF("person_id", "label"), "merged")
+    renames = merged.select(F.col("person_id").alias("component_id"), "merged_id")
+    return stage(renames.where("merged_id != component_id")).rows

@@ -27,7 +27,8 @@ class RequestAnswers(StreamJob):
     def prepare(self, graph: CastGraph, people: DataFrame, anchors: DataFrame) -> None:
         """Store the names and the anchors' distances, so that answering takes only lookups."""
         replace_table(name_directory(people), f"{self.path}/directory")
-        replace_table(distances_from_each(graph, anchors, MAX_HOPS), f"{self.path}/anchor_distances")
+        distances = distances_from_each(graph, anchors, MAX_HOPS)
+        replace_table(distances, f"{self.path}/anchor_distances")
 
     def store(self, rows: DataFrame, batch: int) -> None:
         distances = read_stored(self.spark, f"{self.path}/anchor_distances")

@@ -39,7 +39,7 @@ class Stage:
 
 
 def stage(rows: DataFrame, **metrics: Column) -> Stage:
-    """Compute ``rows`` once into the workspace, evaluating the aggregates ``metrics`` on the way."""
+    """Compute ``rows`` once into the workspace, and the aggregates ``metrics`` on the way."""
     spark = rows.sparkSession
     folder = scratch_path(spark, "stage")
     observation = Observation()

@@ -69,10 +69,10 @@ def awkward_tables(folder: Path) -> str:
     ids = sorted({person for cast in casts.values() for person in cast})
     people = _awkward_people(ids, chance)
     names = [name for _, name, _ in people]
-    typos = [None, "", " person 3 ", "PERSON 21", "Persn 12", "Persón 14", "\U0001d49c", "Nobody"]
+    typos = [None, "", " person 3 ", "PERSON 21", "Persn 12", "Perso\u0301n 14", "\U0001d49c"]
     questions = [
         *((chance.choice(names), chance.choice(names + [ORIGIN_NAME] * 99)) for _ in range(200)),
-        *((typo, ORIGIN_NAME) for typo in typos),
+        *((typo, ORIGIN_NAME) for typo in [*typos, "Nobody"]),
         *((name, name) for name in (ORIGIN_NAME, "Uncredited", "Person 30")),
     ]
     actors, actresses = _awkward_records()
@@ -96,7 +96,8 @@ def awkward_tables(folder: Path) -> str:
 
 def _awkward_casts(chance: random.Random) -> dict[str, list[int]]:
     crowd = range(100, 120 + BLOCK_SIZE)
-    casts = {f"Film {n} (2012)": chance.sample(range(-5, 110), chance.randint(1, 6)) for n in range(70)}
+    troupers = range(-5, 110)
+    casts = {f"Film {n} (2012)": chance.sample(troupers, chance.randint(1, 6)) for n in range(70)}
     casts |= {f'"Troupe {n}" (2010)': chance.sample(range(1, 10), 5) for n in range(9)}
     # Person 0 is a regular partner of everyone in the crowd, and has by far the longest career.
     casts |= {f"Duet {p} {part}": [0, p] for p in [*crowd, *range(40, 50)] for part in "AB"}
@@ -104,7 +105,7 @@ def _awkward_casts(chance: random.Random) -> dict[str, list[int]]:
     casts |= {f"Chain {p}": [p, p + 1] for p in range(300, 309)} | {"Chain start": [3, 300]}
     casts |= {"Loop 1": [305, 320], "Loop 2": [320, 321, 322], "Loop 3": [322, 307]}
     casts |= {"Island": [400, 401, 402], "Island 2": [402, 403], "Solo": [420], "": [2, 430]}
-    casts |= {"Café": [1, 431], "CAFÉ": [432], " café \t": [433, 431], "Tab\there": [5, 6]}
+    casts |= {"Café": [1, 431], "CAFE\u0301": [432], " café \t": [433, 431], "Tab\there": [5, 6]}
     return casts
 
 
@@ -121,7 +122,7 @@ def _awkward_appearances(casts: dict[str, list[int]], chance: random.Random) ->
                     title,
                     year and chance.choice([year, year, year + 1, None]),
                     None,
-                    chance.choice([None, "Host", "Line\nbreak", "￿", "\U0001d49c"]),
+                    chance.choice([None, "Host", "Line\nbreak", "\uffff", "\U0001d49c"]),
                     chance.choice([None, 1, 2]),
                     chance.choice([entered] * 9 + [None]),
                     entered + timedelta(hours=chance.choice([0, 1, 2, 300])),
@@ -151,11 +152,16 @@ def _awkward_records() -> tuple[list[str], list[str]]:
         "\nLeading\tStep 1 (2012)\n\t\t\tNameless (2013) (VG)\t\t",
         "Padded \tNight (Part One) (2014)  []  <0012> <1234567890>\r\n\t\t\tLost (????) {}",
         "Both\tNight (Part One) (2015) (V) (TV)\n\t\t\t \"Pad\" (2012)\n\t\t\tGlued(2012)",
-        "￿\tStep 5 (2012)",
+        "\uffff\tStep 5 (2012)",
         "\U0001d49c\tStep 5 (2012)",
         "Last\tOpen (one\nline) (2012/II)  [X]\n\t\t\tStep 2 (2012)\n",
     ]
-    actresses = [*chain[1::2], "Both\tLong (20123)", f"{ORIGIN_NAME}\tLong (20123)", "René\tOld (2010)"]
+    actresses = [
+        *chain[1::2],
+        "Both\tLong (20123)",
+        f"{ORIGIN_NAME}\tLong (20123)",
+        "René\tOld (2010)",
+    ]
     return actors, actresses
 
 
@@ -170,7 +176,7 @@ def _awkward_updates() -> list[tuple]:
         (7, 1, None, "Link 4", 9),
         (8, 2, "put", None, 9),
         (9, 2, "put", "Newcomer\tStep 4 (2012)", 0),
-        (10, 1, "delete", "￿", 4),
+        (10, 1, "delete", "\uffff", 4),
     ]
     rows = [
         (*change, START + timedelta(days=day), START + timedelta(days=10 + change[0]))

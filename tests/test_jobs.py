@@ -128,7 +128,8 @@ def test_ingesting_other_years_replaces_the_table(spark, files, output):
 
 def test_the_graph_is_stored_as_three_tables(spark, files, output):
     graph = lists.build_collaboration_graph(spark, *files, output)
-    assert [read_stored(spark, f"{output}/{name}").count() for name in graph._fields] == [13, 21, 24]
+    sizes = {name: read_stored(spark, f"{output}/{name}").count() for name in graph._fields}
+    assert sizes == {"people": 13, "appearances": 21, "edges": 24}
     assert sorted(graph.named_edges().where("shared_titles > 1").collect()) == [
         (1, SEED, 2, "Ames, Ann", 2),
         (2, "Ames, Ann", 1, SEED, 2),
@@ -186,9 +187,10 @@ def test_report_lines_show_the_right_counts_in_order(outcome):
         [p for p, row in data.people.items() if row["cohort"] == cohort and p in data.links]
         for cohort in (1, 2)
     ]
-    at = [[sum(distance.get(p) == hop for p in cohort) for cohort in cohorts] for hop in range(1, 7)]
+    at = [[sum(distance.get(p) == d for p in cohort) for cohort in cohorts] for d in range(1, 7)]
     sizes, reached = [len(cohort) for cohort in cohorts], [sum(counts) for counts in zip(*at)]
-    expected = [[sum(sizes), *sizes], [len(data.casts)], *at, *([n] for n in (sum(reached), *reached))]
+    expected = [[sum(sizes), *sizes], [len(data.casts)], *at]
+    expected += [[n] for n in (sum(reached), *reached)]
     listed = []
     for cohort in cohorts:
         names = sorted(data.people[p]["person_name"] for p in cohort if distance.get(p) == 6)
@@ -203,8 +205,8 @@ def test_report_lines_show_the_right_counts_in_order(outcome):
 
 @runs(steps.write_report, "awkward")
 def test_the_written_report_lists_names_by_code_point(outcome):
-    lines = [line for (line,) in outcome.rows]
-    assert sorted(line for line in lines if line[0].isdigit()) == ["1. Link 5", "1. ￿", "2. 𝒜"]
+    listed = sorted(line for (line,) in outcome.rows if line[0].isdigit())
+    assert listed == ["1. Link 5", "1. \uffff", "2. \U0001d49c"]
 
 
 def test_the_command_line_stores_a_query(spark, tmp_path, output):

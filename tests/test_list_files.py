@@ -7,7 +7,9 @@ import pytest
 
 from castgraph.sources.list_files import LATIN_1, scan_records
 
-LISTING = b"A\tM (2012)\n\t\t\tN (2013)\n\nB\t\tM (2012)\n\n\nC\tM\n\n\n\nRen\xe9\tM\n\nRen\xe8\tM\n"
+LISTING = (
+    b"A\tM (2012)\n\t\t\tN (2013)\n\nB\t\tM (2012)\n\n\nC\tM\n\n\n\nRen\xe9\tM\n\nRen\xe8\tM\n"
+)
 RECORDS = ["A\tM (2012)\n\t\t\tN (2013)", "B\t\tM (2012)", "\nC\tM", "", "René\tM", "Renè\tM\n"]
 
 

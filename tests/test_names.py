@@ -45,7 +45,8 @@ def test_duplicates_need_both_a_similar_name_and_a_common_collaborator(spark):
     graph = build_graph(frame(spark, seats, "person_id BIGINT, title STRING"))
     people = frame(spark, [(*entry, 1) for entry in names.items()], SCHEMAS["people"])
     found = {row.person_id: row for row in merged_distances(graph, people, origin=1).collect()}
-    assert {p: row.canonical_id for p, row in found.items() if row.entries > 1} == {3: 3, 4: 3, 5: 3}
+    merged = {person: row.canonical_id for person, row in found.items() if row.entries > 1}
+    assert merged == {3: 3, 4: 3, 5: 3}
     assert [found[person].distance for person in (5, 10, 6)] == [1, 2, None]
 
 

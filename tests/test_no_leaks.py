@@ -12,10 +12,11 @@ from tests.samples import sample_tables, write_tables
 
 def before_and_after(spark, query, folder, change):
     """The query's rows on the sample, and with ``change`` applied to each appearance."""
-    rows = read_rows(sample_tables("sf0.001"), "appearances")
+    sample = sample_tables("sf0.001")
+    rows = read_rows(sample, "appearances")
     changed = write_tables(folder, appearances=[(row | change(row)).values() for row in rows[::-1]])
     with ThreadPoolExecutor() as pool:
-        return pool.map(lambda data: query(spark, data).collect(), [sample_tables("sf0.001"), changed])
+        return pool.map(lambda data: query(spark, data).collect(), [sample, changed])
 
 
 @pytest.mark.parametrize(
@@ -46,7 +47,7 @@ def test_cast_recommendations_ignore_the_hidden_members(spark, tmp_path):
     assert_same_rows(*before_and_after(spark, models.recommend_cast, tmp_path, disguise))
 
 
-def test_a_title_s_estimate_ignores_its_own_year(spark, tmp_path):
+def test_the_estimate_for_a_title_ignores_its_own_year(spark, tmp_path):
     title = max(catalogue(sample_tables("sf0.001")).titles_of_years(2012, 2012))
 
     def redate(row):

@@ -66,8 +66,9 @@ def test_the_pairs_of_one_large_group_are_spread_over_tasks(unadaptive_spark):
 
 def test_a_crowd_is_never_paired_up(spark):
     crowd = 50_000
-    everyone = spark.range(crowd).select(F.col("id").alias("person_id"), F.lit("Crowd").alias("title"))
-    graph = build_graph(everyone.union(frame(spark, [(0, "Trio"), (1, "Trio"), (-1, "Trio")], SEATS)))
+    everyone = spark.range(crowd).select("id", F.lit("Crowd"))
+    trio = frame(spark, [(0, "Trio"), (1, "Trio"), (-1, "Trio")], SEATS)
+    graph = build_graph(trio.union(everyone))
     assert Links(graph).meetings().count() == 3
     reached = hops_from(graph, -1).groupBy("distance").count()
     assert dict(reached.collect()) == {0: 1, 1: 2, 2: crowd - 2}
@@ -101,7 +102,9 @@ def test_numbering_is_gapless_and_never_gathers_a_group(unadaptive_spark):
 def test_readers_go_as_deep_into_a_ranking_as_they_must(spark):
     ranking = spark.range(1, 101).select(F.col("id").alias("position"), F.lit("only").alias("list"))
     readers = frame(spark, [(n, "only") for n in (0, 7, 99, 100)], "skips INT, list STRING")
-    found = first_allowed(readers, ranking, "skips", ["list"], lambda r: r.where("position > skips"), 2)
+    found = first_allowed(
+        readers, ranking, "skips", ["list"], lambda offers: offers.where("position > skips"), k=2
+    )
     expected = [(0, 1), (0, 2), (7, 8), (7, 9), (99, 100)]
     assert sorted(found.select("skips", "position").collect()) == expected
 

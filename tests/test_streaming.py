@@ -85,7 +85,10 @@ def test_filmographies_merge_across_files(spark, tmp_path, path):
     job = ListIngest(spark, path)
     crash_after_storing(job, job.watch(str(inbox)))
     job.catch_up(job.watch(str(inbox)))
-    assert rows_of(job.result()) == [(1, "Al", ["A (2013)", "B (2012)"], 3), (2, "Al", ["B (2012)"], 1)]
+    assert rows_of(job.result()) == [
+        (1, "Al", ["A (2013)", "B (2012)"], 3),
+        (2, "Al", ["B (2012)"], 1),
+    ]
 
 
 def test_a_late_update_neither_overwrites_nor_revives(spark, path, deliver):
@@ -136,8 +139,8 @@ def test_an_episode_adds_a_credit_but_no_member(spark, path, deliver):
 
 def test_a_late_credit_moves_a_first_meeting_earlier(spark, path, deliver):
     job = FirstCollaborations(spark, path)
-    first = [credit(1, 1, "B", 1), credit(2, 2, "B", 8), credit(3, 3, "B", None), credit(4, 2, "A", 3)]
-    assert deliver(job, first) == [(1, 2, at(8), "B")]
+    first = [credit(1, 1, "B", 1), credit(2, 2, "B", 8), credit(3, 3, "B", None)]
+    assert deliver(job, [*first, credit(4, 2, "A", 3)]) == [(1, 2, at(8), "B")]
     late = [credit(5, 2, "B", 3), credit(6, 1, "A", 2), credit(7, 3, "B", 9), credit(8, 1, "B", 7)]
     expected = [(1, 2, at(3), "A"), (1, 3, at(9), "B"), (2, 3, at(9), "B")]
     assert deliver(job, late, crash=True) == expected
