@@ -15,7 +15,7 @@ from castgraph.operators.cleaning import (
     kept_credits,
     parse_records,
 )
-from castgraph.operators.frames import grid, stack
+from castgraph.operators.frames import stack, zero_filled
 
 
 def find_faults(records: DataFrame) -> DataFrame:
@@ -68,7 +68,7 @@ def cleaning_funnel(records: DataFrame, rules: CleaningRules = DEFAULT_RULES) ->
         *(F.sum(figure).alias(figure) for figure in per_record),
         F.count_if(F.col("kept") > 0).alias("kept_people"),
     )
-    return grid(records.sparkSession, cohort=COHORTS).join(per_cohort, "cohort", "left").fillna(0)
+    return zero_filled(per_cohort, cohort=COHORTS)
 
 
 def repeated_names(records: DataFrame, rules: CleaningRules = DEFAULT_RULES) -> DataFrame:

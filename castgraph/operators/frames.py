@@ -22,10 +22,17 @@ def grid(spark: SparkSession, **axes: Iterable[int | str]) -> DataFrame:
     return cells
 
 
+def zero_filled(figures: DataFrame, **axes: Iterable[int | str]) -> DataFrame:
+    """Exactly one row per cell of a :func:`grid`, from figures that have at most one per cell."""
+    for name, values in axes.items():
+        figures = figures.where(F.col(name).isin(*values))
+    cells = grid(figures.sparkSession, **axes)
+    return cells.join(F.broadcast(figures), list(axes), "left").fillna(0)
+
+
 def count_in_grid(rows: DataFrame, **axes: Iterable[int | str]) -> DataFrame:
     """Count rows as ``n`` for each cell of a :func:`grid`. Rows outside it are not counted."""
-    counts = rows.groupBy(*axes).agg(F.count("*").alias("n"))
-    return grid(rows.sparkSession, **axes).join(counts, list(axes), "left").fillna(0, ["n"])
+    return zero_filled(rows.groupBy(*axes).agg(F.count("*").alias("n")), **axes)
 
 
 def both_ways(pairs: DataFrame, first: str = "person_a", second: str = "person_b") -> DataFrame:

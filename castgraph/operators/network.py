@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from castgraph.defaults import COHORTS
-from castgraph.operators.frames import grid, stack, top_per_group
+from castgraph.operators.frames import stack, top_per_group, zero_filled
 from castgraph.operators.graph import CastGraph, build_graph, is_usable
 from castgraph.operators.links import Links
 
@@ -158,8 +158,7 @@ def cohort_mixing(graph: CastGraph, people: DataFrame) -> DataFrame:
         .groupBy("src_cohort", "dst_cohort")
         .agg(F.sum("pairs").alias("pairs"))
     )
-    cells = grid(graph.spark, src_cohort=COHORTS, dst_cohort=COHORTS)
-    table = cells.join(counts, cells.columns, "left").fillna(0)
+    table = zero_filled(counts, src_cohort=COHORTS, dst_cohort=COHORTS)
     leaving, arriving, everything = (
         F.sum("pairs").over(Window.partitionBy(*by)) for by in (["src_cohort"], ["dst_cohort"], [])
     )

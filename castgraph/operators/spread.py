@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from castgraph.defaults import MAX_HOPS
-from castgraph.operators.frames import count_in_grid, grid, number_rows
+from castgraph.operators.frames import count_in_grid, grid, number_rows, zero_filled
 from castgraph.operators.graph import CastGraph, Memberships
 from castgraph.operators.lanes import (
     LANES_PER_BATCH,
@@ -27,7 +27,7 @@ def frontier_growth(graph: CastGraph, origin: int, max_hops: int = MAX_HOPS) ->
     per_hop = people.groupBy(F.coalesce("distance", F.lit(beyond)).alias("hop")).agg(
         F.count("*").alias("people"), F.sum("degree").alias("links")
     )
-    hops = grid(graph.spark, hop=range(beyond + 1)).join(per_hop, "hop", "left").fillna(0)
+    hops = zero_filled(per_hop, hop=range(beyond + 1))
     in_order = Window.orderBy("hop")
     reached = F.sum("people").over(in_order)
     return hops.select(
