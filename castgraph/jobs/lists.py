@@ -3,7 +3,6 @@
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from castgraph.defaults import MAX_HOPS, ORIGIN_NAME
 from castgraph.jobs.reports import publish_report
@@ -12,9 +11,9 @@ from castgraph.operators.cleaning import DEFAULT_RULES, CleaningRules, count_cre
 from castgraph.operators.frames import both_ways
 from castgraph.operators.graph import build_graph, list_links
 from castgraph.operators.identity import catalogue_from_records
-from castgraph.operators.traversal import labelled_distances
+from castgraph.operators.list_distances import record_distances
 from castgraph.sources.list_files import UTF_8, scan_records
-from castgraph.sources.store import replace_table
+from castgraph.sources.store import replace_table, replacing, write_table
 
 
 class StoredGraph(NamedTuple):
@@ -87,13 +86,17 @@ def build_collaboration_graph(
     rules: CleaningRules = DEFAULT_RULES,
     encoding: str = UTF_8,
 ) -> StoredGraph:
-    """Store the tables ``people``, ``appearances`` and ``edges`` for later jobs to reuse."""
+    """Store the tables ``people``, ``appearances`` and ``edges`` for later jobs to reuse.
+
+    Ids change with the lists, so the three tables replace those of an earlier run all at once.
+    """
     records = read_lists(spark, actors_path, actresses_path, encoding)
     people, appearances = catalogue_from_records(records, rules)
-    people = replace_table(people, f"{output_path}/people")
-    appearances = replace_table(appearances.distinct(), f"{output_path}/appearances")
-    edges = both_ways(list_links(build_graph(appearances).linked().rows))
-    return StoredGraph(people, appearances, replace_table(edges, f"{output_path}/edges"))
+    with replacing(spark, output_path) as folder:
+        people = write_table(people, f"{folder}/people")
+        appearances = write_table(appearances.distinct(), f"{folder}/appearances")
+        edges = both_ways(list_links(build_graph(appearances).linked().rows))
+        return StoredGraph(people, appearances, write_table(edges, f"{folder}/edges"))
 
 
 def list_distances(
@@ -109,16 +112,8 @@ def list_distances(
 ) -> DataFrame:
     """Store each linked person's distance. Fails before writing if the origin is missing."""
     records = read_lists(spark, actors_path, actresses_path, encoding)
-    return replace_table(record_distances(records, origin_name, max_hops, rules), output_path)
-
-
-def record_distances(
-    records: DataFrame, origin_name: str, max_hops: int, rules: CleaningRules
-) -> DataFrame:
-    """The ``cohort``, ``name`` and ``distance`` of every linked person in the records."""
-    people, appearances = catalogue_from_records(records, rules)
-    labelled = labelled_distances(build_graph(appearances), people, origin_name, max_hops)
-    return labelled.select("cohort", F.col("person_name").alias("name"), "distance")
+    distances = record_distances(records, origin_name, max_hops, rules, origin_required=True)
+    return replace_table(distances, output_path)
 
 
 def quarantine_credits(records: DataFrame, output_path: str) -> DataFrame:

@@ -3,19 +3,11 @@
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from castgraph.defaults import MAX_HOPS, ORIGIN_NAME
 from castgraph.operators.cleaning import DEFAULT_RULES, CleaningRules
-from castgraph.operators.graph import build_graph
-from castgraph.operators.identity import catalogue_from_records, lookup_seed
-from castgraph.operators.traversal import for_linked_people, label_distances, shortest_hops
-from castgraph.operators.updates import (
-    PERSON_KEY,
-    apply_updates,
-    as_stored_records,
-    invalid_updates,
-)
+from castgraph.operators.list_distances import changed_distances, record_distances
+from castgraph.operators.updates import apply_updates, as_stored_records, invalid_updates
 from castgraph.sources.store import read_stored, replace_table
 
 
@@ -24,7 +16,8 @@ class ListStore:
     """The tables ``records``, ``rejected_updates`` and ``distances`` under one path.
 
     Every step replaces a table as a whole or not at all, and gives the same table when repeated,
-    so a stopped run is simply started again.
+    so a stopped run is simply started again. Within a feed the latest change wins; between feeds,
+    the one applied last. For changes that straggle in, use the ``RecordUpdates`` stream.
     """
 
     spark: SparkSession
@@ -48,23 +41,18 @@ class ListStore:
 
     def measure(self) -> DataFrame:
         """Store every linked person's distance. Without the origin, all of them are null."""
-        people, appearances = catalogue_from_records(self.table("records"), self.rules)
-        graph = build_graph(appearances)
-        reached = shortest_hops(graph, lookup_seed(people, self.origin_name), self.max_hops)
-        labelled = label_distances(for_linked_people(graph, reached), people)
-        named = labelled.select("cohort", F.col("person_name").alias("name"), "distance")
-        return self._replace("distances", named)
+        records = self.table("records")
+        distances = record_distances(records, self.origin_name, self.max_hops, self.rules)
+        return self._replace("distances", distances)
 
     def refresh(self, updates: DataFrame) -> DataFrame:
         """Apply a feed, update the stored distances, and return those that changed.
 
         A deleted record can lengthen any chain, so the distances are measured afresh.
         """
-        before = self.table("distances").withColumnRenamed("distance", "old_distance")
+        before = self.table("distances")
         self.merge(updates)
-        after = self.measure().withColumnRenamed("distance", "new_distance")
-        unchanged = F.col("old_distance").eqNullSafe(F.col("new_distance"))
-        return before.join(after, PERSON_KEY, "full").where(~unchanged)
+        return changed_distances(before, self.measure())
 
     def _replace(self, name: str, rows: DataFrame) -> DataFrame:
         return replace_table(rows, f"{self.path}/{name}")

@@ -1,5 +1,7 @@
 """A distance search that stores every finished hop, so that a stopped run can carry on."""
 
+from functools import cached_property
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -13,7 +15,7 @@ from castgraph.operators.traversal import (
     label_distances,
     single_seed,
 )
-from castgraph.sources.store import BatchTable, read_stored, replace_table
+from castgraph.sources.store import BatchTable, read_stored, replace_table, replacing, write_table
 from castgraph.workspace import Stage
 
 
@@ -29,14 +31,11 @@ class ResumableSearch:
         self, appearances: DataFrame, people: DataFrame, path: str, origin_name: str = ORIGIN_NAME
     ) -> None:
         self._spark = people.sparkSession
+        self._appearances = appearances
         self._people = people
         self._path = path
+        self._origin_name = origin_name
         self._levels = BatchTable(self._spark, f"{path}/levels", "person_id BIGINT, distance INT")
-        origin = find_origin(people, origin_name)
-        if self.completed_hops() < 0:
-            self._graph = self._begin(appearances, origin)
-        else:
-            self._graph = self._resume(origin)
 
     def completed_hops(self) -> int:
         """The distance up to which everyone has been found and stored."""
@@ -44,26 +43,33 @@ class ResumableSearch:
 
     def advance(self, max_hops: int) -> DataFrame:
         """Do the hops up to ``max_hops`` that are not stored yet; return everyone within it."""
+        graph = self._graph
         stored = [self._level(hop) for hop in range(min(self.completed_hops(), max_hops) + 1)]
-        return extend_search(self._graph, stored, max_hops, keep=self._store_level)
+        return extend_search(graph, stored, max_hops, keep=self._store_level)
 
     def finish(self, max_hops: int = MAX_HOPS) -> DataFrame:
         """Complete the search and store the table ``distances`` of all known, linked people."""
         distances = for_linked_people(self._graph, self.advance(max_hops))
         return replace_table(label_distances(distances, self._people), f"{self._path}/distances")
 
-    def _begin(self, appearances: DataFrame, origin: int) -> CastGraph:
-        graph = build_graph(appearances)
-        replace_table(graph.rows, f"{self._path}/memberships")
-        replace_table(graph.titles, f"{self._path}/titles")
+    @cached_property
+    def _graph(self) -> CastGraph:
+        origin = find_origin(self._people, self._origin_name)
+        return self._begin(origin) if self.completed_hops() < 0 else self._resume(origin)
+
+    def _begin(self, origin: int) -> CastGraph:
+        graph = build_graph(self._appearances)
+        with replacing(self._spark, f"{self._path}/graph") as folder:
+            write_table(graph.rows, f"{folder}/memberships")
+            write_table(graph.titles, f"{folder}/titles")
         self._levels.write(at_distance_zero(single_seed(self._spark, origin)), batch=0)
         return graph
 
     def _resume(self, origin: int) -> CastGraph:
         if self._levels.read(before=1).first().person_id != origin:
             raise ValueError(f"The search under {self._path} started from someone else.")
-        rows = read_stored(self._spark, f"{self._path}/memberships")
-        titles = read_stored(self._spark, f"{self._path}/titles")
+        rows = read_stored(self._spark, f"{self._path}/graph", "memberships")
+        titles = read_stored(self._spark, f"{self._path}/graph", "titles")
         return CastGraph(rows, rows.count(), titles, titles.count())
 
     def _store_level(self, reached: DataFrame) -> Stage:

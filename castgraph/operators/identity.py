@@ -15,6 +15,8 @@ from castgraph.operators.cleaning import (
 from castgraph.operators.frames import number_rows
 from castgraph.workspace import stage
 
+PERSON_KEY = ["cohort", "name"]
+
 
 class UnknownOriginError(ValueError):
     """Nobody has the name from which distances were to be measured."""
@@ -28,15 +30,15 @@ def stage_filmographies(records: DataFrame, rules: CleaningRules = DEFAULT_RULES
 
 def assign_ids(filmographies: DataFrame) -> DataFrame:
     """Number people from 0 by cohort and name, however the input is ordered or divided."""
-    people = filmographies.select("cohort", "name").distinct()
-    return number_rows(people, ["cohort", "name"], "person_id", start=0)
+    people = filmographies.select(PERSON_KEY).distinct()
+    return number_rows(people, PERSON_KEY, "person_id", start=0)
 
 
 def numbered_filmographies(credits: DataFrame) -> DataFrame:
     """From kept credits, each person's sorted ``titles`` under the ``id`` of :func:`assign_ids`."""
     titles = F.sort_array(F.collect_set("title")).alias("titles")
-    merged = stage(credits.groupBy("cohort", "name").agg(titles)).rows
-    numbered = number_rows(merged, ["cohort", "name"], "id", start=0)
+    merged = stage(credits.groupBy(PERSON_KEY).agg(titles)).rows
+    numbered = number_rows(merged, PERSON_KEY, "id", start=0)
     return numbered.select("id", "cohort", "name", "titles")
 
 
@@ -47,7 +49,7 @@ def people_dimension(ids: DataFrame) -> DataFrame:
 
 def encode_filmographies(filmographies: DataFrame, ids: DataFrame) -> DataFrame:
     """Replace the cohort and name of each record by the person's id."""
-    return filmographies.join(ids, ["cohort", "name"]).select("person_id", "titles")
+    return filmographies.join(ids, PERSON_KEY).select("person_id", "titles")
 
 
 def explode_appearances(encoded: DataFrame) -> DataFrame:

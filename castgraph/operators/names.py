@@ -37,10 +37,17 @@ def within_one_edit(left: DataFrame, right: DataFrame) -> DataFrame:
     those shortened forms finds every pair without comparing unrelated texts.
     """
     (one,), (other,) = left.columns, right.columns
-    edits = F.when(F.col(one) == F.col(other), 0).otherwise(F.levenshtein(one, other, threshold=1))
     # Spark underestimates exploded rows, and without the hint might broadcast them.
-    forms = _shortened_forms(left, one).join(_shortened_forms(right, other).hint("merge"), "form")
-    return forms.select(one, other, edits.alias("edits")).where("edits >= 0").distinct()
+    right_forms = _shortened_forms(right, other).drop("place").hint("merge")
+    return (
+        _shortened_forms(left, one)
+        .join(right_forms, "form")
+        # Equal texts share every form, and one of those is enough.
+        .where((F.col(one) != F.col(other)) | (F.col("place") == 0))
+        .select(one, other, F.levenshtein(one, other, threshold=1).alias("edits"))
+        .where("edits >= 0")
+        .distinct()
+    )
 
 
 def suggest_names(asked: DataFrame, people: DataFrame) -> DataFrame:
@@ -71,4 +78,4 @@ def _shortened_forms(texts: DataFrame, column: str) -> DataFrame:
     distinct = texts.distinct().repartition(shuffle_partitions(texts.sparkSession))
     places = distinct.withColumn("place", F.explode(F.sequence(F.lit(0), F.length(column))))
     form = F.xxhash64(without_character(F.col(column), F.col("place")))
-    return places.select(column, form.alias("form"))
+    return places.withColumn("form", form)

@@ -5,11 +5,11 @@ from pyspark.sql import functions as F
 
 from castgraph.functions.credits import record_name
 from castgraph.operators.frames import stack
+from castgraph.operators.identity import PERSON_KEY
 from castgraph.workspace import stage
 
 PUT = "put"
 DELETE = "delete"
-PERSON_KEY = ["cohort", "name"]
 
 
 def _is_valid() -> Column:

@@ -53,9 +53,8 @@ walks(person_id, distance) AS (
 reached AS (SELECT person_id, min(distance) AS distance FROM walks GROUP BY ALL),
 distances AS (SELECT person_id, distance FROM degrees LEFT JOIN reached USING (person_id))"""
 
-# Follows a table `records`.
+# Follows a table `kept` of credits.
 LIST_GRAPH = f"""
-{CREDITS},
 ids AS (
     SELECT cohort, name, row_number() OVER (ORDER BY cohort, name) - 1 AS person_id
     FROM (SELECT DISTINCT cohort, name FROM kept)
@@ -73,7 +72,7 @@ _AXES = """
 cohorts(cohort) AS (VALUES (1), (2)),
 hops AS (SELECT unnest(range(1, 7))::INT AS distance)"""
 
-WITH_LISTS = f"WITH RECURSIVE {_AXES}, {RECORDS}, {LIST_GRAPH}"
+WITH_LISTS = f"WITH RECURSIVE {_AXES}, {RECORDS}, {CREDITS}, {LIST_GRAPH}"
 
 WITH_CATALOGUE = f"""
 WITH RECURSIVE {_AXES},

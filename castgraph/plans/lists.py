@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from castgraph.jobs import lists as list_jobs
 from castgraph.jobs.maintenance import ListStore
 from castgraph.operators import audit, cleaning, identity
+from castgraph.operators.list_distances import changed_distances, record_distances
 from castgraph.plans.inputs import list_records
 from castgraph.sources.tables import read_table
 from castgraph.workspace import scratch_path
@@ -41,6 +42,15 @@ def lenient_filmographies(spark: SparkSession, data_dir: str) -> DataFrame:
     return kept.groupBy("cohort", "name", "title", "year").agg(F.count("*").alias("credits"))
 
 
+def lenient_distance_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whose distance would change if the lists were cleaned by the lenient rules."""
+    strict, lenient = (
+        record_distances(list_records(spark, data_dir), rules=cleaning.CleaningRules(lenient=flag))
+        for flag in (False, True)
+    )
+    return changed_distances(strict, lenient)
+
+
 def title_key_collisions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Title keys under which cleaning merges different works, and so invents links."""
     return audit.title_key_collisions(list_records(spark, data_dir))

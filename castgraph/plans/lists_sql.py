@@ -1,6 +1,6 @@
 """The queries on the raw credit lists, in DuckDB SQL."""
 
-from castgraph.plans.inputs_sql import LATEST_UPDATES, LIST_GRAPH, WITH_LISTS
+from castgraph.plans.inputs_sql import CREDITS, LATEST_UPDATES, LIST_GRAPH, WITH_LISTS
 
 RECORD_PROFILES = f"""{WITH_LISTS}
 SELECT cohort, record_no, name,
@@ -95,14 +95,23 @@ FROM profiles ANTI JOIN latest USING (cohort, name)
 UNION ALL
 SELECT cohort, 'update', update_id, name, record_text FROM latest WHERE change_kind = 'put'"""
 
+# Follows a table `later` of labelled distances.
+_CHANGES = f"""
+earlier AS ({WITH_LISTS} SELECT * FROM labelled)
+SELECT cohort, person_name AS name, earlier.distance AS old_distance, later.distance AS new_distance
+FROM earlier FULL JOIN later USING (cohort, person_name)
+WHERE earlier.distance IS DISTINCT FROM later.distance"""
+
 REFRESH_DISTANCES = f"""
-WITH earlier AS ({WITH_LISTS} SELECT * FROM labelled),
-merged AS ({MERGE_RECORD_UPDATES}),
+WITH merged AS ({MERGE_RECORD_UPDATES}),
 later AS (
     WITH RECURSIVE records AS (SELECT cohort, source_id AS record_no, record_text FROM merged),
-    {LIST_GRAPH}
+    {CREDITS}, {LIST_GRAPH}
     SELECT * FROM labelled
-)
-SELECT cohort, person_name AS name, earlier.distance AS old_distance, later.distance AS new_distance
-FROM earlier FULL JOIN later USING (cohort, person_name)
-WHERE earlier.distance IS DISTINCT FROM later.distance"""
+),
+{_CHANGES}"""
+
+LENIENT_DISTANCE_CHANGES = f"""
+WITH repaired AS ({LENIENT_FILMOGRAPHIES}),
+later AS (WITH RECURSIVE kept AS (FROM repaired), {LIST_GRAPH} SELECT * FROM labelled),
+{_CHANGES}"""

@@ -3,7 +3,7 @@
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
-SUCCESS_MARKER_OPTION = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
+_MARKER = "_SUCCESS"
 
 
 def locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
@@ -12,8 +12,14 @@ def locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
+def mark_complete(spark: SparkSession, folder: str) -> None:
+    """Give a folder the marker of a finished write, unless Spark already has."""
+    filesystem, marker = locate(spark, f"{folder}/{_MARKER}")
+    filesystem.createNewFile(marker)
+
+
 def completed_folders(spark: SparkSession, parent: str) -> list[str]:
-    """Names of the folders in ``parent`` that a Spark write has finished, in sorted order."""
-    filesystem, markers = locate(spark, f"{parent}/*/_SUCCESS")
+    """Names of the folders in ``parent`` that are marked complete, in sorted order."""
+    filesystem, markers = locate(spark, f"{parent}/*/{_MARKER}")
     found = filesystem.globStatus(markers) or []
     return sorted(status.getPath().getParent().getName() for status in found)

@@ -1,20 +1,21 @@
 """Stored results as numbered versions, so that a failed or repeated run does no harm.
 
 Each write goes to a new folder ``<number>-<kind>-<random>`` under the result's path and counts only
-once Spark has marked it complete. A ``full`` version replaces everything before it; a ``delta``
+once it is marked complete. A ``full`` version replaces everything before it; a ``delta``
 adds rows, or overrides rows with the same key. Superseded and half-written folders are ignored but
 never deleted: how long to keep them is the owner's decision.
 """
 
 import re
 import uuid
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from castgraph.sources.filesystem import SUCCESS_MARKER_OPTION, completed_folders
+from castgraph.sources.filesystem import completed_folders, mark_complete
 
 _FULL = "full"
 _DELTA = "delta"
@@ -35,25 +36,38 @@ def current_folder(spark: SparkSession, path: str) -> str:
     return versions[0].folder
 
 
-def read_stored(spark: SparkSession, path: str) -> DataFrame:
-    """The table that :func:`replace_table` last stored under ``path``."""
-    return spark.read.parquet(current_folder(spark, path))
+def read_stored(spark: SparkSession, path: str, table: str = "") -> DataFrame:
+    """The table last stored under ``path``, or the named one if several were stored together."""
+    return spark.read.parquet(f"{current_folder(spark, path)}/{table}")
+
+
+@contextmanager
+def replacing(spark: SparkSession, path: str) -> Iterator[str]:
+    """A new folder to write in, which replaces what ``path`` holds if the block succeeds."""
+    versions = _live_versions(spark, path)
+    folder = _new_folder(path, versions[-1].number + 1 if versions else 0, _FULL)
+    yield folder
+    mark_complete(spark, folder)
+
+
+def write_table(rows: DataFrame, folder: str) -> DataFrame:
+    """Write rows to a folder that does not exist yet, and read them back."""
+    rows.write.parquet(folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
 
 def replace_table(rows: DataFrame, path: str) -> DataFrame:
     """Store ``rows``, which may derive from the table they replace, and read them back."""
-    folder = _next_full_folder(rows.sparkSession, path)
-    rows.write.option(SUCCESS_MARKER_OPTION, "true").parquet(folder)
-    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+    with replacing(rows.sparkSession, path) as folder:
+        return write_table(rows, folder)
 
 
 def replace_text(
     lines: DataFrame, path: str, line_end: str = "\n", partition_by: Sequence[str] = ()
 ) -> str:
     """Store one string column as UTF-8 text files, and return the folder that holds them."""
-    folder = _next_full_folder(lines.sparkSession, path)
-    writer = lines.write.option(SUCCESS_MARKER_OPTION, "true").partitionBy(*partition_by)
-    writer.text(folder, lineSep=line_end)
+    with replacing(lines.sparkSession, path) as folder:
+        lines.write.partitionBy(*partition_by).text(folder, lineSep=line_end)
     return folder
 
 
@@ -106,8 +120,9 @@ class BatchTable:
         rows, kind = rows.withColumn("_batch", F.lit(batch).cast("bigint")), _DELTA
         if self._key and len(versions) >= self._compact_every:
             rows, kind = self._latest(rows.unionByName(self._scan(versions))), _FULL
-        writer = rows.write.option(SUCCESS_MARKER_OPTION, "true")
-        writer.parquet(_new_folder(self._path, batch, kind))
+        folder = _new_folder(self._path, batch, kind)
+        rows.write.parquet(folder)
+        mark_complete(self._spark, folder)
 
     def _scan(self, versions: list[_Version]) -> DataFrame:
         folders = [version.folder for version in versions]
@@ -131,10 +146,5 @@ def _live_versions(spark: SparkSession, path: str, before: int | None = None) ->
     return live
 
 
-def _next_full_folder(spark: SparkSession, path: str) -> str:
-    versions = _live_versions(spark, path)
-    return _new_folder(path, versions[-1].number + 1 if versions else 0, _FULL)
-
-
 def _new_folder(path: str, number: int, kind: str) -> str:
     return f"{path}/{number:010d}-{kind}-{uuid.uuid4().hex[:12]}"

@@ -6,12 +6,8 @@ from pyspark.sql import functions as F
 from castgraph.defaults import COHORT_NAMES
 from castgraph.operators.cleaning import DEFAULT_RULES, CleaningRules, kept_credits, union_cohorts
 from castgraph.operators.frames import stack
-from castgraph.operators.updates import (
-    PERSON_KEY,
-    invalid_updates,
-    latest_versions,
-    record_versions,
-)
+from castgraph.operators.identity import PERSON_KEY
+from castgraph.operators.updates import invalid_updates, latest_versions, record_versions
 from castgraph.sources.list_files import UTF_8, watch_records
 from castgraph.sources.tables import SCHEMAS
 from castgraph.streaming.base import FILES_PER_BATCH, StreamJob

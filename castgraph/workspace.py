@@ -18,7 +18,7 @@ from typing import Any
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from castgraph.sources.filesystem import SUCCESS_MARKER_OPTION, locate
+from castgraph.sources.filesystem import locate
 
 _transient_folder: ContextVar[str | None] = ContextVar("transient_folder", default=None)
 
@@ -45,7 +45,7 @@ def stage(rows: DataFrame, **metrics: Column) -> Stage:
     observation = Observation()
     measures = [column.alias(name) for name, column in metrics.items()]
     observed = rows.observe(observation, F.count("*").alias("_count"), *measures)
-    observed.write.option(SUCCESS_MARKER_OPTION, "false").parquet(folder)
+    observed.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False).parquet(folder)
     measured = observation.get
     stored = spark.read.schema(rows.schema).parquet(folder)
     return Stage(stored, measured.pop("_count"), measured, folder)

@@ -128,7 +128,7 @@ def test_ingesting_other_years_replaces_the_table(spark, files, output):
 
 def test_the_graph_is_stored_as_three_tables(spark, files, output):
     graph = lists.build_collaboration_graph(spark, *files, output)
-    sizes = {name: read_stored(spark, f"{output}/{name}").count() for name in graph._fields}
+    sizes = {name: read_stored(spark, output, name).count() for name in graph._fields}
     assert sizes == {"people": 13, "appearances": 21, "edges": 24}
     assert sorted(graph.named_edges().where("shared_titles > 1").collect()) == [
         (1, SEED, 2, "Ames, Ann", 2),
@@ -167,7 +167,7 @@ def test_a_search_resumes_after_its_last_complete_hop(spark, output):
     added = set(Path(output, "levels").iterdir()) - {*complete, last}
     assert sorted(int(folder.name.split("-")[0]) for folder in added) == [3, 4]
     with pytest.raises(ValueError, match="someone else"):
-        ResumableSearch(appearances, people, output, "P1")
+        ResumableSearch(appearances, people, output, "P1").advance(6)
 
 
 def test_exported_lists_read_back_as_the_same_records(spark, tmp_path, output):

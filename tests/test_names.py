@@ -1,9 +1,11 @@
 """Typed names and duplicate people. All names and their typos here are made up."""
 
 import unicodedata
+from itertools import product
 
 from castgraph.learning.duplicates import merged_distances
 from castgraph.operators.graph import build_graph
+from castgraph.operators.names import within_one_edit
 from castgraph.plans import lookups, models
 from castgraph.sources.tables import SCHEMAS
 from tests.brute_force import catalogue, edit_distance, read_rows
@@ -27,6 +29,15 @@ def test_suggestions_equal_comparing_with_every_name(outcome):
     assert outcome.by_key() == expected
 
 
+def test_all_pairs_within_one_edit_are_found_whatever_the_characters(spark):
+    letters = "a\xe9\u4e2d\U0001d49c"
+    texts = ["".join(word) for size in range(5) for word in product(letters, repeat=size)]
+    table = frame(spark, [(text,) for text in texts], "one STRING")
+    pairs = ((one, other, edit_distance(one, other)) for one, other in product(texts, texts))
+    found = within_one_edit(table, table.toDF("other")).collect()
+    assert sorted(found) == sorted(pair for pair in pairs if pair[2] <= 1)
+
+
 def test_duplicates_need_both_a_similar_name_and_a_common_collaborator(spark):
     names = {
         1: "Origin",

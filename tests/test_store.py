@@ -6,7 +6,14 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
-from castgraph.sources.store import BatchTable, current_folder, read_stored, replace_table
+from castgraph.sources.store import (
+    BatchTable,
+    current_folder,
+    read_stored,
+    replace_table,
+    replacing,
+    write_table,
+)
 from castgraph.workspace import shared_folder, stage, transient_stages
 from tests.samples import frame
 
@@ -32,6 +39,15 @@ def test_a_failed_write_leaves_the_earlier_table(spark, tmp_path):
     assert rows_of(read_stored(spark, str(tmp_path))) == [(0,), (1,)]
 
 
+def test_tables_stored_together_appear_all_at_once(spark, tmp_path):
+    with replacing(spark, str(tmp_path)) as folder:
+        write_table(spark.range(1), f"{folder}/ids")
+    with pytest.raises(OSError), replacing(spark, str(tmp_path)) as folder:
+        write_table(spark.range(5), f"{folder}/ids")
+        raise OSError("stopped before the next table")
+    assert rows_of(read_stored(spark, str(tmp_path), "ids")) == [(0,)]
+
+
 def test_reading_what_was_never_stored_fails(spark, tmp_path):
     with pytest.raises(FileNotFoundError):
         current_folder(spark, str(tmp_path / "nothing"))
