@@ -120,7 +120,8 @@ def _recommend(readers: DataFrame, people: DataFrame, shortlist: _Shortlist, k:
     served = offers.groupBy(reader).count().where(F.col("count") >= k)
     short = stage(readers.join(served, reader, "anti"))
     if short.count:
-        offers = stack(offers, shortlist(short.rows, people.withColumn("troupe", F.lit(_EVERYONE))))
+        everyone = stage(people.withColumn("troupe", F.lit(_EVERYONE))).rows
+        offers = stack(offers, shortlist(short.rows, everyone))
     scored = offers.groupBy(reader, "candidate_id").agg(F.max("score").alias("score"))
     best = top_per_group(scored, [reader], [F.desc("score"), "candidate_id"], k)
     return best.select(reader, "rank", "candidate_id", "score")

@@ -23,7 +23,8 @@ _CENTRAL_PROBES = 8
 
 def diameter_bounds(graph: CastGraph, origin: int, slack: int = 2) -> DataFrame:
     """One row: the size of the origin's network, and bounds on its diameter ``slack`` apart."""
-    distances = hops_from(graph, origin, max_hops=None).withColumn("source_id", F.lit(origin))
+    reached = hops_from(graph, origin, max_hops=None)
+    distances = stage(reached.withColumn("source_id", F.lit(origin))).rows
     summary = distances.agg(
         F.count("*").alias("people"), F.max("distance").alias("origin_eccentricity")
     )

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from castgraph.defaults import MAX_HOPS
 from castgraph.operators.frames import both_ways, ordered_pair, stack
 from castgraph.operators.graph import CastGraph
+from castgraph.operators.joins import broadcast_if_small
 from castgraph.operators.lanes import (
     LANES_PER_BATCH,
     assign_lanes,
@@ -46,18 +47,19 @@ def pair_distances(graph: CastGraph, pairs: DataFrame, max_hops: int = MAX_HOPS)
     pairs = stage(pairs.distinct()).rows
     ends = both_ways(pairs)
     most_asked = ends.groupBy("src").count().orderBy(F.desc("count"), "src").limit(LANES_PER_BATCH)
-    popular = assign_lanes(most_asked.select("src"), ["src"]).rows
+    lanes = assign_lanes(most_asked.select("src"), ["src"])
+    popular = broadcast_if_small(lanes.rows, lanes.count)
 
-    reached = search_lanes(graph, popular.withColumnRenamed("src", "person_id"), max_hops)
+    reached = search_lanes(graph, lanes.rows.withColumnRenamed("src", "person_id"), max_hops)
     from_popular = (
-        ends.join(F.broadcast(popular), "src")
+        ends.join(popular, "src")
         .join(reached.withColumnRenamed("person_id", "dst"), ["batch", "dst"])
         .where(in_lane())
         .select(*ordered_pair("src", "dst"), "distance")
         .distinct()
     )
     for end in _PAIR:
-        pairs = pairs.join(F.broadcast(popular), F.col(end) == F.col("src"), "anti")
+        pairs = pairs.join(popular, F.col(end) == F.col("src"), "anti")
     return stack(from_popular, meet_in_the_middle(graph, pairs, max_hops))
 
 

@@ -14,8 +14,7 @@ from castgraph.workspace import Stage, stage
 
 def single_seed(spark: SparkSession, person_id: int) -> DataFrame:
     """One person as a table of seeds."""
-    seed = F.lit(person_id).cast("bigint").alias("person_id")
-    return spark.range(1, numPartitions=1).select(seed)
+    return spark.range(1, numPartitions=1).select((F.col("id") + person_id).alias("person_id"))
 
 
 def at_distance_zero(seeds: DataFrame) -> DataFrame:
