@@ -17,7 +17,7 @@ from castgraph.functions.text import folded, single_spaced
 from castgraph.operators.components import label_components, name_groups
 from castgraph.operators.frames import stack
 from castgraph.operators.graph import CastGraph, Memberships
-from castgraph.operators.links import Links
+from castgraph.operators.homes import Homes
 from castgraph.operators.names import within_one_edit
 from castgraph.operators.traversal import shortest_hops
 from castgraph.workspace import stage
@@ -27,10 +27,10 @@ _NUMERAL = r"\(([ivxlc]+)\)\z"
 
 def find_duplicates(graph: CastGraph, people: DataFrame) -> DataFrame:
     """Per duplicated id, the person's smallest as ``canonical_id``, and their ``entries``."""
-    links = Links(graph)
+    homes = Homes(graph)
     suspects = _similar_names(people)
-    at_home = suspects.join(links.homes.rows, "person_id")
-    bridges = links.bridges().select("src", "dst", "dst_home").toDF("person_id", "dst", "home")
+    at_home = suspects.join(homes.rows, "person_id")
+    bridges = homes.bridges().select("src", "dst", "dst_home").toDF("person_id", "dst", "home")
     abroad = stage(suspects.join(bridges, "person_id")).rows
 
     # The common collaborator is a housemate of at least one of the two, or else of neither.

@@ -15,7 +15,7 @@ from castgraph.learning.forecasts import CUTOFF_YEAR
 from castgraph.operators.communities import merge_homes
 from castgraph.operators.frames import number_rows, stack, top_per_group
 from castgraph.operators.graph import CastGraph, is_usable
-from castgraph.operators.links import Links
+from castgraph.operators.homes import Homes
 from castgraph.operators.shortlists import first_allowed, first_strangers
 from castgraph.workspace import stage
 
@@ -36,14 +36,14 @@ def predict_new_collaborators(
     graph: CastGraph, cutoff: int = CUTOFF_YEAR, k: int = 10
 ) -> DataFrame:
     """For everyone linked up to ``cutoff``, the ``k`` strangers they most likely work with next."""
-    links = Links(graph.where(F.col("year") <= cutoff))
+    homes = Homes(graph.where(F.col("year") <= cutoff))
     worth = F.ceil(F.pow(F.lit(_YEARLY_DECAY), cutoff - F.col("year")) * _UNITS_PER_TITLE)
-    activity = links.graph.rows.groupBy("person_id").agg(F.sum(worth).alias("activity"))
-    people = stage(activity.join(_troupes(links), "person_id")).rows
+    activity = homes.graph.rows.groupBy("person_id").agg(F.sum(worth).alias("activity"))
+    people = stage(activity.join(_troupes(homes), "person_id")).rows
 
     def shortlist(readers: DataFrame, members: DataFrame) -> DataFrame:
         tastes = members.join(readers, "person_id", "semi")
-        found = first_strangers(links, tastes, _shares(members), "troupe", _most_active_first(), k)
+        found = first_strangers(homes, tastes, _shares(members), "troupe", _most_active_first(), k)
         return found.withColumn("score", F.col("share"))
 
     return _recommend(people.select("person_id"), people, shortlist, k)
@@ -52,7 +52,7 @@ def predict_new_collaborators(
 def recommend_cast(graph: CastGraph, titles: DataFrame, k: int = 10) -> DataFrame:
     """For each ``title`` given, the ``k`` people outside its cast who most likely belong in it."""
     activity = graph.rows.groupBy("person_id").agg(F.count("*").alias("activity"))
-    people = stage(activity.join(_troupes(Links(graph)), "person_id", "left")).rows
+    people = stage(activity.join(_troupes(Homes(graph)), "person_id", "left")).rows
     wanted = stage(graph.titles.join(titles, "title", "semi").select("title_id", "title")).rows
     seats = graph.rows.select("title_id", F.col("person_id").alias("candidate_id"))
 
@@ -94,8 +94,8 @@ def hold_out_newest_members(
     return seats.join(hidden, hidden.columns, "anti").drop("entry"), hidden
 
 
-def _troupes(links: Links) -> DataFrame:
-    labelled, _ = merge_homes(links, _TROUPE_PASSES)
+def _troupes(homes: Homes) -> DataFrame:
+    labelled, _ = merge_homes(homes, _TROUPE_PASSES)
     return labelled.select("person_id", F.col("label").alias("troupe"))
 
 

@@ -1,6 +1,6 @@
 """Communities of high modularity, by merging groups for as long as that raises it.
 
-The first groups are the homes of :mod:`castgraph.operators.links`, which are fully linked inside.
+The first groups are the homes of :mod:`castgraph.operators.homes`, which are fully linked inside.
 From then on only a table of groups and of the link counts between them is needed, and it shrinks
 with every pass. Where that leaves the modularity low, single people then change sides.
 """
@@ -13,14 +13,16 @@ from pyspark.sql import functions as F
 from castgraph.operators.components import name_groups
 from castgraph.operators.frames import stack
 from castgraph.operators.graph import CastGraph
+from castgraph.operators.homes import Homes
 from castgraph.operators.joins import broadcast_if_small
-from castgraph.operators.links import Links
 from castgraph.workspace import Stage, stage
 
 # A phase ends once a pass adds less than this fraction to the modularity.
 _WORTHWHILE_GAIN = 0.02
 # Modularity is at most 1. Above this, moving single people is not worth a pass over all links.
 _HIGH_MODULARITY = 0.7
+# Who may move is drawn at random, so moving ends only after this many passes without gain.
+_PATIENCE = 3
 
 
 class _Grouping:
@@ -37,10 +39,10 @@ class _Grouping:
         self.modularity = (self._ends.metrics["inside"] - by_chance) / self._total
 
     @classmethod
-    def of_homes(cls, links: Links) -> "_Grouping":
-        sizes = links.homes.rows.groupBy("home").count()
+    def of_homes(cls, homes: Homes) -> "_Grouping":
+        sizes = homes.rows.groupBy("home").count()
         inside = sizes.select("home", "home", F.col("count") * (F.col("count") - 1))
-        between = links.bridges().select("src_home", "dst_home", F.lit(1))
+        between = homes.bridges().select("src_home", "dst_home", F.lit(1))
         return cls(inside.union(between).toDF("src", "dst", "ends"))
 
     def best_partners(self) -> Stage:
@@ -66,23 +68,23 @@ class _Grouping:
 
 def find_communities(graph: CastGraph) -> DataFrame:
     """Each linked person's ``community_id``, its smallest member, and ``community_size``."""
-    links = Links(graph)
-    labels, modularity = merge_homes(links)
-    if links.homes.count and modularity < _HIGH_MODULARITY:
-        labels = _move_people(links, labels)
+    homes = Homes(graph)
+    labels, modularity = merge_homes(homes)
+    if homes.count and modularity < _HIGH_MODULARITY:
+        labels = _move_people(homes, labels)
     return name_groups(labels.select("person_id", "label"), "community")
 
 
-def merge_homes(links: Links, max_passes: int | None = None) -> tuple[DataFrame, float]:
+def merge_homes(homes: Homes, max_passes: int | None = None) -> tuple[DataFrame, float]:
     """Each linked person's ``home`` and the ``label`` of their group, and the modularity reached.
 
     In a pass every group follows its best partner, which shrinks the graph fast. Should that
     overshoot, only groups that choose each other merge, which never lowers the modularity.
     """
-    labels = links.graph.titles.select("title_id", "title_id").toDF("home", "label")
-    if not links.homes.count:
-        return links.residents(labels), 0.0
-    grouping = _Grouping.of_homes(links)
+    labels = homes.graph.titles.select("title_id", "title_id").toDF("home", "label")
+    if not homes.count:
+        return homes.residents(labels), 0.0
+    grouping = _Grouping.of_homes(homes)
     for _ in itertools.islice(itertools.count(), max_passes):
         partners, before = grouping.best_partners(), grouping.modularity
         for mutual_only in (False, True):
@@ -95,7 +97,7 @@ def merge_homes(links: Links, max_passes: int | None = None) -> tuple[DataFrame,
                 break
         if not _worthwhile(before, grouping.modularity):
             break
-    return links.residents(labels), grouping.modularity
+    return homes.residents(labels), grouping.modularity
 
 
 def _follow(partners: Stage, mutual_only: bool) -> Stage:
@@ -106,29 +108,31 @@ def _follow(partners: Stage, mutual_only: bool) -> Stage:
     return stage(partners.rows.join(onward, "partner").select("group", label.alias("label")))
 
 
-def _move_people(links: Links, labels: DataFrame) -> DataFrame:
+def _move_people(homes: Homes, labels: DataFrame) -> DataFrame:
     """Let a random half of the people at a time change to the community that suits them best."""
-    people = stage(labels.join(links.degrees(), "person_id"), total=F.sum("degree"))
-    best = _weigh_options(links, people.rows, people.metrics["total"])
+    people = stage(labels.join(homes.degrees(), "person_id"), total=F.sum("degree"))
+    best = _weigh_options(homes, people.rows, people.metrics["total"])
+    fruitless = 0
     for attempt in itertools.count():
+        if fruitless == _PATIENCE or not best.metrics["restless"]:
+            break
         moves = F.xxhash64(F.lit(f"pass {attempt}"), "person_id") > 0
         label = F.when(moves, F.col("wish")).otherwise(F.col("label"))
-        trial = _weigh_options(links, best.rows.withColumn("label", label), people.metrics["total"])
+        trial = _weigh_options(homes, best.rows.withColumn("label", label), people.metrics["total"])
         before, after = best.metrics["modularity"], trial.metrics["modularity"]
         if after > before:
             best = trial
-        if not _worthwhile(before, after):
-            break
+        fruitless = 0 if _worthwhile(before, after) else fruitless + 1
     return best.rows
 
 
-def _weigh_options(links: Links, people: DataFrame, total: int) -> Stage:
+def _weigh_options(homes: Homes, people: DataFrame, total: int) -> Stage:
     """Add the community that each person would ``wish`` for, and measure the modularity as is."""
     settled = people.withColumnRenamed("label", "option")
     volumes = stage(settled.groupBy("option").agg(F.sum("degree").alias("volume"))).rows
     housemates = stage(settled.groupBy("home", "option").count()).rows
     far_ends = settled.select("person_id", "option").toDF("dst", "option")
-    bridged = links.bridges().join(far_ends, "dst")
+    bridged = homes.bridges().join(far_ends, "dst")
     options = (
         stack(bridged.withColumnRenamed("src", "person_id"), settled)
         .groupBy("person_id", "option")
@@ -145,7 +149,8 @@ def _weigh_options(links: Links, people: DataFrame, total: int) -> Stage:
         F.max_by("option", F.struct(surplus + own * degree / total * degree, own)).alias("wish"),
         F.sum(own * surplus / total).alias("share"),
     )
-    return stage(per_person, modularity=F.sum("share"))
+    restless = F.count_if(F.col("wish") != F.col("label"))
+    return stage(per_person, modularity=F.sum("share"), restless=restless)
 
 
 def _worthwhile(before: float, after: float) -> bool:

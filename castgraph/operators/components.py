@@ -73,7 +73,7 @@ def strongest_tie_forest(graph: CastGraph) -> DataFrame:
         "person_a", F.col("person_id").alias("person_b"), F.lit(1).alias("shared_titles")
     )
     order = F.struct((-F.col("shared_titles")).alias("weakness"), "person_a", "person_b")
-    candidates = stack(links.sharing(2), stars).select("person_a", "person_b", order)
+    candidates = stack(links.repeats, stars).select("person_a", "person_b", order)
 
     remaining = _strongest_per_pair(_between_nodes(candidates.toDF("a", "b", "link")))
     chosen = [remaining.rows.limit(0)]

@@ -10,19 +10,19 @@ from pyspark.sql import functions as F
 
 from castgraph.operators.frames import stack
 from castgraph.operators.graph import CastGraph
+from castgraph.operators.homes import Homes
 from castgraph.operators.joins import broadcast_if_small
-from castgraph.operators.links import Links
 from castgraph.workspace import Stage, stage
 
 
 def core_numbers(graph: CastGraph) -> DataFrame:
     """Each linked person's ``degree`` and exact ``core`` number."""
-    links = Links(graph)
-    floors = links.graph.rows.groupBy("person_id").agg(
+    homes = Homes(graph)
+    floors = homes.graph.rows.groupBy("person_id").agg(
         F.max("title_id").alias("home"), (F.max("cast_size") - 1).alias("floor")
     )
-    state = stage(links.degrees().join(floors, "person_id").withColumn("core", F.col("degree")))
-    bridges = links.bridges().select(F.col("src").alias("person_id"), "dst")
+    state = stage(homes.degrees().join(floors, "person_id").withColumn("core", F.col("degree")))
+    bridges = homes.bridges().select(F.col("src").alias("person_id"), "dst")
     bridged_people = state.count
     supported = F.greatest("floor", "supported")
     changes = {"core": supported, "fell": supported < F.col("core")}

@@ -1,14 +1,10 @@
-"""Exact answers about links without listing the links inside crowded casts.
+"""Exact counts and sums over everyone's links, without listing the links.
 
-Degrees, triangles and centralities count a pair once however many titles it shares, so they need
-more than memberships. Listing all pairs would be quadratic in the largest cast. Instead:
-
-* Everyone's *home* is their largest title. People with the same home are all linked to each
-  other, so those links are handled by counting and summing per home.
-* A *tie* is a pair that shares a title besides a common home. Only ties are listed.
-
-Everyone in the largest cast is at home there, so it yields no ties at all, even if it holds a
-third of all rows. Every pair that shares two or more titles is a tie.
+Summing over a person's casts is linear in the memberships, but counts a co-star once per shared
+title. To correct that, only the *repeat pairs*, who share two titles or more, have to be known. The
+smaller of their two titles is the largest title of neither, so they are found among the people
+who meet away from home (see :mod:`castgraph.operators.homes`), and a crowd is paired up only as far
+as its people are in a still larger one.
 """
 
 from collections.abc import Iterator, Sequence
@@ -18,79 +14,52 @@ from functools import cached_property
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from castgraph.operators.frames import both_ways, stack
+from castgraph.operators.frames import both_ways, ordered_pair, stack
 from castgraph.operators.graph import CastGraph
-from castgraph.operators.joins import JoinSide, broadcast_if_small, join_in_blocks
-from castgraph.workspace import Stage, stage
+from castgraph.operators.homes import Homes
+from castgraph.operators.joins import JoinSide
+from castgraph.workspace import stage
+
+_PAIR = ["person_id", "other", "other_home"]
 
 
 class Links:
-    """The links of a graph as homes and ties.
+    """The links of a graph, as its memberships and its repeat pairs.
 
     With ``scope`` columns that belong to the title, such as ``year``, each scope is a graph of its
-    own for :attr:`homes`, :attr:`ties` and :meth:`degrees`.
+    own for :attr:`repeats` and :meth:`degrees`.
     """
 
     def __init__(self, graph: CastGraph, scope: Sequence[str] = ()) -> None:
-        self.graph = graph.linked()
+        self.homes = Homes(graph, scope)
+        self.graph = self.homes.graph
         self._scope = list(scope)
 
     @cached_property
-    def homes(self) -> Stage:
-        """The ``home`` of each linked ``person_id``."""
-        per_person = self.graph.rows.groupBy(*self._scope, "person_id")
-        return stage(per_person.agg(F.max("title_id").alias("home")))
-
-    def meetings(self) -> DataFrame:
-        """One row per tie and shared title, a common home excepted, with the title's ``year``."""
-        homes = broadcast_if_small(self.homes.rows, self.homes.count)
-        seats = self.graph.rows.join(homes, [*self._scope, "person_id"])
-        visitors = seats.where(F.col("title_id") != F.col("home"))
-        hosts = seats.select("title_id", "cast_size", "person_id", "home").withColumnsRenamed(
-            {"person_id": "host", "home": "host_home"}
+    def repeats(self) -> DataFrame:
+        """Every pair ``person_a`` < ``person_b`` with two or more ``shared_titles``."""
+        away = self.homes.meetings(both_away=True).groupBy(*self._scope, *_PAIR).count()
+        shared = F.col("count") + F.col("at_home").isNotNull().cast("int")
+        pairs = self._with_home_meeting(away).select(
+            *self._scope, *ordered_pair("person_id", "other"), shared.alias("shared_titles")
         )
-        visitor, home, host, host_home = map(F.col, ("person_id", "home", "host", "host_home"))
-        # Of two people, the one with the larger home visits: that home cannot be the other's title.
-        met = join_in_blocks(visitors, hosts, ["title_id"], "host", "cast_size").where(
-            (host_home < home) | ((host_home == home) & (host < visitor))
-        )
-        return met.select(
-            F.least(visitor, host).alias("person_a"),
-            F.greatest(visitor, host).alias("person_b"),
-            F.when(visitor < host, home).otherwise(host_home).alias("home_a"),
-            F.when(visitor < host, host_home).otherwise(home).alias("home_b"),
-            "year",
+        return stage(pairs.where("shared_titles > 1")).rows
+
+    def repeats_by_year(self) -> DataFrame:
+        """The ``shared_titles`` per ``year`` of every repeat pair, and of some other pairs."""
+        away = stage(self.homes.meetings(both_away=True).groupBy(*_PAIR, "year").count()).rows
+        at_home = (
+            self._with_home_meeting(away.select(_PAIR).distinct())
+            .where(F.col("at_home").isNotNull())
+            .withColumns({"year": F.col("at_home.year"), "count": F.lit(1)})
         )
-
-    @cached_property
-    def ties(self) -> Stage:
-        """Each tie once: ``person_a`` < ``person_b``, their homes and their ``shared_titles``."""
-        pairs = self.meetings().groupBy(*self._scope, "person_a", "person_b", "home_a", "home_b")
-        common_home = (F.col("home_a") == F.col("home_b")).cast("int")
-        return stage(pairs.agg((F.count("*") + common_home).alias("shared_titles")))
-
-    def sharing(self, titles: int = 2) -> DataFrame:
-        """All pairs that share at least this many titles, which must be two or more."""
-        if titles < 2:
-            raise ValueError("Pairs that share a single title are not all listed.")
-        frequent = self.ties.rows.where(F.col("shared_titles") >= titles)
-        return frequent.select(*self._scope, "person_a", "person_b", "shared_titles")
-
-    def bridges(self) -> DataFrame:
-        """The links between different homes, both ways: ``src``, ``dst`` and their homes."""
-        crossing = self.ties.rows.where(F.col("home_a") != F.col("home_b"))
-        there = crossing.select("person_a", "person_b", "home_a", "home_b")
-        back = crossing.select("person_b", "person_a", "home_b", "home_a")
-        return there.union(back).toDF("src", "dst", "src_home", "dst_home")
-
-    def residents(self, per_home: DataFrame) -> DataFrame:
-        """Hand the values of each ``home`` to every person who lives there."""
-        return JoinSide(self.homes.rows, "home").join(per_home, self.graph.title_count)
+        per_year = stack(away, at_home).groupBy(*ordered_pair("person_id", "other"), "year")
+        return per_year.agg(F.sum("count").alias("shared_titles"))
 
     def degrees(self) -> DataFrame:
         """The exact ``degree`` of each linked person: all co-stars, less those met repeatedly."""
         met = self.graph.rows.withColumn("degree", F.col("cast_size") - 1)
-        met_again = both_ways(self.sharing(2)).withColumns(
+        met_again = both_ways(self.repeats).withColumns(
             {"person_id": F.col("src"), "degree": 1 - F.col("shared_titles")}
         )
         per_person = stack(met, met_again).groupBy(*self._scope, "person_id")
@@ -115,26 +84,23 @@ class Links:
         received = stack(self.graph.casts_of(per_title, groups), taken_off)
         return received.groupBy("person_id", *by).agg(*sums)
 
-    def strangers(self, pairs: DataFrame, one: str, other: str) -> DataFrame:
-        """The rows of ``pairs`` in which two linked people differ and share no title."""
-        placed = pairs
-        for person in (one, other):
-            homes = self.homes.rows.toDF(person, f"{person}_home")
-            placed = placed.join(broadcast_if_small(homes, self.homes.count), person)
-        apart = placed.where(F.col(f"{one}_home") != F.col(f"{other}_home"))
-        bridged = self.bridges().select(F.col("src").alias(one), F.col("dst").alias(other))
-        return apart.join(bridged, [one, other], "anti").select(*pairs.columns)
-
     @contextmanager
     def pinned(self) -> Iterator[None]:
         """Within the block, repeated calls of :meth:`neighbour_sums` reuse partitioned tables."""
         with self.graph.pinned(), self._surplus.pinned():
             yield
 
+    def _with_home_meeting(self, pairs: DataFrame) -> DataFrame:
+        """The one title that a pair can share besides is the smaller of their two homes."""
+        seats = self.graph.rows.select(
+            "person_id", F.col("title_id").alias("other_home"), F.struct("year").alias("at_home")
+        )
+        return pairs.join(seats, ["person_id", "other_home"], "left")
+
     @cached_property
     def _surplus(self) -> JoinSide:
         """How many times too often sums over titles hand the value of ``person_id`` to ``dst``."""
-        repeats = both_ways(self.sharing(2)).select("src", "dst", F.col("shared_titles") - 1)
+        repeats = both_ways(self.repeats).select("src", "dst", F.col("shared_titles") - 1)
         own = self.graph.rows.groupBy("person_id").count().select("person_id", "person_id", "count")
         surplus = stage(repeats.union(own).toDF("person_id", "dst", "surplus"))
         return JoinSide(surplus.rows, "person_id")

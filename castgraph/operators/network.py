@@ -1,6 +1,6 @@
 """The size and shape of the network, and each person's place in it."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from castgraph.defaults import COHORTS
@@ -85,64 +85,43 @@ def most_connected_per_year(graph: CastGraph, people: DataFrame, k: int = 10) ->
 
 
 def yearly_growth(graph: CastGraph) -> DataFrame:
-    """Per year: titles, active people, debuts, and first-time against repeated collaborations."""
+    """Per year: titles, active people, debuts, and first-time against repeated collaborations.
+
+    A year's meetings follow from its cast sizes. All of them are new links, except those of pairs
+    who have met before, earlier in that year or in another.
+    """
     dated = graph.dated()
-    titles = dated.titles.groupBy("year").agg(F.count("*").alias("titles"))
-    # A person's set of years is as short as the calendar, however long the career.
-    years = dated.rows.groupBy("person_id").agg(F.collect_set("year").alias("years"))
-    people = _first_and_all(years, first="debuts", total="active_people")
-    links = _links_per_year(Links(dated))
-    growth = titles.join(people, "year").join(links, "year", "left").fillna(0)
-    return growth.select(
+    of_titles = dated.titles.select(
         "year",
-        "titles",
-        "active_people",
-        "debuts",
-        "new_links",
-        (F.col("links") - F.col("new_links")).alias("repeated_links"),
-        F.sum("new_links").over(Window.orderBy("year")).alias("total_links"),
-    )
-
-
-def _links_per_year(links: Links) -> DataFrame:
-    """Ties are dated by their meetings. All other links meet just once, in their home's year."""
-    home_years = links.graph.titles.select(F.col("title_id").alias("home"), "year")
-    housemates = (
-        links.homes.rows.groupBy("home")
-        .agg(F.expr("count(*) * (count(*) - 1) div 2").alias("pairs"))
-        .join(home_years, "home")
-        .select(F.array("year").alias("years"), "pairs")
+        F.lit(1).alias("titles"),
+        F.expr("cast_size * (cast_size - 1) div 2").alias("new_links"),
     )
-    common_home = F.when(F.col("home_a") == F.col("home_b"), F.col("home_a")).alias("home")
-    tied = (
-        links.meetings()
-        .groupBy("person_a", "person_b", common_home)
-        .agg(F.sort_array(F.collect_set("year")).alias("away"))
-        .groupBy("home", "away")
-        .count()
-        .join(home_years, "home", "left")
+    of_people = (
+        dated.rows.select("person_id", "year")
+        .distinct()
+        .select("year", F.lit(1).alias("active_people"), _is_first("person_id").alias("debuts"))
     )
-    # Tied housemates are counted with all their years, and taken out of the plain count.
-    at_home = F.array_compact(F.array("year"))
-    corrections = F.array(
-        F.struct(F.array_union("away", at_home).alias("years"), F.col("count").alias("pairs")),
-        F.struct(at_home.alias("years"), (-F.col("count")).alias("pairs")),
+    repeats = Links(dated).repeats_by_year().withColumn("first", _is_first("person_a", "person_b"))
+    of_repeats = repeats.select(
+        "year",
+        (F.col("first") - F.col("shared_titles")).alias("new_links"),
+        (1 - F.col("first")).alias("repeated_links"),
     )
-    dated = stack(housemates, tied.select(F.inline(corrections)))
-    return _first_and_all(dated, first="new_links", total="links", weight="pairs")
-
-
-def _first_and_all(rows: DataFrame, first: str, total: str, weight: str | None = None) -> DataFrame:
-    """Per year, count the rows whose ``years`` begin with it, and those whose ``years`` hold it."""
-    count = F.col(weight) if weight else F.lit(1)
-    is_first = F.col("year") == F.array_min("years")
+    figures = ("titles", "active_people", "debuts", "new_links", "repeated_links")
     return (
-        rows.withColumn("year", F.explode("years"))
+        stack(of_titles, of_people, of_repeats)
         .groupBy("year")
-        .agg(F.sum(F.when(is_first, count).otherwise(0)).alias(first), F.sum(count).alias(total))
+        .agg(*(F.sum(figure).alias(figure) for figure in figures))
+        .fillna(0)
+        .withColumn("total_links", F.sum("new_links").over(Window.orderBy("year")))
     )
 
 
+def _is_first(*key: str) -> Column:
+    """1 in a key's earliest year and otherwise 0, for rows that are one per key and year."""
+    return (F.col("year") == F.min("year").over(Window.partitionBy(*key))).cast("int")
+
+
 def cohort_mixing(graph: CastGraph, people: DataFrame) -> DataFrame:
     """Ordered linked pairs per pair of cohorts, with their actual and expected share."""
     links = Links(graph)

@@ -27,7 +27,7 @@ def top_collaborators(graph: CastGraph, k: int = 3) -> DataFrame:
         .select("person_id", "collaborator_id", F.lit(1).alias("shared_titles"))
     )
     candidates = (
-        stack(both_ways(links.sharing(2)).toDF(*once.columns), once)
+        stack(both_ways(links.repeats).toDF(*once.columns), once)
         .groupBy("person_id", "collaborator_id")
         .agg(F.max("shared_titles").alias("shared_titles"))
     )
@@ -44,10 +44,9 @@ def similar_filmographies(
     sizes = graph.rows.groupBy("person_id").count().where(F.col("count") >= min_titles)
     sizes = stage(sizes).rows
     shared = F.col("shared_titles")
+    repeats = Links(graph).repeats
     return (
-        Links(graph)
-        .sharing(2)
-        .join(sizes.toDF("person_a", "titles_a"), "person_a")
+        repeats.join(sizes.toDF("person_a", "titles_a"), "person_a")
         .join(sizes.toDF("person_b", "titles_b"), "person_b")
         .withColumn("jaccard", shared / (F.col("titles_a") + F.col("titles_b") - shared))
         .where(F.col("jaccard") >= min_jaccard)
@@ -60,7 +59,10 @@ def recurring_trios(graph: CastGraph, min_titles: int = 3) -> DataFrame:
 
     Each two of them share that many titles too, so only triangles of such pairs are checked.
     """
-    triangles = closing_corners(both_ways(Links(graph).sharing(min_titles)))
+    if min_titles < 2:
+        raise ValueError("A trio recurs only if it shares at least two titles.")
+    frequent = Links(graph).repeats.where(F.col("shared_titles") >= min_titles)
+    triangles = closing_corners(both_ways(frequent))
     trios = triangles.select("src", "dst", F.explode("thirds").alias("third"))
     seats = graph.rows.select("person_id", "title_id")
     together = (
@@ -128,7 +130,7 @@ def suggest_collaborators(graph: CastGraph, k: int = 5, hub_size: int = BLOCK_SI
     the candidates found through other partners, and of the rest only the smallest ids can win.
     """
     links = Links(graph)
-    regular = both_ways(links.sharing(2)).select("src", "dst").toDF("partner", "person_id")
+    regular = both_ways(links.repeats).select("src", "dst").toDF("partner", "person_id")
     sizes = stage(regular.groupBy("partner").agg(F.count("*").alias("circle"))).rows
     circles = regular.join(sizes, "partner")
     members = circles.withColumnRenamed("person_id", "candidate_id")
@@ -145,7 +147,7 @@ def suggest_collaborators(graph: CastGraph, k: int = 5, hub_size: int = BLOCK_SI
         .groupBy("person_id", "candidate_id")
         .agg(F.count("*").alias("common_partners"))
     )
-    candidates = links.strangers(counted, "person_id", "candidate_id")
+    candidates = links.homes.strangers(counted, "person_id", "candidate_id")
     if hubs.count:
         candidates = _add_hub_circles(candidates, hubs.rows, members.where(is_hub), links, k)
     best = top_per_group(candidates, ["person_id"], [F.desc("common_partners"), "candidate_id"], k)
@@ -161,7 +163,7 @@ def _add_hub_circles(
         .join(members, ["partner", "candidate_id"], "left")
         .withColumn("common_partners", F.col("common_partners") + through_hub)
     )
-    smallest = first_strangers(links, hubs, members, "partner", ["candidate_id"], k)
+    smallest = first_strangers(links.homes, hubs, members, "partner", ["candidate_id"], k)
     return (
         stack(raised, smallest.withColumn("common_partners", F.lit(1)))
         .groupBy("person_id", "candidate_id")

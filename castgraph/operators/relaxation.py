@@ -48,7 +48,7 @@ def tie_strength_distances(graph: CastGraph, origin: int) -> DataFrame:
 
     Stepping through a title costs 1, so only the pairs that share more are needed as shortcuts.
     """
-    shortcuts = JoinSide(stage(both_ways(Links(graph).sharing(2))).rows, "src")
+    shortcuts = JoinSide(both_ways(Links(graph).repeats), "src")
 
     def pass_on(improved: DataFrame, count: int) -> DataFrame:
         nearer = shortcuts.join(improved.withColumnRenamed("person_id", "src"), count).select(

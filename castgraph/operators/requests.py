@@ -42,9 +42,12 @@ def pair_distances(graph: CastGraph, pairs: DataFrame, max_hops: int = MAX_HOPS)
     """The ``distance`` of each pair ``person_a`` <= ``person_b`` that is within ``max_hops``.
 
     Most questions are about a few people. One search from each of those answers all of theirs,
-    and the remaining pairs search from both ends.
+    and the remaining pairs search from both ends. The last hop costs most, so it is taken only
+    for the pairs that have not met without it.
     """
-    pairs = stage(pairs.distinct()).rows
+    asked = stage(pairs.distinct()).rows
+    same_person = asked.where("person_a = person_b").withColumn("distance", F.lit(0))
+    pairs = asked.where("person_a != person_b")
     ends = both_ways(pairs)
     most_asked = ends.groupBy("src").count().orderBy(F.desc("count"), "src").limit(LANES_PER_BATCH)
     lanes = assign_lanes(most_asked.select("src"), ["src"])
@@ -60,7 +63,9 @@ def pair_distances(graph: CastGraph, pairs: DataFrame, max_hops: int = MAX_HOPS)
     )
     for end in _PAIR:
         pairs = pairs.join(popular, F.col(end) == F.col("src"), "anti")
-    return stack(from_popular, meet_in_the_middle(graph, pairs, max_hops))
+    near = stage(meet_in_the_middle(graph, pairs, max(max_hops - 1, 0))).rows
+    far = meet_in_the_middle(graph, pairs.join(near, _PAIR, "anti"), max_hops)
+    return stack(same_person, from_popular, near, far)
 
 
 def answer_requests(graph: CastGraph, resolved: DataFrame) -> DataFrame:

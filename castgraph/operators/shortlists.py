@@ -6,8 +6,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from castgraph.operators.frames import number_rows, stack, top_per_group
+from castgraph.operators.homes import Homes
 from castgraph.operators.joins import shuffle_partitions
-from castgraph.operators.links import Links
 from castgraph.workspace import stage
 
 _GROWTH = 4
@@ -53,7 +53,7 @@ def first_allowed(
 
 
 def first_strangers(
-    links: Links,
+    homes: Homes,
     readers: DataFrame,
     members: DataFrame,
     group: str,
@@ -66,21 +66,21 @@ def first_strangers(
     group's largest home get a ranking without it. Otherwise everyone in a crowded cast would have
     to read past all the others.
     """
-    members = members.join(links.homes.rows.toDF("candidate_id", "home"), "candidate_id")
-    homes = members.groupBy(group, "home").count().groupBy(group)
-    largest = stage(homes.agg(F.max_by("home", F.struct("count", "home")).alias("largest"))).rows
+    members = members.join(homes.rows.toDF("candidate_id", "home"), "candidate_id")
+    sizes = members.groupBy(group, "home").count().groupBy(group)
+    largest = stage(sizes.agg(F.max_by("home", F.struct("count", "home")).alias("largest"))).rows
     in_largest = F.col("home") == F.col("largest")
 
     ranking = [group, "for_largest"]
     listed_in = F.when(in_largest, F.lit([False])).otherwise(F.lit([False, True]))
     entries = members.join(largest, group).withColumn("for_largest", F.explode(listed_in))
     rankings = stage(number_rows(entries.drop("home", "largest"), order, "position", ranking))
-    placed = readers.join(links.homes.rows, "person_id").join(largest, group)
+    placed = readers.join(homes.rows, "person_id").join(largest, group)
     return first_allowed(
         stage(placed.select("person_id", group, in_largest.alias("for_largest"))).rows,
         rankings.rows,
         reader="person_id",
         ranking=ranking,
-        allowed=lambda pairs: links.strangers(pairs, "person_id", "candidate_id"),
+        allowed=lambda pairs: homes.strangers(pairs, "person_id", "candidate_id"),
         k=k,
     )

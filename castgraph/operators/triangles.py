@@ -5,8 +5,8 @@ from pyspark.sql import functions as F
 
 from castgraph.operators.frames import stack
 from castgraph.operators.graph import CastGraph
+from castgraph.operators.homes import Homes
 from castgraph.operators.joins import broadcast_if_small, shuffle_partitions
-from castgraph.operators.links import Links
 from castgraph.workspace import stage
 
 # About this many links are examined when triangles are estimated; smaller graphs are counted.
@@ -39,13 +39,13 @@ def closing_corners(edges: DataFrame, fraction: float = 1.0) -> DataFrame:
 
 def clustering_coefficients(graph: CastGraph) -> DataFrame:
     """Each linked person's exact ``triangles``, and their share of all pairs of collaborators."""
-    links = Links(graph)
-    closed = closing_corners(links.bridges()).withColumn("third", F.explode_outer("thirds"))
+    homes = Homes(graph)
+    closed = closing_corners(homes.bridges()).withColumn("third", F.explode_outer("thirds"))
     across = closed.where(F.col("third").isNotNull()).select(
         F.explode(F.array("src", "dst", "third")).alias("person_id"), F.lit(1).alias("triangles")
     )
     totals = (
-        stack(links.degrees(), _corners_at_home(links), across)
+        stack(homes.degrees(), _corners_at_home(homes), across)
         .groupBy("person_id")
         .agg(F.sum("degree").alias("degree"), F.sum("triangles").alias("triangles"))
     )
@@ -59,11 +59,11 @@ def estimate_transitivity(graph: CastGraph, sampled_links: int = SAMPLED_LINKS)
     Triangles with two corners in one home are counted exactly, which covers the crowded casts.
     Only those across three homes are estimated, from a sample of their base links.
     """
-    links = Links(graph)
-    fraction = min(1.0, sampled_links / max(links.ties.count, 1))
-    wedges = links.degrees().select(F.expr("degree * (degree - 1) div 2").alias("wedges"))
-    at_home = _corners_at_home(links).select(F.col("triangles").alias("corners"))
-    across = closing_corners(links.bridges(), fraction).select(F.size("thirds").alias("sampled"))
+    homes = Homes(graph)
+    fraction = min(1.0, sampled_links / max(homes.bridge_count(), 1))
+    wedges = homes.degrees().select(F.expr("degree * (degree - 1) div 2").alias("wedges"))
+    at_home = _corners_at_home(homes).select(F.col("triangles").alias("corners"))
+    across = closing_corners(homes.bridges(), fraction).select(F.size("thirds").alias("sampled"))
     parts = stack(wedges, at_home, across)
     totals = parts.agg(*(F.sum(name).alias(name) for name in parts.columns)).fillna(0)
     triangles = F.expr("corners div 3") + F.rint(F.col("sampled") / fraction).cast("bigint")
@@ -74,19 +74,19 @@ def estimate_transitivity(graph: CastGraph, sampled_links: int = SAMPLED_LINKS)
     )
 
 
-def _corners_at_home(links: Links) -> DataFrame:
+def _corners_at_home(homes: Homes) -> DataFrame:
     """Partial counts per person of the ``triangles`` that have two or three corners in one home."""
-    per_home = links.homes.rows.groupBy("home").agg(
+    per_home = homes.rows.groupBy("home").agg(
         F.expr("(count(*) - 1) * (count(*) - 2) div 2").alias("triangles")
     )
     # Someone who knows k people of another home forms a triangle with every two of them.
-    known = stage(links.bridges().groupBy("src", "dst_home").count().where("count > 1")).rows
+    known = stage(homes.bridges().groupBy("src", "dst_home").count().where("count > 1")).rows
     as_outsider = known.select(
         F.col("src").alias("person_id"), F.expr("count * (count - 1) div 2").alias("triangles")
     )
     as_housemate = (
-        links.bridges()
+        homes.bridges()
         .join(known, ["src", "dst_home"])
         .select(F.col("dst").alias("person_id"), (F.col("count") - 1).alias("triangles"))
     )
-    return stack(links.residents(per_home).drop("home"), as_outsider, as_housemate)
+    return stack(homes.residents(per_home).drop("home"), as_outsider, as_housemate)

@@ -48,6 +48,7 @@ def runner(
         "sample": (spark, samples.sample_tables("sf0.001")),
         "medium": (spark, samples.sample_tables("sf0.01")),
         "awkward": (shuffling_spark, samples.awkward_tables(tmp_path_factory.mktemp("awkward"))),
+        "sparse": (spark, samples.sparse_tables(tmp_path_factory.mktemp("sparse"))),
         "bare": (spark, samples.bare_tables(tmp_path_factory.mktemp("bare"))),
     }
     with Runner(settings) as started:

@@ -62,6 +62,19 @@ def bare_tables(folder: Path) -> str:
     )
 
 
+def sparse_tables(folder: Path) -> str:
+    """A few undated titles, no anchors, and an origin who only ever appears alone."""
+    casts = [[ORIGIN_ID], [1, 2], [2, 3], [3, 4], [3, 4], [5, 6, 8], [5], [9], [9]]
+    seats = [(person, f"Title {n}") for n, cast in enumerate(casts) for person in cast]
+    return write_tables(
+        folder,
+        actress_records=[(1, f"{ORIGIN_NAME}\tA (2012)"), (2, "X\tB (2012)"), (3, "Y\tB (2012)")],
+        appearances=[(n, *seat, *[None] * 5, START) for n, seat in enumerate(seats)],
+        people=[(ORIGIN_ID, ORIGIN_NAME, 2), (1, "One", 2), (4, "Four", 2)],
+        distance_requests=[(1, "One", "Four", START), (2, "One", ORIGIN_NAME, START)],
+    )
+
+
 def awkward_tables(folder: Path) -> str:
     """Small tables with hot keys, long chains, islands, nulls, repeats and unusual text."""
     chance = random.Random(11)

@@ -12,7 +12,7 @@ from tests.brute_force import catalogue
 from tests.comparison import run_sql
 from tests.running import runs
 
-EVERYWHERE = ("sample", "awkward", "bare")
+EVERYWHERE = ("sample", "awkward", "sparse", "bare")
 
 
 def assert_mostly_close(found: dict, exact: dict, slack: float) -> None:

@@ -10,7 +10,7 @@ from castgraph.plans import distances, structure
 from tests.brute_force import catalogue
 from tests.running import runs
 
-EVERYWHERE = ("sample", "awkward", "bare")
+EVERYWHERE = ("sample", "awkward", "sparse", "bare")
 
 
 @runs(distances.shortest_path_chains, *EVERYWHERE)
@@ -106,7 +106,7 @@ def test_modularity_is_at_least_70_percent_of_the_highest_possible(outcome):
     assert catalogue(outcome.data_dir).modularity(community) >= 0.7
 
 
-@runs(structure.collaboration_communities, "sample", "awkward")
+@runs(structure.collaboration_communities, "sample", "awkward", "sparse")
 def test_modularity_is_close_to_merging_the_best_two_groups_at_a_time(outcome):
     data = catalogue(outcome.data_dir)
     ends = data.adjacency()

@@ -12,7 +12,7 @@ from castgraph.plans import models
 from tests.brute_force import catalogue
 from tests.running import runs
 
-EVERYWHERE = ("medium", "awkward", "bare")
+EVERYWHERE = ("medium", "awkward", "sparse", "bare")
 PAST, FUTURE = (0, 2015), (2016, 2018)
 
 
@@ -137,7 +137,7 @@ def test_every_title_gets_a_year_within_the_known_ones(outcome):
     known_years = sorted(data.years.values())
     for title, known, estimated in outcome.rows:
         assert known == data.years.get(title)
-        assert known_years[0] <= estimated <= known_years[-1]
+        assert known_years[0] <= estimated <= known_years[-1] if known_years else estimated is None
 
 
 @runs(models.estimate_title_years, "medium")
@@ -146,7 +146,7 @@ def test_estimated_years_halve_the_error_of_the_median(outcome):
     assert np.abs(known - estimated).mean() <= 0.5 * np.abs(known - median(known)).mean()
 
 
-@runs(models.person_embeddings, "sample", "awkward")
+@runs(models.person_embeddings, "sample", "awkward", "sparse")
 def test_linked_people_have_the_closer_embeddings(outcome):
     data, found = catalogue(outcome.data_dir), outcome.by_key()
     vectors = np.array([found[person] for person in data.links])
@@ -156,11 +156,11 @@ def test_linked_people_have_the_closer_embeddings(outcome):
     assert area_under_curve((vectors @ vectors.T)[pairs], data.adjacency()[pairs] > 0) >= 0.9
 
 
-@runs(models.career_clusters, "medium", "awkward")
+@runs(models.career_clusters, "medium", "awkward", "sparse")
 def test_career_types_are_nearly_as_tight_as_the_best_of_many_tries(outcome):
     table = np.array(outcome.rows)
     points, clusters = np.log1p(table[:, 1:4]), table[:, 4]
-    points /= points.std(axis=0)
+    points /= np.where(np.ptp(points, axis=0), points.std(axis=0), 1)
 
     def centres(labels):
         return np.array([points[labels == label].mean(axis=0) for label in np.unique(labels)])

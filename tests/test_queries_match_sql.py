@@ -22,9 +22,9 @@ EVERYWHERE = ("sample", "awkward", "bare")
 MODULES = [
     (lists, lists_sql, EVERYWHERE),
     (network, network_sql, EVERYWHERE),
-    (distances, distances_sql, EVERYWHERE),
+    (distances, distances_sql, (*EVERYWHERE, "sparse")),
     (structure, structure_sql, EVERYWHERE),
-    (lookups, lookups_sql, EVERYWHERE),
+    (lookups, lookups_sql, (*EVERYWHERE, "sparse")),
     (steps, steps_sql, ("awkward",)),
 ]
 CASES = [

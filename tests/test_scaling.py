@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from castgraph.operators import components
 from castgraph.operators.frames import number_rows
 from castgraph.operators.graph import build_graph, list_links
+from castgraph.operators.homes import Homes
 from castgraph.operators.joins import BLOCK_SIZE, JoinSide, join_in_blocks
 from castgraph.operators.links import Links
 from castgraph.operators.shortlists import first_allowed
@@ -69,7 +70,7 @@ def test_a_crowd_is_never_paired_up(spark):
     everyone = spark.range(crowd).select("id", F.lit("Crowd"))
     trio = frame(spark, [(0, "Trio"), (1, "Trio"), (-1, "Trio")], SEATS)
     graph = build_graph(trio.union(everyone))
-    assert Links(graph).meetings().count() == 3
+    assert Homes(graph).meetings(both_away=False).count() == 3
     reached = hops_from(graph, -1).groupBy("distance").count()
     assert dict(reached.collect()) == {0: 1, 1: 2, 2: crowd - 2}
     first = clustering_coefficients(graph).where("person_id = 0").first()
@@ -122,11 +123,13 @@ def test_filters_and_columns_reach_the_scan(spark, capsys):
 
 @settings(max_examples=6, deadline=None, database=None, derandomize=True)
 @given(st.lists(st.lists(st.integers(-4, 9), min_size=1, max_size=7), min_size=4, max_size=12))
-def test_homes_and_ties_describe_exactly_the_listed_links(spark, casts):
+def test_homes_bridges_and_repeats_agree_with_the_listed_links(spark, casts):
     rows = [(person, str(title)) for title, cast in enumerate(casts) for person in cast]
     graph = build_graph(frame(spark, rows, SEATS))
+    listed = sorted(list_links(graph.rows).collect())
     links = Links(graph)
-    homes = dict(links.homes.rows.collect())
-    described = {(a, b): 1 for a, b in combinations(sorted(homes), 2) if homes[a] == homes[b]}
-    described |= {(t.person_a, t.person_b): t.shared_titles for t in links.ties.rows.collect()}
-    assert described == {(a, b): shared for a, b, shared in list_links(graph.rows).collect()}
+    home = dict(links.homes.rows.collect())
+    housemates = [(a, b) for a, b in combinations(sorted(home), 2) if home[a] == home[b]]
+    bridges = links.homes.bridges().where("src < dst").select("src", "dst").collect()
+    assert sorted(housemates + bridges) == [(a, b) for a, b, _ in listed]
+    assert sorted(links.repeats.collect()) == [link for link in listed if link.shared_titles > 1]
