@@ -46,8 +46,10 @@ def main(argv: Sequence[str] | None = None) -> None:
     """Run the command that the arguments name."""
     parser = _parser()
     args = parser.parse_args(argv)
-    if getattr(args, "job", None) in _CATALOGUE_STREAMS and not args.tables:
+    if args.run is _stream and args.job in _CATALOGUE_STREAMS and not args.tables:
         parser.error(f"the stream {args.job} needs --tables")
+    if args.run is _report and (args.first_year > args.last_year or args.max_hops < 1):
+        parser.error("a report needs at least one year and one hop")
     try:
         args.run(SparkSession.getActiveSession() or build_session(args.master), args)
     except UnknownOriginError as error:

@@ -9,9 +9,10 @@ from castgraph.jobs.reports import publish_report
 from castgraph.operators.audit import find_faults
 from castgraph.operators.cleaning import DEFAULT_RULES, CleaningRules, count_credits, union_cohorts
 from castgraph.operators.frames import both_ways
-from castgraph.operators.graph import build_graph, list_links
+from castgraph.operators.graph import build_graph
 from castgraph.operators.identity import catalogue_from_records
 from castgraph.operators.list_distances import record_distances
+from castgraph.operators.listings import list_links
 from castgraph.sources.list_files import UTF_8, scan_records
 from castgraph.sources.store import replace_table, replacing, write_table
 

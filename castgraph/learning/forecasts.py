@@ -12,7 +12,8 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from castgraph.operators.graph import CastGraph, list_meetings
+from castgraph.operators.graph import CastGraph
+from castgraph.operators.listings import list_meetings
 from castgraph.workspace import stage
 
 CUTOFF_YEAR = 2015

@@ -1,9 +1,9 @@
 """Connected groups and spanning forests, by shrinking the graph until nothing is left.
 
-In each pass every node joins the neighbour with the smallest random number, which removes a
-constant share of the nodes whatever the graph's shape (Bögeholz, Brand and Todor, 2020). Unlike
-label propagation, the passes are logarithmic in the size even for one long chain, and each works
-on a smaller table than the last.
+In each pass every node follows the neighbour with the smallest random number, which removes most of
+the nodes whatever the graph's shape (after Bögeholz, Brand and Todor, 2020). Unlike label
+propagation, the passes are logarithmic in the size even for one long chain, and each works on a
+smaller table than the last.
 """
 
 from pyspark.sql import DataFrame
@@ -16,7 +16,7 @@ from castgraph.operators.links import Links
 from castgraph.workspace import Stage, stage
 
 # Further steps taken per pass. Random numbers rarely keep falling for longer.
-_JUMPS = 4
+_JUMPS = 5
 
 
 def label_components(edges: DataFrame) -> DataFrame:
@@ -93,17 +93,18 @@ def _strongest_per_pair(edges: DataFrame) -> Stage:
 
 
 def _merge_neighbours(edges: DataFrame, salt: int) -> Stage:
-    """Map each ``node`` to a ``label``, by stepping a few times to the luckiest neighbour."""
+    """Map each ``node`` to a ``label``, by stepping a few times to the luckiest neighbour.
+
+    Such a walk ends up going back and forth between two nodes, the smaller of which is the label.
+    """
     ends = both_ways(edges.select("a", "b"), "a", "b")
-    luck = {end: F.xxhash64(F.lit(f"pass {salt}"), end) for end in ("src", "dst")}
-    luckier = F.when(luck["dst"] < luck["src"], F.col("dst")).otherwise(F.col("src"))
-    pick = F.min_by(luckier, F.least(*luck.values())).alias("label")
-    picks = stage(ends.groupBy(F.col("src").alias("node")).agg(pick))
-    onward = broadcast_if_small(picks.rows.toDF("via", "label"), picks.count)
-    labels = picks.rows
+    luckiest = F.min_by("dst", F.xxhash64(F.lit(f"pass {salt}"), "dst"))
+    picks = stage(ends.groupBy("src").agg(luckiest).toDF("here", "next"))
+    onward = broadcast_if_small(picks.rows, picks.count)
+    walks = picks.rows.withColumn("node", F.col("here"))
     for _ in range(_JUMPS):
-        labels = labels.toDF("node", "via").join(onward, "via").select("node", "label")
-    return stage(labels)
+        walks = walks.select("node", F.col("next").alias("here")).join(onward, "here")
+    return stage(walks.select("node", F.least("here", "next").alias("label")))
 
 
 def _rename_ends(edges: DataFrame, merged: Stage) -> DataFrame:

@@ -1,22 +1,18 @@
 """The collaboration graph, held as who is in which title rather than as who knows whom.
 
 Two people are linked when they share a title. A cast of n people is n rows here but n² links, so
-searches step from people to titles and back and never list the links. The functions at the end of
-this module are for the results that *are* such lists.
+searches step from people to titles and back and never list the links.
 """
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from castgraph.operators.frames import both_ways, in_pages
-from castgraph.operators.joins import JoinSide, join_in_blocks
+from castgraph.operators.joins import JoinSide
 from castgraph.workspace import stage
 
-PAGE_SIZE = 100
-
 
 def is_usable() -> Column:
     """Whether an appearance names both a person and a title."""
@@ -105,95 +101,3 @@ def build_graph(rows: DataFrame, member: str = "person_id", group: str = "title"
         .distinct()
     )
     return CastGraph(memberships.rows, memberships.count, titles.rows, titles.count)
-
-
-def count_titles(appearances: DataFrame) -> DataFrame:
-    """One row with the exact ``n_titles``, casts of one included."""
-    return appearances.agg(F.count_distinct("title").alias("n_titles"))
-
-
-def credits_per_membership(appearances: DataFrame) -> DataFrame:
-    """Per person and title, the number of ``credits``. A redelivered row is the same credit."""
-    usable = appearances.where(is_usable())
-    return usable.groupBy("title", "person_id").agg(F.count_distinct("credit_id").alias("credits"))
-
-
-def title_casts(appearances: DataFrame) -> DataFrame:
-    """Each title's sorted ``members`` and their numbers of credits.
-
-    Episodes are counted down to one row per member first, so a list is as long as the cast and no
-    longer. No other operator builds on these lists; see also :func:`title_cast_pages`.
-    """
-    entries = F.sort_array(F.collect_list(F.struct("person_id", "credits"))).alias("entries")
-    casts = credits_per_membership(appearances).groupBy("title").agg(entries)
-    return casts.select(
-        "title",
-        F.col("entries.person_id").alias("members"),
-        F.col("entries.credits").alias("member_credits"),
-        F.size("entries").cast("bigint").alias("cast_size"),
-    )
-
-
-def title_cast_pages(appearances: DataFrame, page_size: int = PAGE_SIZE) -> DataFrame:
-    """Each title's sorted ``members`` in pages, for casts too large for one row."""
-    pages = in_pages(appearances.where(is_usable()), "title", "person_id", page_size)
-    return pages.withColumnRenamed("items", "members")
-
-
-def list_meetings(seats: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
-    """One row per title and two of its people, ``person_a`` < ``person_b``.
-
-    Use this only where the links themselves are the result: it is as large as they are, though
-    spread evenly over tasks. ``seats`` are memberships. If they have a number of ``credits``, that
-    of ``person_b`` comes as ``credits_b``. With ``scope`` columns, each scope is its own graph.
-    """
-    group = [*scope, "title_id"]
-    own = [F.col("person_id").alias("person_b")]
-    if "credits" in seats.columns:
-        own.append(F.col("credits").alias("credits_b"))
-    firsts = seats.withColumnRenamed("person_id", "person_a")
-    seconds = seats.select(*group, "cast_size", *own)
-    met = join_in_blocks(firsts, seconds, group, "person_b", "cast_size")
-    return met.where(F.col("person_a") < F.col("person_b"))
-
-
-def list_links(seats: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
-    """Each pair of :func:`list_meetings` once, with its number of ``shared_titles``."""
-    pairs = list_meetings(seats, scope).groupBy(*scope, "person_a", "person_b")
-    return pairs.agg(F.count("*").alias("shared_titles"))
-
-
-def collaborator_pairs(appearances: DataFrame) -> DataFrame:
-    """Every ordered pair of people with a common title, and how often their credits meet."""
-    seats = stage(credits_per_membership(appearances)).rows
-    sizes = seats.groupBy("title").agg(F.count("*").alias("cast_size"))
-    titles = stage(sizes.withColumn("title_id", F.monotonically_increasing_id())).rows
-    pairs = list_meetings(seats.join(titles, "title")).groupBy("person_a", "person_b")
-    credit_pairs = F.sum(F.col("credits") * F.col("credits_b")).alias("credit_pairs")
-    return both_ways(pairs.agg(F.count("*").alias("shared_titles"), credit_pairs))
-
-
-def adjacency_lists(graph: CastGraph) -> DataFrame:
-    """Each linked person's sorted ``neighbors`` and their number."""
-    edges = both_ways(list_links(graph.linked().rows))
-    return edges.groupBy(F.col("src").alias("person_id")).agg(
-        F.sort_array(F.collect_list("dst")).alias("neighbors"), F.count("*").alias("degree")
-    )
-
-
-def adjacency_pages(graph: CastGraph, page_size: int = PAGE_SIZE) -> DataFrame:
-    """Each linked person's sorted ``neighbors`` in pages, for circles too large for one row."""
-    edges = stage(both_ways(list_links(graph.linked().rows)).select("src", "dst")).rows
-    return in_pages(edges, "src", "dst", page_size).toDF("person_id", "page", "neighbors")
-
-
-def ego_networks(graph: CastGraph, anchors: DataFrame) -> DataFrame:
-    """Per ``anchor_id``, all links among the anchor and the people linked to them."""
-    centres = stage(anchors.select("person_id", F.col("person_id").alias("anchor_id")).distinct())
-    own_titles = graph.titles_of(centres.rows, centres.count).select("anchor_id", "title_id")
-    circles = stage(
-        graph.casts_of(own_titles, centres.count).select("anchor_id", "person_id").distinct()
-    )
-    seats = stage(graph.titles_of(circles.rows, circles.count).drop("cast_size")).rows
-    inside = stage(seats.groupBy("anchor_id", "title_id").agg(F.count("*").alias("cast_size")))
-    return list_links(seats.join(inside.rows, ["anchor_id", "title_id"]), scope=["anchor_id"])

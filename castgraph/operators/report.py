@@ -5,7 +5,8 @@ from pyspark.sql import functions as F
 
 from castgraph.defaults import ACTORS, ACTRESSES, COHORT_NAMES, EVERYONE, MAX_HOPS
 from castgraph.operators.frames import stack
-from castgraph.operators.graph import CastGraph, count_titles
+from castgraph.operators.graph import CastGraph
+from castgraph.operators.listings import count_titles
 from castgraph.operators.reach import (
     distance_shares,
     numbered_roster,

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from castgraph.jobs import reports
-from castgraph.operators import graph, network, partners, reach
+from castgraph.operators import listings, network, partners, reach
 from castgraph.plans.inputs import catalogue_graph
 from castgraph.sources.tables import read_table
 from castgraph.workspace import scratch_path
@@ -11,33 +11,33 @@ from castgraph.workspace import scratch_path
 
 def title_casts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The index from each title to the people in it."""
-    return graph.title_casts(read_table(spark, data_dir, "appearances"))
+    return listings.title_casts(read_table(spark, data_dir, "appearances"))
 
 
 def collaborator_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every ordered pair of people who share a title, and how often they meet."""
-    return graph.collaborator_pairs(read_table(spark, data_dir, "appearances"))
+    return listings.collaborator_pairs(read_table(spark, data_dir, "appearances"))
 
 
 def adjacency_lists(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each person's distinct collaborators as one list."""
-    return graph.adjacency_lists(catalogue_graph(spark, data_dir))
+    return listings.adjacency_lists(catalogue_graph(spark, data_dir))
 
 
 def title_cast_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The index from titles to people in pages of a hundred, which no cast is too large for."""
-    return graph.title_cast_pages(read_table(spark, data_dir, "appearances"))
+    return listings.title_cast_pages(read_table(spark, data_dir, "appearances"))
 
 
 def adjacency_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each person's collaborators in pages of a hundred, which no circle is too large for."""
-    return graph.adjacency_pages(catalogue_graph(spark, data_dir))
+    return listings.adjacency_pages(catalogue_graph(spark, data_dir))
 
 
 def anchor_ego_networks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each well-known person's circle, with all the links inside it."""
     anchors = read_table(spark, data_dir, "anchors")
-    return graph.ego_networks(catalogue_graph(spark, data_dir), anchors)
+    return listings.ego_networks(catalogue_graph(spark, data_dir), anchors)
 
 
 def graph_summary(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from castgraph.defaults import ACTORS, ACTRESSES, ORIGIN_NAME
 from castgraph.jobs import reports
-from castgraph.operators import cleaning, graph, identity, reach, report, traversal
+from castgraph.operators import cleaning, graph, identity, listings, reach, report, traversal
 from castgraph.plans.inputs import list_records
 from castgraph.sources.tables import read_table
 from castgraph.workspace import scratch_path, stage
@@ -92,7 +92,7 @@ def explode_appearances(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def count_titles(spark: SparkSession, data_dir: str) -> DataFrame:
     """The number of different kept titles."""
-    return graph.count_titles(cleaning.kept_credits(list_records(spark, data_dir)))
+    return listings.count_titles(cleaning.kept_credits(list_records(spark, data_dir)))
 
 
 def init_distances(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,10 +9,11 @@ from pyspark.sql import functions as F
 
 from castgraph.operators import components
 from castgraph.operators.frames import number_rows
-from castgraph.operators.graph import build_graph, list_links
+from castgraph.operators.graph import build_graph
 from castgraph.operators.homes import Homes
 from castgraph.operators.joins import BLOCK_SIZE, JoinSide, join_in_blocks
 from castgraph.operators.links import Links
+from castgraph.operators.listings import list_links
 from castgraph.operators.shortlists import first_allowed
 from castgraph.operators.traversal import hops_from
 from castgraph.operators.triangles import clustering_coefficients
