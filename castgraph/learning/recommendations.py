@@ -37,7 +37,7 @@ def predict_new_collaborators(
 ) -> DataFrame:
     """For everyone linked up to ``cutoff``, the ``k`` strangers they most likely work with next."""
     homes = Homes(graph.where(F.col("year") <= cutoff))
-    worth = F.ceil(F.pow(F.lit(_YEARLY_DECAY), cutoff - F.col("year")) * _UNITS_PER_TITLE)
+    worth = F.floor(F.pow(F.lit(_YEARLY_DECAY), cutoff - F.col("year")) * _UNITS_PER_TITLE) + 1
     activity = homes.graph.rows.groupBy("person_id").agg(F.sum(worth).alias("activity"))
     people = stage(activity.join(_troupes(homes), "person_id")).rows
 

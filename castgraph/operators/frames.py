@@ -1,6 +1,6 @@
 """Small general helpers for stacking, ranking and numbering rows."""
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -14,7 +14,7 @@ def stack(*frames: DataFrame) -> DataFrame:
     return reduce(lambda top, bottom: top.unionByName(bottom, allowMissingColumns=True), frames)
 
 
-def grid(spark: SparkSession, **axes: Iterable[int | str]) -> DataFrame:
+def grid(spark: SparkSession, **axes: Sequence[int | str]) -> DataFrame:
     """Every combination of a few literal values, for reports that must show empty buckets."""
     cells = spark.range(1, numPartitions=1).select()
     for name, values in axes.items():
@@ -22,7 +22,7 @@ def grid(spark: SparkSession, **axes: Iterable[int | str]) -> DataFrame:
     return cells
 
 
-def zero_filled(figures: DataFrame, **axes: Iterable[int | str]) -> DataFrame:
+def zero_filled(figures: DataFrame, **axes: Sequence[int | str]) -> DataFrame:
     """Exactly one row per cell of a :func:`grid`, from figures that have at most one per cell."""
     for name, values in axes.items():
         figures = figures.where(F.col(name).isin(*values))
@@ -30,7 +30,7 @@ def zero_filled(figures: DataFrame, **axes: Iterable[int | str]) -> DataFrame:
     return cells.join(F.broadcast(figures), list(axes), "left").fillna(0)
 
 
-def count_in_grid(rows: DataFrame, **axes: Iterable[int | str]) -> DataFrame:
+def count_in_grid(rows: DataFrame, **axes: Sequence[int | str]) -> DataFrame:
     """Count rows as ``n`` for each cell of a :func:`grid`. Rows outside it are not counted."""
     return zero_filled(rows.groupBy(*axes).agg(F.count("*").alias("n")), **axes)
 

@@ -32,7 +32,7 @@ def watch_records(
     encoding: str = UTF_8,
 ) -> DataFrame:
     """The rows of :func:`scan_records` as a stream over the files that appear in ``folder``."""
-    reader = spark.readStream.option("maxFilesPerTrigger", files_per_batch)
+    reader = spark.readStream.options(maxFilesPerTrigger=files_per_batch, ignoreCorruptFiles=False)
     return _decode_records(reader.text(folder, lineSep=delimiter), encoding)
 
 

@@ -3,7 +3,7 @@
 Each write goes to a new folder ``<number>-<kind>-<random>`` under the result's path and counts only
 once it is marked complete. A ``full`` version replaces everything before it; a ``delta``
 adds rows, or overrides rows with the same key. Superseded and half-written folders are ignored but
-never deleted: how long to keep them is the owner's decision.
+never deleted: how long to keep them is the owner's decision. A path has one writer at a time.
 """
 
 import re
@@ -101,8 +101,8 @@ class BatchTable:
     def read(self, before: int | None = None, matching: DataFrame | None = None) -> DataFrame:
         """The current rows, or the rows as they were before the given batch.
 
-        ``matching`` holds values of some key columns. Only rows with those values are returned,
-        and only those are shuffled to find their latest version.
+        ``matching`` holds values of some columns, usually of the key. Stored rows are narrowed to
+        those values first, so that only they are shuffled to find their latest version.
         """
         versions = _live_versions(self._spark, self._path, before)
         rows = self._scan(versions)
@@ -115,7 +115,10 @@ class BatchTable:
     def write(self, rows: DataFrame, batch: int) -> None:
         """Append or upsert the rows of a batch, unless an earlier attempt already did."""
         versions = _live_versions(self._spark, self._path)
-        if versions and versions[-1].number >= batch:
+        last = versions[-1].number if versions else -1
+        if batch < last:
+            raise ValueError(f"{self._path} is past batch {batch}; was its checkpoint lost?")
+        if batch == last:
             return
         rows, kind = rows.withColumn("_batch", F.lit(batch).cast("bigint")), _DELTA
         if self._key and len(versions) >= self._compact_every:

@@ -69,6 +69,8 @@ def test_a_batch_is_appended_only_once(spark, tmp_path):
     for batch in (0, 1, 1):
         table.write(frame(spark, [("a", batch)], SCHEMA), batch)
     assert rows_of(table.read()) == [("a", 0), ("a", 1)]
+    with pytest.raises(ValueError, match="past batch 0"):
+        table.write(frame(spark, [("b", 0)], SCHEMA), 0)
 
 
 def test_stages_lie_in_the_configured_folder_and_are_measured(spark):

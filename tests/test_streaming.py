@@ -9,12 +9,13 @@ from pyspark.errors import StreamingQueryException
 
 from castgraph import cli
 from castgraph.operators.graph import build_graph
+from castgraph.sources.store import read_stored
 from castgraph.sources.tables import SCHEMAS
 from castgraph.streaming.credits import CastSizes, DailyActivity, UniqueCredits
 from castgraph.streaming.graph import Components, Distances, FirstCollaborations
 from castgraph.streaming.lists import ListIngest, RecordUpdates
 from castgraph.streaming.requests import RequestAnswers
-from tests.samples import START, arrow_table, frame
+from tests.samples import START, arrow_table, frame, sparse_tables
 
 PEOPLE = [(1, "Ann", 2), (2, "Bo", 1), (3, "Cy", 1), (4, "Di", 2)]
 
@@ -177,3 +178,32 @@ def test_requests_about_anchors_are_answered_and_others_deferred(spark, path, de
         (5, "deferred", None),
         (6, "unknown_name", None),
     ]
+
+
+def test_a_running_stream_takes_files_one_batch_after_another(spark, tmp_path, path):
+    inbox = tmp_path / "inbox"
+    inbox.mkdir()
+    for person in (1, 2):
+        table = arrow_table([credit(person, person, "A")], SCHEMAS["appearances"])
+        pq.write_table(table, inbox / f"{person}.parquet")
+    job = CastSizes(spark, path)
+    query = job.start(job.watch(str(inbox), files_per_batch=1), every="100 milliseconds")
+    query.processAllAvailable()
+    query.stop()
+    assert job.titles.last_batch() == 1
+    assert rows_of(job.result()) == [("A", 2, 2, at(0))]
+
+
+@pytest.mark.parametrize(
+    ("name", "table", "rows"),
+    [
+        ("unique-credits", "credits", 15),
+        ("distances", "distances", 1),
+        ("request-answers", "answers", 2),
+    ],
+)
+def test_the_command_line_gives_streams_their_catalogue(spark, tmp_path, path, name, table, rows):
+    tables = sparse_tables(tmp_path)
+    feed = "distance_requests" if name == "request-answers" else "appearances"
+    cli.main(["stream", name, f"{tables}/{feed}*", path, "--tables", tables])
+    assert read_stored(spark, f"{path}/{table}").count() == rows
