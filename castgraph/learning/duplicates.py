@@ -63,11 +63,9 @@ def _similar_names(people: DataFrame) -> DataFrame:
     plain = single_spaced(folded(F.col("person_name"))).alias("plain")
     named = stage(people.select("person_id", plain)).rows
     names = named.select("plain")
-    spellings = stage(
-        within_one_edit(names, names.toDF("spelling"))
-        .where(F.col("spelling") <= F.col("plain"))
-        .where(F.regexp_extract("plain", _NUMERAL, 1) == F.regexp_extract("spelling", _NUMERAL, 1))
-    ).rows
+    near = stage(within_one_edit(names, names.toDF("spelling")).where("spelling <= plain")).rows
+    numerals = [F.regexp_extract(name, _NUMERAL, 1) for name in ("plain", "spelling")]
+    spellings = near.where(numerals[0] == numerals[1])
     spelt = named.join(spellings, "plain").select("person_id", "spelling")
     shared = stage(spelt.groupBy("spelling").count().where("count > 1")).rows
     return stage(spelt.join(shared, "spelling", "semi")).rows

@@ -27,7 +27,7 @@ class Homes:
 
     def __init__(self, graph: CastGraph, scope: Sequence[str] = ()) -> None:
         self.graph = graph.linked()
-        self._key = [*scope, "person_id"]
+        self._key = ["person_id", *scope]
         homes = stage(self.graph.rows.groupBy(self._key).agg(F.max("title_id").alias("home")))
         self.rows = homes.rows
         self.count = homes.count

@@ -96,7 +96,7 @@ def meet_in_the_middle(graph: Memberships, pairs: DataFrame, max_hops: int) -> D
     backward = backward.withColumnsRenamed({"lanes": "back_lanes", "distance": "back_distance"})
     distance = F.col("distance") + F.col("back_distance") + last_link
     met = (
-        forward.join(backward, ["batch", place])
+        forward.join(backward, [place, "batch"])
         .groupBy("batch", distance.alias("distance"))
         .agg(F.bit_or(F.col("lanes").bitwiseAND(F.col("back_lanes"))).alias("lanes"))
     )

@@ -56,7 +56,7 @@ def list_meetings(seats: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
     spread evenly over tasks. ``seats`` are memberships. If they have a number of ``credits``, that
     of ``person_b`` comes as ``credits_b``. With ``scope`` columns, each scope is its own graph.
     """
-    group = [*scope, "title_id"]
+    group = ["title_id", *scope]
     own = [F.col("person_id").alias("person_b")]
     if "credits" in seats.columns:
         own.append(F.col("credits").alias("credits_b"))

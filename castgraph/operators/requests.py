@@ -56,7 +56,7 @@ def pair_distances(graph: CastGraph, pairs: DataFrame, max_hops: int = MAX_HOPS)
     reached = search_lanes(graph, lanes.rows.withColumnRenamed("src", "person_id"), max_hops)
     from_popular = (
         ends.join(popular, "src")
-        .join(reached.withColumnRenamed("person_id", "dst"), ["batch", "dst"])
+        .join(reached.withColumnRenamed("person_id", "dst"), ["dst", "batch"])
         .where(in_lane())
         .select(*ordered_pair("src", "dst"), "distance")
         .distinct()
@@ -86,7 +86,7 @@ def bracket_requests(graph: CastGraph, resolved: DataFrame, anchors: DataFrame)
         questions.select(*_PAIR)
         .distinct()
         .join(distances.toDF("source_id", "person_a", "to_a"), "person_a")
-        .join(distances.toDF("source_id", "person_b", "to_b"), ["source_id", "person_b"])
+        .join(distances.toDF("source_id", "person_b", "to_b"), ["person_b", "source_id"])
         .groupBy(*_PAIR)
         .agg(
             F.max(F.abs(F.col("to_a") - F.col("to_b"))).alias("lower_bound"),
