@@ -9,7 +9,11 @@ from castgraph.workspace import stage
 
 
 def name_directory(people: DataFrame) -> DataFrame:
-    """Per exact ``person_name``, the smallest ``person_id`` and the number of ``matches``."""
+    """Per exact ``person_name``, the smallest ``person_id`` and the number of ``matches``.
+
+    Most lookups are for a few names. The directory is staged because Spark splits such hot keys in
+    a join with a stored table, but not in a join with a running aggregate.
+    """
     per_name = people.groupBy("person_name").agg(
         F.min("person_id").alias("person_id"), F.count("*").alias("matches")
     )

@@ -2,6 +2,7 @@
 
 from datetime import date, timedelta
 from itertools import count
+from unittest.mock import Mock
 
 import pyarrow.parquet as pq
 import pytest
@@ -164,6 +165,16 @@ def test_islands_merge_under_their_smallest_person(spark, path, deliver):
     assert dict(rows_of(job.people.read())) == {2: 2, 3: 3, 5: 2, 6: 2, 7: 2, 8: 2, 9: 9}
 
 
+def test_a_stop_between_two_tables_loses_nothing(spark, path, deliver, monkeypatch):
+    job = FirstCollaborations(spark, path)
+    with monkeypatch.context() as patch:
+        patch.setattr(job.edges, "write", Mock(side_effect=OSError("lost on purpose")))
+        with pytest.raises(StreamingQueryException, match="lost on purpose"):
+            deliver(job, seats(A=[1, 2]))
+    assert (job.entries.last_batch(), job.edges.last_batch()) == (0, -1)
+    assert deliver(job, seats(B=[3])) == [(1, 2, at(0), "A")]
+
+
 def test_requests_about_anchors_are_answered_and_others_deferred(spark, path, deliver):
     job = RequestAnswers(spark, path)
     graph = build_graph(frame(spark, seats(A=[1, 2], B=[2, 3]), SCHEMAS["appearances"]))
