@@ -1,0 +1,55 @@
+"""Binary files in shared storage, written and read by the tasks themselves."""
+
+import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from pathlib import PurePosixPath
+
+import pyarrow as pa
+from pyarrow import fs
+from pyspark.sql import SparkSession
+
+from castgraph.sources.filesystem import locate
+
+
+def new_folder(spark: SparkSession, path: str) -> str:
+    """Create a folder that must not exist yet, and return its name with scheme and authority."""
+    filesystem, location = locate(spark, path)
+    if filesystem.exists(location):
+        raise FileExistsError(f"{path} already exists")
+    filesystem.mkdirs(location)
+    return full_name(spark, path)
+
+
+def full_name(spark: SparkSession, path: str) -> str:
+    """A path in the form that means the same on every machine."""
+    filesystem, location = locate(spark, path)
+    return filesystem.resolvePath(location).toString()
+
+
+def mounted_path(name: str) -> str | None:
+    """The operating system's path for a ``file:`` name, and None for any other store."""
+    scheme, _, path = name.partition(":")
+    return "/" + path.lstrip("/") if scheme == "file" else None
+
+
+def open_file(name: str) -> pa.NativeFile:
+    """Open a file for reads at any offset."""
+    filesystem, path = _resolve(name)
+    return filesystem.open_input_file(path)
+
+
+@contextmanager
+def create_file(name: str) -> Iterator[pa.NativeFile]:
+    """Write a file that gets its name only when complete, so a task may be lost or run twice."""
+    filesystem, path = _resolve(name)
+    draft = str(PurePosixPath(path).with_name(f".draft-{uuid.uuid4().hex}"))
+    with filesystem.open_output_stream(draft, compression=None, buffer_size=1 << 20) as stream:
+        yield stream
+    filesystem.move(draft, path)
+
+
+def _resolve(name: str) -> tuple[fs.FileSystem, str]:
+    if path := mounted_path(name):
+        return fs.LocalFileSystem(), path
+    return fs.FileSystem.from_uri(name.replace("s3a://", "s3://", 1))

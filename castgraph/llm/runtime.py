@@ -1,0 +1,62 @@
+"""What the operators need from a session: their code on executors, and tidy intermediate tables."""
+
+import io
+import uuid
+import zipfile
+from collections.abc import Callable, Iterator
+from functools import cache
+from pathlib import Path
+
+import pyarrow as pa
+from pyspark import SparkContext
+from pyspark.sql import Column, DataFrame, SparkSession
+
+from castgraph.sources.filesystem import locate
+from castgraph.workspace import Stage, scratch_path, stage
+
+Batches = Iterator[pa.RecordBatch]
+
+_PACKAGE = Path(__file__).parents[1]
+_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
+
+def settle(rows: DataFrame, **metrics: Column) -> Stage:
+    """Write rows to the shared folder, and free the shuffle files behind them at once.
+
+    Spark would keep those until the next garbage collection, and they are as large as the corpus.
+    """
+    conf = rows.sparkSession.conf
+    before = conf.get(_SHUFFLE_CLEANUP)
+    conf.set(_SHUFFLE_CLEANUP, "true")
+    try:
+        return stage(rows, **metrics)
+    finally:
+        conf.set(_SHUFFLE_CLEANUP, before)
+
+
+def map_batches(rows: DataFrame, function: Callable[[Batches], Batches], schema: str) -> DataFrame:
+    """``mapInArrow`` for a function that calls into this package."""
+    ship_package()
+    return rows.mapInArrow(function, schema)
+
+
+def ship_package() -> None:
+    """Make this package importable on all executors, including those that join later."""
+    _ship(SparkSession.active().sparkContext)
+
+
+@cache
+def _ship(context: SparkContext) -> None:
+    if not _PACKAGE.is_dir():
+        return  # It was imported from an archive, which spark-submit has already handed out.
+    content = io.BytesIO()
+    with zipfile.ZipFile(content, "w", strict_timestamps=False) as archive:
+        for source in _PACKAGE.rglob("*.py"):
+            archive.write(source, source.relative_to(_PACKAGE.parent))
+    spark = SparkSession.active()
+    path = f"{scratch_path(spark, 'code')}/{_PACKAGE.name}-{uuid.uuid4().hex}.zip"
+    filesystem, location = locate(spark, path)
+    stream = filesystem.create(location)
+    stream.write(content.getvalue())
+    stream.close()
+    context.addPyFile(filesystem.makeQualified(location).toString())
