@@ -49,6 +49,10 @@ class JoinSide:
         """Inner join with ``probe``, which has at most ``at_most`` narrow rows."""
         if fits_broadcast(probe.sparkSession, at_most):
             return self._rows.join(F.broadcast(probe), self._key)
+        return self.join_salted(probe)
+
+    def join_salted(self, probe: DataFrame) -> DataFrame:
+        """Inner join with a ``probe`` of any size."""
         if self._pins and not self._cached:
             self._partitioned.persist()
             self._cached = True
