@@ -44,6 +44,17 @@ def runs(*columns: np.ndarray) -> np.ndarray:
     return np.flatnonzero(edges)
 
 
+def distinct(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct values in order of appearance, and each element's place among them."""
+    coded = pa.array(values).dictionary_encode()
+    return coded.dictionary.to_numpy(), coded.indices.to_numpy()
+
+
+def narrowed(values: np.ndarray) -> np.ndarray:
+    """Non-negative numbers in the smallest type that holds them."""
+    return values.astype(np.min_scalar_type(int(values.max(initial=0))), copy=False)
+
+
 def bounded_slices(sizes: np.ndarray, limit: int) -> Iterator[slice]:
     """Consecutive rows whose sizes add up to at most ``limit``. A larger row stands alone."""
     offsets = offsets_of(sizes)

@@ -87,7 +87,8 @@ def _share(benchmark: DataFrame, max_broadcast_bytes: int) -> Callable[[], Batch
     size = F.octet_length(F.concat_ws("", "item_id", "text")) + _ROW_OVERHEAD_BYTES
     items = stage(distinct, bytes=F.sum(size))
     if (items.metrics["bytes"] or 0) <= max_broadcast_bytes:
-        shared = benchmark.sparkSession.sparkContext.broadcast(items.rows.toArrow().combine_chunks())
+        table = items.rows.toArrow().combine_chunks()
+        shared = benchmark.sparkSession.sparkContext.broadcast(table)
         items.discard()
         return lambda: iter(shared.value.to_batches())
     names = [unquote(name) for name in items.rows.inputFiles()]

@@ -99,22 +99,24 @@ def pack_documents(
                 }
             )
 
-    texts = docs.select(F.col("doc_id").cast("long"), text_of(), F.spark_partition_id().alias("part"))
+    part = F.spark_partition_id().alias("part")
+    texts = docs.select(F.col("doc_id").cast("long"), text_of(), part)
     return map_batches(texts, pack_partition, _PIECES)
 
 
 def assemble_sequences(pieces: DataFrame) -> DataFrame:
-    """A row per sequence: ``sequence_id``, its ``ids``, and its pieces' ``doc_ids`` and ``offsets``.
+    """Per ``sequence_id``: its ``ids``, and its pieces' ``doc_ids`` and ``offsets``.
 
     The offsets are the document boundaries, from which a trainer builds its attention mask.
     """
     in_order = F.sort_array(F.collect_list(F.struct("offset", "doc_id", "ids"))).alias("pieces")
+    joined = F.aggregate("pieces.ids", F.lit(b""), lambda ids, more: F.concat(ids, more))
     return (
         pieces.groupBy("sequence_id")
         .agg(in_order)
         .select(
             "sequence_id",
-            F.aggregate("pieces.ids", F.lit(b""), lambda ids, more: F.concat(ids, more)).alias("ids"),
+            joined.alias("ids"),
             F.col("pieces.doc_id").alias("doc_ids"),
             F.col("pieces.offset").alias("offsets"),
         )

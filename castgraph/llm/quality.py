@@ -13,16 +13,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from castgraph.llm.arrays import (
-    as_lists,
-    as_structs,
-    combine,
-    from_binaries,
-    offsets_of,
-    owners,
-    runs,
-    sums,
-)
+from castgraph.llm.arrays import as_lists, as_structs, from_binaries, offsets_of, sums
 from castgraph.llm.runtime import settle
 from castgraph.llm.texts import text_of, text_udf
 from castgraph.llm.words import Words, alphabet, hash_spans, split_words
@@ -33,7 +24,7 @@ REPEAT_WINDOW = 3
 
 _EXACT = alphabet(lower_case=False)
 _NORMALISED = alphabet().translate(bytes.maketrans(b"123456789", b"000000000"))
-_IS_SYMBOL = bytes(byte in SYMBOLS for byte in range(256))
+_BLANKS = b" \t\v\f\r"
 _FIGURES = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
 _LINE = "STRUCT<hash: BIGINT, n_words: BIGINT>"
 _PROFILE = ", ".join([*(f"{name} BIGINT" for name in _FIGURES), f"lines ARRAY<{_LINE}>"])
@@ -128,7 +119,8 @@ def _removals(profiles: DataFrame, rules: QualityRules) -> DataFrame:
     lines = (
         profiles.select("key", "host", F.posexplode("lines").alias("number", "line"))
         .where("line.n_words > 0")
-        .select("key", "host", "number", "line.n_words", F.xxhash64("host", "line.hash").alias("id"))
+        .withColumn("id", F.xxhash64("host", "line.hash"))
+        .select("key", "host", "number", "line.n_words", "id")
     )
     documents = F.count_distinct("key.content")
     host_sizes = profiles.groupBy("host").agg(documents.alias("host_size"))
@@ -160,41 +152,29 @@ def _profile(texts: pa.Array) -> pa.Array:
     line_hashes = hash_spans(
         normalised.hashes.view(np.uint8), 8 * normalised.offsets[:-1], 8 * normalised.counts
     )
-    data, offsets = from_binaries(texts)
-    blanks = np.flatnonzero(np.frombuffer(data.tobytes().translate(_EXACT), np.uint8) == ord(" "))
-    symbols = np.flatnonzero(np.frombuffer(data.tobytes().translate(_IS_SYMBOL), bool))
+    data, offsets = from_binaries(lines)
+    is_copy = Words(hash_spans(data, offsets[:-1], np.diff(offsets)), first_lines).is_copy()
+
+    def count(characters: bytes) -> np.ndarray:
+        marks = data.tobytes().translate(bytes(byte in characters for byte in range(256)))
+        places = np.flatnonzero(np.frombuffer(marks, bool))
+        return np.diff(np.searchsorted(places, offsets[first_lines]))
+
     line_profiles = as_structs(hash=line_hashes.view(np.int64), n_words=line_words.counts)
     return as_structs(
         n_words=words.counts,
-        word_chars=pc.utf8_length(texts).to_numpy() - np.diff(np.searchsorted(blanks, offsets)),
-        n_symbols=np.diff(np.searchsorted(symbols, offsets)),
-        n_dup_lines=sums(_is_copy(lines, first_lines) & (line_words.counts > 0), first_lines),
+        word_chars=sums(pc.utf8_length(lines).to_numpy(), first_lines) - count(_BLANKS),
+        n_symbols=count(SYMBOLS),
+        n_dup_lines=sums(is_copy & (line_words.counts > 0), first_lines),
         n_repeat_words=sums(_in_repeated_window(words), words.offsets),
         lines=as_lists(line_profiles, first_lines),
     )
 
 
-def _is_copy(lines: pa.Array, first_lines: np.ndarray) -> np.ndarray:
-    """Marks all but one of each set of equal lines within a text."""
-    data, offsets = from_binaries(lines)
-    order, groups = _equal_within_text(hash_spans(data, offsets[:-1], np.diff(offsets)), first_lines)
-    is_copy = np.ones(len(lines), bool)
-    is_copy[order[groups[:-1]]] = False
-    return is_copy
-
-
 def _in_repeated_window(words: Words) -> np.ndarray:
-    windows = words.windows(REPEAT_WINDOW)
-    order, groups = _equal_within_text(windows.hashes, windows.offsets)
+    order, groups = words.windows(REPEAT_WINDOW).equal_groups()
     sizes = np.diff(groups)
     starts = words.window_starts(REPEAT_WINDOW)[0][order[np.repeat(sizes > 1, sizes)]]
     covered = np.zeros(len(words.hashes), bool)
     covered[starts[:, None] + np.arange(REPEAT_WINDOW)] = True
     return covered
-
-
-def _equal_within_text(hashes: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """An order that brings each text's equal hashes together, and the offsets of those groups."""
-    keys = hashes + combine(np.arange(len(offsets) - 1, dtype=np.uint64))[owners(offsets)]
-    order = np.argsort(keys)
-    return order, runs(keys[order])

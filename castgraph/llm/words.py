@@ -11,7 +11,7 @@ import numpy as np
 import pyarrow as pa
 import xxhash
 
-from castgraph.llm.arrays import combine, from_binaries, mix, offsets_of, ranges
+from castgraph.llm.arrays import combine, from_binaries, mix, offsets_of, ranges, runs
 
 WHITE_SPACE = rb"[\x20\x09-\x0D]"
 
@@ -54,6 +54,20 @@ class Words:
         starts, offsets = self.window_starts(width)
         return Words(combine(*(self.hashes[shift:][starts] for shift in range(width))), offsets)
 
+    def equal_groups(self) -> tuple[np.ndarray, np.ndarray]:
+        """An order that brings each text's equal hashes together, and those groups' offsets."""
+        salts = combine(np.arange(len(self.counts), dtype=np.uint64))
+        keys = self.hashes + np.repeat(salts, self.counts)
+        order = np.argsort(keys)
+        return order, runs(keys[order])
+
+    def is_copy(self) -> np.ndarray:
+        """Marks all but one of each text's equal hashes."""
+        order, groups = self.equal_groups()
+        marks = np.ones(len(self.hashes), bool)
+        marks[order[groups[:-1]]] = False
+        return marks
+
 
 def split_words(texts: pa.Array, table: bytes) -> Words:
     """The words of each text under an alphabet."""
