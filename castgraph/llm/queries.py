@@ -1,17 +1,49 @@
 """Each operator applied to a whole table of the corpus, with its production parameters."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from castgraph.llm.decontamination import find_contamination
+from castgraph.llm.jaccard import JaccardJoin
+from castgraph.llm.licenses import scan_licenses
+from castgraph.llm.main_text import extract_main_text
+from castgraph.llm.ngram_counts import train_ngram_model
 from castgraph.llm.packing import pack_documents
 from castgraph.llm.quality import assess_quality
+from castgraph.llm.shingle_sets import Similarity
 from castgraph.llm.tables import read_table
 from castgraph.llm.token_shards import read_token_shards, write_token_shards
 from castgraph.llm.tokenization import DocumentEncoder, tokenizer_file
+from castgraph.llm.toxicity import ToxicityModel, train_toxicity_model
+from castgraph.llm.warc_reader import read_warc, resolve_revisits
+from castgraph.llm.warc_writer import write_warc
 from castgraph.workspace import scratch_path
 
 
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's probability of being toxic, and whether its label was held out."""
+    scored = toxicity_model(spark, data_dir).score(read_table(spark, data_dir, "documents"))
+    predicted = (F.col("score") >= 0.5).cast("int").alias("predicted")
+    return scored.select("doc_id", (_fold(5) == 0).alias("held_out"), "score", predicted)
+
+
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's log probability under a trigram model of six sevenths of the corpus."""
+    docs = read_table(spark, data_dir, "documents")
+    held_out = _fold(7) == 2
+    model = train_ngram_model(docs.where(~held_out), scratch_path(spark, "ngrams"))
+    return model.score(docs).select(
+        "doc_id",
+        held_out.alias("held_out"),
+        "n_tokens",
+        "n_known",
+        F.lit(model.n_tokens).cast("long").alias("train_tokens"),
+        F.col("unigram_score").alias("base_score"),
+        "score",
+        "perplexity",
+    )
+
+
 def stored_token_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write all documents as token shards; return each one's place and checksum as read back."""
     encoder = DocumentEncoder(spark, tokenizer_file("word_bpe_49k.json"), end_id=2)
@@ -21,11 +53,38 @@ def stored_token_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     return stored.select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
 
 
+def license_matches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The licenses whose text or notice each document holds, and where."""
+    return scan_licenses(read_table(spark, data_dir, "documents"))
+
+
+def main_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The article of every web page, without its site's template."""
+    return extract_main_text(read_table(spark, data_dir, "pages"))
+
+
+def jaccard_components(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's group and links, where sets of 3-word shingles are at least 90% alike."""
+    docs = read_table(spark, data_dir, "documents")
+    return JaccardJoin(docs, Similarity(width=3, threshold=0.9)).components()
+
+
 def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     """The place of every piece of every document in sequences of 2,048 tokens."""
     return pack_for_training(read_table(spark, data_dir, "documents")).drop("ids")
 
 
+def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write all pages as WARC archives; return each one's record and payload as read back."""
+    path = scratch_path(spark, "archives")
+    write_warc(read_table(spark, data_dir, "pages"), path)
+    size = F.octet_length("payload").cast("long")
+    records = read_warc(spark, path).withColumn("payload_bytes", size)
+    return resolve_revisits(records, "payload_bytes", "payload_digest").select(
+        "page_id", "payload_bytes", "payload_digest", "record_type", "refers_to"
+    )
+
+
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's quality figures, and whether it stays once its source's boilerplate goes."""
     verdicts = assess_quality(read_table(spark, data_dir, "documents"))
@@ -47,6 +106,12 @@ def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def toxicity_model(spark: SparkSession, data_dir: str) -> ToxicityModel:
+    """The model of four fifths of the labels; the others are held out to measure it."""
+    docs, labels = (read_table(spark, data_dir, name) for name in ("documents", "labels"))
+    return train_toxicity_model(docs, labels.where(_fold(5) != 0))
+
+
 def pack_for_training(docs: DataFrame) -> DataFrame:
     """Pack documents with the byte-level tokenizer, and add a checksum of each piece's ids."""
     encoder = DocumentEncoder(docs.sparkSession, tokenizer_file("byte_bpe_50k.json"), end_id=0)
@@ -54,3 +119,8 @@ def pack_for_training(docs: DataFrame) -> DataFrame:
     return pack_documents(docs, encoder, capacity=2048).select(
         "doc_id", "piece", "start", "length", checksum, "sequence_id", "offset", "ids"
     )
+
+
+def _fold(folds: int) -> Column:
+    """A document's fold, from a checksum of its id as text. A null id is in fold 0."""
+    return F.coalesce(F.crc32(F.col("doc_id").cast("string")), F.lit(0)) % folds
