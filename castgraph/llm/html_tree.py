@@ -16,6 +16,7 @@ _BLOCKS = HEADINGS | frozenset(
 )
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 _NOT_PROSE = frozenset("audio button canvas object select svg template video".split())
+_ITEM_HOLDERS = ("dl", "ol", "table", "ul")
 # A start tag ends these open elements, as it does an open paragraph.
 _ENDS_OPEN = {
     "li": {"li"},
@@ -91,6 +92,8 @@ class Page:
         self.elements[1:] = [one for one in self.elements[1:] if one.start < one.stop]
 
     def _start_tag(self, tag: str, attributes: str) -> None:
+        if _ends(tag, self._skipped_tag) and not any(self._skipped[one] for one in _ITEM_HOLDERS):
+            self._skipped_tag = ""
         if self._skipped_tag:
             self._skipped[tag] += 1
         elif tag in _VOID or (tag not in _BLOCKS and attributes.endswith("/") and tag != "a"):
@@ -99,7 +102,7 @@ class Page:
         elif tag in _NOT_PROSE or (attributes and _is_hidden(tag, attributes)):
             self._skipped_tag, self._skipped = tag, Counter([tag])
         elif tag in _BLOCKS:
-            while self._current.tag == "p" or self._current.tag in _ENDS_OPEN.get(tag, ()):
+            while _ends(tag, self._current.tag):
                 self._close()
             self._end_line()
             self._current = Element(tag, attributes, self._current, len(self.lines))
@@ -145,6 +148,10 @@ class Page:
             parent.link_chars += element.link_chars
 
 
+def _ends(start_tag: str, open_tag: str) -> bool:
+    return start_tag in _BLOCKS if open_tag == "p" else open_tag in _ENDS_OPEN.get(start_tag, ())
+
+
 def _is_hidden(tag: str, attributes: str) -> bool:
     lowered = attributes.lower()
     if tag in ("html", "body") or ("hidden" not in lowered and "none" not in lowered):

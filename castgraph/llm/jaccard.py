@@ -76,7 +76,7 @@ class JaccardJoin:
         return heads.select("key.doc_id", F.col("head.doc_id").alias("representative_id"))
 
     def deduplicated(self) -> DataFrame:
-        """One unchanged row of each component: that with the smallest id, and only once."""
+        """One unchanged row of each component: the smallest id, ties to the smallest text hash."""
         edges = settle(spanning_links(self._sets, self._similarity)).rows
         heads = self._with_heads(self._classes, edges).where("key = head").select("key").distinct()
         rows = self._docs.select(F.struct("*").alias("row"), row_key()).dropDuplicates(["key"])

@@ -46,11 +46,12 @@ def dense_features(lexicon: Lexicon, texts: pa.Array, folds: pa.Array) -> dict[s
             features[f"{kind}_density_{tier}"] = hits / np.maximum(n_words, 1)
 
     addressed = by_form(pc.is_in(tokens.words, pa.array(SECOND_PERSON)))
+    capitals = by_form(pc.count_substring_regex(tokens.forms, r"\p{Lu}"))
     features |= {
         "second_person_rate": rate(addressed),
         "second_person_proximity": rate(weights * _nearness(addressed, text_of_token)),
-        "capitals_rate": rate(by_form(pc.count_substring_regex(tokens.forms, r"\p{Lu}"))),
-        "shouting_rate": rate(by_form(pc.match_substring_regex(tokens.forms, r"^\p{Lu}{3}"))),
+        "capitals_rate": rate(capitals),
+        "shouting_rate": rate(by_form(pc.utf8_is_upper(tokens.forms)) & (capitals >= 3)),
         "punctuation_rate": rate(by_form(pc.count_substring_regex(tokens.forms, _PUNCTUATION))),
         "exclamation_rate": rate(by_form(pc.count_substring(tokens.forms, "!"))),
         "obfuscation_rate": rate(tokens.disguised[codes]),
