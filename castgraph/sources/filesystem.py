@@ -1,6 +1,17 @@
-"""Access to whichever file system a path names: HDFS, an object store or a local disk."""
+"""Access to whichever file system a path names: HDFS, an object store or a mounted disk.
 
+Functions that take a session go through Hadoop. The others are for tasks, go through PyArrow, and
+take a :func:`full_name`.
+"""
+
+import uuid
+from collections.abc import Iterator
+from contextlib import closing, contextmanager
+from pathlib import PurePosixPath
+
+import pyarrow as pa
 from py4j.java_gateway import JavaObject
+from pyarrow import fs
 from pyspark.sql import SparkSession
 
 _MARKER = "_SUCCESS"
@@ -8,10 +19,31 @@ _MARKER = "_SUCCESS"
 
 def locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     """The Hadoop ``FileSystem`` and ``Path`` for a path."""
-    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
+def full_name(spark: SparkSession, path: str) -> str:
+    """An existing path with its scheme and authority, which means the same on every machine."""
+    filesystem, location = locate(spark, path)
+    return filesystem.resolvePath(location).toString()
+
+
+def new_folder(spark: SparkSession, path: str) -> str:
+    """Create a folder that must not exist yet, and return its :func:`full_name`."""
+    filesystem, location = locate(spark, path)
+    if filesystem.exists(location):
+        raise FileExistsError(f"{path} already exists")
+    filesystem.mkdirs(location)
+    return full_name(spark, path)
+
+
+def matching_paths(spark: SparkSession, pattern: str) -> list[str]:
+    """The paths that match a glob, in sorted order."""
+    filesystem, location = locate(spark, pattern)
+    return sorted(status.getPath().toString() for status in filesystem.globStatus(location) or [])
+
+
 def mark_complete(spark: SparkSession, folder: str) -> None:
     """Give a folder the marker of a finished write, unless Spark already has."""
     filesystem, marker = locate(spark, f"{folder}/{_MARKER}")
@@ -20,6 +52,48 @@ def mark_complete(spark: SparkSession, folder: str) -> None:
 
 def completed_folders(spark: SparkSession, parent: str) -> list[str]:
     """Names of the folders in ``parent`` that are marked complete, in sorted order."""
-    filesystem, markers = locate(spark, f"{parent}/*/{_MARKER}")
-    found = filesystem.globStatus(markers) or []
-    return sorted(status.getPath().getParent().getName() for status in found)
+    return [path.split("/")[-2] for path in matching_paths(spark, f"{parent}/*/{_MARKER}")]
+
+
+def write_small_file(spark: SparkSession, path: str, content: bytes) -> None:
+    """Give a file this content, whether it exists or not."""
+    filesystem, location = locate(spark, path)
+    with closing(filesystem.create(location)) as stream:
+        stream.write(content)
+
+
+def read_small_file(spark: SparkSession, path: str) -> bytes:
+    """A file's content; nothing if there is no such file."""
+    filesystem, location = locate(spark, path)
+    if not filesystem.exists(location):
+        return b""
+    with closing(filesystem.open(location)) as stream:
+        return stream.readAllBytes()
+
+
+def mounted_path(name: str) -> str | None:
+    """The operating system's path for a ``file:`` name, and None for any other store."""
+    scheme, _, path = name.partition(":")
+    return "/" + path.lstrip("/") if scheme == "file" else None
+
+
+def open_file(name: str) -> pa.NativeFile:
+    """Open a file for reads at any offset."""
+    filesystem, path = _resolve(name)
+    return filesystem.open_input_file(path)
+
+
+@contextmanager
+def create_file(name: str) -> Iterator[pa.NativeFile]:
+    """Write a file that gets its name only when complete, so a task may be lost or run twice."""
+    filesystem, path = _resolve(name)
+    draft = str(PurePosixPath(path).with_name(f".draft-{uuid.uuid4().hex}"))
+    with filesystem.open_output_stream(draft, compression=None, buffer_size=1 << 20) as stream:
+        yield stream
+    filesystem.move(draft, path)
+
+
+def _resolve(name: str) -> tuple[fs.FileSystem, str]:
+    if path := mounted_path(name):
+        return fs.LocalFileSystem(), path
+    return fs.FileSystem.from_uri(name.replace("s3a://", "s3://", 1))

@@ -52,14 +52,19 @@ def stage(rows: DataFrame, **metrics: Column) -> Stage:
 
 
 def scratch_path(spark: SparkSession, label: str) -> str:
+    """An unused path in the workspace, freed with the application or :func:`transient_stages`."""
+    parent = _transient_folder.get()
+    return f"{parent}/{label}-{uuid.uuid4().hex}" if parent else lasting_path(spark, label)
+
+
+def lasting_path(spark: SparkSession, label: str) -> str:
     """An unused path in the workspace. What is written there lasts until the application ends."""
-    parent = _transient_folder.get() or _run_folder(spark, shared_folder(spark))
-    return f"{parent}/{label}-{uuid.uuid4().hex}"
+    return f"{_run_folder(spark, shared_folder(spark))}/{label}-{uuid.uuid4().hex}"
 
 
 @contextmanager
 def transient_stages(spark: SparkSession) -> Iterator[None]:
-    """Free everything staged in the block when it ends, so endless streams use bounded space."""
+    """Free everything staged in the block when it ends. Its results must be stored elsewhere."""
     folder = f"{shared_folder(spark)}/castgraph-batch-{uuid.uuid4().hex}"
     token = _transient_folder.set(folder)
     try:
