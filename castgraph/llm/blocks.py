@@ -15,8 +15,8 @@ import zstandard
 from pyspark.sql import DataFrame, SparkSession
 
 from castgraph.llm.arrays import narrowed, runs
-from castgraph.llm.runtime import ship_package
 from castgraph.operators.joins import shuffle_partitions
+from castgraph.tasks import ship_package
 
 BLOCKS = "bucket INT, block BINARY"
 BUCKET_ENTRIES = 1 << 20

@@ -16,11 +16,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from castgraph.llm.arrays import as_lists, as_structs, sums
-from castgraph.llm.files import open_file
-from castgraph.llm.runtime import Batches
 from castgraph.llm.suffix_array import SuffixArray
 from castgraph.llm.texts import SLICE_BYTES, text_of, text_slices, text_udf
 from castgraph.llm.words import alphabet, split_words
+from castgraph.sources.filesystem import open_file
+from castgraph.tasks import Batches
 from castgraph.workspace import stage
 
 WINDOW_WORDS = 10

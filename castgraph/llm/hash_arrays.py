@@ -20,7 +20,7 @@ from pyspark.sql import SparkSession
 
 from castgraph.llm.arrays import bisect, combine, distinct, narrowed, offsets_of, runs
 from castgraph.llm.blocks import Columns
-from castgraph.llm.files import create_file, mounted_path
+from castgraph.sources.filesystem import create_file, mounted_path
 
 
 class _Shard(NamedTuple):

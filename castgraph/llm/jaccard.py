@@ -13,8 +13,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from castgraph.llm.prefix_join import counted_links, linked_pairs, spanning_links
-from castgraph.llm.runtime import settle
 from castgraph.llm.shingle_sets import Similarity, ranked_sets, row_key, summarise_sets
+from castgraph.llm.staging import settle
 from castgraph.operators.components import label_components
 from castgraph.operators.joins import JoinSide
 

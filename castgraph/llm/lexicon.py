@@ -15,8 +15,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from castgraph.llm.arrays import distinct, offsets_of, owners, sums
-from castgraph.llm.runtime import Batches, map_batches
 from castgraph.llm.texts import text_slices
+from castgraph.tasks import Batches, map_batches
 
 FOLDS = 5
 # In place of a fold, for texts that were not among the examples.

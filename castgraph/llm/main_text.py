@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from castgraph.llm.arrays import as_structs, from_lists
 from castgraph.llm.article import article_text
 from castgraph.llm.html_tree import Page
-from castgraph.llm.runtime import settle
+from castgraph.llm.staging import settle
 from castgraph.llm.texts import text_of, text_udf
 from castgraph.operators.joins import JoinSide
 from castgraph.workspace import Stage

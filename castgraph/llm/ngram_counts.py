@@ -16,11 +16,12 @@ from pyspark.sql import functions as F
 
 from castgraph.llm.arrays import combine, distinct, narrowed, runs, sums
 from castgraph.llm.blocks import BLOCKS, Columns, bucket_count, gather, scatter
-from castgraph.llm.files import new_folder
 from castgraph.llm.hash_arrays import HashArrays
 from castgraph.llm.ngram_model import FIRST_WORD_ID, NgramModel, after_start_tokens, split_tokens
-from castgraph.llm.runtime import Batches, map_batches, settle
+from castgraph.llm.staging import settle
 from castgraph.llm.texts import text_of, text_slices
+from castgraph.sources.filesystem import new_folder
+from castgraph.tasks import Batches, map_batches
 
 # For an order whose counts are too few or too odd to estimate discounts from.
 FALLBACK_DISCOUNTS = [0.5, 1.0, 1.5]

@@ -13,9 +13,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from castgraph.llm.arrays import as_binaries, offsets_of, owners
-from castgraph.llm.runtime import Batches, map_batches
 from castgraph.llm.texts import text_of, text_slices
 from castgraph.llm.tokenization import DocumentEncoder
+from castgraph.tasks import Batches, map_batches
 
 _PIECES = (
     "doc_id BIGINT, piece INT, start BIGINT, length BIGINT, "

@@ -19,9 +19,10 @@ from pyspark.sql import functions as F
 
 from castgraph.llm.arrays import from_lists
 from castgraph.llm.prefix_index import PrefixIndex
-from castgraph.llm.runtime import settle, ship_package
 from castgraph.llm.shingle_sets import Similarity
+from castgraph.llm.staging import settle
 from castgraph.operators.joins import JoinSide, shuffle_partitions
+from castgraph.tasks import ship_package
 from castgraph.workspace import Stage
 
 # A block holds about this many shingles, and no more sets than that divided by the least weight.

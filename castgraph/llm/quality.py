@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from castgraph.llm.arrays import as_lists, as_structs, from_binaries, offsets_of, sums
-from castgraph.llm.runtime import settle
+from castgraph.llm.staging import settle
 from castgraph.llm.texts import text_of, text_udf
 from castgraph.llm.words import Words, alphabet, hash_spans, split_words
 from castgraph.operators.joins import JoinSide, broadcast_if_small

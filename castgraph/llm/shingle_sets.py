@@ -17,9 +17,10 @@ from pyspark.sql import functions as F
 
 from castgraph.llm.arrays import as_lists, as_structs, mix, offsets_of, owners, runs, sums
 from castgraph.llm.blocks import BLOCKS, BUCKET_ENTRIES, Columns, bucket_count, gather, scatter
-from castgraph.llm.runtime import Batches, map_batches, settle
+from castgraph.llm.staging import settle
 from castgraph.llm.texts import text_of, text_slices, text_udf
 from castgraph.llm.words import Words, alphabet, split_words
+from castgraph.tasks import Batches, map_batches
 from castgraph.workspace import Stage
 
 # A shingle of more sets than this is spread over all buckets instead of being counted in one.

@@ -8,7 +8,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from castgraph.llm.arrays import bounded_slices
-from castgraph.llm.runtime import Batches, ship_package
+from castgraph.tasks import Batches, ship_package
 
 # Text that a worker handles at once. Its working arrays take about twenty times as much.
 SLICE_BYTES = 4 << 20

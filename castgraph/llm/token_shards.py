@@ -23,10 +23,11 @@ from pyspark.sql import functions as F
 
 from castgraph.llm import pfor
 from castgraph.llm.arrays import as_binaries, bounded_slices, offsets_of
-from castgraph.llm.files import create_file, full_name, new_folder, open_file
-from castgraph.llm.runtime import Batches, map_batches, settle
+from castgraph.llm.staging import settle
 from castgraph.llm.texts import text_of, text_slices
 from castgraph.llm.tokenization import ID_TYPE, DocumentEncoder
+from castgraph.sources.filesystem import create_file, full_name, new_folder, open_file
+from castgraph.tasks import Batches, map_batches, rows_of
 
 _MAGIC = b"CGPFOR01"
 _FOOTER = struct.Struct("<qq8s")
@@ -76,7 +77,7 @@ def read_token_shards(spark: SparkSession, path: str) -> DataFrame:
     manifest = spark.read.parquet(f"{folder}/manifest").select("file", "start")
 
     def read_partition(batches: Batches) -> Batches:
-        for shard in itertools.chain.from_iterable(batch.to_pylist() for batch in batches):
+        for shard in rows_of(batches):
             with open_file(f"{folder}/{shard['file']}") as file:
                 yield from TokenShard(file).documents(shard["start"])
 

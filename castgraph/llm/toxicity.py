@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from castgraph.llm.lexicon import FOLDS, UNSEEN, learn_lexicon
-from castgraph.llm.runtime import settle
+from castgraph.llm.staging import settle
 from castgraph.llm.texts import text_of, text_udf
 from castgraph.llm.toxicity_features import feature_vectors
 from castgraph.operators.joins import broadcast_if_small

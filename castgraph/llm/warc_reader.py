@@ -7,7 +7,6 @@ within each task, then across a file's splits in a logarithmic number of joins.
 """
 
 import hashlib
-import itertools
 from collections.abc import Iterator
 
 import numpy as np
@@ -16,10 +15,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from castgraph.llm.files import full_name, open_file
-from castgraph.llm.runtime import Batches, map_batches, settle
+from castgraph.llm.staging import settle
 from castgraph.llm.warc_records import BLANK_LINE, PAGE_ID_FIELD, ArchiveSplit, Record, base32
 from castgraph.operators.joins import JoinSide, shuffle_partitions
+from castgraph.sources.filesystem import full_name, open_file
+from castgraph.tasks import Batches, map_batches, rows_of
 
 SPLIT_BYTES = 4 << 20
 
@@ -72,8 +72,7 @@ def read_warc(
     if strict:
         _require_whole(sizes, chain)
     files.discard()
-    schema = from_arrow_schema(_RECORDS).toDDL()
-    records = map_batches(chain.repartition(tasks), _read_spans, schema)
+    records = map_batches(chain.repartition(tasks), _read_spans, from_arrow_schema(_RECORDS))
     return records.withColumn("page_id", F.col("page_id").try_cast("long"))
 
 
@@ -158,7 +157,7 @@ def _read_spans(batches: Batches) -> Batches:
 
 
 def _open_splits(batches: Batches) -> Iterator[tuple[str, ArchiveSplit, int, int]]:
-    for row in itertools.chain.from_iterable(batch.to_pylist() for batch in batches):
+    for row in rows_of(batches):
         name, start, stop = row.values()
         with open_file(name) as file:
             yield name, ArchiveSplit(file, start, stop), start, stop

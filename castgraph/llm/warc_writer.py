@@ -11,12 +11,12 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from castgraph.llm.files import create_file, new_folder
-from castgraph.llm.runtime import Batches, map_batches, settle
+from castgraph.llm.staging import settle
 from castgraph.llm.texts import text_of, text_slices
 from castgraph.llm.warc_records import PAGE_ID_FIELD, base32, format_record
 from castgraph.operators.joins import JoinSide
-from castgraph.sources.filesystem import mark_complete
+from castgraph.sources.filesystem import create_file, mark_complete, new_folder
+from castgraph.tasks import Batches, map_batches, rows_of
 
 _REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 _HTTP_HEAD = "HTTP/1.1 200 OK\r\nContent-Type: text/html;charset=utf-8\r\nContent-Length: {}\r\n\r\n"
@@ -43,7 +43,7 @@ def write_warc(
     suffix = ".warc" if gzip_level is None else ".warc.gz"
 
     def write_partition(batches: Batches) -> Batches:
-        rows = itertools.chain.from_iterable(batch.to_pylist() for batch in text_slices(batches))
+        rows = rows_of(text_slices(batches))
         for part, records in itertools.groupby(rows, lambda row: row["part"]):
             name = f"{folder}/part-{part:06d}{suffix}"
             with create_file(name) as stream:

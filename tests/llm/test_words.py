@@ -9,9 +9,9 @@ from hypothesis import strategies as st
 
 from castgraph.llm.arrays import bounded_slices
 from castgraph.llm.blocks import BLOCKS, gather, scatter
-from castgraph.llm.runtime import map_batches
 from castgraph.llm.texts import text_of, text_udf
 from castgraph.llm.words import alphabet, split_words
+from castgraph.tasks import map_batches
 from tests.llm.samples import words_of
 
 _PIECES = ["a", "A", "b", "é", "É", "\0", " ", "\n", "\x0b", " ", "eightchr", "x" * 31]
