@@ -1,11 +1,32 @@
-"""Credit list files: text in which a blank line separates multi-line records."""
+"""Credit list files: text in which a blank line separates multi-line records.
 
+Spark lists the files and deals out their byte ranges, and tasks cut the records. Spark's own text
+source cannot do that: started inside a run of three or more line feeds, it pairs them up wrongly.
+"""
+
+import re
+from collections.abc import Iterator
+from pathlib import PurePosixPath
+
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+from castgraph.sources.filesystem import matching_paths, open_file
+from castgraph.tasks import Batches, map_batches
 
 RECORD_DELIMITER = "\n\n"
 UTF_8 = "UTF-8"
 LATIN_1 = "ISO-8859-1"
+BYTE_ORDER_MARK = "\N{ZERO WIDTH NO-BREAK SPACE}"
+
+SPLIT_BYTES_SETTING = "spark.castgraph.listSplitBytes"
+DEFAULT_SPLIT_BYTES = 16 << 20
+
+_CODECS = {".gz": "gzip", ".bz2": "bz2", ".zst": "zstd"}
+_PEEK_BYTES = 1 << 16
+_LISTING = "path STRING, modificationTime TIMESTAMP, length BIGINT, content BINARY"
 
 
 def scan_records(
@@ -13,15 +34,30 @@ def scan_records(
 ) -> DataFrame:
     """One row per record in a file, folder or glob: ``record_text`` and ``file_name``.
 
-    Large plain files are read in parallel, ``.gz`` files are inflated as they are read, and a
+    The text is cut from left to right, wherever a large plain file is split between tasks. One
+    leading byte-order mark is dropped. Compressed files are inflated as they are read, and a
     damaged archive fails the job. Folders named ``key=value`` add a column; files in a folder
     ``text_encoding=ISO-8859-1`` are decoded as that instead of as ``encoding``.
 
-    Spark cannot tell where a delimiter begins if it splits a file in the middle of three or more
-    line feeds, and may then read the next record twice. Compressed files are never split.
+    Spark hides files whose names start with ``_`` or ``.``, so a list with such a name is refused.
     """
-    lines = spark.read.option("ignoreCorruptFiles", "false").text(path, lineSep=delimiter)
-    return _decode_records(lines, encoding)
+    return _decode_records(scan_raw_records(spark, path, delimiter), encoding)
+
+
+def scan_raw_records(
+    spark: SparkSession, path: str, delimiter: str = RECORD_DELIMITER, filler: str = ""
+) -> DataFrame:
+    """Like :func:`scan_records`, but as bytes: ``record``, ``file_name`` and the file's ``path``.
+
+    Any characters of ``filler`` may stand between those of the delimiter.
+    """
+    _refuse_hidden_lists(spark, path)
+    files = spark.read.format("binaryFile").load(path)
+    folder_levels = len(files.columns) - len(_LISTING.split(","))
+    for depth in range(folder_levels + 1):
+        _refuse_hidden_lists(spark, path + "/*=*" * depth + "/[_.]*.list{,.gz,.bz2,.zst}")
+    records = _cut_files(files, delimiter, filler)
+    return _spread(records) if any(map(_codec, files.inputFiles())) else records
 
 
 def watch_records(
@@ -31,22 +67,110 @@ def watch_records(
     delimiter: str = RECORD_DELIMITER,
     encoding: str = UTF_8,
 ) -> DataFrame:
-    """The rows of :func:`scan_records` as a stream over the files that appear in ``folder``."""
-    reader = spark.readStream.options(maxFilesPerTrigger=files_per_batch, ignoreCorruptFiles=False)
-    return _decode_records(reader.text(folder, lineSep=delimiter), encoding)
+    """The rows of :func:`scan_records` as a stream over the files that appear in ``folder``.
+
+    A file appears only once its name starts with neither ``_`` nor ``.``, so upload it under one.
+    """
+    reader = spark.readStream.format("binaryFile").option("maxFilesPerTrigger", files_per_batch)
+    files = reader.schema(_LISTING).load(folder)
+    return _decode_records(_spread(_cut_files(files, delimiter)), encoding)
+
+
+def decoded(raw: Column, encoding: str) -> Column:
+    """Bytes as text. What is not valid UTF-8 becomes U+FFFD."""
+    if encoding.upper() == UTF_8:
+        return F.make_valid_utf8(raw.cast("string"))
+    return F.decode(raw, encoding)
 
 
-def _decode_records(lines: DataFrame, encoding: str) -> DataFrame:
-    text = _decoded(F.col("value"), encoding)
-    if "text_encoding" in lines.columns:
+def _decode_records(records: DataFrame, encoding: str) -> DataFrame:
+    text = decoded(F.col("record"), encoding)
+    if "text_encoding" in records.columns:
         declared_latin = F.col("text_encoding") == LATIN_1
-        text = F.when(declared_latin, _decoded(F.col("value"), LATIN_1)).otherwise(text)
-    columns = {"record_text": text, "file_name": F.col("_metadata.file_name")}
-    return lines.withColumns(columns).drop("value")
+        text = F.when(declared_latin, decoded(F.col("record"), LATIN_1)).otherwise(text)
+    return records.withColumn("record_text", text).drop("record", "path")
 
 
-def _decoded(raw: Column, encoding: str) -> Column:
-    """Spark's text source hands over a file's bytes unchecked, so they are decoded here."""
-    if encoding.upper() == UTF_8:
-        return F.make_valid_utf8(raw)
-    return F.decode(raw.cast("binary"), encoding)
+def _refuse_hidden_lists(spark: SparkSession, pattern: str) -> None:
+    for path in map(PurePosixPath, matching_paths(spark, pattern)):
+        name = path.stem if _codec(path.name) else path.name
+        if name.startswith(("_", ".")) and name.endswith(".list"):
+            raise ValueError(f"Spark would skip {path}; rename it or move it away.")
+
+
+def _spread(rows: DataFrame) -> DataFrame:
+    """Deal rows evenly to all tasks. One task inflates an archive, but need not clean it alone."""
+    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+
+
+def _cut_files(files: DataFrame, delimiter: str, filler: str = "") -> DataFrame:
+    if not delimiter:
+        raise ValueError("The record delimiter must not be empty.")
+    split_bytes = int(files.sparkSession.conf.get(SPLIT_BYTES_SETTING, str(DEFAULT_SPLIT_BYTES)))
+    compressed = F.regexp_extract("path", r"\.[^./]*\z", 0).isin(*_CODECS)
+    last_start = F.when(compressed, 0).otherwise(F.col("length") - 1)
+    splits = (
+        files.where("length > 0")
+        .withColumn("file_name", F.substring_index("path", "/", -1))
+        .withColumn("_start", F.explode(F.sequence(F.lit(0), last_start, F.lit(split_bytes))))
+        .drop("modificationTime", "length", "content")
+    )
+    cutter = RecordCutter(delimiter.encode(), filler.encode())
+
+    def read_splits(batches: Batches) -> Batches:
+        for batch in batches:
+            places = zip(batch["path"].to_pylist(), batch["_start"].to_pylist())
+            for row, (path, start) in enumerate(places):
+                for records in cutter.read(path, start, start + split_bytes):
+                    origins = batch.take(pa.repeat(row, len(records)))
+                    yield origins.append_column("record", pa.array(records, pa.binary()))
+
+    schema = StructType(list(splits.schema)).add("record", "binary")
+    return map_batches(_spread(splits), read_splits, schema).drop("_start")
+
+
+class RecordCutter:
+    """Cuts any byte range of a file so that all ranges together give each record once."""
+
+    def __init__(self, delimiter: bytes, filler: bytes, chunk_bytes: int = 8 << 20) -> None:
+        self._chunk_bytes = chunk_bytes
+        gap = b"[%s]*" % re.escape(filler) if filler else b""
+        self._pattern = re.compile(gap.join(re.escape(bytes([byte])) for byte in delimiter))
+        self._own_bytes = delimiter + filler
+
+    def read(self, path: str, start: int, stop: int) -> Iterator[list[bytes]]:
+        """The records that belong to a range, a bounded number of bytes at a time."""
+        with open_file(path) as file:
+            if codec := _codec(path):
+                stream = pa.CompressedInputStream(file, codec)
+            else:
+                first, end = self._record_start(file, start), self._record_start(file, stop)
+                stream = file.get_stream(first, end - first)
+            mark = BYTE_ORDER_MARK.encode()
+            rest = b"" if start else stream.read(len(mark)).removeprefix(mark)
+            while chunk := stream.read(self._chunk_bytes):
+                *records, rest = self._pattern.split(rest + chunk)
+                yield records
+            *records, rest = self._pattern.split(rest)
+            yield records + [rest] if rest else records
+
+    def _record_start(self, file: pa.NativeFile, offset: int) -> int:
+        """Where the range from ``offset`` begins, and so where the range before it ends.
+
+        Only after a byte that no delimiter can hold is it certain how delimiters are aligned.
+        """
+        if not 0 < offset < file.size():
+            return min(offset, file.size())
+        stream, aligned, seen = file.get_stream(offset, file.size() - offset), False, b""
+        while chunk := stream.read(min(self._chunk_bytes, _PEEK_BYTES)):
+            offset += len(chunk)
+            seen += chunk if aligned else chunk.lstrip(self._own_bytes)
+            if found := self._pattern.search(seen):
+                return offset - len(seen) + found.end()
+            aligned = aligned or bool(seen)
+            seen = seen[len(seen.rstrip(self._own_bytes)) :]
+        return offset
+
+
+def _codec(path: str) -> str | None:
+    return _CODECS.get(PurePosixPath(path).suffix)

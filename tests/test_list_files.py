@@ -2,10 +2,13 @@
 
 import gzip
 import random
+import re
 
 import pytest
+from pyspark.sql import functions as F
 
-from castgraph.sources.list_files import LATIN_1, scan_records
+from castgraph.sources import list_files
+from castgraph.sources.list_files import LATIN_1, SPLIT_BYTES_SETTING, scan_records, watch_records
 
 LISTING = (
     b"A\tM (2012)\n\t\t\tN (2013)\n\nB\t\tM (2012)\n\n\nC\tM\n\n\n\nRen\xe9\tM\n\nRen\xe8\tM\n"
@@ -48,21 +51,70 @@ def test_a_damaged_archive_fails_even_in_a_forgiving_session(spark, tmp_path):
     forgiving = spark.newSession()
     forgiving.conf.set("spark.sql.files.ignoreCorruptFiles", "true")
     (tmp_path / "a.list.gz").write_bytes(gzip.compress(LISTING)[:-20])
-    with pytest.raises(Exception, match="FAILED_READ_FILE"):
+    with pytest.raises(Exception, match="Truncated compressed stream"):
         texts(forgiving, tmp_path)
 
 
-LONGER_GAPS = pytest.param(
-    ["\n" * length for length in range(2, 6)],
-    marks=pytest.mark.xfail(reason="Spark misreads a split inside a longer gap", strict=True),
+GAPS = "".join(f"{n}\tA\n\tB" + "\n" * n for n in (*range(2, 7), 3, 2))
+
+
+def splitting_session(spark, split_bytes):
+    session = spark.newSession()
+    session.conf.set(SPLIT_BYTES_SETTING, str(split_bytes))
+    return session
+
+
+@pytest.mark.parametrize("split_bytes", [1, 7])
+def test_a_file_split_at_any_byte_gives_each_record_once(spark, tmp_path, split_bytes):
+    (tmp_path / "a.list").write_text("\n\n\n" + GAPS + "End")
+    found = texts(splitting_session(spark, split_bytes), tmp_path)
+    assert found == sorted(("\n\n\n" + GAPS + "End").split("\n\n"))
+
+
+def test_a_watched_file_is_split_as_safely(spark, tmp_path):
+    (tmp_path / "a.list").write_text(GAPS)
+    found = []
+    feed = watch_records(splitting_session(spark, 1), str(tmp_path), files_per_batch=1)
+    writer = feed.writeStream.foreachBatch(lambda rows, _: found.extend(rows.collect()))
+    writer.trigger(availableNow=True).start().awaitTermination()
+    assert sorted(row.record_text for row in found) == sorted(GAPS.split("\n\n")[:-1])
+
+
+@pytest.mark.parametrize(
+    ("delimiter", "filler", "pattern"),
+    [(b"\n\n", b"", b"\n\n"), (b"\n\n", b"\r", b"\n\r*\n"), (b"\n\r\n", b"", b"\n\r\n")],
 )
+def test_any_two_ranges_and_any_buffers_cut_alike(tmp_path, delimiter, filler, pattern):
+    chance, file = random.Random(1), tmp_path / "a.list"
+    cutter = list_files.RecordCutter(delimiter, filler, chunk_bytes=3)
+    for _ in range(60):
+        content = bytes(chance.choices(b"\n\n\n\ra", k=30))
+        file.write_bytes(content)
+        *expected, last = re.split(pattern, content)
+        for cut in range(1, 31):
+            parts = [*cutter.read(f"file:{file}", 0, cut), *cutter.read(f"file:{file}", cut, 30)]
+            assert sum(parts, []) == expected + [last] * bool(last)
 
 
-@pytest.mark.parametrize("gaps", [["\n\n"], LONGER_GAPS])
-def test_a_file_read_in_many_splits_gives_each_record_once(spark, tmp_path, gaps):
-    splitting = spark.newSession()
-    splitting.conf.set("spark.sql.files.maxPartitionBytes", "997")
-    chance = random.Random(0)
-    listing = "".join(f"{n}\tA\n\tB{chance.choice(gaps)}" for n in range(5000)) + "End"
-    (tmp_path / "a.list").write_text(listing)
-    assert texts(splitting, tmp_path) == sorted(listing.split("\n\n"))
+@pytest.mark.parametrize(("name", "pack"), [("a.list", bytes), ("a.list.gz", gzip.compress)])
+def test_the_records_of_one_large_file_reach_all_tasks(spark, tmp_path, name, pack):
+    (tmp_path / name).write_bytes(pack(GAPS.encode() * 500))
+    records = scan_records(splitting_session(spark, 5000), str(tmp_path))
+    assert records.select(F.spark_partition_id()).distinct().count() == 4
+
+
+def test_only_the_first_byte_order_mark_is_dropped(spark, tmp_path):
+    (tmp_path / "a.list").write_text("﻿﻿A\n\n﻿B", encoding="utf-8")
+    assert texts(splitting_session(spark, 2), tmp_path) == ["﻿A", "﻿B"]
+
+
+@pytest.mark.parametrize(
+    ("name", "path"),
+    [("_x.list", ""), ("cohort=1/.x.list.gz", ""), ("_x.list", "_x.list"), ("_x.list", "*.list")],
+)
+def test_a_list_that_spark_would_skip_is_refused_by_name(spark, tmp_path, name, path):
+    (tmp_path / name).parent.mkdir(exist_ok=True)
+    for file in (tmp_path / name, (tmp_path / name).with_name("a.list")):
+        file.write_bytes(LISTING)
+    with pytest.raises(ValueError, match=re.escape(name)):
+        texts(spark, tmp_path / path)
