@@ -1,9 +1,12 @@
 """Stored results as numbered versions, so that a failed or repeated run does no harm.
 
-Each write goes to a new folder ``<number>-<kind>-<random>`` under the result's path and counts only
-once it is marked complete. A ``full`` version replaces everything before it; a ``delta``
-adds rows, or overrides rows with the same key. Superseded and half-written folders are ignored but
-never deleted: how long to keep them is the owner's decision. A path has one writer at a time.
+Each write goes to a new folder ``<number>-<kind>-<random>`` under the result's path. A ``full``
+version replaces everything before it. A ``delta`` adds rows, or overrides rows with the same key,
+and ``since<n>`` is a delta that replaces the versions from ``n`` on. Once a version is complete,
+the text file ``CURRENT`` names the folders that count, for this library and for any other tool.
+
+Superseded and half-written folders are ignored but never deleted: how long to keep them is the
+owner's decision. A path has one writer at a time.
 """
 
 import re
@@ -12,42 +15,61 @@ from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from typing import NamedTuple
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from castgraph.sources.filesystem import completed_folders, mark_complete
+from castgraph.sources.filesystem import (
+    completed_folders,
+    mark_complete,
+    read_small_file,
+    write_small_file,
+)
+from castgraph.workspace import Stage
+
+POINTER_FILE = "CURRENT"
 
-_FULL = "full"
-_DELTA = "delta"
-_FOLDER_NAME = re.compile(rf"(\d+)-({_FULL}|{_DELTA})-[0-9a-f]+")
+_FULL, _DELTA, _SINCE = "full", "delta", "since"
+_FOLDER_NAME = re.compile(rf"(\d+)-({_FULL}|{_DELTA}|{_SINCE}(\d+))-[0-9a-f]+")
+# So many keys are written into the scan as a filter, by which Parquet skips all other pages.
+_MOST_PUSHED_KEYS = 256
 
 
 class _Version(NamedTuple):
+    """A folder that holds the versions ``first`` to ``number``."""
+
+    first: int
     number: int
-    kind: str
-    folder: str
+    name: str
 
 
 def current_folder(spark: SparkSession, path: str) -> str:
     """The folder that holds the files of the latest run that replaced ``path``."""
-    versions = _live_versions(spark, path)
-    if not versions:
-        raise FileNotFoundError(f"Nothing has been stored under {path}")
-    return versions[0].folder
+    folder, *more = _live_folders(spark, path)
+    if more:
+        raise ValueError(f"{path} is spread over several batches; read it with read_stored.")
+    return folder
 
 
 def read_stored(spark: SparkSession, path: str, table: str = "") -> DataFrame:
-    """The table last stored under ``path``, or the named one if several were stored together."""
-    return spark.read.parquet(f"{current_folder(spark, path)}/{table}")
+    """The current rows under ``path``, be it a job's result or a stream's table of many batches.
+
+    ``table`` names one of several tables that were stored together.
+    """
+    folders = _live_folders(spark, path)
+    rows = spark.read.parquet(*(f"{folder}/{table}" for folder in folders))
+    if len(folders) > 1:
+        rows = _latest(rows, rows.schema["_batch"].metadata["key"].split())
+    return rows.drop("_batch")
 
 
 @contextmanager
 def replacing(spark: SparkSession, path: str) -> Iterator[str]:
     """A new folder to write in, which replaces what ``path`` holds if the block succeeds."""
     versions = _live_versions(spark, path)
-    folder = _new_folder(path, versions[-1].number + 1 if versions else 0, _FULL)
-    yield folder
-    mark_complete(spark, folder)
+    name = _new_name(0, versions[-1].number + 1 if versions else 0)
+    yield f"{path}/{name}"
+    _publish(spark, path, [name])
 
 
 def write_table(rows: DataFrame, folder: str) -> DataFrame:
@@ -74,9 +96,11 @@ def replace_text(
 class BatchTable:
     """A table that grows by numbered batches. Writing a batch a second time changes nothing.
 
-    With a ``key``, a batch is an upsert. Only the changed rows are written, readers take the
-    latest row of each key, and every ``compact_every`` batches the table is rewritten as one.
-    Without a key, a batch is an append.
+    With a ``key``, a batch is an upsert: only the changed rows are written, and readers take the
+    latest row of each key. Without one, a batch is an append. Every ``compact_every`` batches are
+    merged into one version, as are every ``compact_every`` of those, and so on. So the number of
+    live versions, and of times that a row is rewritten, is logarithmic in the number of batches.
+    Files are sorted by the first column, by which :meth:`look_up` finds rows.
     """
 
     def __init__(
@@ -85,11 +109,14 @@ class BatchTable:
         path: str,
         schema: str,
         key: Sequence[str] = (),
-        compact_every: int = 16,
+        compact_every: int = 8,
     ) -> None:
+        if compact_every < 2:
+            raise ValueError("It takes at least two batches to merge any.")
         self._spark = spark
         self._path = path
         self._schema = f"{schema}, _batch BIGINT"
+        self._sort_column = schema.split()[0]
         self._key = list(key)
         self._compact_every = compact_every
 
@@ -108,9 +135,15 @@ class BatchTable:
         rows = self._scan(versions)
         if matching is not None:
             rows = rows.join(matching, matching.columns, "semi").select(*rows.columns)
-        if self._key and len(versions) > 1:
-            rows = self._latest(rows)
-        return rows.drop("_batch")
+        return (_latest(rows, self._key) if len(versions) > 1 else rows).drop("_batch")
+
+    def look_up(self, wanted: Stage, before: int | None = None) -> DataFrame:
+        """The rows whose first column has a value that ``wanted`` has. Few cost little reading."""
+        values = wanted.rows.select(self._sort_column)
+        if wanted.count > _MOST_PUSHED_KEYS:
+            return self.read(before, matching=values)
+        listed = [value for (value,) in values.collect()]
+        return self.read(before).where(F.col(self._sort_column).isin(listed))
 
     def write(self, rows: DataFrame, batch: int) -> None:
         """Append or upsert the rows of a batch, unless an earlier attempt already did."""
@@ -120,34 +153,70 @@ class BatchTable:
             raise ValueError(f"{self._path} is past batch {batch}; was its checkpoint lost?")
         if batch == last:
             return
-        rows, kind = rows.withColumn("_batch", F.lit(batch).cast("bigint")), _DELTA
-        if self._key and len(versions) >= self._compact_every:
-            rows, kind = self._latest(rows.unionByName(self._scan(versions))), _FULL
-        folder = _new_folder(self._path, batch, kind)
-        rows.write.parquet(folder)
-        mark_complete(self._spark, folder)
+        span = 1
+        while (batch + 1) % (span * self._compact_every) == 0:
+            span *= self._compact_every
+        kept = [version for version in versions if version.number <= batch - span]
+        number = F.lit(batch).cast("bigint").alias("_batch", metadata={"key": " ".join(self._key)})
+        rows = rows.select("*", number)
+        if merged := versions[len(kept) :]:
+            rows = _latest(rows.unionByName(self._scan(merged)), self._key)
+        name = _new_name(kept[-1].number + 1 if kept else 0, batch)
+        ordered = rows.drop("_batch").select("*", number).sortWithinPartitions(self._sort_column)
+        ordered.write.parquet(f"{self._path}/{name}")
+        _publish(self._spark, self._path, [*(version.name for version in kept), name])
 
     def _scan(self, versions: list[_Version]) -> DataFrame:
-        folders = [version.folder for version in versions]
+        folders = [f"{self._path}/{version.name}" for version in versions]
         return self._spark.read.schema(self._schema).parquet(*folders)
 
-    def _latest(self, rows: DataFrame) -> DataFrame:
-        values = F.struct(*(name for name in rows.columns if name not in self._key))
-        latest = rows.groupBy(*self._key).agg(F.max_by(values, "_batch").alias("_latest"))
-        return latest.select(*self._key, "_latest.*").select(*rows.columns)
+
+def _latest(rows: DataFrame, key: Sequence[str]) -> DataFrame:
+    if not key:
+        return rows
+    values = F.struct(*(name for name in rows.columns if name not in key))
+    latest = rows.groupBy(*key).agg(F.max_by(values, "_batch").alias("_latest"))
+    return latest.select(*key, "_latest.*").select(*rows.columns)
+
+
+def _publish(spark: SparkSession, path: str, names: list[str]) -> None:
+    """Make these the live folders. A final blank line shows that the list is whole."""
+    mark_complete(spark, f"{path}/{names[-1]}")
+    write_small_file(spark, f"{path}/{POINTER_FILE}", "\n".join([*names, "\n"]).encode())
+
+
+def _live_folders(spark: SparkSession, path: str) -> list[str]:
+    if versions := _live_versions(spark, path):
+        return [f"{path}/{version.name}" for version in versions]
+    raise FileNotFoundError(f"Nothing has been stored under {path}")
 
 
 def _live_versions(spark: SparkSession, path: str, before: int | None = None) -> list[_Version]:
-    """The last complete full version and the deltas after it, oldest first."""
+    """The versions that count, oldest first.
+
+    All folders are listed only to look into the past, or if the pointer is missing or torn.
+    """
+    try:
+        pointer = read_small_file(spark, f"{path}/{POINTER_FILE}").decode()
+    except Py4JJavaError:
+        pointer = ""
+    if pointer.endswith("\n\n"):
+        live = _replay(pointer.split())
+        if before is None or live[-1].number < before:
+            return live
+    return _replay(completed_folders(spark, path), before)
+
+
+def _replay(names: list[str], before: int | None = None) -> list[_Version]:
     live: list[_Version] = []
-    for name in completed_folders(spark, path):
-        match = _FOLDER_NAME.fullmatch(name)
-        if match and (before is None or int(match[1]) < before):
-            if match[2] == _FULL:
-                live.clear()
-            live.append(_Version(int(match[1]), match[2], f"{path}/{name}"))
+    for match in filter(None, map(_FOLDER_NAME.fullmatch, names)):
+        number = int(match[1])
+        if before is None or number < before:
+            first = 0 if match[2] == _FULL else int(match[3] or number)
+            live = [*(old for old in live if old.number < first), _Version(first, number, match[0])]
     return live
 
 
-def _new_folder(path: str, number: int, kind: str) -> str:
-    return f"{path}/{number:010d}-{kind}-{uuid.uuid4().hex[:12]}"
+def _new_name(first: int, number: int) -> str:
+    kind = _FULL if first == 0 else _DELTA if first == number else f"{_SINCE}{first}"
+    return f"{number:010d}-{kind}-{uuid.uuid4().hex[:12]}"

@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from castgraph.sources.store import (
+    POINTER_FILE,
     BatchTable,
     current_folder,
     read_stored,
@@ -14,7 +15,7 @@ from castgraph.sources.store import (
     replacing,
     write_table,
 )
-from castgraph.workspace import shared_folder, stage, transient_stages
+from castgraph.workspace import Stage, shared_folder, stage, transient_stages
 from tests.samples import frame
 
 SCHEMA = "key STRING, value INT"
@@ -73,6 +74,32 @@ def test_a_batch_is_appended_only_once(spark, tmp_path):
         table.write(frame(spark, [("b", 0)], SCHEMA), 0)
 
 
+@pytest.mark.parametrize("key", [[], ["key"]])
+def test_batches_are_merged_as_they_come_and_all_can_be_read(spark, tmp_path, key):
+    table = BatchTable(spark, str(tmp_path), SCHEMA, key, compact_every=2)
+    rows = [("abc"[batch % 3], batch) for batch in range(11)]
+    for batch, row in enumerate(rows):
+        table.write(frame(spark, [row], SCHEMA), batch)
+    kinds = [name.split("-")[1] for name in (tmp_path / POINTER_FILE).read_text().split()]
+    assert kinds == ["full", "since8", "delta"]
+    assert rows_of(read_stored(spark, str(tmp_path))) == sorted(rows[-3:] if key else rows)
+    assert rows_of(table.read(before=7)) == sorted(rows[4:7] if key else rows[:7])
+    found = table.look_up(Stage(frame(spark, [("c",)], "key STRING"), count=1))
+    assert [value for _, value in rows_of(found)] == ([8] if key else [2, 5, 8])
+    with pytest.raises(ValueError, match="several batches"):
+        current_folder(spark, str(tmp_path))
+
+
+def test_a_torn_pointer_is_made_up_for_by_the_folders(spark, tmp_path):
+    for size in (1, 2):
+        replace_table(spark.range(size), str(tmp_path))
+    pointer = tmp_path / POINTER_FILE
+    assert current_folder(spark, str(tmp_path)) == str(tmp_path / pointer.read_text().strip())
+    # The pointer is deliberately cut short, as by a stop while it was written.
+    pointer.write_text(pointer.read_text()[:20])
+    assert rows_of(read_stored(spark, str(tmp_path))) == [(0,), (1,)]
+
+
 def test_stages_lie_in_the_configured_folder_and_are_measured(spark):
     staged = stage(spark.range(5), largest=F.max("id"))
     assert (staged.count, staged.metrics) == (5, {"largest": 4})
