@@ -6,7 +6,9 @@ a training text come from the weights that have not seen it, so they look like t
 
 import re
 import string
+from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -22,11 +24,11 @@ FOLDS = 5
 # In place of a fold, for texts that were not among the examples.
 UNSEEN = FOLDS
 
-STEM_LETTERS = 5
+STEM_LETTERS = (4, 5, 6, 7)
 MIN_WEIGHT = 0.4
 
 # A term's weight is its share of toxic texts, were there so many clean texts per toxic one, and
-# were it also in a few more clean texts than it is.
+# were it in a few more clean texts than it is. A stem's counts are the sums of its words' counts.
 _CLEAN_PER_TOXIC, _IMAGINED_CLEAN = 9, 3
 
 # Digits and signs that stand in for letters.
@@ -39,8 +41,8 @@ _NOT_LETTERS = re.compile(r"[\W\d_]")
 class Tokens:
     """The white-space-separated tokens of a batch of texts, as ``codes`` of distinct ``forms``.
 
-    Each form has a ``word``, which is it in lower case without outer punctuation or disguise, a
-    ``stem``, and a mark of whether it was ``disguised``.
+    Each form has a ``word``, which is it in lower case without outer punctuation or disguise, and
+    a mark of whether it was ``disguised``.
     """
 
     def __init__(self, texts: pa.Array) -> None:
@@ -54,8 +56,6 @@ class Tokens:
         revealed = [_undisguise(word) for word in bare.filter(disguised).to_pylist()]
         self.disguised = disguised.to_numpy(zero_copy_only=False)
         self.words = pc.replace_with_mask(bare, disguised, pa.array(revealed, bare.type))
-        # The final "*" keeps stems apart from words, which never end in punctuation.
-        self.stems = pc.utf8_replace_slice(self.words, STEM_LETTERS, 2**31, "*")
 
 
 @dataclass(frozen=True)
@@ -65,31 +65,34 @@ class Lexicon:
     terms: pa.Array
     weights: np.ndarray
 
-    def weigh(self, terms: pa.Array, codes: np.ndarray, folds: np.ndarray) -> np.ndarray:
-        """The weight of ``terms[code]`` for each token; 0 if the lexicon lacks it."""
-        places = pc.index_in(terms, self.terms).fill_null(-1).to_numpy()[codes]
-        known = np.flatnonzero(places >= 0)
-        weights = np.zeros(len(codes))
-        weights[known] = self.weights[folds[known], places[known]]
-        return weights
+    def weigh_words(self, words: pa.Array) -> np.ndarray:
+        """The weight of each word for each fold; 0 if the lexicon lacks it."""
+        places = pc.index_in(words, self.terms).fill_null(-1).to_numpy()
+        return np.pad(self.weights, [(0, 0), (0, 1)]).take(places, axis=1)
+
+    def weigh_stems(self, words: pa.Array) -> np.ndarray:
+        """The weight of each word's heaviest stem for each fold."""
+        return reduce(np.maximum, map(self.weigh_words, _stems(words)))
 
 
 def learn_lexicon(examples: DataFrame, n_toxic: int, n_clean: int, max_terms: int) -> Lexicon:
     """The strongest terms of rows ``(text, label, fold)``, of which so many are toxic and clean."""
     counts = [f"{label}_{fold}" for label in ("clean", "toxic") for fold in range(FOLDS)]
-    schema = ", ".join(["term STRING", *(f"{name} INT" for name in counts)])
+    schema = ", ".join(["term STRING", *(f"{name} BIGINT" for name in counts)])
 
     def count_texts(batches: Batches) -> Batches:
         for batch in text_slices(batches):
             tokens = Tokens(batch["text"])
             columns = FOLDS * batch["label"].to_numpy() + batch["fold"].to_numpy()
-            for terms in (tokens.words.dictionary_encode(), tokens.stems.dictionary_encode()):
-                size = len(terms.dictionary)
-                pairs = owners(tokens.offsets) * size + terms.indices.to_numpy()[tokens.codes]
-                text, term = np.divmod(distinct(pairs)[0], size)
-                table = np.bincount(columns[text] * size + term, minlength=len(counts) * size)
-                table = table.astype(np.int32).reshape(len(counts), size)
-                yield pa.record_batch([terms.dictionary, *table], names=["term", *counts])
+            coded = tokens.words.dictionary_encode()
+            words, size = coded.dictionary, len(coded.dictionary)
+            pairs = owners(tokens.offsets) * size + coded.indices.to_numpy()[tokens.codes]
+            text, word = np.divmod(distinct(pairs)[0], size)
+            table = np.bincount(columns[text] * size + word, minlength=len(counts) * size)
+            for terms in (words, *_stems(words)):
+                rows = pa.table([terms, *table.reshape(len(counts), size)], ["term", *counts])
+                by_term = rows.drop_null().group_by("term", use_threads=False)
+                yield from by_term.aggregate([(name, "sum") for name in counts]).to_batches()
 
     def weight(without: int) -> Column:
         clean, toxic = (
@@ -113,5 +116,13 @@ def learn_lexicon(examples: DataFrame, n_toxic: int, n_clean: int, max_terms: in
     return Lexicon(strongest["term"].combine_chunks(), weights.reshape(-1, FOLDS + 1).T)
 
 
+def _stems(words: pa.Array) -> Iterator[pa.Array]:
+    """For each stem length, the beginnings of the longer words, with a "*"; null for the others."""
+    lengths = pc.utf8_length(words)
+    for letters in STEM_LETTERS:
+        stems = pc.utf8_replace_slice(words, letters, 2**31, "*")
+        yield pc.if_else(pc.greater(lengths, letters), stems, None)
+
+
 def _undisguise(word: str) -> str:
     return _STRETCHED.sub(r"\1", _NOT_LETTERS.sub("", word.translate(_LOOK_ALIKES)))

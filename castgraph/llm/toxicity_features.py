@@ -35,8 +35,8 @@ def dense_features(lexicon: Lexicon, texts: pa.Array, folds: pa.Array) -> dict[s
         return per_form.to_numpy(zero_copy_only=False)[codes]
 
     token_folds = folds.to_numpy()[text_of_token]
-    weights = lexicon.weigh(tokens.words, codes, token_folds)
-    stem_weights = lexicon.weigh(tokens.stems, codes, token_folds)
+    weights = lexicon.weigh_words(tokens.words)[token_folds, codes]
+    stem_weights = lexicon.weigh_stems(tokens.words)[token_folds, codes]
     features = {"log_words": np.log1p(n_words)}
     for kind, found in (("word", weights), ("stem", stem_weights)):
         # The fourth power lets one strong term outweigh many doubtful ones.

@@ -19,7 +19,9 @@ from castgraph.sources.filesystem import create_file, mark_complete, new_folder
 from castgraph.tasks import Batches, map_batches, rows_of
 
 _REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
-_HTTP_HEAD = "HTTP/1.1 200 OK\r\nContent-Type: text/html;charset=utf-8\r\nContent-Length: {}\r\n\r\n"
+_HTTP_HEAD = (
+    "HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: {}\r\n\r\n"
+)
 
 
 def write_warc(

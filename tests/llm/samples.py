@@ -25,7 +25,7 @@ ODD_TEXTS = (
     "one",
     "ONE  two",
     "one\ttwo\n",
-    "Émile ÉMILE émile \x1c \x00 \U0001f600 日本語のテキスト",
+    "Émile\u00a0ÉMILE émile\u2003\x1c \x00 \U0001f600 日本語のテキスト",
     "a" * 40 + " " + "a" * 41 + " " + "a" * 40,
     "same same same same same same same same same same same same",
 )

@@ -18,17 +18,19 @@ from tests.llm.samples import bag, corpus_folder, prose, table
 _PAGES = "page_id LONG, url STRING, html STRING"
 _STORY = "<h1>Title</h1><p>The story itself, which is the longest thing on this page.</p>"
 _STORY_TEXT = "Title\nThe story itself, which is the longest thing on this page."
+_SCRAPS = [" ", *"< > </ / p div li h1 a svg article = ' \" & ; !-- x".split()]
 _LINKS = "".join(f"<li><a href=/{name}>{name}</a>" for name in ("Home", "News", "About"))
 
 
 @pytest.mark.parametrize(
     ("source", "text"),
     [
-        ("<P>a &amp;&#32;b&nbsp;\n <b>c</b>d &lt;p&gt; &amp;lt;<p>e<br>f", "a & b cd <p> &lt;\ne\nf"),
+        ("<P>a &amp;&#32;b&nbsp;\n <b>c</b>d &lt;p&gt; &amp;lt;", "a & b cd <p> &lt;"),
+        ('<p>e<br>f<div style="display: none">no', "e\nf"),
         ("<title>t</title><script>x = '</p><p>no'</script><!-- <p>no --><style>p{}</style>y", "y"),
         ('<p title="a > b">1 < 2</p></div></span><p>open <b>bold<p>next', "1 < 2\nopen bold\nnext"),
         ("<ul><li>a<li>b<ul><li>c</ul></ul><table><tr><td>d<td>e</table>", "a\nb\nc\nd\ne"),
-        ('<p>a<span hidden>no</span><svg><text>no</text></svg> b<div style="display: none">no', "a b"),
+        ("<p>a<span hidden>no</span><svg><text>no</text></svg> b", "a b"),
         ("<ul><li hidden>no<li>a</ul><p hidden>no<p>b<button>no</button>", "a\nb"),
         ("<nav>only a menu</nav>", ""),
         ("<script>never closed<p>no", ""),
@@ -57,7 +59,7 @@ def test_markup_alone_reveals_what_surrounds_an_article(source):
 
 
 @settings(deadline=None)
-@given(st.lists(st.sampled_from("< > </ / p div li h1 a svg article = ' \" & ; !-- x".split() + [" "])))
+@given(st.lists(st.sampled_from(_SCRAPS)))
 def test_any_markup_gives_trimmed_lines(pieces):
     text = article_text(Page("".join(pieces)))
     assert all(line and line == " ".join(line.split()) for line in text.splitlines())

@@ -18,14 +18,15 @@ def test_every_stage_acts_on_what_the_one_before_kept(spark, tmp_path):
     item = prose(900, 25)
     texts = {number: f"{prose(number, 80)}\n{_FOOTER}" for number in range(90)}
     # The insult is made up for the test.
-    toxic = {100 + n: f"snollygoster {prose(100 + n, 80)} snollygoster" for n in range(30)}
+    toxic = {n: f"snollygoster {prose(n, 80)} snollygoster\n{_FOOTER}" for n in range(100, 130)}
     poor = {200: None, 201: "too short", 202: "again and " * 40}
     copies = {300: texts[3], 301: f"{prose(4, 80)} postscript"}
     leaks = {400: f"{prose(400, 60)} {item}"}
     everything = texts | toxic | poor | copies | leaks
     documents = [(key, text, None, "site", 0) for key, text in [*everything.items(), (5, texts[5])]]
     labels = [(key, 1, int(key in toxic)) for key in texts | toxic]
-    folder = write_corpus(spark, tmp_path, documents=documents, labels=labels, benchmark=[(1, item)])
+    tables = {"documents": documents, "labels": labels, "benchmark": [(1, item)]}
+    folder = write_corpus(spark, tmp_path, **tables)
 
     docs = table(spark, documents, SCHEMAS["documents"])
     columns, left = docs.columns, set(everything)

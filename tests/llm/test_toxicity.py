@@ -34,7 +34,7 @@ def test_features_see_through_disguises_and_notice_who_is_addressed():
 def test_a_fold_is_weighed_without_its_own_texts(spark):
     rows = [("blorp common", 1, 2)] * 9 + [("common", 0, fold % FOLDS) for fold in range(81)]
     lexicon = learn_lexicon(table(spark, rows, "text STRING, label INT, fold INT"), 9, 81, 10)
-    assert lexicon.terms.to_pylist() == ["blorp", "blorp*"]
+    assert lexicon.terms.to_pylist() == ["blor*", "blorp"]
     assert lexicon.weights[:, 0].tolist() == [0.75, 0.75, 0, 0.75, 0.75, 0.75]
 
 

@@ -14,7 +14,7 @@ from castgraph.llm.words import alphabet, split_words
 from castgraph.tasks import map_batches
 from tests.llm.samples import words_of
 
-_PIECES = ["a", "A", "b", "é", "É", "\0", " ", "\n", "\x0b", " ", "eightchr", "x" * 31]
+_PIECES = ["a", "A", "b", "é", "É", "\0", " ", "\n", "\x0b", "\u00a0", "eightchr", "x" * 31]
 
 
 @settings(deadline=None)
@@ -37,7 +37,7 @@ def test_texts_reach_a_function_whole_valid_and_in_order(spark):
     raw = spark.createDataFrame([(b"abc" * 9,), (None,), (b"a\xffb",), (b"z",)], "text BINARY")
     texts = raw.coalesce(1).selectExpr("string(text) AS text")
     found = texts.select(text_udf(lambda some: some, "STRING", slice_bytes=5)(text_of())).collect()
-    assert [row[0] for row in found] == ["abc" * 9, "", "a�b", "z"]
+    assert [row[0] for row in found] == ["abc" * 9, "", "a\ufffdb", "z"]
 
 
 def test_every_entry_reaches_its_bucket_and_empty_buckets_are_visited(spark):
