@@ -6,23 +6,19 @@ together. They equal the library's ids for the whole text. A tokenizer that does
 places is recognised when it is loaded, and is given whole texts.
 """
 
+import itertools
 import os
 from functools import lru_cache
+from operator import itemgetter
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
-from castgraph.llm.arrays import (
-    as_binaries,
-    bounded_slices,
-    combine,
-    from_binaries,
-    offsets_of,
-    ranges,
-)
+from castgraph.llm.arrays import as_binaries, combine, from_binaries, offsets_of, ranges
 
 ID_TYPE = np.dtype("<u4")
 
@@ -67,8 +63,8 @@ class _CachingTokenizer:
         self._ids = np.zeros((_SLOTS, _SLOT_IDS), id_type)
         self._counts = np.zeros(_SLOTS, np.uint8)
         probe, _ = _cut(pa.array([_PROBE]), between_words=True)
-        whole = tokenizer.encode(_PROBE, add_special_tokens=False).ids
-        self._may_cut = self._tokenize(probe)[0].tolist() == whole
+        apart, together = (self._tokenize(probe, may_join) for may_join in (False, True))
+        self._may_cut = all(map(np.array_equal, apart, together))
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         pieces, first_pieces = _cut(texts, self._may_cut)
@@ -84,7 +80,7 @@ class _CachingTokenizer:
         slots = (combine(*keys.T) % _SLOTS).astype(np.intp)
         known = short & (self._keys[slots] == keys).all(axis=1)
         hits, misses = np.flatnonzero(known), np.flatnonzero(~known)
-        new_ids, new_counts = self._tokenize(pieces.take(misses))
+        new_ids, new_counts = self._tokenize(pieces.take(misses), self._may_cut)
         pool = np.concatenate([new_ids, self._ids[slots[hits]].ravel()], dtype=ID_TYPE)
         starts, counts = np.empty((2, len(pieces)), np.int64)
         starts[misses], counts[misses] = offsets_of(new_counts)[:-1], new_counts
@@ -98,16 +94,27 @@ class _CachingTokenizer:
         self._ids[taken] = pool.take(starts[stored, None] + np.arange(_SLOT_IDS), mode="clip")
         return pool, starts, counts
 
-    def _tokenize(self, pieces: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """The library's ids for all pieces end to end, and how many each piece has."""
-        strings = pieces.cast(pa.string()).to_numpy(zero_copy_only=False).tolist()
-        ids, counts = [np.empty(0, ID_TYPE)], np.empty(len(strings), np.int64)
-        for rows in bounded_slices(np.diff(from_binaries(pieces)[1]), _CALL_BYTES):
-            group = strings[rows]
-            found = self._tokenizer.encode(group, is_pretokenized=True, add_special_tokens=False)
-            ids.append(np.array(found.ids, ID_TYPE))
-            counts[rows] = np.bincount(np.array(found.word_ids, np.intp), minlength=len(group))
-        return np.concatenate(ids), counts
+    def _tokenize(self, pieces: pa.Array, may_join: bool) -> tuple[np.ndarray, np.ndarray]:
+        """The library's ids for all pieces end to end, and how many each piece has.
+
+        Pieces that would be cut apart again go to the library as one text, which it reads faster.
+        """
+        data, offsets = from_binaries(pieces)
+        characters = offsets_of(pc.utf8_length(pieces.cast(pa.string())).to_numpy())
+        seams = offsets[1:-1]
+        joined = np.zeros(len(offsets), bool)
+        if may_join:
+            same_call = seams // _CALL_BYTES == offsets[:-2] // _CALL_BYTES
+            joined[1:-1] = _is_blank(data[seams]) & _follows_word(data, seams) & same_call
+        ids, counts = [], np.empty(len(pieces), np.int64)
+        for first, last in itertools.pairwise(np.flatnonzero(~joined).tolist()):
+            text = str(data[offsets[first] : offsets[last]], "utf-8")
+            found = self._tokenizer.encode(text, add_special_tokens=False)
+            ids += found.ids
+            starts = np.fromiter(map(itemgetter(0), found.offsets), np.int64) + characters[first]
+            firsts = np.searchsorted(starts, characters[first:last])
+            counts[first:last] = np.diff(firsts, append=len(starts))
+        return np.array(ids, ID_TYPE), counts
 
 
 @lru_cache(maxsize=1)
@@ -125,15 +132,26 @@ def _cut(texts: pa.Array, between_words: bool) -> tuple[pa.Array, np.ndarray]:
     is_cut = np.zeros(len(data) + 1, bool)
     is_cut[offsets] = True
     if between_words:
-        blank = (data == ord(" ")) | (data == ord("\n"))
-        places = np.flatnonzero(blank[1:] & (data[:-1] > ord(" "))) + 1
-        # All white space beyond ASCII begins with C2 (two bytes) or E1 to E3 (three bytes).
-        two_back, three_back = (data.take(places - back, mode="clip") for back in (2, 3))
-        is_cut[places[(two_back != 0xC2) & ((three_back < 0xE1) | (three_back > 0xE3))]] = True
+        blanks = np.flatnonzero(_is_blank(data))
+        is_cut[blanks[_follows_word(data, blanks)]] = True
     cuts = np.flatnonzero(is_cut)
     return as_binaries(data, cuts), np.searchsorted(cuts, offsets)
 
 
+def _is_blank(data: np.ndarray) -> np.ndarray:
+    return (data == ord(" ")) | (data == ord("\n"))
+
+
+def _follows_word(data: np.ndarray, places: np.ndarray) -> np.ndarray:
+    """Whether the character before each place is surely not white space.
+
+    All white space beyond ASCII begins with C2 (two bytes) or with E1 to E3 (three bytes).
+    """
+    padded = np.concatenate([np.zeros(3, np.uint8), data])
+    third, second, last = (padded[skip:][places] for skip in range(3))
+    return (last > ord(" ")) & (second != 0xC2) & ((third < 0xE1) | (third > 0xE3))
+
+
 def _fixed_width(pieces: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """Each piece's bytes and length as a row of 64-bit words, and whether the piece fits there."""
     data, offsets = from_binaries(pieces)
