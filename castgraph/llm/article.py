@@ -40,22 +40,8 @@ def article_text(page: Page, recurring: Collection[int] = (), fixed: Collection[
     go too, unless they are written like the article's own paragraphs and lie among them.
     """
     kinds = {element: _kind(element.tag, element.attributes) for element in page.elements}
-    marked = [element for element, kind in kinds.items() if kind in (_ARTICLE, _MAIN)]
     titles = [element for element in page.elements if element.tag == "h1"]
-    whole = _Lines(page, [True] * len(page.lines))
-    unmarked, untitled = whole.without(marked), whole.without(marked + titles)
-
-    def is_chrome(element: Element) -> bool:
-        kind, size = kinds[element], whole.size(element)
-        if kind == _PLAIN:
-            is_menu = element.links >= 3 and element.link_chars >= 0.8 * size
-            return is_menu and element.tag != "p" and untitled.size(element) == size
-        if kind in (_LIKELY_CHROME, _HEADER):
-            wraps = untitled.size(element) < size and 2 * size > whole.size(page.elements[0])
-            return not wraps and (kind != _HEADER or unmarked.size(element) > 0)
-        return kind == _CHROME
-
-    plain = whole.without(filter(is_chrome, page.elements[1:]))
+    plain = _without_chrome(page, kinds, titles)
     repeated = [element for element in page.elements[1:] if element.digest in recurring]
     own = plain.without(repeated)
     # A page that only repeats other pages is a near copy of them, not a template.
@@ -100,6 +86,31 @@ class _Lines:
         return _Lines(self._page, [on and (n > 0) == inside for on, n in zip(self._chosen, depths)])
 
 
+def _without_chrome(page: Page, kinds: dict[Element, int], titles: list[Element]) -> _Lines:
+    """The lines that the markup does not set apart from the article."""
+    whole = _Lines(page, [True] * len(page.lines))
+    total = whole.size(page.elements[0])
+    marked = whole.within(one for one, kind in kinds.items() if kind in (_ARTICLE, _MAIN))
+    titled, headline = whole.within(titles), marked.within(titles)
+
+    def is_chrome(element: Element) -> bool:
+        kind, size, marked_size = kinds[element], whole.size(element), marked.size(element)
+        is_anchor = marked_size > 0 or titled.size(element) > 0
+        if kind == _PLAIN:
+            is_menu = element.links >= 3 and element.link_chars >= 0.8 * size
+            return is_menu and element.tag != "p" and not is_anchor
+        if kind == _HEADER:
+            is_only_title = titled.size(element) > 0 and len(titles) == 1 and not element.links
+            if marked_size == size or (is_only_title and not marked.size(page.elements[0])):
+                return False
+        if kind in (_LIKELY_CHROME, _HEADER):
+            # A form or a "sidebar-layout" may well be wrapped around the whole article.
+            return not headline.size(element) and not (is_anchor and 2 * size > total)
+        return kind == _CHROME
+
+    return whole.without(filter(is_chrome, page.elements[1:]))
+
+
 def _article_roots(
     page: Page, kinds: dict[Element, int], titles: list[Element], own: _Lines
 ) -> list[Element]:

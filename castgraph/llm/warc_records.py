@@ -12,7 +12,9 @@ PAGE_ID_FIELD = "Page-ID"
 BLANK_LINE = b"\r\n\r\n"
 
 _MAGIC, _GZIP_MAGIC = b"WARC/1.", b"\x1f\x8b\x08"
-_HEADER = re.compile(rb"WARC/1\.[01]\r\n((?:[^\r\n]++\r\n)++)\r\n")
+_FIELD_LINES = rb"WARC/1\.[01]\r\n((?:(?:[\w.-]++:|[ \t])[^\r\n]*+\r\n)*+)"
+_HEADER = re.compile(_FIELD_LINES + rb"\r\n")
+_UNFINISHED_HEADER = re.compile(_FIELD_LINES + rb"[^\n]*+|[^\n]{,9}")
 _LENGTH = re.compile(rb"^content-length:[ \t]*([0-9]{1,18})[ \t]*\r$", re.I | re.MULTILINE)
 _FIELD = re.compile(r"^([^\s:]+):(.*)\r$", re.MULTILINE)
 _FOLD = re.compile(r"\r\n[ \t]+")
@@ -121,7 +123,7 @@ def _read_header(pieces: Iterator[bytes]) -> tuple[re.Match[bytes], int, bytes]
     data = b""
     for piece in pieces:
         data += piece
-        if BLANK_LINE in data[-len(piece) - 3 :] or not _MAGIC.startswith(data[: len(_MAGIC)]):
+        if not _UNFINISHED_HEADER.fullmatch(data):
             break
     if (header := _HEADER.match(data)) and (length := _LENGTH.search(header[1])):
         return header, int(length[1]), data[header.end() :]

@@ -51,7 +51,9 @@ def test_markup_becomes_lines(source, text):
         f"<div class=cookieNotice>Accept</div><ul>{_LINKS}</ul>{_STORY}<p role=contentinfo>C",
         f"<div>Welcome</div><div>{_STORY}</div><div><p>A reader says hello.</div>",
         _STORY.replace("<h1>Title</h1>", "<article><header><h1>Title</h1></header>"),
+        _STORY.replace("<h1>Title</h1>", "<div>Hi</div><div><header><h1>Title</h1></header>"),
         _STORY.replace("<p>", "<article><p>"),
+        f"<div class=sidebar-left><article>{_STORY}</article></div><footer>{'Legal. ' * 50}",
     ],
 )
 def test_markup_alone_reveals_what_surrounds_an_article(source):

@@ -69,6 +69,11 @@ def test_archives_inside_payloads_are_not_records(spark, tmp_path, suffix, gzip_
     assert bag(found, "page_id", "payload") == Counter(enumerate(blocks))
 
 
+def test_a_payload_of_nothing_but_magic_is_one_record(spark, tmp_path):
+    (tmp_path / "magic.warc").write_bytes(resource(1, b"WARC/1.0\r\n" * 100_000))
+    assert bag(read_warc(spark, str(tmp_path)), "page_id", "offset") == {(1, 0): 1}
+
+
 def test_a_broken_chain_is_reported_or_cut_short(spark, tmp_path):
     # The second record is deliberately truncated.
     whole = resource(1, b"whole", 6)
