@@ -9,16 +9,13 @@ from castgraph.operators.homes import Homes
 from castgraph.operators.joins import broadcast_if_small, shuffle_partitions
 from castgraph.workspace import stage
 
-# About this many links are examined when triangles are estimated; smaller graphs are counted.
-SAMPLED_LINKS = 100_000
 
-
-def closing_corners(edges: DataFrame, fraction: float = 1.0) -> DataFrame:
+def closing_corners(edges: DataFrame) -> DataFrame:
     """Each triangle of ``edges`` (given both ways) once: a link ``src``-``dst`` and its ``thirds``.
 
     Every link is directed towards its better-connected end. That bounds each list of neighbours
     by the square root of the number of edges, so a hub's circle is never collected (Schank and
-    Wagner, 2005). With a ``fraction`` below 1, each triangle is kept with that probability.
+    Wagner, 2005).
     """
     degrees = stage(edges.groupBy("src").count())
     ranked = edges.select("src", "dst")
@@ -30,9 +27,6 @@ def closing_corners(edges: DataFrame, fraction: float = 1.0) -> DataFrame:
 
     spread = lists.repartition(shuffle_partitions(edges.sparkSession), "src")
     bases = spread.withColumn("dst", F.explode("above"))
-    if fraction < 1:
-        # Drawing from a hash gives the same sample when a lost task is run again.
-        bases = bases.where(F.xxhash64("src", "dst") / 2.0**64 + 0.5 < fraction)
     both = bases.join(lists.toDF("dst", "above_dst"), "dst")
     return both.select("src", "dst", F.array_intersect("above", "above_dst").alias("thirds"))
 
@@ -53,20 +47,19 @@ def clustering_coefficients(graph: CastGraph) -> DataFrame:
     return totals.withColumn("coefficient", F.try_divide("triangles", pairs))
 
 
-def estimate_transitivity(graph: CastGraph, sampled_links: int = SAMPLED_LINKS) -> DataFrame:
-    """One row: exact ``wedges``, estimated ``triangles`` and the ``transitivity`` they give.
+def transitivity(graph: CastGraph) -> DataFrame:
+    """One row: the exact ``wedges`` and ``triangles``, and the ``transitivity`` they give.
 
-    Triangles with two corners in one home are counted exactly, which covers the crowded casts.
-    Only those across three homes are estimated, from a sample of their base links.
+    Triangles with two corners in one home follow from counts, which covers the crowded casts. Only
+    those across three homes are looked for.
     """
     homes = Homes(graph)
-    fraction = min(1.0, sampled_links / max(homes.bridge_count(), 1))
     wedges = homes.degrees().select(F.expr("degree * (degree - 1) div 2").alias("wedges"))
     at_home = _corners_at_home(homes).select(F.col("triangles").alias("corners"))
-    across = closing_corners(homes.bridges(), fraction).select(F.size("thirds").alias("sampled"))
+    across = closing_corners(homes.bridges()).select(F.size("thirds").alias("across"))
     parts = stack(wedges, at_home, across)
     totals = parts.agg(*(F.sum(name).alias(name) for name in parts.columns)).fillna(0)
-    triangles = F.expr("corners div 3") + F.rint(F.col("sampled") / fraction).cast("bigint")
+    triangles = F.expr("corners div 3") + F.col("across")
     return totals.select(
         "wedges",
         triangles.alias("triangles"),

@@ -5,9 +5,9 @@ from collections import Counter
 import numpy as np
 import pytest
 
-from castgraph.operators.triangles import estimate_transitivity
+from castgraph.operators.graph import build_graph
+from castgraph.operators.triangles import transitivity
 from castgraph.plans import estimates
-from castgraph.plans.inputs import catalogue_graph
 from tests.brute_force import catalogue
 from tests.comparison import run_sql
 from tests.running import runs
@@ -76,19 +76,18 @@ def test_pairs_within_each_distance_are_within_ten_percent(outcome):
 
 
 @runs(estimates.approx_transitivity, *EVERYWHERE)
-def test_small_graphs_have_their_triangles_counted(outcome):
+def test_triangles_are_counted_exactly(outcome):
     links = catalogue(outcome.data_dir).links
     wedges = sum(len(others) * (len(others) - 1) // 2 for others in links.values())
     triangles = sum(len(links[a].keys() & links[b].keys()) for a in links for b in links[a]) // 6
     assert outcome.rows == [(wedges, triangles, 3 * triangles / wedges if wedges else None)]
 
 
-def sampled_transitivity(spark, data_dir):
-    return estimate_transitivity(catalogue_graph(spark, data_dir), sampled_links=5000)
-
-
-@runs(sampled_transitivity, "medium")
-def test_a_sample_of_links_estimates_triangles_within_five_percent(outcome):
-    links = catalogue(outcome.data_dir).links
-    triangles = sum(len(links[a].keys() & links[b].keys()) for a in links for b in links[a]) // 6
-    assert outcome.rows[0][1] == pytest.approx(triangles, rel=0.05)
+def test_rare_triangles_among_many_links_are_all_found(spark):
+    chain = spark.range(1000, 301_000).selectExpr("concat('C', id)", "explode(array(id, id + 1))")
+    # Each corner's home is a larger title of its own, so these triangles span three homes.
+    corners = spark.range(300)
+    sides = corners.selectExpr("concat('S', id)", "explode(array(id, id - id % 3 + (id + 1) % 3))")
+    homes = corners.selectExpr("concat('H', id)", "explode(array(id, -1 - id, -1001 - id))")
+    graph = build_graph(chain.union(sides).union(homes).toDF("title", "person_id"))
+    assert transitivity(graph).first().triangles == 100 + 300
