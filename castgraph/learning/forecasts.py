@@ -3,6 +3,9 @@
 Both models learn by going back in time. They describe everyone as they stood ``horizon`` years
 before the cutoff, fit a logistic regression to what happened in those years, and apply it to the
 same description as of the cutoff. Titles after the cutoff are never looked at.
+
+A history may be too short for that, or show nothing about idle years. Then only the overall odds
+are learned, from as long a step back as there is, and they halve with each idle year.
 """
 
 from collections.abc import Callable
@@ -20,6 +23,9 @@ CUTOFF_YEAR = 2015
 HORIZON_YEARS = 3
 
 _REGULARISATION = 1e-4
+_MOST_LOG_ODDS = 700
+# At least this share of the past must lie before the year in which the examples are described.
+_EARLIER_SHARE = 0.1
 
 
 def predict_active_people(
@@ -27,13 +33,14 @@ def predict_active_people(
 ) -> DataFrame:
     """For everyone with a title up to ``cutoff``, the ``probability`` of one in the years after."""
     past = graph.where(F.col("year") <= cutoff)
-    careers = _histories(past.rows, ["person_id"], cutoff, horizon)
+    step = _step_back(past, cutoff, horizon)
+    careers = _histories(past.rows, ["person_id"], cutoff, step)
 
     def features(view: str) -> list[Column]:
         career = F.col(view)
         return [F.log(career.titles), F.log1p(career.recent), career.idle, F.log1p(career.idle)]
 
-    return _forecast(careers, ["person_id"], features, cutoff)
+    return _forecast(careers, ["person_id"], features, cutoff, horizon / step)
 
 
 def predict_repeat_collaborations(
@@ -41,9 +48,10 @@ def predict_repeat_collaborations(
 ) -> DataFrame:
     """For every pair linked up to ``cutoff``, the ``probability`` of a common title afterwards."""
     past = graph.where(F.col("year") <= cutoff)
-    careers = _histories(past.rows, ["person_id"], cutoff, horizon)
+    step = _step_back(past, cutoff, horizon)
+    careers = _histories(past.rows, ["person_id"], cutoff, step)
     ends = ["person_a", "person_b"]
-    pairs = _histories(list_meetings(past.rows), ends, cutoff, horizon)
+    pairs = _histories(list_meetings(past.rows), ends, cutoff, step)
     for end in ends:
         pairs = pairs.join(careers.toDF(end, f"{end}_then", f"{end}_now"), end)
 
@@ -58,7 +66,15 @@ def predict_repeat_collaborations(
             F.greatest(one.idle, other.idle),
         ]
 
-    return _forecast(pairs, ends, features, cutoff)
+    return _forecast(pairs, ends, features, cutoff, horizon / step)
+
+
+def _step_back(past: CastGraph, cutoff: int, horizon: int) -> int:
+    """The most years, up to the horizon, that can be set aside and still leave a past behind."""
+    steps = range(horizon, 1, -1)
+    earlier = (F.avg((F.col("year") < cutoff - step).cast("int")) for step in steps)
+    _, *shares = past.rows.agg(F.count("*"), *earlier).first()
+    return next((step for step, share in zip(steps, shares) if (share or 0) >= _EARLIER_SHARE), 1)
 
 
 def _histories(events: DataFrame, key: list[str], cutoff: int, horizon: int) -> DataFrame:
@@ -77,22 +93,29 @@ def _histories(events: DataFrame, key: list[str], cutoff: int, horizon: int) ->
 
 
 def _forecast(
-    histories: DataFrame, key: list[str], features: Callable[[str], list[Column]], cutoff: int
+    histories: DataFrame,
+    key: list[str],
+    features: Callable[[str], list[Column]],
+    cutoff: int,
+    steps_ahead: float,
 ) -> DataFrame:
     then, now = F.col("then"), F.col("now")
     outcome = (now.recent > 0).cast("double").alias("label")
     described = [value.alias(f"x{place}") for place, value in enumerate(features("then"))]
     # Equal examples are fitted as one row with a weight, which leaves few rows to iterate over.
+    known = histories.where(then.titles > 0)
     examples = stage(
-        histories.where(then.titles > 0).groupBy(outcome, *described).count(),
+        known.groupBy(outcome, then.idle.alias("idle"), *described).count(),
         total=F.sum("count"),
         positive=F.sum(F.col("count") * F.col("label")),
+        idle_varies=F.min("idle") < F.max("idle"),
     )
     total, positive = examples.metrics["total"] or 0, examples.metrics["positive"] or 0
-    if 0 < positive < total:
-        probability = _fit_logistic(examples.rows, features("now"))
+    if steps_ahead == 1 and 0 < positive < total and examples.metrics["idle_varies"]:
+        odds = _fit_odds(examples.rows, features("now"))
     else:
-        probability = F.lit((positive + 1) / (total + 2))
+        odds = (positive + 1) / (total - positive + 1) * (2 - 1 / now.titles) * 0.5**now.idle
+    probability = steps_ahead * odds / (1 + steps_ahead * odds)
     return histories.select(
         *key,
         now.titles.alias("past_titles"),
@@ -101,10 +124,10 @@ def _forecast(
     )
 
 
-def _fit_logistic(examples: DataFrame, inputs: list[Column]) -> Column:
-    """Fit to the examples, and return the model applied to ``inputs`` as a plain expression."""
+def _fit_odds(examples: DataFrame, inputs: list[Column]) -> Column:
+    """Fit to the examples, and return the odds for ``inputs`` as a plain expression."""
     vector = array_to_vector(F.array(*(f"x{place}" for place in range(len(inputs)))))
     estimator = LogisticRegression(weightCol="count", regParam=_REGULARISATION)
     model = estimator.fit(examples.withColumn("features", vector))
     terms = (value * float(weight) for value, weight in zip(inputs, model.coefficients))
-    return 1 / (1 + F.exp(-sum(terms, F.lit(model.intercept))))
+    return F.exp(F.least(sum(terms, F.lit(model.intercept)), F.lit(_MOST_LOG_ODDS)))

@@ -1,16 +1,19 @@
 """The models, measured on what they were not allowed to see."""
 
 from collections import Counter, defaultdict
-from itertools import islice
+from itertools import combinations, islice
 from statistics import median
 
 import numpy as np
 import pandas as pd
 import pytest
 
+from castgraph.learning import forecasts
 from castgraph.plans import models
-from tests.brute_force import catalogue
+from castgraph.plans.inputs import catalogue_graph
+from tests.brute_force import catalogue, read_rows
 from tests.running import runs
+from tests.samples import sample_tables
 
 EVERYWHERE = ("medium", "awkward", "sparse", "bare")
 PAST, FUTURE = (0, 2015), (2016, 2018)
@@ -77,12 +80,32 @@ def test_activity_forecast_beats_recency_and_is_calibrated(outcome):
 @runs(models.predict_repeat_collaborations, *EVERYWHERE)
 def test_every_past_pair_gets_a_probability(outcome):
     data = catalogue(outcome.data_dir)
-    past = data.links_of(data.titles_of_years(*PAST))
-    expected = sorted((a, b, n) for a in past for b, n in past[a].items() if a < b)
-    assert sorted(row[:3] for row in outcome.rows) == expected
+    years = defaultdict(list)
+    for title in data.titles_of_years(*PAST):
+        for pair in combinations(sorted(data.casts[title]), 2):
+            years[pair].append(data.years[title])
+    expected = sorted((*pair, len(own), max(own)) for pair, own in years.items())
+    assert sorted(row[:4] for row in outcome.rows) == expected
     assert all(0 <= row[-1] <= 1 for row in outcome.rows)
 
 
+@pytest.mark.parametrize("first_year", [2013, 2014])
+@pytest.mark.parametrize(
+    "predict", [forecasts.predict_active_people, forecasts.predict_repeat_collaborations]
+)
+def test_a_short_history_still_ranks_by_recency_and_is_calibrated(spark, predict, first_year):
+    folder = sample_tables("sf0.01")
+    rows = predict(catalogue_graph(spark, folder).where(f"year >= {first_year}")).collect()
+    data = catalogue(folder)
+    casts = [sorted(data.casts[title]) for title in data.titles_of_years(*FUTURE)]
+    future = {key for cast in casts for key in combinations(cast, len(rows[0]) - 3)}
+    outcomes = [row[:-3] in future for row in rows]
+    *_, last_years, probabilities = zip(*rows)
+    by_recency = area_under_curve(last_years, outcomes)
+    assert area_under_curve(probabilities, outcomes) >= by_recency - 0.01
+    assert 0.5 <= np.mean(probabilities) / np.mean(outcomes) <= 2
+
+
 @runs(models.predict_repeat_collaborations, "medium")
 def test_repeat_forecast_beats_recency_and_is_calibrated(outcome):
     data = catalogue(outcome.data_dir)
@@ -156,6 +179,18 @@ def test_linked_people_have_the_closer_embeddings(outcome):
     assert area_under_curve((vectors @ vectors.T)[pairs], data.adjacency()[pairs] > 0) >= 0.9
 
 
+@runs(models.career_clusters, "medium", "awkward", "sparse")
+def test_careers_are_described_by_their_titles_collaborators_and_span(outcome):
+    data, titles, years = catalogue(outcome.data_dir), defaultdict(set), defaultdict(set)
+    for row in read_rows(outcome.data_dir, "appearances"):
+        if row["person_id"] is not None and row["title"] is not None:
+            titles[row["person_id"]].add(row["title"])
+            years[row["person_id"]] |= {row["release_year"]} - {None}
+    spans = {person: max(own) - min(own) if own else 0 for person, own in years.items()}
+    expected = [(p, len(own), len(data.links.get(p, ())), spans[p]) for p, own in titles.items()]
+    assert sorted(row[:4] for row in outcome.rows) == sorted(expected)
+
+
 @runs(models.career_clusters, "medium", "awkward", "sparse")
 def test_career_types_are_nearly_as_tight_as_the_best_of_many_tries(outcome):
     table = np.array(outcome.rows)
