@@ -108,6 +108,8 @@ def join_in_blocks(
     keys = [*group, "_block"]
     tasks = shuffle_partitions(visitors.sparkSession)
     blocks = F.ceil(F.col(size) / BLOCK_SIZE)
-    copies = visitors.withColumn("_block", F.explode(F.sequence(F.lit(0), blocks - 1)))
+    every_block = F.explode(F.sequence(F.lit(0), blocks - 1))
+    # One task may hold all visitors of a group, so they are dealt out before they are copied.
+    copies = visitors.repartition(tasks).withColumn("_block", every_block)
     placed = members.withColumn("_block", F.pmod(F.xxhash64(member), blocks)).drop(size)
     return copies.repartition(tasks, *keys).join(placed, keys).drop("_block")

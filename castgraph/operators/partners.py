@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from castgraph.operators.frames import both_ways, stack, top_per_group
 from castgraph.operators.graph import CastGraph
-from castgraph.operators.joins import BLOCK_SIZE, join_in_blocks
+from castgraph.operators.joins import BLOCK_SIZE, JoinSide, join_in_blocks
 from castgraph.operators.links import Links
 from castgraph.operators.shortlists import first_strangers
 from castgraph.operators.triangles import closing_corners
@@ -63,10 +63,11 @@ def recurring_trios(graph: CastGraph, min_titles: int = 3) -> DataFrame:
         raise ValueError("A trio recurs only if it shares at least two titles.")
     frequent = Links(graph).repeats.where(F.col("shared_titles") >= min_titles)
     triangles = closing_corners(both_ways(frequent))
-    trios = triangles.select("src", "dst", F.explode("thirds").alias("third"))
+    trios = stage(triangles.select("src", "dst", F.explode("thirds").alias("third")))
     seats = graph.rows.select("person_id", "title_id")
     together = (
-        trios.join(seats.toDF("src", "title_id"), "src")
+        JoinSide(seats.toDF("src", "title_id"), "src")
+        .join(trios.rows, trios.count)
         .join(seats.toDF("dst", "title_id"), ["dst", "title_id"], "semi")
         .join(seats.toDF("third", "title_id"), ["third", "title_id"], "semi")
         .groupBy("src", "dst", "third")
