@@ -31,21 +31,21 @@ class Memberships:
         self.size = size
         self.title_count = title_count
         self.spark = rows.sparkSession
-        self._by_person = JoinSide(rows, "person_id")
-        self._by_title = JoinSide(rows, "title_id")
+        self.by_person = JoinSide(rows, "person_id")
+        self.by_title = JoinSide(rows, "title_id")
 
     def titles_of(self, people: DataFrame, at_most: int | None = None) -> DataFrame:
         """The memberships of these people. Give ``at_most`` if a person can have several rows."""
-        return self._by_person.join(people, self.size if at_most is None else at_most)
+        return self.by_person.join(people, self.size if at_most is None else at_most)
 
     def casts_of(self, titles: DataFrame, per_title: int = 1) -> DataFrame:
         """The memberships of these titles, each worth at most ``per_title`` narrow rows."""
-        return self._by_title.join(titles, self.title_count * per_title)
+        return self.by_title.join(titles, self.title_count * per_title)
 
     @contextmanager
     def pinned(self) -> Iterator[None]:
         """Within the block, repeated steps reuse the partitioned memberships."""
-        with self._by_person.pinned(), self._by_title.pinned():
+        with self.by_person.pinned(), self.by_title.pinned():
             yield
 
 
@@ -88,16 +88,15 @@ def build_graph(rows: DataFrame, member: str = "person_id", group: str = "title"
     appearances = rows.select(
         F.col(member).alias("person_id"), F.col(group).alias("title"), year.alias("year")
     ).where(is_usable())
+    # Repeats go first, so the input is read once and a serial's episodes never gather in one task.
+    seats = stage(appearances.groupBy("person_id", "title").agg(F.min("year").alias("year")))
     titles = stage(
-        appearances.groupBy("title")
-        .agg(F.count_distinct("person_id").alias("cast_size"), F.min("year").alias("year"))
+        seats.rows.groupBy("title")
+        .agg(F.count("*").alias("cast_size"), F.min("year").alias("year"))
         .orderBy("cast_size", "title")
         .withColumn("title_id", F.monotonically_increasing_id())
     )
-    memberships = stage(
-        appearances.drop("year")
-        .join(titles.rows, "title")
-        .select("person_id", "title_id", "cast_size", "year")
-        .distinct()
-    )
+    placed = JoinSide(seats.rows.drop("year"), "title").join(titles.rows, titles.count)
+    memberships = stage(placed.select("person_id", "title_id", "cast_size", "year"))
+    seats.discard()
     return CastGraph(memberships.rows, memberships.count, titles.rows, titles.count)

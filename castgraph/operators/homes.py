@@ -32,13 +32,15 @@ class Homes:
         self.rows = homes.rows
         self.count = homes.count
 
-    def meetings(self, both_away: bool) -> DataFrame:
+    def meetings(self, both_away: bool, among: DataFrame | None = None) -> DataFrame:
         """Who meets whom in a title that is not home to at least one of them, or to either.
 
         A row has ``person_id`` and ``home``, the ``other`` person and their ``other_home``, and the
         title's ``year``. Each pair comes one way only: the other's home is never the larger.
+        ``among`` limits this to some of the memberships.
         """
-        seats = self.graph.rows.join(broadcast_if_small(self.rows, self.count), self._key)
+        seats = self.graph.rows if among is None else among
+        seats = seats.join(broadcast_if_small(self.rows, self.count), self._key)
         away = seats.where(F.col("title_id") != F.col("home"))
         others = (away if both_away else seats).select(
             "title_id",
@@ -55,10 +57,6 @@ class Homes:
         back = there.select("other", "person_id", "other_home", "home")
         return there.union(back).toDF("src", "dst", "src_home", "dst_home")
 
-    def bridge_count(self) -> int:
-        """The number of links between different homes."""
-        return self._bridges.count
-
     def residents(self, per_home: DataFrame) -> DataFrame:
         """Hand the values of each ``home`` to every person who lives there."""
         return JoinSide(self.rows, "home").join(per_home, self.graph.title_count)

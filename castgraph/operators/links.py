@@ -4,7 +4,8 @@ Summing over a person's casts is linear in the memberships, but counts a co-star
 title. To correct that, only the *repeat pairs*, who share two titles or more, have to be known. The
 smaller of their two titles is the largest title of neither, so they are found among the people
 who meet away from home (see :mod:`castgraph.operators.homes`), and a crowd is paired up only as far
-as its people are in a still larger one.
+as its people are in a still larger one. Even there, counts and sums pair whole classes of people
+(see :mod:`castgraph.operators.twins`).
 """
 
 from collections.abc import Iterator, Sequence
@@ -17,8 +18,9 @@ from pyspark.sql import functions as F
 from castgraph.operators.frames import both_ways, ordered_pair, stack
 from castgraph.operators.graph import CastGraph
 from castgraph.operators.homes import Homes
-from castgraph.operators.joins import JoinSide
-from castgraph.workspace import stage
+from castgraph.operators.joins import JoinSide, broadcast_if_small
+from castgraph.operators.twins import find_twins, in_crowd, with_twin
+from castgraph.workspace import Stage, stage
 
 _PAIR = ["person_id", "other", "other_home"]
 
@@ -59,11 +61,12 @@ class Links:
     def degrees(self) -> DataFrame:
         """The exact ``degree`` of each linked person: all co-stars, less those met repeatedly."""
         met = self.graph.rows.withColumn("degree", F.col("cast_size") - 1)
-        met_again = both_ways(self.repeats).withColumns(
-            {"person_id": F.col("src"), "degree": 1 - F.col("shared_titles")}
+        met_again = both_ways(self._recounted_people).withColumns(
+            {"person_id": F.col("src"), "degree": -F.col("surplus")}
         )
-        per_person = stack(met, met_again).groupBy(*self._scope, "person_id")
-        return per_person.agg(F.sum("degree").alias("degree"))
+        everyone = self.homes.rows.drop("home").withColumn("degree", F.lit(1))
+        parts = stack(met, met_again, *self._crowd_corrections(everyone, ["degree"]))
+        return parts.groupBy(*self._scope, "person_id").agg(F.sum("degree").alias("degree"))
 
     def neighbour_sums(
         self, values: DataFrame, at_most: int, by: Sequence[str] = (), groups: int = 1
@@ -81,7 +84,8 @@ class Links:
         taken_off = self._surplus.join(values, at_most).withColumns(
             {"person_id": F.col("dst"), **{name: -F.col(name) * F.col("surplus") for name in names}}
         )
-        received = stack(self.graph.casts_of(per_title, groups), taken_off)
+        in_crowds = self._crowd_corrections(values, names, by, groups)
+        received = stack(self.graph.casts_of(per_title, groups), taken_off, *in_crowds)
         return received.groupBy("person_id", *by).agg(*sums)
 
     @contextmanager
@@ -97,10 +101,76 @@ class Links:
         )
         return pairs.join(seats, ["person_id", "other_home"], "left")
 
+    @cached_property
+    def _twins(self) -> Stage | None:
+        return find_twins(self.graph, self._scope)
+
+    @cached_property
+    def _class_meetings(self) -> DataFrame:
+        """The stand-ins who meet in crowds away from home, and their ``surplus`` of crowds."""
+        seats = with_twin(self.graph.rows.where(in_crowd()), self._twins, "person_id", "twin")
+        met = self.homes.meetings(both_away=True, among=seats.where("person_id = twin"))
+        away = self._with_home_meeting(met.groupBy(*self._scope, *_PAIR).count())
+        surplus = (F.col("count") - F.col("at_home").isNull().cast("int")).alias("surplus")
+        return stage(away.select(*self._scope, *ordered_pair("person_id", "other"), surplus)).rows
+
+    @cached_property
+    def _recounted_people(self) -> DataFrame:
+        """The ``surplus`` of times that pairs are counted, beyond that of their classes."""
+        pair = [*self._scope, "person_a", "person_b"]
+        if not self._twins:
+            return self.repeats.select(*pair, (F.col("shared_titles") - 1).alias("surplus"))
+        met = self.homes.meetings(both_away=True, among=self.graph.rows.where(~in_crowd()))
+        away = self._with_home_meeting(met.groupBy(*self._scope, *_PAIR).count())
+        for person, stand_in in (("person_id", "src"), ("other", "dst")):
+            away = with_twin(away, self._twins, person, stand_in)
+        away = away.join(both_ways(self._class_meetings), ["src", "dst", *self._scope], "left")
+        nowhere_else = F.col("at_home").isNull() & F.col("surplus").isNull()
+        surplus = (F.col("count") - nowhere_else.cast("int")).alias("surplus")
+        pairs = away.select(*self._scope, *ordered_pair("person_id", "other"), surplus)
+        return stage(pairs.where("surplus > 0")).rows
+
+    def _crowd_corrections(
+        self, values: DataFrame, names: Sequence[str], by: Sequence[str] = (), groups: int = 1
+    ) -> list[DataFrame]:
+        """Rows that take off what people receive more than once through crowds, if they have twins.
+
+        Twins count each other once per crowd. Their own value is in their class's sum too, but is
+        dealt with elsewhere, so it is handed back.
+        """
+        if not self._twins:
+            return []
+        stand_in = F.struct(*self._scope, "twin").alias("class")
+        owned = with_twin(values, self._twins, "person_id", "src")
+        per_class = owned.groupBy("src", *self._scope, *by).agg(*(F.sum(n).alias(n) for n in names))
+        excess = (
+            per_class.join(self._class_surplus, ["src", *self._scope])
+            .groupBy(stand_in, *by)
+            .agg(*(F.sum(-F.col(name) * F.col("surplus")).alias(name) for name in names))
+        )
+        members = with_twin(self.homes.rows, self._twins, "person_id", "twin").select("*", stand_in)
+        own = self._class_surplus.where("src = twin")
+        handed_back = owned.join(broadcast_if_small(own, self._twins.count), ["src", *self._scope])
+        return [
+            JoinSide(members, "class").join(excess, self.homes.count * groups),
+            handed_back.withColumns({name: F.col(name) * F.col("surplus") for name in names}),
+        ]
+
+    @cached_property
+    def _class_surplus(self) -> DataFrame:
+        """How many times too often crowds hand the values of class ``src`` to class ``twin``."""
+        stand_ins = self._twins.rows.where("person_id = twin")
+        crowds = self.graph.rows.where(in_crowd()).join(stand_ins, ["person_id", *self._scope])
+        within = crowds.groupBy(*self._scope, F.col("person_id").alias("src"), "twin").agg(
+            (F.count("*") - 1).alias("surplus")
+        )
+        between = both_ways(self._class_meetings.where("surplus > 0"))
+        return stage(stack(within, between.withColumnRenamed("dst", "twin"))).rows
+
     @cached_property
     def _surplus(self) -> JoinSide:
         """How many times too often sums over titles hand the value of ``person_id`` to ``dst``."""
-        repeats = both_ways(self.repeats).select("src", "dst", F.col("shared_titles") - 1)
+        repeats = both_ways(self._recounted_people).select("src", "dst", "surplus")
         own = self.graph.rows.groupBy("person_id").count().select("person_id", "person_id", "count")
         surplus = stage(repeats.union(own).toDF("person_id", "dst", "surplus"))
         return JoinSide(surplus.rows, "person_id")

@@ -1,13 +1,17 @@
 """Running queries for the tests, several at a time: on tiny tables a query mostly waits."""
 
-from collections.abc import Callable
+import threading
+from collections.abc import Callable, Iterator
 from concurrent.futures import Future, ThreadPoolExecutor
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 import pyarrow as pa
 import pytest
 from pyspark.sql import DataFrame, SparkSession
 
+from castgraph import workspace
+
 Query = Callable[[SparkSession, str], DataFrame]
 
 
@@ -35,6 +39,21 @@ def runs(query: Query, *tables: str) -> pytest.MarkDecorator:
     return pytest.mark.parametrize("outcome", cases, indirect=True)
 
 
+@contextmanager
+def staged_counts() -> Iterator[list[int]]:
+    """The row counts of the intermediate tables that this thread, or a stream, writes meanwhile."""
+    counts, stage_type = [], workspace.Stage
+
+    def noting(rows: DataFrame, count: int, *rest: object) -> workspace.Stage:
+        if not threading.current_thread().name.startswith(ThreadPoolExecutor.__name__):
+            counts.append(count)
+        return stage_type(rows, count, *rest)
+
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(workspace, "Stage", noting)
+        yield counts
+
+
 class Runner:
     """Runs each query once per set of tables."""
 

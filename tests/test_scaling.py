@@ -1,5 +1,7 @@
 """The properties that let the operators scale: balance, bounded work and reused partitioning."""
 
+import random
+from collections import defaultdict
 from itertools import combinations
 
 import pytest
@@ -13,11 +15,13 @@ from castgraph.operators.graph import build_graph
 from castgraph.operators.homes import Homes
 from castgraph.operators.joins import BLOCK_SIZE, JoinSide, join_in_blocks
 from castgraph.operators.links import Links
-from castgraph.operators.listings import list_links
+from castgraph.operators.listings import collaborator_pairs, list_links
+from castgraph.operators.network import degree_distribution, graph_summary
 from castgraph.operators.shortlists import first_allowed
 from castgraph.operators.traversal import hops_from
 from castgraph.operators.triangles import clustering_coefficients
 from castgraph.plans import lists, network
+from tests.running import staged_counts
 from tests.samples import frame, sample_tables
 
 SEATS = "person_id BIGINT, title STRING"
@@ -66,6 +70,59 @@ def test_the_pairs_of_one_large_group_are_spread_over_tasks(unadaptive_spark):
     assert largest_share(pairs) < 0.3
 
 
+def test_the_visitors_of_a_hot_title_are_dealt_out_before_they_are_copied(
+    unadaptive_spark, monkeypatch
+):
+    shuffled, repartition = [], type(unadaptive_spark.range(0)).repartition
+
+    def noting(rows, *layout):
+        if rows.sparkSession is unadaptive_spark and "_block" in layout:
+            shuffled.append(rows)
+        return repartition(rows, *layout)
+
+    monkeypatch.setattr(type(unadaptive_spark.range(0)), "repartition", noting)
+    cast = unadaptive_spark.range(16 * BLOCK_SIZE)
+    collaborator_pairs(cast.selectExpr("id AS credit_id", "id AS person_id", "'Crowd' AS title"))
+    (copies,) = shuffled
+    assert largest_share(copies) < 0.1
+
+
+def test_a_crowd_and_its_sequel_are_measured_without_pairing_their_people(spark):
+    crowd = 50_000
+    both = spark.range(crowd).selectExpr("id", "explode(array('Crowd', 'Sequel'))")
+    others = [(0, "Trio"), (1, "Trio"), (-1, "Trio"), (-2, "Sequel")]
+    with staged_counts() as counts:
+        graph = build_graph(frame(spark, others, SEATS).union(both))
+        summary = graph_summary(graph).first()
+        degrees = dict(degree_distribution(graph).select("degree", "people").collect())
+    assert (summary.links, summary.largest_degree) == ((crowd + 1) * crowd // 2 + 2, crowd + 1)
+    assert degrees == {2: 1, crowd: crowd - 1, crowd + 1: 2}
+    assert max(counts) <= graph.size
+
+
+@pytest.mark.parametrize("session", ["spark", "shuffling_spark"])
+def test_counts_and_sums_stay_exact_where_crowds_overlap(request, session):
+    chance = random.Random(4)
+    crowds = [range(0, 90), range(20, 130), range(50, 120), [*range(10), *range(70, 150)]]
+    casts = crowds + [chance.sample(range(170), chance.randint(2, 9)) for _ in range(150)]
+    rows = [(person, str(n), 2000 + (n % 4 > 2)) for n, cast in enumerate(casts) for person in cast]
+    circles = defaultdict(set)
+    for person, title, year in rows:
+        for scope in (None, year):
+            circles[scope, person] |= set(casts[int(title)]) - {person}
+
+    graph = build_graph(frame(request.getfixturevalue(session), rows, f"{SEATS}, release_year INT"))
+    links = Links(graph)
+    degrees = links.degrees().select(F.lit(None), "*").union(Links(graph, ["year"]).degrees())
+    assert {row[:2]: row[2] for row in degrees.collect()} == {k: len(v) for k, v in circles.items()}
+    values = graph.people().selectExpr("person_id", "person_id AS value", "person_id % 2 AS odd")
+    sums = links.neighbour_sums(values, graph.size, ["odd"], 2).collect()
+    assert len(sums) > 300 and all(
+        row.value == sum(other for other in circles[None, row.person_id] if other % 2 == row.odd)
+        for row in sums
+    )
+
+
 def test_a_crowd_is_never_paired_up(spark):
     crowd = 50_000
     everyone = spark.range(crowd).select("id", F.lit("Crowd"))
