@@ -73,32 +73,3 @@ def distances_from_each(graph: Memberships, sources: DataFrame, max_hops: int |
     reached = unpack_lanes(search_lanes(graph, lanes.rows, max_hops), lanes.count)
     owners = broadcast_if_small(lanes.rows.withColumnRenamed("person_id", "source_id"), lanes.count)
     return reached.join(owners, ["batch", "lane"]).select("source_id", "person_id", "distance")
-
-
-def meet_in_the_middle(graph: Memberships, pairs: DataFrame, max_hops: int) -> DataFrame:
-    """The ``distance`` of each pair ``person_a`` < ``person_b`` that is within ``max_hops``.
-
-    Both ends search half the way in the pair's lane, which visits far fewer people than one
-    search over the whole way. With an odd limit they meet in a title rather than at a person.
-    """
-    lanes = assign_lanes(pairs, ["person_a", "person_b"])
-    ends = lanes.rows.select("*", F.posexplode(F.array("person_a", "person_b")).alias("end", "id"))
-    seeds = ends.select(F.expr("2 * batch + end AS batch"), "lane", F.col("id").alias("person_id"))
-    reached, place, last_link = search_lanes(graph, seeds, max_hops // 2), "person_id", 0
-    if max_hops % 2:
-        titles = graph.titles_of(reached, reached.count()).groupBy("batch", "title_id", "distance")
-        reached, place, last_link = titles.agg(F.bit_or("lanes").alias("lanes")), "title_id", 1
-
-    forward, backward = (
-        reached.where(F.col("batch") % 2 == end).withColumn("batch", F.expr("batch div 2"))
-        for end in (0, 1)
-    )
-    backward = backward.withColumnsRenamed({"lanes": "back_lanes", "distance": "back_distance"})
-    distance = F.col("distance") + F.col("back_distance") + last_link
-    met = (
-        forward.join(backward, [place, "batch"])
-        .groupBy("batch", distance.alias("distance"))
-        .agg(F.bit_or(F.col("lanes").bitwiseAND(F.col("back_lanes"))).alias("lanes"))
-    )
-    answers = lanes.rows.join(met, "batch").where(in_lane())
-    return answers.groupBy("person_a", "person_b").agg(F.min("distance").alias("distance"))

@@ -12,9 +12,9 @@ from castgraph.operators.lanes import (
     assign_lanes,
     distances_from_each,
     in_lane,
-    meet_in_the_middle,
     search_lanes,
 )
+from castgraph.operators.two_sided import meet_in_the_middle
 from castgraph.workspace import stage
 
 _PAIR = ["person_a", "person_b"]
@@ -42,8 +42,7 @@ def pair_distances(graph: CastGraph, pairs: DataFrame, max_hops: int = MAX_HOPS)
     """The ``distance`` of each pair ``person_a`` <= ``person_b`` that is within ``max_hops``.
 
     Most questions are about a few people. One search from each of those answers all of theirs,
-    and the remaining pairs search from both ends. The last hop costs most, so it is taken only
-    for the pairs that have not met without it.
+    and the remaining pairs search from both ends.
     """
     asked = stage(pairs.distinct()).rows
     same_person = asked.where("person_a = person_b").withColumn("distance", F.lit(0))
@@ -63,9 +62,7 @@ def pair_distances(graph: CastGraph, pairs: DataFrame, max_hops: int = MAX_HOPS)
     )
     for end in _PAIR:
         pairs = pairs.join(popular, F.col(end) == F.col("src"), "anti")
-    near = stage(meet_in_the_middle(graph, pairs, max(max_hops - 1, 0))).rows
-    far = meet_in_the_middle(graph, pairs.join(near, _PAIR, "anti"), max_hops)
-    return stack(same_person, from_popular, near, far)
+    return stack(same_person, from_popular, meet_in_the_middle(graph, pairs, max_hops))
 
 
 def answer_requests(graph: CastGraph, resolved: DataFrame) -> DataFrame:
