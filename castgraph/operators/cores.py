@@ -2,7 +2,8 @@
 
 Starting from the degree, everyone's value falls to the largest k that k of their neighbours reach,
 until nothing moves (Montresor, De Pellegrini and Miorandi, 2013). Nobody falls below the *floor*
-that their largest cast gives them, so those who are there need no more work.
+that their largest cast gives them, so those who are there need no more work. After the first pass,
+only the people whom a neighbour has fallen past are looked at, and only the changes are written.
 """
 
 from pyspark.sql import DataFrame, Window
@@ -11,7 +12,7 @@ from pyspark.sql import functions as F
 from castgraph.operators.frames import stack
 from castgraph.operators.graph import CastGraph
 from castgraph.operators.homes import Homes
-from castgraph.operators.joins import broadcast_if_small
+from castgraph.operators.joins import JoinSide, broadcast_if_small
 from castgraph.workspace import Stage, stage
 
 
@@ -21,57 +22,78 @@ def core_numbers(graph: CastGraph) -> DataFrame:
     floors = homes.graph.rows.groupBy("person_id").agg(
         F.max("title_id").alias("home"), (F.max("cast_size") - 1).alias("floor")
     )
-    state = stage(homes.degrees().join(floors, "person_id").withColumn("core", F.col("degree")))
-    bridges = homes.bridges().select(F.col("src").alias("person_id"), "dst")
-    bridged_people = state.count
-    supported = F.greatest("floor", "supported")
-    changes = {"core": supported, "fell": supported < F.col("core")}
-    progress = {"fell": F.count_if("fell"), "unsettled": F.count_if(F.col("core") > F.col("floor"))}
-    while True:
-        lowered = state.rows.join(_supported_levels(state, bridges), "person_id", "left")
-        previous, state = state, stage(lowered.withColumns(changes).drop("supported"), **progress)
-        previous.discard()
-        if not state.metrics["fell"]:
-            return state.rows.select("person_id", "degree", F.col("core").cast("int"))
-        if state.metrics["unsettled"] <= bridged_people // 2:
-            bridges = stage(_useful_bridges(state, bridges).select(*bridges.columns)).rows
-            bridged_people = state.metrics["unsettled"]
+    people = stage(homes.degrees().join(floors, "person_id").withColumn("core", F.col("degree")))
+    bridges = JoinSide(homes.bridges().select(F.col("src").alias("person_id"), "dst"), "person_id")
+    state, stirred = people.rows, stage(people.rows.where("core > floor"))
+    changes = Stage(state.select("person_id", "home", "core").limit(0), count=0)
+    with bridges.pinned():
+        while stirred.count:
+            fallen = _lowered(stirred, state, people.count, bridges)
+            merged = stack(fallen, changes.rows.drop("before")).groupBy("person_id", "home")
+            spent = [stirred, changes]
+            changes = stage(
+                merged.agg(F.min("core").alias("core"), F.max("before").alias("before")),
+                fell=F.count("before"),
+            )
+            state = _with_changes(people.rows, changes)
+            stirred = stage(_stirred(state, changes, people.count, bridges))
+            for finished in spent:
+                finished.discard()
+    return state.select("person_id", "degree", F.col("core").cast("int"))
 
 
-def _supported_levels(state: Stage, bridges: DataFrame) -> DataFrame:
-    """For those above their floor, the largest k that k of their neighbours reach."""
+def _with_changes(people: DataFrame, changes: Stage) -> DataFrame:
+    lower = changes.rows.select("person_id", F.col("core").alias("lower"))
+    changed = people.join(broadcast_if_small(lower, changes.count), "person_id", "left")
+    return changed.withColumn("core", F.coalesce("lower", "core")).drop("lower")
+
+
+def _lowered(stirred: Stage, state: DataFrame, size: int, bridges: JoinSide) -> DataFrame:
+    """Those who fall, from ``before`` to the largest ``core`` that as many neighbours reach."""
+    levels = broadcast_if_small(state.select("person_id", "core").toDF("dst", "level"), size)
+    outside = bridges.join(stirred.rows, stirred.count).join(levels, "dst")
+    person = ["person_id", "home", "floor", "core"]
+    neighbours = stack(outside, _housemates(stirred, state, size)).where("level > floor")
     histogram = (
-        stack(_useful_bridges(state, bridges), _useful_housemates(state))
-        .groupBy("person_id", F.least("level", "core").alias("level"))
+        stack(neighbours, stirred.rows.withColumn("level", F.col("floor")))
+        .groupBy(*person, F.least("level", "core").alias("level"))
         .agg(F.count("dst").alias("outside"), F.max("housemates").alias("housemates"))
         .fillna(0)
     )
     downwards = Window.partitionBy("person_id").orderBy(F.desc("level"))
     reaching = F.sum("outside").over(downwards) + F.max("housemates").over(downwards)
-    candidates = histogram.withColumn("supported", F.least("level", reaching))
-    return candidates.groupBy("person_id").agg(F.max("supported").alias("supported"))
-
-
-def _useful_bridges(state: Stage, bridges: DataFrame) -> DataFrame:
-    """The bridges that can still hold someone above their floor, with the far end's ``level``."""
-    unsettled = state.rows.where("core > floor").select("person_id", "floor", "core")
-    levels = state.rows.select("person_id", "core").toDF("dst", "level")
     return (
-        bridges.join(broadcast_if_small(unsettled, state.count), "person_id")
-        .join(broadcast_if_small(levels, state.count), "dst")
-        .where("level > floor")
+        histogram.withColumn("supported", F.greatest("floor", F.least("level", reaching)))
+        .groupBy("person_id", "home", F.col("core").alias("before"))
+        .agg(F.max("supported").alias("core"))
+        .where("core < before")
     )
 
 
-def _useful_housemates(state: Stage) -> DataFrame:
+def _housemates(stirred: Stage, state: DataFrame, size: int) -> DataFrame:
     """Per person and ``level`` that they might hold, how many ``housemates`` reach that level."""
+    homes = broadcast_if_small(stirred.rows.select("home"), stirred.count)
+    counts = state.join(homes, "home", "semi").groupBy("home", "core").count()
     home = Window.partitionBy("home")
     reaching = F.sum("count").over(home.orderBy(F.desc("core")))
-    levels = state.rows.groupBy("home", "core").count().select(
+    levels = counts.select(
         "home",
         F.col("core").alias("level"),
         (reaching - 1).alias("housemates"),
         (F.sum("count").over(home) - reaching).alias("below"),
     )
-    unsettled = state.rows.where("core > floor")
-    return unsettled.join(levels, "home").where("level > floor AND degree - below > floor")
+    return JoinSide(stirred.rows, "home").join(levels, size).where("degree - below > floor")
+
+
+def _stirred(state: DataFrame, changes: Stage, size: int, bridges: JoinSide) -> DataFrame:
+    """The people above their floor whose value lies within the falls of their neighbours."""
+    fallen = changes.rows.where(F.col("before").isNotNull())
+    span = [F.min("core").alias("low"), F.max("before").alias("high")]
+    bridged = bridges.join(fallen, changes.metrics["fell"]).groupBy(F.col("dst").alias("person_id"))
+    passed = [
+        state.where("core > floor")
+        .join(broadcast_if_small(falls.agg(*span), size), key)
+        .where("low < core AND core <= high")
+        for key, falls in (("person_id", bridged), ("home", fallen.groupBy("home")))
+    ]
+    return stack(*passed).select(*state.columns).distinct()
