@@ -16,17 +16,14 @@ _BEFORE_ANY_YEAR = -(2**31)
 
 
 def relax(
-    offers: DataFrame,
-    value: str,
-    pass_on: Callable[[DataFrame, int], DataFrame],
-    known: DataFrame | None = None,
+    offers: DataFrame, value: str, pass_on: Callable[[DataFrame, int], DataFrame]
 ) -> DataFrame:
     """Lower each ``person_id``'s ``value`` until no offer improves it (Bellman-Ford).
 
-    ``offers`` start the search and ``known`` holds values from earlier. ``pass_on`` is given the
-    people who have just improved, and their number, and returns what they offer to others.
+    ``offers`` start the search. ``pass_on`` is given the people who have just improved, and their
+    number, and returns what they offer to others.
     """
-    state = _accept(offers, offers.limit(0) if known is None else known, value)
+    state = _accept(offers, offers.limit(0), value)
     while improved := state.metrics["improved"]:
         previous = state
         offers = pass_on(state.rows.where("improved").drop("improved"), improved)

@@ -10,12 +10,12 @@ from pyspark.sql import functions as F
 from castgraph.defaults import MAX_HOPS
 from castgraph.operators.components import label_components, name_groups
 from castgraph.operators.frames import ordered_pair, stack
-from castgraph.operators.graph import Memberships, is_usable
-from castgraph.operators.joins import fits_broadcast, join_in_blocks
-from castgraph.operators.relaxation import relax
-from castgraph.operators.traversal import at_distance_zero, expand_frontier, single_seed
+from castgraph.operators.graph import is_usable
+from castgraph.operators.joins import JoinSide, join_in_blocks
+from castgraph.operators.traversal import at_distance_zero, single_seed
+from castgraph.sources.store import BatchTable
 from castgraph.streaming.base import StreamJob
-from castgraph.workspace import stage
+from castgraph.workspace import Stage, stage
 
 _PAIR = ["person_a", "person_b"]
 _SEAT = ["title", "person_id"]
@@ -74,29 +74,52 @@ def _earliest(meetings: DataFrame) -> DataFrame:
     return meetings.groupBy(*_PAIR).agg(first).select(*_PAIR, "first.*")
 
 
-class _StoredMemberships(Memberships):
-    """All memberships so far, of which a batch visits few.
+class _Side:
+    """People or titles during one batch: their stored distances, and those lowered since."""
 
-    The titles of each step are counted first. While they are few they are broadcast, and the
-    history is scanned but not shuffled.
-    """
+    def __init__(self, key: str, distances: BatchTable, seats: BatchTable, batch: int) -> None:
+        self._key, self._distances, self._seats, self._batch = key, distances, seats, batch
+        self._lowered: list[DataFrame] = []
+
+    def across(self, seats: Stage) -> DataFrame:
+        """The stored distance of this side's end of each seat, beside the seat's other end."""
+        known = self._distances.look_up(seats, self._batch)
+        return JoinSide(seats.rows, self._key).join(known, seats.count).drop(self._key)
+
+    def accept(self, offers: DataFrame) -> Stage:
+        """Take the offers that are better than what is known, and return them."""
+        best = stage(self._smallest(offers))
+        if not best.count:
+            return best
+        stored = self._distances.look_up(best, self._batch)
+        known = stack(stored, *self._lowered).withColumnRenamed("distance", "known")
+        better = self._smallest(stack(best.rows, known)).where("known IS NULL OR distance < known")
+        lowered = stage(better.drop("known"))
+        self._lowered.append(lowered.rows)
+        return lowered
+
+    def pass_on(self, lowered: Stage) -> DataFrame:
+        """The new distances, beside the other end of each of their seats."""
+        seats = JoinSide(self._seats.look_up(lowered), self._key)
+        return seats.join(lowered.rows, lowered.count).drop(self._key)
 
-    def __init__(self, seats: DataFrame) -> None:
-        size = seats.count()
-        super().__init__(seats.withColumnRenamed("title", "title_id"), size, title_count=size)
+    def save(self) -> None:
+        """Store what was lowered."""
+        nothing = self._distances.read(before=self._batch).limit(0)
+        self._distances.write(self._smallest(stack(nothing, *self._lowered)), self._batch)
 
-    def casts_of(self, titles: DataFrame, per_title: int = 1) -> DataFrame:
-        if fits_broadcast(self.spark, self.title_count * per_title):
-            return super().casts_of(titles, per_title)
-        counted = stage(titles)
-        return self._by_title.join(counted.rows, counted.count)
+    def _smallest(self, rows: DataFrame) -> DataFrame:
+        values = (F.min(name).alias(name) for name in rows.columns if name != self._key)
+        return rows.groupBy(self._key).agg(*values)
 
 
 class Distances(StreamJob):
     """Keeps the distance of everyone within ``max_hops`` of the origin.
 
-    Credits only ever shorten distances, so a batch passes improvements on from the casts that it
-    changed, and writes only the people who moved.
+    A title's distance is that of its nearest member. Credits only ever shorten distances, so a
+    batch offers the known ones across its new seats, and goes on only from the people and titles
+    that move. Seats are stored in the order of either end, so that a few can be looked up without
+    reading the rest: a newcomer to a huge cast costs a few rows.
     """
 
     def __init__(
@@ -105,7 +128,9 @@ class Distances(StreamJob):
         super().__init__(spark, path)
         self._origin = at_distance_zero(single_seed(spark, origin))
         self._max_hops = max_hops
-        self.memberships = self._table("memberships", "title STRING, person_id BIGINT")
+        self.casts = self._table("casts", "title STRING, person_id BIGINT")
+        self.careers = self._table("careers", "person_id BIGINT, title STRING")
+        self.title_distances = self._table("titles", "title STRING, distance INT", ["title"])
         self.distances = self._table("distances", "person_id BIGINT, distance INT", ["person_id"])
 
     def changes(self, feed: DataFrame) -> DataFrame:
@@ -115,23 +140,21 @@ class Distances(StreamJob):
         return rows.distinct()
 
     def store(self, rows: DataFrame, batch: int) -> None:
-        repeated = self.memberships.read(before=batch, matching=rows)
-        fresh = stage(rows.join(repeated, _SEAT, "anti")).rows
-        self.memberships.write(fresh, batch)
-
-        seats = self.memberships.read()
-        graph = _StoredMemberships(seats)
-
-        def pass_on(improved: DataFrame, count: int) -> DataFrame:
-            return expand_frontier(graph, improved.where(F.col("distance") < self._max_hops), count)
-
-        known = stage(self.distances.read(before=batch)).rows
-        casts = seats.join(fresh.select("title").distinct(), "title", "semi")
-        touched = stage(known.join(casts.select("person_id").distinct(), "person_id", "semi"))
-        with graph.pinned():
-            offers = stack(self._origin, pass_on(touched.rows, touched.count))
-            current = relax(offers, "distance", pass_on, known)
-        self.distances.write(current.join(known, current.columns, "anti"), batch)
+        repeated = self.careers.look_up(Stage(rows, rows.count()), before=batch)
+        fresh = stage(rows.join(repeated, _SEAT, "anti"))
+        self.casts.write(fresh.rows, batch)
+        self.careers.write(fresh.rows, batch)
+
+        people = _Side("person_id", self.distances, self.careers, batch)
+        titles = _Side("title", self.title_distances, self.casts, batch)
+        one_further = {"distance": F.col("distance") + 1}
+        moved = people.accept(stack(self._origin, titles.across(fresh).withColumns(one_further)))
+        entries = stack(people.across(fresh), people.pass_on(moved))
+        while (entered := titles.accept(entries.where(F.col("distance") < self._max_hops))).count:
+            moved = people.accept(titles.pass_on(entered).withColumns(one_further))
+            entries = people.pass_on(moved)
+        titles.save()
+        people.save()
 
     def result(self) -> DataFrame:
         return self._origin if self.distances.last_batch() < 0 else self.distances.read()
