@@ -6,18 +6,27 @@ from pyspark.sql import DataFrame, SparkSession
 
 from castgraph.defaults import MAX_HOPS, ORIGIN_NAME
 from castgraph.operators.cleaning import DEFAULT_RULES, CleaningRules
+from castgraph.operators.frames import stack
 from castgraph.operators.list_distances import changed_distances, record_distances
-from castgraph.operators.updates import apply_updates, as_stored_records, invalid_updates
-from castgraph.sources.store import read_stored, replace_table
+from castgraph.operators.updates import (
+    apply_versions,
+    as_stored_records,
+    invalid_updates,
+    latest_versions,
+    record_versions,
+)
+from castgraph.sources.store import read_stored, replace_table, replacing, write_table
+from castgraph.sources.tables import SCHEMAS
+from castgraph.workspace import transient_stages
 
 
 @dataclass(frozen=True)
 class ListStore:
-    """The tables ``records``, ``rejected_updates`` and ``distances`` under one path.
+    """The tables ``records``, ``versions``, ``rejected_updates`` and ``distances`` under one path.
 
-    Every step replaces a table as a whole or not at all, and gives the same table when repeated,
-    so a stopped run is simply started again. Within a feed the latest change wins; between feeds,
-    the one applied last. For changes that straggle in, use the ``RecordUpdates`` stream.
+    ``versions`` keeps each person's winning update, deletions too, so the change issued last wins
+    however the updates are divided into feeds. Every step replaces its tables together or not at
+    all, and gives the same tables when repeated, so a stopped run is simply started again.
     """
 
     spark: SparkSession
@@ -27,23 +36,34 @@ class ListStore:
     rules: CleaningRules = DEFAULT_RULES
 
     def table(self, name: str) -> DataFrame:
-        """The current rows of one of the three tables."""
-        return read_stored(self.spark, f"{self.path}/{name}")
+        """The current rows of one of the four tables."""
+        if name == "distances":
+            return read_stored(self.spark, f"{self.path}/distances")
+        return read_stored(self.spark, f"{self.path}/lists", name)
 
     def load(self, records: DataFrame) -> DataFrame:
-        """Store the records of both lists as one table."""
-        return self._replace("records", as_stored_records(records))
+        """Store the records of both lists as one table, and forget all earlier updates."""
+        no_updates = self.spark.read.schema(SCHEMAS["record_updates"]).parquet()
+        with replacing(self.spark, f"{self.path}/lists") as folder:
+            write_table(record_versions(no_updates), f"{folder}/versions")
+            write_table(invalid_updates(no_updates), f"{folder}/rejected_updates")
+            return write_table(as_stored_records(records), f"{folder}/records")
 
     def merge(self, updates: DataFrame) -> DataFrame:
         """Apply a feed to the stored records, set invalid rows aside, and return the records."""
-        self._replace("rejected_updates", invalid_updates(updates))
-        return self._replace("records", apply_updates(self.table("records"), updates))
+        versions = stack(self.table("versions"), record_versions(updates))
+        rejected = stack(self.table("rejected_updates"), invalid_updates(updates))
+        with replacing(self.spark, f"{self.path}/lists") as folder:
+            winners = write_table(latest_versions(versions), f"{folder}/versions")
+            write_table(rejected.distinct(), f"{folder}/rejected_updates")
+            return write_table(apply_versions(self.table("records"), winners), f"{folder}/records")
 
     def measure(self) -> DataFrame:
         """Store every linked person's distance. Without the origin, all of them are null."""
         records = self.table("records")
-        distances = record_distances(records, self.origin_name, self.max_hops, self.rules)
-        return self._replace("distances", distances)
+        with transient_stages(self.spark):
+            distances = record_distances(records, self.origin_name, self.max_hops, self.rules)
+            return replace_table(distances, f"{self.path}/distances")
 
     def refresh(self, updates: DataFrame) -> DataFrame:
         """Apply a feed, update the stored distances, and return those that changed.
@@ -53,6 +73,3 @@ class ListStore:
         before = self.table("distances")
         self.merge(updates)
         return changed_distances(before, self.measure())
-
-    def _replace(self, name: str, rows: DataFrame) -> DataFrame:
-        return replace_table(rows, f"{self.path}/{name}")

@@ -6,7 +6,6 @@ from pyspark.sql import functions as F
 from castgraph.functions.credits import record_name
 from castgraph.operators.frames import stack
 from castgraph.operators.identity import PERSON_KEY
-from castgraph.workspace import stage
 
 PUT = "put"
 DELETE = "delete"
@@ -49,9 +48,8 @@ def as_stored_records(records: DataFrame) -> DataFrame:
     return _with_source(named, "list", "record_no")
 
 
-def apply_updates(stored: DataFrame, updates: DataFrame) -> DataFrame:
-    """The stored lists after each person's latest update has replaced or removed their records."""
-    winners = stage(latest_versions(record_versions(updates))).rows
+def apply_versions(stored: DataFrame, winners: DataFrame) -> DataFrame:
+    """The stored lists after each person's latest version has replaced or removed their records."""
     untouched = stored.join(winners.select(*PERSON_KEY), PERSON_KEY, "anti")
     return stack(_with_source(winners.where(~F.col("deleted")), "update", "update_id"), untouched)
 
