@@ -15,6 +15,7 @@ from castgraph.operators.list_distances import record_distances
 from castgraph.operators.listings import list_links
 from castgraph.sources.list_files import UTF_8, scan_records
 from castgraph.sources.store import replace_table, replacing, write_table
+from castgraph.workspace import transient_stages
 
 
 class StoredGraph(NamedTuple):
@@ -60,8 +61,9 @@ def distance_report(
     Fails before writing anything if nobody of that name has a kept credit.
     """
     records = read_lists(spark, actors_path, actresses_path, encoding)
-    people, appearances = catalogue_from_records(records, rules)
-    return publish_report(appearances, people, output_path, origin_name, max_hops).figures
+    with transient_stages(spark):
+        people, appearances = catalogue_from_records(records, rules)
+        return publish_report(appearances, people, output_path, origin_name, max_hops).figures
 
 
 def ingest_credit_lists(
@@ -92,8 +94,8 @@ def build_collaboration_graph(
     Ids change with the lists, so the three tables replace those of an earlier run all at once.
     """
     records = read_lists(spark, actors_path, actresses_path, encoding)
-    people, appearances = catalogue_from_records(records, rules)
-    with replacing(spark, output_path) as folder:
+    with transient_stages(spark), replacing(spark, output_path) as folder:
+        people, appearances = catalogue_from_records(records, rules)
         people = write_table(people, f"{folder}/people")
         appearances = write_table(appearances.distinct(), f"{folder}/appearances")
         edges = both_ways(list_links(build_graph(appearances).linked().rows))
@@ -113,8 +115,9 @@ def list_distances(
 ) -> DataFrame:
     """Store each linked person's distance. Fails before writing if the origin is missing."""
     records = read_lists(spark, actors_path, actresses_path, encoding)
-    distances = record_distances(records, origin_name, max_hops, rules, origin_required=True)
-    return replace_table(distances, output_path)
+    with transient_stages(spark):
+        distances = record_distances(records, origin_name, max_hops, rules, origin_required=True)
+        return replace_table(distances, output_path)
 
 
 def quarantine_credits(records: DataFrame, output_path: str) -> DataFrame:

@@ -10,8 +10,8 @@ from castgraph.operators.graph import build_graph
 from castgraph.operators.report import report_figures, report_lines
 from castgraph.operators.traversal import labelled_distances
 from castgraph.sources.list_files import RECORD_DELIMITER
-from castgraph.sources.store import replace_text
-from castgraph.workspace import stage
+from castgraph.sources.store import replace_text, write_table
+from castgraph.workspace import lasting_path, stage, transient_stages
 
 
 class Report(NamedTuple):
@@ -37,13 +37,19 @@ def publish_report(
     origin_name: str = ORIGIN_NAME,
     max_hops: int = MAX_HOPS,
 ) -> Report:
-    """Measure everyone's distance from the origin and write the report on it."""
+    """Measure everyone's distance from the origin and write the report on it.
+
+    Of all intermediate tables, only the figures and lines that it returns outlive the call.
+    """
     if max_hops < 1:
         raise ValueError("A report covers at least one link.")
-    graph = build_graph(appearances)
-    labelled = labelled_distances(graph, people, origin_name, max_hops)
-    figures = stage(report_figures(graph, labelled, max_hops)).rows
-    lines = stage(report_lines(figures, max_hops)).rows
+    spark = appearances.sparkSession
+    with transient_stages(spark):
+        graph = build_graph(appearances)
+        labelled = labelled_distances(graph, people, origin_name, max_hops)
+        figures = report_figures(graph, labelled, max_hops)
+        figures = write_table(figures, lasting_path(spark, "figures"))
+    lines = write_table(report_lines(figures, max_hops), lasting_path(spark, "lines"))
     return Report(figures, lines, write_report(lines, output_path))
 
 

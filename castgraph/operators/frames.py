@@ -75,7 +75,13 @@ def number_rows(
     The ``by`` columns must not be null.
     """
     marks = {"_range": F.spark_partition_id(), "_serial": F.monotonically_increasing_id()}
-    ranged = stage(rows.orderBy(*by, *order).withColumns(marks)).rows
+    staged = stage(rows.orderBy(*by, *order).withColumns(marks), last_range=F.max("_range"))
+    ranged = staged.rows
+    if not staged.metrics["last_range"]:
+        # Spark found the rows few enough for one range, so there is nothing to add.
+        first = F.min("_serial").over(Window.partitionBy(*by)) if by else 0
+        number = F.col("_serial") - first + start
+        return ranged.coalesce(1).select(*rows.columns, number.alias(name))
     sizes = ranged.groupBy(*by, "_range").agg(
         F.count("*").alias("_size"), F.min("_serial").alias("_first")
     )

@@ -62,7 +62,7 @@ def catalogue_from_records(
 ) -> tuple[DataFrame, DataFrame]:
     """Turn raw records into the ``people`` and ``appearances`` that the graph operators take."""
     filmographies = stage_filmographies(records, rules)
-    ids = stage(assign_ids(filmographies)).rows
+    ids = assign_ids(filmographies)
     return people_dimension(ids), explode_appearances(encode_filmographies(filmographies, ids))
 
 

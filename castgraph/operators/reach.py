@@ -32,24 +32,30 @@ def distance_histogram(labelled: DataFrame, max_hops: int = MAX_HOPS) -> DataFra
 
 def distance_shares(labelled: DataFrame, max_hops: int = MAX_HOPS) -> DataFrame:
     """The histogram, with each bucket as a ``pct`` of its cohort."""
-    cohort_size = F.sum("n").over(Window.partitionBy("cohort"))
-    buckets = _buckets(labelled, max_hops).withColumn("total", cohort_size)
-    return buckets.where(F.col("distance") != _NOT_COUNTED).select(
+    return bucket_shares(distance_buckets(labelled, max_hops))
+
+
+def bucket_shares(buckets: DataFrame) -> DataFrame:
+    """:func:`distance_shares` from the rows of :func:`distance_buckets`."""
+    sized = buckets.withColumn("total", F.sum("n").over(Window.partitionBy("cohort")))
+    return sized.where(F.col("distance") != _NOT_COUNTED).select(
         "cohort", "distance", "n", _percent("n", "total").alias("pct")
     )
 
 
 def reach_ratios(labelled: DataFrame, max_hops: int = MAX_HOPS) -> DataFrame:
     """How many people are 1 to ``max_hops`` links away, per cohort and for everyone together."""
-    reached = F.when(F.col("distance") != _NOT_COUNTED, F.col("n")).otherwise(0)
-    totals = (
-        _buckets(labelled, max_hops)
-        .rollup("cohort")
-        .agg(F.sum(reached).alias("reached"), F.sum("n").alias("total"))
-    )
+    return bucket_ratios(distance_buckets(labelled, max_hops))
+
+
+def bucket_ratios(buckets: DataFrame) -> DataFrame:
+    """:func:`reach_ratios` from the rows of :func:`distance_buckets`."""
+    reached = F.sum(F.when(F.col("distance") != _NOT_COUNTED, F.col("n")).otherwise(0))
+    twice = buckets.withColumn("cohort", F.explode(F.array("cohort", F.lit(EVERYONE))))
+    totals = twice.groupBy("cohort").agg(reached.alias("reached"), F.sum("n").alias("total"))
     names = (F.when(F.col("cohort") == cohort, name) for cohort, name in COHORT_NAMES.items())
     return totals.select(
-        F.coalesce("cohort", F.lit(EVERYONE)).alias("cohort"),
+        "cohort",
         F.coalesce(*names, F.lit("all")).alias("scope"),
         "reached",
         "total",
@@ -69,7 +75,7 @@ def numbered_roster(people: DataFrame) -> DataFrame:
     return numbered.select("cohort", "position", "person_id", "person_name")
 
 
-def _buckets(labelled: DataFrame, max_hops: int) -> DataFrame:
+def distance_buckets(labelled: DataFrame, max_hops: int = MAX_HOPS) -> DataFrame:
     """People per cohort and distance, with the origin and the unreached in one extra bucket."""
     distance = F.col("distance")
     bucket = F.when(distance.between(1, max_hops), distance).otherwise(_NOT_COUNTED)

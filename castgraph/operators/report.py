@@ -8,10 +8,11 @@ from castgraph.operators.frames import stack
 from castgraph.operators.graph import CastGraph
 from castgraph.operators.listings import count_titles
 from castgraph.operators.reach import (
-    distance_shares,
+    bucket_ratios,
+    bucket_shares,
+    distance_buckets,
     numbered_roster,
     people_at_distance,
-    reach_ratios,
 )
 from castgraph.workspace import stage
 
@@ -27,10 +28,11 @@ def report_figures(graph: CastGraph, labelled: DataFrame, max_hops: int = MAX_HO
     Cohort 0 is everyone, an unused distance is 0 and an unused name is empty.
     """
     labelled = stage(labelled).rows
-    ratios = stage(reach_ratios(labelled, max_hops)).rows
+    # A few rows per cohort. In one partition, nothing derived from them needs a shuffle.
+    buckets = stage(distance_buckets(labelled, max_hops)).rows.coalesce(1)
+    ratios, shares = bucket_ratios(buckets), bucket_shares(buckets)
     everyone = F.max("total").over(Window.partitionBy())
     roster = numbered_roster(people_at_distance(labelled, max_hops))
-    shares = distance_shares(labelled, max_hops)
     total = F.col("total")
     return stack(
         _section("people", ratios, n=total, share=F.try_divide(total * 100, everyone)),
@@ -50,7 +52,7 @@ def report_figures(graph: CastGraph, labelled: DataFrame, max_hops: int = MAX_HO
 def report_lines(figures: DataFrame, max_hops: int = MAX_HOPS) -> DataFrame:
     """Word the rows of :func:`report_figures`: ``line_no``, the ``counts`` shown, and ``line``."""
     section = F.col("section")
-    summary = figures.where(section != "roster")
+    summary = figures.where(section != "roster").coalesce(1)
     first_reach_line = 3 + max_hops
     headings = _roster_headings(summary, max_hops, first_reach_line + len(_GROUP_NAMES))
     # There is one heading per cohort.
