@@ -19,8 +19,9 @@ from castgraph.operators.homes import Homes
 from castgraph.operators.shortlists import first_allowed, first_strangers
 from castgraph.workspace import stage
 
-# Two merging passes give groups of a few dozen people.
-_TROUPE_PASSES = 2
+# The default of ``troupe_passes``. Two merging passes give troupes of a few dozen people, and each
+# further pass gives fewer and larger ones.
+TROUPE_PASSES = 2
 # The troupe of everyone, which fills the lists that real troupes leave short.
 _EVERYONE = -1
 # A title counts this much less towards activity with every year that has passed.
@@ -33,13 +34,13 @@ _Shortlist = Callable[[DataFrame, DataFrame], DataFrame]
 
 
 def predict_new_collaborators(
-    graph: CastGraph, cutoff: int = CUTOFF_YEAR, k: int = 10
+    graph: CastGraph, cutoff: int = CUTOFF_YEAR, k: int = 10, troupe_passes: int = TROUPE_PASSES
 ) -> DataFrame:
     """For everyone linked up to ``cutoff``, the ``k`` strangers they most likely work with next."""
     homes = Homes(graph.where(F.col("year") <= cutoff))
     worth = F.floor(F.pow(F.lit(_YEARLY_DECAY), cutoff - F.col("year")) * _UNITS_PER_TITLE) + 1
     activity = homes.graph.rows.groupBy("person_id").agg(F.sum(worth).alias("activity"))
-    people = stage(activity.join(_troupes(homes), "person_id")).rows
+    people = stage(activity.join(_troupes(homes, troupe_passes), "person_id")).rows
 
     def shortlist(readers: DataFrame, members: DataFrame) -> DataFrame:
         tastes = members.join(readers, "person_id", "semi")
@@ -49,10 +50,12 @@ def predict_new_collaborators(
     return _recommend(people.select("person_id"), people, shortlist, k)
 
 
-def recommend_cast(graph: CastGraph, titles: DataFrame, k: int = 10) -> DataFrame:
+def recommend_cast(
+    graph: CastGraph, titles: DataFrame, k: int = 10, troupe_passes: int = TROUPE_PASSES
+) -> DataFrame:
     """For each ``title`` given, the ``k`` people outside its cast who most likely belong in it."""
     activity = graph.rows.groupBy("person_id").agg(F.count("*").alias("activity"))
-    people = stage(activity.join(_troupes(Homes(graph)), "person_id", "left")).rows
+    people = stage(activity.join(_troupes(Homes(graph), troupe_passes), "person_id", "left")).rows
     wanted = stage(graph.titles.join(titles, "title", "semi").select("title_id", "title")).rows
     seats = graph.rows.select("title_id", F.col("person_id").alias("candidate_id"))
 
@@ -94,8 +97,8 @@ def hold_out_newest_members(
     return seats.join(hidden, hidden.columns, "anti").drop("entry"), hidden
 
 
-def _troupes(homes: Homes) -> DataFrame:
-    labelled, _ = merge_homes(homes, _TROUPE_PASSES)
+def _troupes(homes: Homes, passes: int) -> DataFrame:
+    labelled, _ = merge_homes(homes, passes)
     return labelled.select("person_id", F.col("label").alias("troupe"))
 
 

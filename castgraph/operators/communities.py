@@ -6,6 +6,7 @@ with every pass. Where that leaves the modularity low, single people then change
 """
 
 import itertools
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -17,12 +18,23 @@ from castgraph.operators.homes import Homes
 from castgraph.operators.joins import broadcast_if_small
 from castgraph.workspace import Stage, stage
 
-# A phase ends once a pass adds less than this fraction to the modularity.
-_WORTHWHILE_GAIN = 0.02
-# Modularity is at most 1. Above this, moving single people is not worth a pass over all links.
-_HIGH_MODULARITY = 0.7
-# Who may move is drawn at random, so moving ends only after this many passes without gain.
-_PATIENCE = 3
+
+@dataclass(frozen=True)
+class Effort:
+    """When the search for better communities stops.
+
+    A phase ends once a pass adds less than the fraction ``worthwhile_gain`` to the modularity.
+    Single people are moved only if merging leaves it below ``good_modularity``. Who may move is
+    drawn at random, so moving ends only after ``patience`` passes without gain.
+    """
+
+    worthwhile_gain: float = 0.02
+    good_modularity: float = 0.7
+    patience: int = 3
+
+    def was_worthwhile(self, before: float, after: float) -> bool:
+        """Whether a pass that changed the modularity so calls for another."""
+        return after - before > self.worthwhile_gain * abs(after)
 
 
 class _Grouping:
@@ -66,16 +78,18 @@ class _Grouping:
         return _Grouping(ends)
 
 
-def find_communities(graph: CastGraph) -> DataFrame:
+def find_communities(graph: CastGraph, effort: Effort = Effort()) -> DataFrame:
     """Each linked person's ``community_id``, its smallest member, and ``community_size``."""
     homes = Homes(graph)
-    labels, modularity = merge_homes(homes)
-    if homes.count and modularity < _HIGH_MODULARITY:
-        labels = _move_people(homes, labels)
+    labels, modularity = merge_homes(homes, effort=effort)
+    if homes.count and modularity < effort.good_modularity:
+        labels = _move_people(homes, labels, effort)
     return name_groups(labels.select("person_id", "label"), "community")
 
 
-def merge_homes(homes: Homes, max_passes: int | None = None) -> tuple[DataFrame, float]:
+def merge_homes(
+    homes: Homes, max_passes: int | None = None, effort: Effort = Effort()
+) -> tuple[DataFrame, float]:
     """Each linked person's ``home`` and the ``label`` of their group, and the modularity reached.
 
     In a pass every group follows its best partner, which shrinks the graph fast. Should that
@@ -95,7 +109,7 @@ def merge_homes(homes: Homes, max_passes: int | None = None) -> tuple[DataFrame,
                 onward = broadcast_if_small(merges.rows, merges.count)
                 labels = labels.toDF("home", "group").join(onward, "group").drop("group")
                 break
-        if not _worthwhile(before, grouping.modularity):
+        if not effort.was_worthwhile(before, grouping.modularity):
             break
     return homes.residents(labels), grouping.modularity
 
@@ -108,13 +122,13 @@ def _follow(partners: Stage, mutual_only: bool) -> Stage:
     return stage(partners.rows.join(onward, "partner").select("group", label.alias("label")))
 
 
-def _move_people(homes: Homes, labels: DataFrame) -> DataFrame:
+def _move_people(homes: Homes, labels: DataFrame, effort: Effort) -> DataFrame:
     """Let a random half of the people at a time change to the community that suits them best."""
     people = stage(labels.join(homes.degrees(), "person_id"), total=F.sum("degree"))
     best = _weigh_options(homes, people.rows, people.metrics["total"])
     fruitless = 0
     for attempt in itertools.count():
-        if fruitless == _PATIENCE or not best.metrics["restless"]:
+        if fruitless == effort.patience or not best.metrics["restless"]:
             break
         moves = F.xxhash64(F.lit(f"pass {attempt}"), "person_id") > 0
         label = F.when(moves, F.col("wish")).otherwise(F.col("label"))
@@ -122,7 +136,7 @@ def _move_people(homes: Homes, labels: DataFrame) -> DataFrame:
         before, after = best.metrics["modularity"], trial.metrics["modularity"]
         if after > before:
             best = trial
-        fruitless = 0 if _worthwhile(before, after) else fruitless + 1
+        fruitless = 0 if effort.was_worthwhile(before, after) else fruitless + 1
     return best.rows
 
 
@@ -151,7 +165,3 @@ def _weigh_options(homes: Homes, people: DataFrame, total: int) -> Stage:
     )
     restless = F.count_if(F.col("wish") != F.col("label"))
     return stage(per_person, modularity=F.sum("share"), restless=restless)
-
-
-def _worthwhile(before: float, after: float) -> bool:
-    return after - before > _WORTHWHILE_GAIN * abs(after)
