@@ -7,12 +7,12 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from castgraph.defaults import FIRST_YEAR, LAST_YEAR, MAX_HOPS, ORIGIN_NAME
+from castgraph.defaults import FIRST_YEAR, LAST_YEAR, MAX_HOPS
 from castgraph.jobs import lists as list_jobs
 from castgraph.operators.cleaning import CleaningRules
 from castgraph.operators.identity import UnknownOriginError
 from castgraph.plans import distances, estimates, lists, lookups, models, network, steps, structure
-from castgraph.plans.inputs import catalogue_graph, catalogue_origin
+from castgraph.plans.inputs import ORIGIN_SETTING, catalogue_graph, catalogue_origin, origin_name
 from castgraph.session import build_session
 from castgraph.sources.list_files import UTF_8
 from castgraph.sources.store import current_folder, replace_table
@@ -50,8 +50,12 @@ def main(argv: Sequence[str] | None = None) -> None:
         parser.error(f"the stream {args.job} needs --tables")
     if args.run is _report and (args.first_year > args.last_year or args.max_hops < 1):
         parser.error("a report needs at least one year and one hop")
+    spark = SparkSession.getActiveSession() or build_session(args.master)
+    if args.origin:
+        spark = spark.newSession()
+        spark.conf.set(ORIGIN_SETTING, args.origin)
     try:
-        args.run(SparkSession.getActiveSession() or build_session(args.master), args)
+        args.run(spark, args)
     except UnknownOriginError as error:
         sys.exit(str(error))
 
@@ -65,7 +69,6 @@ def _parser() -> argparse.ArgumentParser:
     report.add_argument("actors", help="file, folder or glob of the first list")
     report.add_argument("actresses", help="file, folder or glob of the second list")
     report.add_argument("output", help="where the report is stored")
-    report.add_argument("--origin", default=ORIGIN_NAME, help="the name, exactly as listed")
     report.add_argument("--first-year", type=int, default=FIRST_YEAR)
     report.add_argument("--last-year", type=int, default=LAST_YEAR)
     report.add_argument("--max-hops", type=int, default=MAX_HOPS)
@@ -86,6 +89,9 @@ def _parser() -> argparse.ArgumentParser:
     stream.add_argument("--tables", help="folder of the catalogue's Parquet tables")
     stream.add_argument("--every", help='keep running at this interval, such as "1 minute"')
     stream.set_defaults(run=_stream)
+
+    for command in (report, query, stream):
+        command.add_argument("--origin", help="the name to measure from, exactly as listed")
     return parser
 
 
@@ -94,7 +100,7 @@ def _report(spark: SparkSession, args: argparse.Namespace) -> None:
         spark,
         args.actors,
         args.actresses,
-        args.origin,
+        origin_name(spark),
         args.output,
         rules=CleaningRules(args.first_year, args.last_year, args.lenient),
         max_hops=args.max_hops,

@@ -9,7 +9,7 @@ from castgraph.jobs.reports import publish_report
 from castgraph.jobs.resumable import ResumableSearch
 from castgraph.operators import centrality, chains, diameter, reach, relaxation, spread, traversal
 from castgraph.operators.graph import build_graph
-from castgraph.plans.inputs import catalogue_graph, catalogue_origin, graph_and_origin
+from castgraph.plans.inputs import catalogue_graph, catalogue_origin, graph_and_origin, origin_name
 from castgraph.sources.tables import read_table
 from castgraph.workspace import scratch_path
 
@@ -35,7 +35,8 @@ def distance_report_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """The lines of the catalogue's distance report, as they are written."""
     appearances = read_table(spark, data_dir, "appearances")
     people = read_table(spark, data_dir, "people")
-    return publish_report(appearances, people, scratch_path(spark, "report")).lines
+    output = scratch_path(spark, "report")
+    return publish_report(appearances, people, output, origin_name(spark)).lines
 
 
 def resumable_distances(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -43,8 +44,8 @@ def resumable_distances(spark: SparkSession, data_dir: str) -> DataFrame:
     appearances = read_table(spark, data_dir, "appearances")
     people = read_table(spark, data_dir, "people")
     progress = scratch_path(spark, "search")
-    ResumableSearch(appearances, people, progress).advance(MAX_HOPS // 2)
-    return ResumableSearch(appearances, people, progress).finish(MAX_HOPS)
+    ResumableSearch(appearances, people, progress, origin_name(spark)).advance(MAX_HOPS // 2)
+    return ResumableSearch(appearances, people, progress, origin_name(spark)).finish(MAX_HOPS)
 
 
 def frontier_rounds(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -124,4 +125,5 @@ def copurchase_distances(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _labelled(spark: SparkSession, data_dir: str) -> DataFrame:
     people = read_table(spark, data_dir, "people")
-    return traversal.labelled_distances(catalogue_graph(spark, data_dir), people)
+    graph = catalogue_graph(spark, data_dir)
+    return traversal.labelled_distances(graph, people, origin_name(spark))

@@ -8,6 +8,13 @@ from castgraph.operators.graph import CastGraph, build_graph
 from castgraph.operators.identity import find_origin
 from castgraph.sources.tables import read_table
 
+ORIGIN_SETTING = "spark.castgraph.origin"
+
+
+def origin_name(spark: SparkSession) -> str:
+    """The name from which the session's queries measure distances."""
+    return spark.conf.get(ORIGIN_SETTING, ORIGIN_NAME)
+
 
 def list_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """The records of both lists, each with its ``cohort``."""
@@ -23,7 +30,7 @@ def catalogue_graph(spark: SparkSession, data_dir: str) -> CastGraph:
 
 def catalogue_origin(spark: SparkSession, data_dir: str) -> int:
     """The origin's id in the catalogue."""
-    return find_origin(read_table(spark, data_dir, "people"), ORIGIN_NAME)
+    return find_origin(read_table(spark, data_dir, "people"), origin_name(spark))
 
 
 def graph_and_origin(spark: SparkSession, data_dir: str) -> tuple[CastGraph, int]:

@@ -4,10 +4,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from castgraph.jobs import lists as list_jobs
+from castgraph.jobs.editions import ReportEditions
 from castgraph.jobs.maintenance import ListStore
 from castgraph.operators import audit, cleaning, identity
 from castgraph.operators.list_distances import changed_distances, record_distances
-from castgraph.plans.inputs import list_records
+from castgraph.plans.inputs import list_records, origin_name
 from castgraph.sources.tables import read_table
 from castgraph.workspace import scratch_path
 
@@ -44,8 +45,9 @@ def lenient_filmographies(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def lenient_distance_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whose distance would change if the lists were cleaned by the lenient rules."""
+    records = list_records(spark, data_dir)
     strict, lenient = (
-        record_distances(list_records(spark, data_dir), rules=cleaning.CleaningRules(lenient=flag))
+        record_distances(records, origin_name(spark), rules=cleaning.CleaningRules(lenient=flag))
         for flag in (False, True)
     )
     return changed_distances(strict, lenient)
@@ -79,14 +81,21 @@ def quarantine_credits(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def merge_record_updates(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored lists after the feed of changes has been applied."""
-    store = ListStore(spark, scratch_path(spark, "lists"))
+    store = ListStore(spark, scratch_path(spark, "lists"), origin_name(spark))
     store.load(list_records(spark, data_dir))
     return store.merge(read_table(spark, data_dir, "record_updates"))
 
 
 def refresh_distances(spark: SparkSession, data_dir: str) -> DataFrame:
     """Who moves closer, moves away, comes into reach or drops out through the feed of changes."""
-    store = ListStore(spark, scratch_path(spark, "lists"))
+    store = ListStore(spark, scratch_path(spark, "lists"), origin_name(spark))
     store.load(list_records(spark, data_dir))
     store.measure()
     return store.refresh(read_table(spark, data_dir, "record_updates"))
+
+
+def publish_report_editions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The people at each distance in the report that follows each month of the feed of changes."""
+    editions = ReportEditions(spark, scratch_path(spark, "editions"), origin_name(spark))
+    updates = read_table(spark, data_dir, "record_updates")
+    return editions.publish(list_records(spark, data_dir), updates)

@@ -2,9 +2,12 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from castgraph.jobs import preparation
+from castgraph.learning import merge_rules
 from castgraph.operators import names, requests
 from castgraph.plans.inputs import catalogue_graph
 from castgraph.sources.tables import read_table
+from castgraph.workspace import scratch_path
 
 
 def title_spelling_variants(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -12,6 +15,18 @@ def title_spelling_variants(spark: SparkSession, data_dir: str) -> DataFrame:
     return names.title_spelling_variants(read_table(spark, data_dir, "appearances"))
 
 
+def curate_catalogue(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored casts, with one spelling and year per work and without unusable credits."""
+    appearances, people = (read_table(spark, data_dir, name) for name in ("appearances", "people"))
+    return preparation.curate_catalogue(appearances, people, scratch_path(spark, "catalogue"))
+
+
+def score_merge_rules(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Precision and recall of twelve rules for merging entries that have the same name."""
+    people = read_table(spark, data_dir, "people")
+    return merge_rules.score_merge_rules(catalogue_graph(spark, data_dir), people)
+
+
 def resolve_request_names(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ids of the people named in each request, and which names are unknown or ambiguous."""
     directory = names.name_directory(read_table(spark, data_dir, "people"))

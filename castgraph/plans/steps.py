@@ -5,10 +5,10 @@ When a report surprises, these show where a person or a title was lost or gained
 
 from pyspark.sql import DataFrame, SparkSession
 
-from castgraph.defaults import ACTORS, ACTRESSES, ORIGIN_NAME
+from castgraph.defaults import ACTORS, ACTRESSES
 from castgraph.jobs import reports
 from castgraph.operators import cleaning, graph, identity, listings, reach, report, traversal
-from castgraph.plans.inputs import list_records
+from castgraph.plans.inputs import list_records, origin_name
 from castgraph.sources.tables import read_table
 from castgraph.workspace import scratch_path, stage
 
@@ -76,7 +76,7 @@ def people_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def lookup_seed(spark: SparkSession, data_dir: str) -> DataFrame:
     """The origin's id."""
-    return identity.lookup_seed(people_dimension(spark, data_dir), ORIGIN_NAME)
+    return identity.lookup_seed(people_dimension(spark, data_dir), origin_name(spark))
 
 
 def encode_filmographies(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -98,20 +98,20 @@ def count_titles(spark: SparkSession, data_dir: str) -> DataFrame:
 def init_distances(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every linked person before the search: the origin at 0, everyone else unreached."""
     network, people = _graph_and_people(spark, data_dir)
-    return traversal.init_distances(network, identity.lookup_seed(people, ORIGIN_NAME))
+    return traversal.init_distances(network, identity.lookup_seed(people, origin_name(spark)))
 
 
 def expand_frontier(spark: SparkSession, data_dir: str) -> DataFrame:
     """The offers of the first hop: distance 1 for each seat in the origin's casts."""
     network, people = _graph_and_people(spark, data_dir)
-    seed = identity.lookup_seed(people, ORIGIN_NAME)
+    seed = identity.lookup_seed(people, origin_name(spark))
     return traversal.expand_frontier(network, traversal.at_distance_zero(seed), at_most=1)
 
 
 def merge_min_distances(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every linked person after the first hop: the origin at 0 and their co-stars at 1."""
     network, people = _graph_and_people(spark, data_dir)
-    known = traversal.init_distances(network, identity.lookup_seed(people, ORIGIN_NAME))
+    known = traversal.init_distances(network, identity.lookup_seed(people, origin_name(spark)))
     offers = traversal.expand_frontier(network, known.dropna(), at_most=1)
     return traversal.merge_min_distances(known, offers)
 
@@ -119,12 +119,12 @@ def merge_min_distances(spark: SparkSession, data_dir: str) -> DataFrame:
 def shortest_hops(spark: SparkSession, data_dir: str) -> DataFrame:
     """The distance of every id within six links of the origin."""
     network, people = _graph_and_people(spark, data_dir)
-    return traversal.hops_from(network, identity.find_origin(people, ORIGIN_NAME))
+    return traversal.hops_from(network, identity.find_origin(people, origin_name(spark)))
 
 
 def label_distances(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every linked person with id, name, cohort and distance."""
-    return traversal.labelled_distances(*_graph_and_people(spark, data_dir))
+    return traversal.labelled_distances(*_graph_and_people(spark, data_dir), origin_name(spark))
 
 
 def select_cohort(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -150,7 +150,8 @@ def numbered_roster(spark: SparkSession, data_dir: str) -> DataFrame:
 def report_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """The report on the lists as numbered lines."""
     network, people = _graph_and_people(spark, data_dir)
-    figures = report.report_figures(network, traversal.labelled_distances(network, people))
+    labelled = traversal.labelled_distances(network, people, origin_name(spark))
+    figures = report.report_figures(network, labelled)
     return report.report_lines(stage(figures).rows)
 
 

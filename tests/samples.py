@@ -29,6 +29,8 @@ _ARROW_TYPES = {
 
 def sample_tables(scale: str) -> str:
     """One of the generated folders of tables."""
+    if "TEST_DATA_DIR" not in os.environ:
+        raise RuntimeError(f"Set TEST_DATA_DIR to the folder that holds {scale}.")
     return os.path.join(os.environ["TEST_DATA_DIR"], scale)
 
 
@@ -205,5 +207,6 @@ def _awkward_files(text: str) -> list[tuple]:
         (3, "c.list", 2, None, text.encode("latin-1")),
         (4, "a.list", 1, "UTF-8", text.replace("\n", "\r\n").encode()),
         (5, "_empty.list", 1, None, b""),
+        (7, "marks.list", 1, None, "\ufeff\ufeffÉ\tA (????)\r\n\r\r\n\r\nEnd (2012)".encode()),
         (6, "gaps.list", 1, None, b"\n\nA\n\n\nB\n\n\n\nC\n\n\n"),
     ]

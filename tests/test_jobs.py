@@ -1,13 +1,16 @@
 """The batch jobs from files to stored results, on a small made-up world."""
 
+import gzip
 import re
+from datetime import UTC, date, datetime, timedelta
 from pathlib import Path
 
 import pytest
 
 from castgraph import cli
 from castgraph.defaults import ORIGIN_NAME
-from castgraph.jobs import lists
+from castgraph.jobs import lists, preparation
+from castgraph.jobs.editions import ReportEditions
 from castgraph.jobs.maintenance import ListStore
 from castgraph.jobs.reports import export_credit_lists
 from castgraph.jobs.resumable import ResumableSearch
@@ -19,7 +22,7 @@ from castgraph.sources.store import current_folder, read_stored
 from castgraph.sources.tables import SCHEMAS, read_table
 from tests.brute_force import catalogue
 from tests.running import runs
-from tests.samples import START, awkward_tables, frame
+from tests.samples import START, awkward_tables, frame, write_tables
 
 SEED = "Seed, Sam"
 ACTORS = {
@@ -138,8 +141,7 @@ def test_the_graph_is_stored_as_three_tables(spark, files, output):
 
 def test_a_feed_applied_twice_changes_the_store_once(spark, files, output):
     store = ListStore(spark, output, SEED, max_hops=2)
-    rows = [(1, number, record(*career)) for number, career in enumerate(ACTORS.items())]
-    store.load(frame(spark, rows, "cohort INT, record_no BIGINT, record_text STRING"))
+    store.load(listed_records(spark))
     store.measure()
     changes = [(1, 1, "delete", SEED, START, START), (2, 1, "erase", "Baker, Bo", START, START)]
     feed = frame(spark, changes * 2, SCHEMAS["record_updates"])
@@ -152,6 +154,88 @@ def test_a_feed_applied_twice_changes_the_store_once(spark, files, output):
     assert rejected.collect() == [(2, "unknown_kind")]
 
 
+def listed_records(spark):
+    rows = [(1, number, record(*career)) for number, career in enumerate(ACTORS.items())]
+    return frame(spark, rows, "cohort INT, record_no BIGINT, record_text STRING")
+
+
+def test_a_feed_split_in_two_gives_the_same_records_in_either_order(spark, tmp_path):
+    later = START + timedelta(days=1)
+    older = [(1, 1, "put", "Baker, Bo\tOld", START, later), (2, 1, "put", "New\tOld", START, later)]
+    newer = [(3, 1, "delete", "Baker, Bo", later, later), (4, 1, "put", "New\tNew", later, later)]
+    results = []
+    for number, feeds in enumerate([[older + newer], [older, newer], [newer, older]]):
+        store = ListStore(spark, str(tmp_path / str(number)))
+        store.load(listed_records(spark))
+        for feed in feeds:
+            store.merge(frame(spark, feed, SCHEMAS["record_updates"]))
+        results.append(sorted(store.table("records").collect()))
+    assert results[0] == results[1] == results[2]
+    changed = [row.record_text for row in results[0] if row.name in ("New", "Baker, Bo")]
+    assert changed == ["New\tNew"]
+
+
+def test_each_month_gets_an_edition_that_later_runs_leave_alone(spark, tmp_path):
+    def update(number, kind, text, issued_day, *received):
+        issued = datetime(2019, 1, issued_day, tzinfo=UTC)
+        return number, 2, kind, text, issued, datetime(2019, *received, tzinfo=UTC)
+
+    feed = [
+        update(1, "put", "Ann\tA (2012) [x]\n\tB (2012)", 9, 1, 31, 23),
+        update(2, "put", "Ann\tStale (2012)", 1, 2, 1, 0),
+        update(3, "delete", "Seed", 20, 3, 5, 0),
+        update(4, "put", "Seed\tB (2012)", 21, 3, 6, 0),
+    ]
+    records = [(2, 1, "Seed\tA (2012)"), (1, 2, "Bo\tB (2012)")]
+
+    def publish(updates):
+        return ReportEditions(spark, str(tmp_path), "Seed").publish(
+            frame(spark, records, "cohort INT, record_no BIGINT, record_text STRING"),
+            frame(spark, updates, SCHEMAS["record_updates"]),
+        )
+
+    assert publish([]).collect() == []
+    with pytest.raises(UnknownOriginError):
+        publish(feed[:3])
+    january = (tmp_path / "report-2019-01.txt").stat()
+    figures = publish(feed).collect()
+    assert len(figures) == 3 * 2 * 6
+    assert sorted(row for row in figures if row.n) == [
+        (date(2019, month, 1), cohort, distance, 1, linked, 100 / linked)
+        for month, to_bo in ((1, 2), (2, 2), (3, 1))
+        for cohort, distance, linked in ((1, to_bo, 1), (2, 1, 2))
+    ]
+    assert (tmp_path / "report-2019-01.txt").stat() == january
+    latest = (tmp_path / "actors.txt").read_text(encoding="utf-8")
+    assert latest == (tmp_path / "report-2019-03.txt").read_text(encoding="utf-8")
+    assert "At distance 1: 1 actors (100.00%) and 1 actresses (50.00%)" in latest
+
+
+def test_downloads_become_lists_that_read_back_as_their_records(spark, tmp_path, output):
+    folder = tmp_path / "downloads" / "cohort=1"
+    folder.mkdir(parents=True)
+    (folder / "a.list").write_bytes(b"HEADER\r\n\r\n\r\nRen\xe9\tA (2012)\r\n\tB (????)\r\n")
+    packed = gzip.compress("René\tA (2012)\n\tB (????)\n\n\ufeffBo\tA (2012)\n\n\n".encode())
+    (folder / "b.list.gz").write_bytes(packed)
+    records = preparation.prepare_downloaded_lists(spark, str(folder.parent), output)
+    texts = ["René\tA (2012)\n\tB (????)", "\ufeffBo\tA (2012)"]
+    assert sorted(records.collect()) == [(1, texts[0], 2, "a.list"), (1, texts[1], 1, "b.list.gz")]
+    read_back = scan_records(spark, f"{current_folder(spark, output)}/lists").collect()
+    assert sorted(row.record_text for row in read_back) == texts
+    assert [row[-1] for row in read_stored(spark, output, "quarantine").collect()] == ["HEADER"]
+
+
+def test_curation_stores_works_and_says_why_credits_were_set_aside(spark, output):
+    credits = [(1, 1, "A  b", 2001), (2, 1, "a b", 2002), (3, 1, "a b", 2002)]
+    unusable = [(4, 1, None), (5, None, "a b"), (6, 9, "a b")]
+    appearances = frame(spark, credits + unusable * 2, SCHEMAS["appearances"])
+    people = frame(spark, [(1, "A", 2)], SCHEMAS["people"])
+    preparation.curate_catalogue(appearances, people, output)
+    assert read_stored(spark, output, "titles").collect() == [("a b", 2002, 1, 3)]
+    reasons = read_stored(spark, output, "quarantine").select("credit_id", "reason")
+    assert sorted(reasons.collect()) == [(4, "no_title"), (5, "no_person"), (6, "unknown_person")]
+
+
 def test_a_search_resumes_after_its_last_complete_hop(spark, output):
     chain = [(person + step, f"Film {person}") for person in range(6) for step in (0, 1)]
     appearances = frame(spark, chain, "person_id BIGINT, title STRING")
@@ -213,3 +297,10 @@ def test_the_command_line_stores_a_query(spark, tmp_path, output):
     cli.main(["query", "repeated_names", awkward_tables(tmp_path), "--output", output])
     names = sorted(row.name for row in read_stored(spark, output).collect())
     assert names == ["Both", "Link 0", ORIGIN_NAME]
+
+
+def test_the_command_line_measures_from_another_origin(spark, tmp_path, output):
+    people = [(1, "Ann", 2), (2, "Bo", 1)]
+    tables = write_tables(tmp_path, people=people, appearances=[(1, 1, "A"), (2, 2, "A")])
+    cli.main(["query", "reach_status", tables, "--output", output, "--origin", "Bo"])
+    assert sorted(read_stored(spark, output).collect()) == [(1, 1, "within_six"), (2, 0, "origin")]

@@ -104,8 +104,8 @@ def test_the_records_of_one_large_file_reach_all_tasks(spark, tmp_path, name, pa
 
 
 def test_only_the_first_byte_order_mark_is_dropped(spark, tmp_path):
-    (tmp_path / "a.list").write_text("﻿﻿A\n\n﻿B", encoding="utf-8")
-    assert texts(splitting_session(spark, 2), tmp_path) == ["﻿A", "﻿B"]
+    (tmp_path / "a.list").write_text("\ufeff\ufeffA\n\n\ufeffB", encoding="utf-8")
+    assert texts(splitting_session(spark, 2), tmp_path) == ["\ufeffA", "\ufeffB"]
 
 
 @pytest.mark.parametrize(

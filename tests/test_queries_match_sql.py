@@ -25,7 +25,7 @@ MODULES = [
     (distances, distances_sql, (*EVERYWHERE, "sparse")),
     (structure, structure_sql, EVERYWHERE),
     (lookups, lookups_sql, (*EVERYWHERE, "sparse")),
-    (steps, steps_sql, ("awkward",)),
+    (steps, steps_sql, ("sample", "awkward")),
 ]
 CASES = [
     pytest.param((query, tables), getattr(statements, name.upper()), id=f"{name}-{tables}")

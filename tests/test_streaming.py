@@ -16,7 +16,8 @@ from castgraph.streaming.credits import CastSizes, DailyActivity, UniqueCredits
 from castgraph.streaming.graph import Components, Distances, FirstCollaborations
 from castgraph.streaming.lists import ListIngest, RecordUpdates
 from castgraph.streaming.requests import RequestAnswers
-from tests.samples import START, arrow_table, frame, sparse_tables
+from tests.running import staged_counts
+from tests.samples import START, arrow_table, frame, sparse_tables, write_tables
 
 PEOPLE = [(1, "Ann", 2), (2, "Bo", 1), (3, "Cy", 1), (4, "Di", 2)]
 
@@ -157,6 +158,15 @@ def test_a_shortcut_brings_earlier_people_into_reach(shuffling_spark, path, deli
     assert deliver(job, seats(C=[1], B=[3, 8]), crash=True) == expected
 
 
+def test_a_small_batch_stages_rows_only_for_those_who_move(spark, path, deliver):
+    job = Distances(spark, path, origin=0)
+    deliver(job, seats(Crowd=range(3000), Island=[5000, 5001]))
+    with staged_counts() as counts:
+        found = dict(deliver(job, seats(Crowd=[4000, 5000])))
+    assert (len(found), found[4000], found[5000], found[5001]) == (3003, 1, 1, 2)
+    assert sum(counts) < 20
+
+
 def test_islands_merge_under_their_smallest_person(spark, path, deliver):
     job = Components(spark, path)
     islands = seats(A=[5, 6], B=[7, 8], C=[9], D=[8])
@@ -218,3 +228,10 @@ def test_the_command_line_gives_streams_their_catalogue(spark, tmp_path, path, n
     feed = "distance_requests" if name == "request-answers" else "appearances"
     cli.main(["stream", name, f"{tables}/{feed}*", path, "--tables", tables])
     assert read_stored(spark, f"{path}/{table}").count() == rows
+
+
+def test_the_command_line_streams_distances_from_another_origin(spark, tmp_path, path):
+    tables = write_tables(tmp_path, people=PEOPLE, appearances=seats(A=[1, 2], B=[2, 3]))
+    inbox = f"{tables}/appearances*"
+    cli.main(["stream", "distances", inbox, path, "--tables", tables, "--origin", "Cy"])
+    assert rows_of(read_stored(spark, f"{path}/distances")) == [(1, 2), (2, 1), (3, 0)]
