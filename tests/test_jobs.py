@@ -241,14 +241,15 @@ def test_a_search_resumes_after_its_last_complete_hop(spark, output):
     appearances = frame(spark, chain, "person_id BIGINT, title STRING")
     people = frame(spark, [(n, f"P{n}", 1) for n in range(7)], SCHEMAS["people"])
     ResumableSearch(appearances, people, output, "P0").advance(3)
-    *complete, last = sorted(Path(output, "levels").iterdir())
+    *complete, last, pointer = sorted(Path(output, "levels").glob("[!.]*"))
     (last / "_SUCCESS").unlink()
+    pointer.write_text(pointer.read_text().replace(f"{last.name}\n", ""))
 
     resumed = ResumableSearch(appearances.limit(0), people, output, "P0")
     assert resumed.completed_hops() == 2
     found = resumed.finish(4).orderBy("person_id")
     assert [row.distance for row in found.collect()] == [0, 1, 2, 3, 4, None, None]
-    added = set(Path(output, "levels").iterdir()) - {*complete, last}
+    added = set(Path(output, "levels").glob("0*")) - {*complete, last}
     assert sorted(int(folder.name.split("-")[0]) for folder in added) == [3, 4]
     with pytest.raises(ValueError, match="someone else"):
         ResumableSearch(appearances, people, output, "P1").advance(6)
