@@ -3,6 +3,10 @@
 Documents with equal sets are handled once, under the set's 64-bit digest and its size. A shingle
 that only one set holds cannot add to any overlap, so after counting, a set is just its size and its
 *shared* shingles. Most sets have too few of those to resemble any other, and go no further.
+
+Counting is a round trip of *postings*: a shingle, its frequency class once that is known, and where
+to return it, which is a batch of texts and a row there. That takes about nine bytes. Each set also
+sends one *header*, which has its size, and its digest in place of a shingle.
 """
 
 from dataclasses import dataclass
@@ -11,11 +15,22 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
+import xxhash
 from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from castgraph.llm.arrays import as_lists, as_structs, mix, offsets_of, owners, runs, sums
+from castgraph.llm.arrays import (
+    as_lists,
+    as_structs,
+    distinct,
+    mix,
+    narrowed,
+    offsets_of,
+    owners,
+    runs,
+    sums,
+)
 from castgraph.llm.blocks import BLOCKS, BUCKET_ENTRIES, Columns, bucket_count, gather, scatter
 from castgraph.llm.staging import settle
 from castgraph.llm.texts import text_of, text_slices, text_udf
@@ -30,6 +45,8 @@ _ALPHABET = alphabet()
 # Hot shingles are spotted in one of so many occurrences. They change the plan, never the result.
 _PROBE_EVERY = 1024
 _MOST_HOT_SHINGLES = 1_000_000
+# So many neighbouring rows of a batch return to one bucket, where they share the batch's name.
+_ROWS_TOGETHER = 128
 _SUMMARY = "digest BIGINT, size BIGINT, probes ARRAY<BIGINT>"
 
 
@@ -78,15 +95,15 @@ def ranked_sets(docs: DataFrame, summaries: Stage, similarity: Similarity) -> Da
     """The sorted shared ``shingles`` of each distinct ``set`` that has enough of them to link.
 
     A shingle is a number whose top byte grows with the logarithm of its frequency, followed by 56
-    bits of its hash, so ascending order is rarest first.
+    bits of its hash, so ascending order is rarest first. Copies count once per task that reads any.
     """
     buckets = bucket_count(docs.sparkSession, summaries.metrics["shingles"] or 0)
     emit = partial(_emit_postings, similarity.width, _hot_shingles(summaries.rows), buckets)
     by_shingle = map_batches(docs.select(text_of()), emit, BLOCKS)
-    by_set = gather(by_shingle, buckets, 4, partial(_keep_shared, buckets), BLOCKS)
+    by_set = gather(by_shingle, buckets, 5, partial(_keep_shared, buckets), BLOCKS)
     assemble = partial(_assemble_sets, similarity.share_of_each)
-    sets = gather(by_set, buckets, 3, assemble, "digest LONG, size LONG, shingles ARRAY<LONG>")
-    return sets.select(F.struct("digest", "size").alias("set"), "shingles")
+    sets = gather(by_set, buckets, 4, assemble, "digest LONG, size LONG, shingles ARRAY<LONG>")
+    return sets.select(F.struct("digest", "size").alias("set"), "shingles").dropDuplicates(["set"])
 
 
 def _shingles(texts: pa.Array, width: int) -> tuple[Words, np.ndarray]:
@@ -136,39 +153,54 @@ def _emit_postings(width: int, hot: Broadcast, buckets: int, batches: Batches) -
         is_new[[row for name, row in names.items() if name not in seen]] = True
         seen.update(names)
         sent = np.repeat(is_new, sets.counts)
-        shingles, holders = sets.hashes[sent], owners(sets.offsets)[sent]
+        shingles = np.concatenate([digests[is_new], sets.hashes[sent]])
+        rows = narrowed(np.concatenate([np.flatnonzero(is_new), owners(sets.offsets)[sent]]))
+        sizes = np.pad(narrowed(sets.counts[is_new]), (0, sent.sum()))
+        # A batch is named by its content, so a task that is run again cannot confuse two batches.
+        batch_ids = np.full(len(rows), xxhash.xxh3_64_intdigest(digests), np.uint64)
 
-        classes = np.zeros(len(shingles), np.uint8)
+        classes, keys = np.zeros(len(shingles), np.uint8), shingles
         if len(hot_shingles):
             nearest = np.searchsorted(hot_shingles, shingles) % len(hot_shingles)
             classes = hot_classes[nearest] * (hot_shingles[nearest] == shingles)
-        salted = shingles + digests[holders] * (classes > 0)
-        yield scatter(salted, buckets, [shingles, digests[holders], sets.counts[holders], classes])
+            keys = shingles + digests[rows] * (classes > 0)
+        yield scatter(keys, buckets, [shingles, sizes, rows, batch_ids, classes])
 
 
 def _keep_shared(buckets: int, _: int, columns: Columns) -> pa.RecordBatch:
-    """Count the distinct sets of each shingle, and return the shared shingles to their sets."""
-    shingles, digests = (column.astype(np.uint64, copy=False) for column in columns[:2])
-    sizes, hot_classes = columns[2:]
-    _, postings = np.unique(shingles + mix(digests + sizes), return_index=True)
-    postings.sort()
-    _, which, frequencies = np.unique(shingles[postings], return_inverse=True, return_counts=True)
-    classes = _frequency_class(frequencies)[which]
-    classes = np.where(hot_classes[postings] > 0, hot_classes[postings], classes)
-    shared = postings[classes > 0]
-    ranked = classes[classes > 0].astype(np.uint64) << 56 | shingles[shared] >> 8
-    return scatter(digests[shared], buckets, [ranked, digests[shared], sizes[shared]])
+    """Count each shingle's postings, and return the headers and the shared shingles."""
+    shingles, sizes, rows, batch_ids, hot_classes = columns
+    _, which, frequencies = np.unique(shingles, return_inverse=True, return_counts=True)
+    classes = np.where(hot_classes > 0, hot_classes, _frequency_class(frequencies)[which])
+    kept = np.flatnonzero((classes > 0) | (sizes > 0))
+    shingles, sizes, rows, batch_ids = (column[kept].astype(np.uint64) for column in columns[:4])
+    ranked = np.where(sizes > 0, shingles, classes[kept].astype(np.uint64) << 56 | shingles >> 8)
+    return scatter(batch_ids + rows // _ROWS_TOGETHER, buckets, [ranked, sizes, rows, batch_ids])
 
 
 def _assemble_sets(share: Fraction, _: int, columns: Columns) -> pa.RecordBatch:
-    order = np.lexsort(columns)
-    ranked, digests, sizes = (column[order].astype(np.int64) for column in columns)
-    offsets = runs(digests, sizes)
-    counts = np.diff(offsets)
-    may_link = counts >= at_least(share, sizes[offsets[:-1]])
-    firsts = offsets[:-1][may_link]
-    shingles = as_lists(ranked[np.repeat(may_link, counts)], offsets_of(counts[may_link]))
-    return pa.record_batch({"digest": digests[firsts], "size": sizes[firsts], "shingles": shingles})
+    """Gather each set's postings. Two tasks with the very same batch send them twice."""
+    ranked, sizes, rows, batch_ids = columns
+    batches = distinct(batch_ids)[1].astype(np.int64)
+    names, holders = distinct(batches << 32 | rows.astype(np.int64))
+    digests, set_sizes = np.zeros((2, len(names)), np.int64)
+    headers = np.flatnonzero(sizes)
+    digests[holders[headers]], set_sizes[holders[headers]] = ranked[headers], sizes[headers]
+
+    needed = at_least(share, set_sizes)
+    postings = np.flatnonzero((np.bincount(holders) > needed)[holders] & (sizes == 0))
+    postings = postings[np.lexsort([ranked[postings], holders[postings]])]
+    postings = postings[runs(holders[postings], ranked[postings])[:-1]]
+    counts = np.bincount(holders[postings], minlength=len(names))
+    may_link = counts >= needed
+    shingles = ranked[postings[np.repeat(may_link, counts)]].astype(np.int64)
+    return pa.record_batch(
+        {
+            "digest": digests[may_link],
+            "size": set_sizes[may_link],
+            "shingles": as_lists(shingles, offsets_of(counts[may_link])),
+        }
+    )
 
 
 def _frequency_class(frequencies: np.ndarray) -> np.ndarray:

@@ -100,3 +100,10 @@ def test_a_pair_exactly_at_the_threshold_links(spark):
 def test_no_documents_give_no_rows(spark):
     join = JaccardJoin(table(spark, []))
     assert join.components().collect() == join.deduplicated().collect() == []
+
+
+def test_partitions_with_the_very_same_rows_do_not_double_a_set(spark):
+    texts = F.posexplode(F.lit([prose(1, 100), prose(1, 99), prose(1, 60) + " " + prose(2, 60)]))
+    docs = spark.range(3, numPartitions=3).select(texts.alias("doc_id", "text"))
+    expected = {(0, 96, 0, 5): 3, (1, 95, 0, 5): 3, (2, 116, 2, 2): 3}
+    assert bag(JaccardJoin(docs).components()) == expected
