@@ -25,7 +25,8 @@ from castgraph.operators.joins import JoinSide, shuffle_partitions
 from castgraph.tasks import ship_package
 from castgraph.workspace import Stage
 
-# A block holds about this many shingles, and no more sets than that divided by the least weight.
+# A block holds up to about this many shingles, and fewer if that is what keeps all tasks busy. Each
+# set weighs at least the least weight, which bounds the number of pairs in a tile too.
 BLOCK_SHINGLES = 1 << 18
 _LEAST_WEIGHT = 512
 
@@ -103,10 +104,13 @@ def _map_tiles(
 ) -> DataFrame:
     """Report on the links of each tile. Blocks of ``settled`` seats only meet the open blocks."""
     ship_package()
-    seats = settle(seats).rows
+    tasks = shuffle_partitions(seats.sparkSession)
+    weighed = settle(seats, weight=F.sum("weight"))
+    fair_share = (weighed.metrics["weight"] or 0) // tasks
+    seats, block_weight = weighed.rows, min(max(fair_share, BLOCK_SHINGLES // 8), BLOCK_SHINGLES)
 
     def blocks_for(which: Column) -> Column:
-        return F.ceil(F.sum(F.when(which, F.col("weight")).otherwise(0)) / BLOCK_SHINGLES)
+        return F.ceil(F.sum(F.when(which, F.col("weight")).otherwise(0)) / block_weight)
 
     settled = F.col("settled")
     groups = settle(
@@ -130,11 +134,13 @@ def _map_tiles(
         tile = tile.sort_by([("block", "ascending"), ("node", "ascending")])
         return report(tile, _tile_links(tile, similarity))
 
+    # The tiles of a group go to the tasks in turn, so that the heavy ones never pile up.
+    task = F.expr(f"int(pmod(hash(leader) + high * (high + 1) div 2 + low, {tasks})) AS task")
     keys = ["leader", "low", "high"]
     return (
-        copies.select(*keys, "block", "node", "size", "copies", "led", "shingles")
-        .repartition(shuffle_partitions(seats.sparkSession), *keys)
-        .groupBy(*keys)
+        copies.select(task, *keys, "block", "node", "size", "copies", "led", "shingles")
+        .repartitionById(tasks, "task")
+        .groupBy("task", *keys)
         .applyInArrow(on_tile, schema)
     )
 
