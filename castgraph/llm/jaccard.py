@@ -9,14 +9,17 @@ by ``doc_id`` and text, so rows that share an id are joined by their own texts.
 :mod:`castgraph.llm.prefix_join` finds the links. ``docs`` is read twice.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from castgraph.llm.prefix_join import counted_links, linked_pairs, spanning_links
 from castgraph.llm.shingle_sets import Similarity, ranked_sets, row_key, summarise_sets
-from castgraph.llm.staging import settle
+from castgraph.llm.staging import settle, settle_result
 from castgraph.operators.components import label_components
 from castgraph.operators.joins import JoinSide
+from castgraph.workspace import Stage
 
 
 class JaccardJoin:
@@ -41,7 +44,7 @@ class JaccardJoin:
         ``component_id`` is the smallest id that links lead to, the row's own included; it is null
         only if all those ids are. ``n_links`` counts the other rows linked, repeated rows too.
         """
-        edges = settle(counted_links(self._sets, self._similarity)).rows
+        edges = self._edges(counted_links)
         links = edges.groupBy(F.col("a").alias("node")).agg(F.sum("links").alias("links"))
         classes = self._classes.join(links, "node", "left").withColumn(
             "links", F.col("copies") - 1 + F.coalesce("links", F.lit(0))
@@ -77,11 +80,14 @@ class JaccardJoin:
 
     def deduplicated(self) -> DataFrame:
         """One unchanged row of each component: the smallest id, ties to the smallest text hash."""
-        edges = settle(spanning_links(self._sets, self._similarity)).rows
+        edges = self._edges(spanning_links)
         heads = self._with_heads(self._classes, edges).where("key = head").select("key").distinct()
         rows = self._docs.select(F.struct("*").alias("row"), row_key()).dropDuplicates(["key"])
         return rows.join(settle(heads).rows, "key").select("row.*")
 
+    def _edges(self, find: Callable[[Stage, Similarity], DataFrame]) -> DataFrame:
+        return settle_result(self._docs.sparkSession, lambda: find(self._sets, self._similarity))
+
     def _with_heads(self, classes: DataFrame, edges: DataFrame, *carried: str) -> DataFrame:
         """The members, each with the ``head`` of its component and some columns of its class."""
         labelled = settle(

@@ -1,8 +1,12 @@
 """Intermediate tables that leave nothing else behind."""
 
-from pyspark.sql import Column, DataFrame
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
-from castgraph.workspace import Stage, stage
+from pyspark.sql import Column, DataFrame, SparkSession
+
+from castgraph.sources.store import write_table
+from castgraph.workspace import Stage, scratch_path, stage, transient_stages
 
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
@@ -12,10 +16,22 @@ def settle(rows: DataFrame, **metrics: Column) -> Stage:
 
     Spark would keep those until the next garbage collection, and they are as large as the corpus.
     """
-    conf = rows.sparkSession.conf
-    before = conf.get(_SHUFFLE_CLEANUP)
-    conf.set(_SHUFFLE_CLEANUP, "true")
-    try:
+    with _freeing_shuffles(rows.sparkSession):
         return stage(rows, **metrics)
+
+
+def settle_result(spark: SparkSession, compute: Callable[[], DataFrame]) -> DataFrame:
+    """Like :func:`settle`, but also free every table that was staged to compute the rows."""
+    folder = scratch_path(spark, "result")
+    with transient_stages(spark), _freeing_shuffles(spark):
+        return write_table(compute(), folder)
+
+
+@contextmanager
+def _freeing_shuffles(spark: SparkSession) -> Iterator[None]:
+    before = spark.conf.get(_SHUFFLE_CLEANUP)
+    spark.conf.set(_SHUFFLE_CLEANUP, "true")
+    try:
+        yield
     finally:
-        conf.set(_SHUFFLE_CLEANUP, before)
+        spark.conf.set(_SHUFFLE_CLEANUP, before)
