@@ -48,7 +48,8 @@ def article_text(page: Page, recurring: Collection[int] = (), fixed: Collection[
     roots = _article_roots(page, kinds, titles, own if own.size(page.elements[0]) else plain)
     article = plain.within(roots)
     half = article.size(page.elements[0]) / 2
-    prose = {(one.tag, one.attributes) for one in page.elements if own.size(one)}
+    paragraphs = (one for one in page.elements if one.has_own_lines and own.size(one))
+    prose = {(one.tag, one.attributes) for one in paragraphs}
 
     def is_template(element: Element) -> bool:
         is_box = element.tag in ("div", "section") or "class" in element.attributes

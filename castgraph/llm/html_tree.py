@@ -50,6 +50,7 @@ class Element:
     start: int
     stop: int = 0
     digest: int = 0
+    has_own_lines: bool = False
     links: int = 0
     link_chars: int = 0
     parts: list[str] = field(default_factory=list)
@@ -133,6 +134,7 @@ class Page:
             if line:
                 self.lines.append(line)
                 self._current.parts.append(line)
+                self._current.has_own_lines = True
 
     def _close(self) -> None:
         self._end_line()

@@ -67,6 +67,13 @@ def test_any_markup_gives_trimmed_lines(pieces):
     assert all(line and line == " ".join(line.split()) for line in text.splitlines())
 
 
+def test_a_recurring_box_goes_but_a_recurring_paragraph_stays():
+    page = Page(f"<div>{_STORY}<div>Subscribe</div><p>A saying.</p></div>")
+    recurring = {element.digest for element in page.elements[-2:]}
+    assert article_text(page, recurring) == f"{_STORY_TEXT}\nA saying."
+    assert article_text(page, recurring, fixed=recurring) == _STORY_TEXT
+
+
 def site_page(number, body):
     """Nothing in the markup tells the template from the article."""
     return (
