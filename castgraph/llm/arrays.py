@@ -70,13 +70,13 @@ def bisect(
 ) -> np.ndarray:
     """Many binary searches at once: the first index of each range where ``is_before`` fails.
 
-    Finished searches are still asked about ``high``, so the test must tolerate that index.
+    The test is also asked about indexes beyond a range's end, so it must tolerate them.
     """
-    for _ in range(int((high - low).max(initial=0)).bit_length()):
-        middle = (low + high) >> 1
-        before = is_before(middle) & (middle < high)
-        low, high = np.where(before, middle + 1, low), np.where(before, high, middle)
-    return low
+    last = low - 1
+    for bit in reversed(range(int((high - low).max(initial=0)).bit_length())):
+        probe = last + (1 << bit)
+        last += (is_before(probe) & (probe < high)) * (1 << bit)
+    return last + 1
 
 
 def mix(values: np.ndarray) -> np.ndarray:

@@ -1,9 +1,10 @@
 """A read-only map from 64-bit hashes to rows of counts, as sorted arrays that workers memory-map.
 
-Each shard is one file of four NumPy arrays. Its hashes are sorted; their leading bits are implied
+Each shard is one file of NumPy arrays. Its hashes are sorted; their leading bits are implied
 by a directory with one slot per 8 to 16 hashes, and only the next 32 bits are stored. So an absent
 hash is mistaken for a present one about once in 400 million lookups, whatever the size of the map.
-Most rows of counts are alike, so each hash stores only its row's place in a palette.
+Most rows of counts are alike, so each hash stores only its row's place in a palette: in one byte
+for the commonest rows, and in a list of exceptions for the others.
 """
 
 import itertools
@@ -22,11 +23,15 @@ from castgraph.llm.arrays import bisect, combine, distinct, narrowed, offsets_of
 from castgraph.llm.blocks import Columns
 from castgraph.sources.filesystem import create_file, mounted_path
 
+_RARE = 255
+
 
 class _Shard(NamedTuple):
     palette: np.ndarray
     directory: np.ndarray
     remainders: np.ndarray
+    rare_places: np.ndarray
+    rare_codes: np.ndarray
     codes: np.ndarray
 
 
@@ -41,14 +46,22 @@ class HashArrays:
     def write_shard(self, number: int, hashes: np.ndarray, counts: Columns) -> None:
         """Store one shard from its sorted, distinct hashes and their columns of counts."""
         rows, codes = distinct(combine(*map(narrowed, counts)))
+        codes = np.argsort(np.argsort(-np.bincount(codes), kind="stable"))[codes]
         palette = np.empty((self.width, len(rows)), np.int64)
         for stored, column in zip(palette, counts, strict=True):
             stored[codes] = column
+        rare = np.flatnonzero(codes >= _RARE)
         bits = max(len(hashes).bit_length() - 4, 1)
         slots, remainders = _split(hashes, bits)
-        directory = offsets_of(np.bincount(slots, minlength=1 << bits)).astype(np.uint32)
+        directory = offsets_of(np.bincount(slots, minlength=1 << bits))
+        # Wider numbers come first, which keeps every array aligned.
+        shard = _Shard(
+            palette if palette.max(initial=0) >> 32 else palette.astype(np.uint32),
+            *(array.astype(np.uint32) for array in (directory, remainders, rare, codes[rare])),
+            np.minimum(codes, _RARE).astype(np.uint8),
+        )
         with create_file(f"{self.folder}/{_file_name(number)}") as stream:
-            for array in _Shard(palette, directory, remainders, narrowed(codes)):
+            for array in shard:
                 npy.write_array(stream, array, version=(1, 0))
 
     def share(self, spark: SparkSession) -> None:
@@ -58,7 +71,6 @@ class HashArrays:
 
     def look_up(self, hashes: np.ndarray) -> np.ndarray:
         """The columns of counts for these hashes, with zeros for absent ones."""
-        hashes, places = distinct(hashes)
         numbers = narrowed(hashes % self.shards)
         order = np.argsort(numbers, kind="stable")
         hashes, numbers = hashes[order], numbers[order]
@@ -69,12 +81,18 @@ class HashArrays:
                 counts[:, start:stop] = _search(shard, hashes[start:stop])
         sorted_places = np.empty_like(order)
         sorted_places[order] = np.arange(len(order))
-        return counts.take(sorted_places[places], axis=1)
+        return counts.take(sorted_places, axis=1)
+
+    def look_up_repeated(self, hashes: np.ndarray) -> np.ndarray:
+        """Like :meth:`look_up`, but faster where few of the hashes are distinct."""
+        hashes, places = distinct(hashes)
+        return self.look_up(hashes).take(places, axis=1)
 
     def histogram(self, number: int) -> tuple[np.ndarray, np.ndarray]:
         """One shard's distinct rows of counts, as columns, and how many hashes have each."""
         shard = _map_shard(self.folder, number)
-        return shard.palette, np.bincount(shard.codes)
+        codes = np.concatenate([shard.codes[shard.codes < _RARE], shard.rare_codes])
+        return shard.palette.astype(np.int64), np.bincount(codes)
 
 
 def _search(shard: _Shard, hashes: np.ndarray) -> np.ndarray:
@@ -82,7 +100,10 @@ def _search(shard: _Shard, hashes: np.ndarray) -> np.ndarray:
     low, high = (shard.directory[slots + step].astype(np.intp) for step in (0, 1))
     place = bisect(low, high, lambda at: shard.remainders.take(at, mode="clip") < wanted)
     found = (place < high) & (shard.remainders.take(place, mode="clip") == wanted)
-    return shard.palette.take(shard.codes.take(place, mode="clip"), axis=1) * found
+    codes = shard.codes.take(place, mode="clip").astype(np.intp)
+    rare = np.flatnonzero(found & (codes == _RARE))
+    codes[rare] = shard.rare_codes[shard.rare_places.searchsorted(place[rare].astype(np.uint32))]
+    return shard.palette.take(codes, axis=1) * found
 
 
 def _split(hashes: np.ndarray, bits: int) -> tuple[np.ndarray, np.ndarray]:

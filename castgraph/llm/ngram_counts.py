@@ -107,7 +107,7 @@ def _count_words(texts: DataFrame, folder: str) -> tuple[HashArrays, int, int]:
 def _emit_ngrams(vocabulary: HashArrays, order: int, shards: int, batches: Batches) -> Batches:
     for batch in text_slices(batches):
         tokens = split_tokens(batch["text"])
-        ids, _ = vocabulary.look_up(tokens.hashes)
+        ids, _ = vocabulary.look_up_repeated(tokens.hashes)
         stream, places = after_start_tokens(ids, tokens.offsets, order - 1)
         ngrams = [narrowed(stream)[places - back] for back in reversed(range(order))]
         columns = _pre_aggregate(ngrams, [np.ones(len(places), np.uint8)])

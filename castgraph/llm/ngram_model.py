@@ -72,7 +72,7 @@ class NgramModel:
 
     def _score_texts(self, texts: pa.Array) -> pa.Array:
         tokens = split_tokens(texts)
-        ids, seen = self.vocabulary.look_up(tokens.hashes)
+        ids, seen = self.vocabulary.look_up_repeated(tokens.hashes)
         stream, places = after_start_tokens(ids, tokens.offsets, len(self.tables) - 1)
         add_one = (seen + 1) / (self.n_tokens + self.n_types + 1)
         return as_structs(
@@ -86,8 +86,8 @@ class NgramModel:
         probability = np.full(len(places), 1 / (self.n_types + 1))
         context = np.array(self.empty_context)[:, None]
         for order, (table, discounts) in enumerate(zip(self.tables, self.discounts), 1):
-            ngrams = [np.roll(stream, back) for back in reversed(range(order))]
-            found = table.look_up(combine(*ngrams))
+            ngrams = combine(*(np.roll(stream, back) for back in reversed(range(order))))
+            found = table.look_up(ngrams) if order > 1 else table.look_up_repeated(ngrams)
             count, total = found[0, places], context[0]
             own = count - np.array([0, *discounts])[np.minimum(count, 3)]
             freed = sum(discount * number for discount, number in zip(discounts, context[1:]))
