@@ -8,21 +8,26 @@ for the commonest rows, and in a list of exceptions for the others.
 """
 
 import itertools
-import mmap
+import math
 import os
+from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import lru_cache
 from typing import NamedTuple
 
 import numpy as np
+import pyarrow as pa
 from numpy.lib import format as npy
 from pyspark import SparkFiles
 from pyspark.sql import SparkSession
 
 from castgraph.llm.arrays import bisect, combine, distinct, narrowed, offsets_of, runs
 from castgraph.llm.blocks import Columns
-from castgraph.sources.filesystem import create_file, mounted_path
+from castgraph.sources.filesystem import create_file, locate, mounted_path, open_file
 
+MAX_MAPPED_BYTES = 8 << 30
+
+_MOST_MAPPED_SHARDS = 16_384
 _RARE = 255
 
 
@@ -64,21 +69,18 @@ class HashArrays:
             for array in shard:
                 npy.write_array(stream, array, version=(1, 0))
 
-    def share(self, spark: SparkSession) -> None:
-        """Prepare the finished map for lookups: unless it is mounted, executors fetch a copy."""
-        if not mounted_path(self.folder):
-            spark.sparkContext.addFile(self.folder, recursive=True)
-
     def look_up(self, hashes: np.ndarray) -> np.ndarray:
-        """The columns of counts for these hashes, with zeros for absent ones."""
+        """The columns of counts for these hashes, with zeros for absent ones.
+
+        This opens all shards, so it is for maps that :func:`share_if_small` has accepted.
+        """
         numbers = narrowed(hashes % self.shards)
         order = np.argsort(numbers, kind="stable")
         hashes, numbers = hashes[order], numbers[order]
         counts = np.zeros((self.width, len(hashes)), np.int64)
         for start, stop in itertools.pairwise(runs(numbers)):
-            shard = _map_shard(self.folder, int(numbers[start]))
-            if len(shard.codes):
-                counts[:, start:stop] = _search(shard, hashes[start:stop])
+            shard = _shared_shard(self.folder, int(numbers[start]))
+            counts[:, start:stop] = _search(shard, hashes[start:stop])
         sorted_places = np.empty_like(order)
         sorted_places[order] = np.arange(len(order))
         return counts.take(sorted_places, axis=1)
@@ -88,14 +90,32 @@ class HashArrays:
         hashes, places = distinct(hashes)
         return self.look_up(hashes).take(places, axis=1)
 
+    def look_up_in(self, number: int, hashes: np.ndarray) -> np.ndarray:
+        """Like :meth:`look_up`, for hashes of one shard and for a map of any size."""
+        return _search(_open_shard(self.folder, number), hashes)
+
     def histogram(self, number: int) -> tuple[np.ndarray, np.ndarray]:
         """One shard's distinct rows of counts, as columns, and how many hashes have each."""
-        shard = _map_shard(self.folder, number)
+        shard = _open_shard(self.folder, number)
         codes = np.concatenate([shard.codes[shard.codes < _RARE], shard.rare_codes])
         return shard.palette.astype(np.int64), np.bincount(codes)
 
 
+def share_if_small(spark: SparkSession, maps: Sequence[HashArrays], max_bytes: int) -> bool:
+    """Whether every worker may map all of these. If so, and they are not mounted, send copies."""
+    places = (locate(spark, one.folder) for one in maps)
+    size = sum(filesystem.getContentSummary(folder).getLength() for filesystem, folder in places)
+    if size > max_bytes or sum(one.shards for one in maps) > _MOST_MAPPED_SHARDS:
+        return False
+    for one in maps:
+        if not mounted_path(one.folder):
+            spark.sparkContext.addFile(one.folder, recursive=True)
+    return True
+
+
 def _search(shard: _Shard, hashes: np.ndarray) -> np.ndarray:
+    if not len(shard.codes):
+        return np.zeros((len(shard.palette), len(hashes)), shard.palette.dtype)
     slots, wanted = _split(hashes, (len(shard.directory) - 1).bit_length() - 1)
     low, high = (shard.directory[slots + step].astype(np.intp) for step in (0, 1))
     place = bisect(low, high, lambda at: shard.remainders.take(at, mode="clip") < wanted)
@@ -114,15 +134,22 @@ def _file_name(number: int) -> str:
     return f"shard-{number:06d}.bin"
 
 
-@lru_cache(maxsize=4096)
-def _map_shard(folder: str, number: int) -> _Shard:
-    local_folder = mounted_path(folder) or SparkFiles.get(os.path.basename(folder))
+@lru_cache(maxsize=_MOST_MAPPED_SHARDS)
+def _shared_shard(folder: str, number: int) -> _Shard:
+    if not mounted_path(folder):
+        folder = f"file:{SparkFiles.get(os.path.basename(folder))}"
+    return _open_shard(folder, number)
+
+
+def _open_shard(folder: str, number: int) -> _Shard:
+    """Map a shard into memory, or read it there if its store cannot be mapped."""
+    name = f"{folder}/{_file_name(number)}"
+    path = mounted_path(name)
     arrays = []
-    with open(os.path.join(local_folder, _file_name(number)), "rb") as file:
-        memory = mmap.mmap(file.fileno(), 0, access=mmap.ACCESS_READ)
+    with pa.memory_map(path) if path else open_file(name) as file:
         for _ in _Shard._fields:
             npy.read_magic(file)
             shape, _, dtype = npy.read_array_header_1_0(file)
-            arrays.append(np.ndarray(shape, dtype, memory, file.tell()))
-            file.seek(arrays[-1].nbytes, os.SEEK_CUR)
+            stored = file.read_buffer(math.prod(shape) * dtype.itemsize)
+            arrays.append(np.frombuffer(stored, dtype).reshape(shape))
     return _Shard(*arrays)

@@ -16,12 +16,13 @@ from pyspark.sql import functions as F
 
 from castgraph.llm.arrays import combine, distinct, narrowed, runs, sums
 from castgraph.llm.blocks import BLOCKS, Columns, bucket_count, gather, scatter
-from castgraph.llm.hash_arrays import HashArrays
-from castgraph.llm.ngram_model import FIRST_WORD_ID, NgramModel, after_start_tokens, split_tokens
+from castgraph.llm.hash_arrays import MAX_MAPPED_BYTES, HashArrays, share_if_small
+from castgraph.llm.ngram_model import NgramModel
+from castgraph.llm.ngram_tokens import FIRST_WORD_ID, KnownTokens, known_batches, split_tokens
 from castgraph.llm.staging import settle
 from castgraph.llm.texts import text_of, text_slices
 from castgraph.sources.filesystem import new_folder
-from castgraph.tasks import Batches, map_batches
+from castgraph.tasks import Batches, map_batches, rows_of
 
 # For an order whose counts are too few or too odd to estimate discounts from.
 FALLBACK_DISCOUNTS = [0.5, 1.0, 1.5]
@@ -31,11 +32,14 @@ _CONTEXT_FIGURES = 4
 _BYTES_PER_NEW_WORD = 16
 
 
-def train_ngram_model(docs: DataFrame, path: str, order: int = 3) -> NgramModel:
+def train_ngram_model(
+    docs: DataFrame, path: str, order: int = 3, max_mapped_bytes: int = MAX_MAPPED_BYTES
+) -> NgramModel:
     """Count the n-grams of every ``text`` into the new folder ``path``.
 
     A null or empty text contributes its end token, and repeated rows count each time. The model
-    takes about five to six bytes per distinct n-gram. ``docs`` is read three times.
+    takes about five bytes per distinct n-gram. ``docs`` is read three times. Every worker maps a
+    vocabulary of up to ``max_mapped_bytes``; words meet a larger one in a shuffle.
     """
     if order < 1:
         raise ValueError("order must be positive")
@@ -47,13 +51,11 @@ def train_ngram_model(docs: DataFrame, path: str, order: int = 3) -> NgramModel:
     shards = bucket_count(spark, n_tokens)
     widths = [1 + _CONTEXT_FIGURES] * (order - 1) + [1]
     tables = [_new_map(spark, f"{folder}/order-{k}", shards, w) for k, w in enumerate(widths, 1)]
-    blocks = map_batches(texts, partial(_emit_ngrams, vocabulary, order, shards), BLOCKS)
+    blocks = _emit_ngrams(texts, vocabulary, order, shards, max_mapped_bytes)
     for length, table in reversed(list(enumerate(tables, 1))):
         store = partial(_store_order, table, length)
         blocks = gather(blocks, shards, length + table.width, store, BLOCKS)
     settle(blocks).discard()
-    for table in tables:
-        table.share(spark)
 
     ngrams, totals = _counts_of_counts(spark, tables)
     discounts = [estimate_discounts(*numbers[1:5].tolist()) for numbers in ngrams]
@@ -100,18 +102,30 @@ def _count_words(texts: DataFrame, folder: str) -> tuple[HashArrays, int, int]:
     sizes = gather(map_batches(texts, emit, BLOCKS), shards, 2, store, "tokens LONG, types LONG")
     counted = settle(sizes, tokens=F.sum("tokens"), types=F.sum("types"))
     counted.discard()
-    vocabulary.share(spark)
     return vocabulary, counted.metrics["tokens"], counted.metrics["types"]
 
 
-def _emit_ngrams(vocabulary: HashArrays, order: int, shards: int, batches: Batches) -> Batches:
-    for batch in text_slices(batches):
-        tokens = split_tokens(batch["text"])
-        ids, _ = vocabulary.look_up_repeated(tokens.hashes)
-        stream, places = after_start_tokens(ids, tokens.offsets, order - 1)
-        ngrams = [narrowed(stream)[places - back] for back in reversed(range(order))]
-        columns = _pre_aggregate(ngrams, [np.ones(len(places), np.uint8)])
-        yield scatter(combine(*columns[:order]), shards, columns)
+def _emit_ngrams(
+    texts: DataFrame, vocabulary: HashArrays, order: int, shards: int, max_mapped_bytes: int
+) -> DataFrame:
+    def emit(tokens: KnownTokens) -> pa.RecordBatch:
+        stream = narrowed(tokens.stream)
+        ngrams = [stream[tokens.places - back] for back in reversed(range(order))]
+        columns = _pre_aggregate(ngrams, [np.ones(len(tokens.places), np.uint8)])
+        return scatter(combine(*columns[:order]), shards, columns)
+
+    def from_texts(batches: Batches) -> Batches:
+        for batch in text_slices(batches):
+            yield emit(KnownTokens.of_texts(batch["text"], vocabulary, order))
+
+    def from_rows(batches: Batches) -> Batches:
+        for row in rows_of(batches):
+            yield emit(KnownTokens.of_row(row, vocabulary, order))
+
+    if share_if_small(texts.sparkSession, [vocabulary], max_mapped_bytes):
+        return map_batches(texts, from_texts, BLOCKS)
+    known = known_batches(texts.withColumn("doc_id", F.lit(None)), vocabulary)
+    return map_batches(known.rows, from_rows, BLOCKS)
 
 
 def _store_order(table: HashArrays, length: int, number: int, columns: Columns) -> pa.RecordBatch:
@@ -150,9 +164,9 @@ def _counts_of_counts(spark: SparkSession, tables: list[HashArrays]) -> np.ndarr
     """By order and by count, 5 standing for any more: how many n-grams, and their counts' sum."""
 
     def read_shards(batches: Batches) -> Batches:
-        for number in (number for batch in batches for number in batch["id"].to_pylist()):
+        for shard in rows_of(batches):
             for level, table in enumerate(tables):
-                (count, *_), ngrams = table.histogram(number)
+                (count, *_), ngrams = table.histogram(shard["id"])
                 levels = np.full_like(count, level)
                 yield pa.record_batch({"level": levels, "count": count, "ngrams": ngrams})
 

@@ -6,22 +6,23 @@ distribution below the unigrams. :mod:`castgraph.llm.ngram_counts` trains the mo
 """
 
 import json
+from collections.abc import Iterable
 from dataclasses import asdict, dataclass
+from functools import partial
+from typing import Any
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from castgraph.llm.arrays import as_structs, combine, owners, sums
-from castgraph.llm.hash_arrays import HashArrays
+from castgraph.llm.arrays import as_structs, sums
+from castgraph.llm.hash_arrays import MAX_MAPPED_BYTES, HashArrays, share_if_small
+from castgraph.llm.lookups import as_counts, look_up_by_shuffle
+from castgraph.llm.ngram_tokens import KnownTokens, known_batches
 from castgraph.llm.texts import text_of, text_udf
-from castgraph.llm.words import Words, alphabet, split_words
+from castgraph.tasks import Batches, map_batches, rows_of
 
-START_ID, FIRST_WORD_ID = 1, 2
-
-_ALPHABET = alphabet()
-_END_HASH = 0
 _SCORES = "n_tokens BIGINT, n_known BIGINT, unigram_score DOUBLE, score DOUBLE"
 _SLICE_BYTES = 2 << 20
 
@@ -44,17 +45,24 @@ class NgramModel:
     n_tokens: int
     n_types: int
 
-    def score(self, docs: DataFrame) -> DataFrame:
-        """Score each row's whole ``text``, without a shuffle.
+    def score(self, docs: DataFrame, max_mapped_bytes: int = MAX_MAPPED_BYTES) -> DataFrame:
+        """Score each row's whole ``text``.
 
         Returns ``doc_id``, ``n_tokens``, ``n_known`` (tokens seen in training), ``score`` (log10
         of the text's probability), ``perplexity``, and ``unigram_score`` under add-one unigrams as
         a yardstick. A null or empty text is the end token alone. Null and repeated ids are passed
         on. A model trained on no documents gives every text the score 0.
+
+        Every worker maps a model of up to ``max_mapped_bytes``, and nothing is shuffled. With a
+        larger one, n-grams are sent to the tasks that map their shards. The scores are the same.
         """
-        scores = text_udf(self._score_texts, _SCORES, _SLICE_BYTES)(text_of())
-        scored = docs.select("doc_id", scores.alias("scores")).select("doc_id", "scores.*")
-        return scored.withColumn("perplexity", F.pow(10, -F.col("score") / F.col("n_tokens")))
+        if share_if_small(docs.sparkSession, [self.vocabulary, *self.tables], max_mapped_bytes):
+            scores = text_udf(self._score_texts, _SCORES, _SLICE_BYTES)(text_of())
+            scored = docs.select("doc_id", scores.alias("scores"))
+        else:
+            scored = self._score_by_shuffle(docs)
+        perplexity = F.pow(10, -F.col("scores.score") / F.col("scores.n_tokens"))
+        return scored.select("doc_id", "scores.*", perplexity.alias("perplexity"))
 
     def save(self, spark: SparkSession, path: str) -> None:
         """Write the description from which :meth:`load` finds the model again."""
@@ -66,46 +74,45 @@ class NgramModel:
         """The model that was trained into ``path``."""
         fields = json.loads(spark.read.text(f"{path}/description").first().value)
         maps = [HashArrays(**one) for one in [fields.pop("vocabulary"), *fields.pop("tables")]]
-        for stored in maps:
-            stored.share(spark)
         return cls(maps[0], maps[1:], **fields)
 
     def _score_texts(self, texts: pa.Array) -> pa.Array:
-        tokens = split_tokens(texts)
-        ids, seen = self.vocabulary.look_up_repeated(tokens.hashes)
-        stream, places = after_start_tokens(ids, tokens.offsets, len(self.tables) - 1)
-        add_one = (seen + 1) / (self.n_tokens + self.n_types + 1)
-        return as_structs(
-            n_tokens=tokens.counts,
-            n_known=sums(seen > 0, tokens.offsets),
-            unigram_score=sums(np.log10(add_one), tokens.offsets),
-            score=sums(np.log10(self._probabilities(stream, places)), tokens.offsets),
-        )
-
-    def _probabilities(self, stream: np.ndarray, places: np.ndarray) -> np.ndarray:
-        probability = np.full(len(places), 1 / (self.n_types + 1))
+        tokens = KnownTokens.of_texts(texts, self.vocabulary, len(self.tables))
+        searches = [self.tables[0].look_up_repeated, *(table.look_up for table in self.tables[1:])]
+        found = (search(tokens.ngram_hashes(length)) for length, search in enumerate(searches, 1))
+        return self._scores(tokens, found)
+
+    def _score_by_shuffle(self, docs: DataFrame) -> DataFrame:
+        batches, order = known_batches(docs, self.vocabulary), len(self.tables)
+
+        def ngram_hashes(length: int, row: dict[str, Any]) -> np.ndarray:
+            return KnownTokens.of_row(row, self.vocabulary, order).ngram_hashes(length)
+
+        def finish(rows: Batches) -> Batches:
+            for row in rows_of(rows):
+                found = (as_counts(row[f"order_{k}"], one) for k, one in enumerate(self.tables, 1))
+                scores = self._scores(KnownTokens.of_row(row, self.vocabulary, order), found)
+                yield pa.record_batch({"doc_id": pa.array(row["ids"], "int64"), "scores": scores})
+
+        answered = batches.rows
+        for length, table in enumerate(self.tables, 1):
+            answers = look_up_by_shuffle(batches, table, partial(ngram_hashes, length))
+            answered = answered.join(answers.toDF("batch", f"order_{length}"), "batch")
+        return map_batches(answered, finish, f"doc_id BIGINT, scores STRUCT<{_SCORES}>")
+
+    def _scores(self, tokens: KnownTokens, found_by_order: Iterable[np.ndarray]) -> pa.Array:
+        probability = np.full(len(tokens.places), 1 / (self.n_types + 1))
         context = np.array(self.empty_context)[:, None]
-        for order, (table, discounts) in enumerate(zip(self.tables, self.discounts), 1):
-            ngrams = combine(*(np.roll(stream, back) for back in reversed(range(order))))
-            found = table.look_up(ngrams) if order > 1 else table.look_up_repeated(ngrams)
-            count, total = found[0, places], context[0]
+        for found, discounts in zip(found_by_order, self.discounts, strict=True):
+            count, total = found[0, tokens.places], context[0]
             own = count - np.array([0, *discounts])[np.minimum(count, 3)]
             freed = sum(discount * number for discount, number in zip(discounts, context[1:]))
             np.divide(own + freed * probability, total, out=probability, where=total > 0)
-            context = found[1:].take(places - 1, axis=1)
-        return probability
-
-
-def split_tokens(texts: pa.Array) -> Words:
-    """The hashes of each text's words and of its end."""
-    return split_words(texts, _ALPHABET).ended_by(_END_HASH)
-
-
-def after_start_tokens(
-    ids: np.ndarray, offsets: np.ndarray, count: int
-) -> tuple[np.ndarray, np.ndarray]:
-    """The ids with ``count`` start tokens before each text, and the new place of each id."""
-    places = np.arange(len(ids)) + count * (owners(offsets) + 1)
-    stream = np.full(len(ids) + count * (len(offsets) - 1), START_ID, np.uint64)
-    stream[places] = ids
-    return stream, places
+            context = found[1:].take(tokens.places - 1, axis=1)
+        add_one = (tokens.seen + 1) / (self.n_tokens + self.n_types + 1)
+        return as_structs(
+            n_tokens=np.diff(tokens.offsets),
+            n_known=sums(tokens.seen > 0, tokens.offsets),
+            unigram_score=sums(np.log10(add_one), tokens.offsets),
+            score=sums(np.log10(probability), tokens.offsets),
+        )

@@ -68,18 +68,19 @@ def zipf_text(seed, words):
     return " ".join(f"W{int(chance.paretovariate(0.5))}" for _ in range(words))
 
 
-@pytest.mark.parametrize("order", [1, 3, 4])
-def test_scores_equal_those_of_the_definition(spark, tmp_path, order):
+@pytest.mark.parametrize(("order", "mapped"), [(1, 1 << 30), (3, 1 << 30), (4, 1 << 30), (3, 0)])
+def test_scores_equal_those_of_the_definition(spark, tmp_path, order, mapped):
     training = with_odd_rows([zipf_text(seed, 200) for seed in range(30)] + [zipf_text(99, 45_000)])
     rows = training + [(100 + seed, zipf_text(100 + seed, 80) + " unheard") for seed in range(5)]
-    trained = train_ngram_model(table(spark, training), str(tmp_path / "model"), order)
+    trained = train_ngram_model(table(spark, training), str(tmp_path / "model"), order, mapped)
     model = NgramModel.load(spark, str(tmp_path / "model"))
     assert model == trained and model.tables[0].shards > 1
     assert FALLBACK_DISCOUNTS not in model.discounts
 
     textbook = TextbookModel([text for _, text in training], order)
     expected = sorted((str(doc_id), *textbook.row(text)) for doc_id, text in rows)
-    found = sorted((str(row[0]), *row[1:5]) for row in model.score(table(spark, rows)).collect())
+    scored = model.score(table(spark, rows), mapped).collect()
+    found = sorted((str(row[0]), *row[1:5]) for row in scored)
     assert found == [pytest.approx(row) for row in expected]
 
 
@@ -96,10 +97,12 @@ def test_discounts_follow_the_counts_of_counts():
     assert estimate_discounts(100, 1, 90, 5) == FALLBACK_DISCOUNTS
 
 
-def test_a_model_of_no_documents_scores_zero(spark, tmp_path):
-    model = train_ngram_model(table(spark, []), str(tmp_path / "model"))
-    assert model.score(table(spark, [(1, "two words")])).collect() == [(1, 3, 0, 0.0, 0.0, 1.0)]
-    assert model.score(table(spark, [])).collect() == []
+@pytest.mark.parametrize("mapped", [1 << 30, 0])
+def test_a_model_of_no_documents_scores_zero(spark, tmp_path, mapped):
+    model = train_ngram_model(table(spark, []), str(tmp_path / "model"), 2, mapped)
+    scored = model.score(table(spark, [(1, "two words")]), mapped)
+    assert scored.collect() == [(1, 3, 0, 0.0, 0.0, 1.0)]
+    assert model.score(table(spark, []), mapped).collect() == []
 
 
 def test_hash_arrays_find_what_they_hold_and_nothing_else(tmp_path):
