@@ -37,7 +37,8 @@ def dense_features(lexicon: Lexicon, texts: pa.Array, folds: pa.Array) -> dict[s
     token_folds = folds.to_numpy()[text_of_token]
     weights = lexicon.weigh_words(tokens.words)[token_folds, codes]
     stem_weights = lexicon.weigh_stems(tokens.words)[token_folds, codes]
-    features = {"log_words": np.log1p(n_words)}
+    # Of features that split the examples equally well, a tree takes the first: so these lead.
+    features = {}
     for kind, found in (("word", weights), ("stem", stem_weights)):
         # The fourth power lets one strong term outweigh many doubtful ones.
         features[f"{kind}_density"] = rate(np.square(np.square(found)))
@@ -56,6 +57,7 @@ def dense_features(lexicon: Lexicon, texts: pa.Array, folds: pa.Array) -> dict[s
         "exclamation_rate": rate(by_form(pc.count_substring(tokens.forms, "!"))),
         "obfuscation_rate": rate(tokens.disguised[codes]),
         "obfuscated_density": rate(tokens.disguised[codes] * weights),
+        "log_words": np.log1p(n_words),
     }
     return features
 
