@@ -1,9 +1,9 @@
 """Token ids from a ``tokenizers`` file, with each distinct word tokenised only once.
 
-Most tokenizers never merge across the place where white space follows a word. Texts are cut there,
-the library sees only the pieces that a worker has not met lately, and the ids are put back
-together. They equal the library's ids for the whole text. A tokenizer that does look across such
-places is recognised when it is loaded, and is given whole texts.
+Most tokenizers never merge across the place where white space or punctuation follows a word. Texts
+are cut there, the library sees only the pieces that a worker has not met lately, and the ids are
+put back together. They equal the library's ids for the whole text. A tokenizer that does look
+across such places is recognised when it is loaded, and is given whole texts.
 """
 
 import itertools
@@ -62,7 +62,8 @@ class _CachingTokenizer:
         self._keys = np.zeros((_SLOTS, _KEY_BYTES // 8), np.uint64)
         self._ids = np.zeros((_SLOTS, _SLOT_IDS), id_type)
         self._counts = np.zeros(_SLOTS, np.uint8)
-        probe, _ = _cut(pa.array([_PROBE]), between_words=True)
+        added = (token.content for token in tokenizer.get_added_tokens_decoder().values())
+        probe, _ = _cut(pa.array([" a ".join([_PROBE, *added, _PROBE])]), between_words=True)
         apart, together = (self._tokenize(probe, may_join) for may_join in (False, True))
         self._may_cut = all(map(np.array_equal, apart, together))
 
@@ -134,6 +135,9 @@ def _cut(texts: pa.Array, between_words: bool) -> tuple[pa.Array, np.ndarray]:
     if between_words:
         blanks = np.flatnonzero(_is_blank(data))
         is_cut[blanks[_follows_word(data, blanks)]] = True
+        stops = np.flatnonzero((data[1:] == ord(".")) | (data[1:] == ord(",")))
+        is_letter = (data[stops] | 0x20) - ord("a") < 26
+        is_cut[stops[is_letter] + 1] = True
     cuts = np.flatnonzero(is_cut)
     return as_binaries(data, cuts), np.searchsorted(cuts, offsets)
 

@@ -11,7 +11,7 @@ from tests.llm.samples import library_tokenizer, prose
 _PIECES = [
     *(" ", "  ", "\n", "\t", "\r", "\x1c", "\x85", "\u00a0", "\u2003", "\u3000", "\0"),
     *("word", "It's", "'ll", "12", "!?", "é", "e\u0301", "\u0301", "ΑΣ", "İ", "日本", "\U0001f600"),
-    *("<|endoftext|>", "pneumonoultramicroscopicsilico"),
+    *(".", ",", "Z", "@", "{", "<|endoftext|>", "pneumonoultramicroscopicsilico"),
 ]
 
 
