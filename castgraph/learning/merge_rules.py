@@ -66,7 +66,7 @@ def _entry_seats(graph: CastGraph, people: DataFrame) -> DataFrame:
 
 
 def _known_pairs(seats: DataFrame, people: DataFrame) -> DataFrame:
-    """The pairs to judge: ``one`` has the smaller casts, and ``other`` has so many ``titles``."""
+    """The pairs to score: ``one`` has the smaller casts, and ``other`` has so many ``titles``."""
     figures = F.sum("cast_size").alias("cost"), F.count("*").alias("titles")
     sizes = seats.groupBy("entry").agg(*figures)
     entries = stage(sizes.select("entry.person_id", F.struct("cost", "entry", "titles").alias("a")))
