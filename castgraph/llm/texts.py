@@ -4,7 +4,7 @@ from collections.abc import Callable, Iterator
 
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 from castgraph.llm.arrays import bounded_slices
@@ -13,6 +13,8 @@ from castgraph.tasks import Batches, ship_package
 # Text that a worker handles at once. Its working arrays take about twenty times as much.
 SLICE_BYTES = 4 << 20
 
+_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
 
 def text_of(column: str = "text") -> Column:
     """The column with null as the empty text, and U+FFFD in place of bytes that are not UTF-8."""
@@ -29,8 +31,15 @@ def text_slices(batches: Batches) -> Batches:
 def text_udf(
     function: Callable[..., pa.Array], returns: str, slice_bytes: int = SLICE_BYTES
 ) -> Callable[..., Column]:
-    """An Arrow UDF that calls ``function`` on bounded slices. Its first argument is the text."""
+    """An Arrow UDF that calls ``function`` on bounded slices. Its first argument is the text.
+
+    Unless the session has a size for Arrow batches, it gets one of a few slices. Spark's own is
+    sixteen slices, which the JVM and the worker would both hold for nothing.
+    """
     ship_package()
+    conf = SparkSession.active().conf
+    if conf.get(_BATCH_BYTES_SETTING, None) is None:
+        conf.set(_BATCH_BYTES_SETTING, str(int(2.9 * SLICE_BYTES)))
 
     def on_texts(*columns: pa.Array) -> pa.Array:
         parts = list(_slices(columns[0], slice_bytes)) or [slice(0)]
