@@ -3,23 +3,30 @@
 A Spark row costs several times the few bytes of such an entry. Here a task sends one row per
 *bucket*, holding all its entries for that bucket as columns of unsigned numbers. Buckets grow in
 number with the data, so that each fits a worker's memory.
+
+With very many buckets, a batch would have only an entry or two for each. So it is never cut into
+more than ``FAN_OUT`` blocks: beyond that, a block is for a *span* of neighbouring buckets, and a
+further shuffle merges the blocks of each span and cuts them finer, as in a radix sort.
 """
 
 import itertools
 import struct
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
 import zstandard
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from castgraph.llm.arrays import narrowed, runs
 from castgraph.operators.joins import shuffle_partitions
-from castgraph.tasks import ship_package
+from castgraph.tasks import Batches, map_batches, rows_of, ship_package
 
 BLOCKS = "bucket INT, block BINARY"
 BUCKET_ENTRIES = 1 << 20
+FAN_OUT = 2048
 
 Columns = Sequence[np.ndarray]
 
@@ -35,15 +42,7 @@ def bucket_count(spark: SparkSession, entries: int) -> int:
 
 def scatter(keys: np.ndarray, buckets: int, columns: Columns) -> pa.RecordBatch:
     """``BLOCKS`` rows that send each entry to bucket ``key % buckets``, keeping their order."""
-    targets = narrowed(keys % buckets)
-    order = np.argsort(targets, kind="stable")
-    offsets = runs(targets[order])
-    planes = [_planes(narrowed(column)[order]) for column in columns]
-    compressor = zstandard.ZstdCompressor(level=1)
-    spans = itertools.pairwise(offsets.tolist())
-    blocks = [_pack(planes, slice(*span), compressor) for span in spans]
-    numbers = targets[order[offsets[:-1]]].astype(np.int32)
-    return pa.record_batch({"bucket": numbers, "block": pa.array(blocks, pa.binary())})
+    return _cut(keys % buckets, _spans(buckets)[0], columns)
 
 
 def gather(
@@ -64,12 +63,70 @@ def gather(
         return pa.table(function(rows["bucket"][0].as_py(), columns))
 
     spark = blocks.sparkSession
+    for span, finer in itertools.pairwise(_spans(buckets)):
+        by_span = _deal_spans(blocks, -(-buckets // span))
+        blocks = map_batches(by_span, partial(_cut_finer, span, finer), BLOCKS)
     every_bucket = spark.range(buckets, numPartitions=1).selectExpr("int(id)", "NULL")
     tasks = min(buckets, shuffle_partitions(spark))
     dealt = blocks.union(every_bucket).repartitionById(tasks, "bucket")
     return dealt.groupBy("bucket").applyInArrow(on_bucket, schema)
 
 
+def _spans(buckets: int) -> list[int]:
+    """How many buckets a block is for in each shuffle. Each divides the one before, down to 1."""
+    shuffles = next(n for n in itertools.count(1) if FAN_OUT**n >= buckets)
+    fan_out = next(n for n in itertools.count(1) if n**shuffles >= buckets)
+    return [fan_out**later for later in reversed(range(shuffles))]
+
+
+def _cut(targets: np.ndarray, span: int, columns: Columns, first: int = 0) -> pa.RecordBatch:
+    """A block per span, numbered from ``first``. Places within a span travel as a last column."""
+    if span > 1:
+        targets, columns = targets // span, [*columns, targets % span]
+    targets = narrowed(targets)
+    order = np.argsort(targets, kind="stable")
+    offsets = runs(targets[order])
+    planes = [_planes(narrowed(column)[order]) for column in columns]
+    compressor = zstandard.ZstdCompressor(level=1)
+    bounds = itertools.pairwise(offsets.tolist())
+    blocks = [_pack(planes, slice(*rows), compressor) for rows in bounds]
+    numbers = first + targets[order[offsets[:-1]]].astype(np.int32)
+    return pa.record_batch({"bucket": numbers, "block": pa.array(blocks, pa.binary())})
+
+
+def _deal_spans(blocks: DataFrame, spans: int) -> DataFrame:
+    """Share each span among enough tasks to keep all busy.
+
+    The share follows the sending task and not a block's bytes, which can differ when that task is
+    run again. So every entry goes the same way in each attempt.
+    """
+    tasks = shuffle_partitions(blocks.sparkSession)
+    shares = -(-tasks // spans)
+    task = (F.col("bucket") * shares + F.spark_partition_id() % shares) % tasks
+    dealt = blocks.withColumn("task", task).repartitionById(tasks, "task")
+    return dealt.drop("task").sortWithinPartitions("bucket")
+
+
+def _cut_finer(span: int, finer: int, batches: Batches) -> Batches:
+    for number, rows in itertools.groupby(rows_of(batches), lambda row: row["bucket"]):
+        for *columns, places in _merged(row["block"] for row in rows):
+            yield _cut(places.astype(np.uint32), finer, columns, number * (span // finer))
+
+
+def _merged(blocks: Iterator[bytes]) -> Iterator[Columns]:
+    """The entries of the blocks, about a bucket's worth at a time."""
+    decompressor = zstandard.ZstdDecompressor()
+    parts, entries = [], 0
+    for block in blocks:
+        parts.append(_unpack(block, decompressor))
+        entries += len(parts[-1][0])
+        if entries >= BUCKET_ENTRIES:
+            yield [np.concatenate(part) for part in zip(*parts)]
+            parts, entries = [], 0
+    if parts:
+        yield [np.concatenate(part) for part in zip(*parts)]
+
+
 def _planes(column: np.ndarray) -> np.ndarray:
     """Small numbers as a row per byte, since high bytes compress far better apart from low ones."""
     if column.itemsize == 8:
