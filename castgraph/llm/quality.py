@@ -18,6 +18,7 @@ from castgraph.llm.staging import settle
 from castgraph.llm.texts import text_of, text_udf
 from castgraph.llm.words import Words, alphabet, hash_spans, split_words
 from castgraph.operators.joins import JoinSide, broadcast_if_small
+from castgraph.workspace import Stage
 
 SYMBOLS = b"#*$%&|<>"
 REPEAT_WINDOW = 3
@@ -122,16 +123,7 @@ def _removals(profiles: DataFrame, rules: QualityRules) -> DataFrame:
         .withColumn("id", F.xxhash64("host", "line.hash"))
         .select("key", "host", "number", "line.n_words", "id")
     )
-    documents = F.count_distinct("key.content")
-    host_sizes = profiles.groupBy("host").agg(documents.alias("host_size"))
-    frequent = settle(
-        lines.groupBy("host", "id")
-        .agg(documents.alias("holders"))
-        .where(F.col("holders") > rules.max_line_documents)
-        .join(host_sizes, "host")
-        .where(F.col("holders") > rules.max_line_share * F.col("host_size"))
-        .select("id")
-    )
+    frequent = _frequent_lines(profiles, lines, rules)
     removed = JoinSide(lines.drop("host"), "id").join(frequent.rows, frequent.count)
     distinct_lines = F.sort_array(F.collect_set(F.struct("number", "n_words"))).alias("lines")
     words = F.aggregate("lines.n_words", F.lit(0).cast("long"), lambda total, more: total + more)
@@ -142,6 +134,23 @@ def _removals(profiles: DataFrame, rules: QualityRules) -> DataFrame:
     )
 
 
+def _frequent_lines(profiles: DataFrame, lines: DataFrame, rules: QualityRules) -> Stage:
+    """The ``id`` of each line that is above both limits of its host."""
+    documents = F.count_distinct("key.content")
+    hosts = settle(profiles.groupBy("host").agg(documents.alias("host_size")))
+    counts = lines.groupBy("host", "id").agg(documents.alias("holders"))
+    repeated = settle(counts.where(F.col("holders") > rules.max_line_documents))
+    frequent = settle(
+        JoinSide(repeated.rows, "host")
+        .join(hosts.rows, hosts.count)
+        .where(F.col("holders") > rules.max_line_share * F.col("host_size"))
+        .select("id")
+    )
+    for finished in (hosts, repeated):
+        finished.discard()
+    return frequent
+
+
 def _profile(texts: pa.Array) -> pa.Array:
     """Each text's own figures, and the normalised hash and length of each of its lines."""
     split = pc.split_pattern(texts, "\n")
