@@ -13,6 +13,7 @@ from castgraph.operators.frames import both_ways, stack
 from castgraph.operators.graph import CastGraph
 from castgraph.operators.joins import broadcast_if_small
 from castgraph.operators.links import Links
+from castgraph.operators.repeats import Repeats
 from castgraph.workspace import Stage, stage
 
 # Further steps taken per pass. Random numbers rarely keep falling for longer.
@@ -73,7 +74,7 @@ def strongest_tie_forest(graph: CastGraph) -> DataFrame:
         "person_a", F.col("person_id").alias("person_b"), F.lit(1).alias("shared_titles")
     )
     order = F.struct((-F.col("shared_titles")).alias("weakness"), "person_a", "person_b")
-    candidates = stack(links.repeats, stars).select("person_a", "person_b", order)
+    candidates = stack(Repeats(links).leading(1), stars).select("person_a", "person_b", order)
 
     remaining = _strongest_per_pair(_between_nodes(candidates.toDF("a", "b", "link")))
     chosen = [remaining.rows.limit(0)]

@@ -19,7 +19,7 @@ from castgraph.operators.frames import both_ways, ordered_pair, stack
 from castgraph.operators.graph import CastGraph
 from castgraph.operators.homes import Homes
 from castgraph.operators.joins import JoinSide, broadcast_if_small
-from castgraph.operators.twins import find_twins, in_crowd, with_twin
+from castgraph.operators.twins import find_twins, in_crowd, stand_in_seats, with_twin
 from castgraph.workspace import Stage, stage
 
 _PAIR = ["person_id", "other", "other_home"]
@@ -42,26 +42,15 @@ class Links:
         """Every pair ``person_a`` < ``person_b`` with two or more ``shared_titles``."""
         away = self.homes.meetings(both_away=True).groupBy(*self._scope, *_PAIR).count()
         shared = F.col("count") + F.col("at_home").isNotNull().cast("int")
-        pairs = self._with_home_meeting(away).select(
+        pairs = self.with_home_meeting(away).select(
             *self._scope, *ordered_pair("person_id", "other"), shared.alias("shared_titles")
         )
         return stage(pairs.where("shared_titles > 1")).rows
 
-    def repeats_by_year(self) -> DataFrame:
-        """The ``shared_titles`` per ``year`` of every repeat pair, and of some other pairs."""
-        away = stage(self.homes.meetings(both_away=True).groupBy(*_PAIR, "year").count()).rows
-        at_home = (
-            self._with_home_meeting(away.select(_PAIR).distinct())
-            .where(F.col("at_home").isNotNull())
-            .withColumns({"year": F.col("at_home.year"), "count": F.lit(1)})
-        )
-        per_year = stack(away, at_home).groupBy(*ordered_pair("person_id", "other"), "year")
-        return per_year.agg(F.sum("count").alias("shared_titles"))
-
     def degrees(self) -> DataFrame:
         """The exact ``degree`` of each linked person: all co-stars, less those met repeatedly."""
         met = self.graph.rows.withColumn("degree", F.col("cast_size") - 1)
-        met_again = both_ways(self._recounted_people).withColumns(
+        met_again = both_ways(self.recounted_people).withColumns(
             {"person_id": F.col("src"), "degree": -F.col("surplus")}
         )
         everyone = self.homes.rows.drop("home").withColumn("degree", F.lit(1))
@@ -94,7 +83,7 @@ class Links:
         with self.graph.pinned(), self._surplus.pinned():
             yield
 
-    def _with_home_meeting(self, pairs: DataFrame) -> DataFrame:
+    def with_home_meeting(self, pairs: DataFrame) -> DataFrame:
         """The one title that a pair can share besides is the smaller of their two homes."""
         seats = self.graph.rows.select(
             "person_id", F.col("title_id").alias("other_home"), F.struct("year").alias("at_home")
@@ -102,28 +91,28 @@ class Links:
         return pairs.join(seats, ["person_id", "other_home"], "left")
 
     @cached_property
-    def _twins(self) -> Stage | None:
+    def twins(self) -> Stage | None:
+        """The people for whom a ``twin`` stands in, or None if no crowds overlap enough."""
         return find_twins(self.graph, self._scope)
 
     @cached_property
     def _class_meetings(self) -> DataFrame:
         """The stand-ins who meet in crowds away from home, and their ``surplus`` of crowds."""
-        seats = with_twin(self.graph.rows.where(in_crowd()), self._twins, "person_id", "twin")
-        met = self.homes.meetings(both_away=True, among=seats.where("person_id = twin"))
-        away = self._with_home_meeting(met.groupBy(*self._scope, *_PAIR).count())
+        met = self.homes.meetings(both_away=True, among=stand_in_seats(self.graph, self.twins))
+        away = self.with_home_meeting(met.groupBy(*self._scope, *_PAIR).count())
         surplus = (F.col("count") - F.col("at_home").isNull().cast("int")).alias("surplus")
         return stage(away.select(*self._scope, *ordered_pair("person_id", "other"), surplus)).rows
 
     @cached_property
-    def _recounted_people(self) -> DataFrame:
+    def recounted_people(self) -> DataFrame:
         """The ``surplus`` of times that pairs are counted, beyond that of their classes."""
         pair = [*self._scope, "person_a", "person_b"]
-        if not self._twins:
+        if not self.twins:
             return self.repeats.select(*pair, (F.col("shared_titles") - 1).alias("surplus"))
         met = self.homes.meetings(both_away=True, among=self.graph.rows.where(~in_crowd()))
-        away = self._with_home_meeting(met.groupBy(*self._scope, *_PAIR).count())
+        away = self.with_home_meeting(met.groupBy(*self._scope, *_PAIR).count())
         for person, stand_in in (("person_id", "src"), ("other", "dst")):
-            away = with_twin(away, self._twins, person, stand_in)
+            away = with_twin(away, self.twins, person, stand_in)
         away = away.join(both_ways(self._class_meetings), ["src", "dst", *self._scope], "left")
         nowhere_else = F.col("at_home").isNull() & F.col("surplus").isNull()
         surplus = (F.col("count") - nowhere_else.cast("int")).alias("surplus")
@@ -138,28 +127,28 @@ class Links:
         Twins count each other once per crowd. Their own value is in their class's sum too, but is
         dealt with elsewhere, so it is handed back.
         """
-        if not self._twins:
+        if not self.twins:
             return []
         stand_in = F.struct(*self._scope, "twin").alias("class")
-        owned = with_twin(values, self._twins, "person_id", "src")
+        owned = with_twin(values, self.twins, "person_id", "src")
         per_class = owned.groupBy("src", *self._scope, *by).agg(*(F.sum(n).alias(n) for n in names))
         excess = (
-            per_class.join(self._class_surplus, ["src", *self._scope])
+            per_class.join(self.class_surplus, ["src", *self._scope])
             .groupBy(stand_in, *by)
             .agg(*(F.sum(-F.col(name) * F.col("surplus")).alias(name) for name in names))
         )
-        members = with_twin(self.homes.rows, self._twins, "person_id", "twin").select("*", stand_in)
-        own = self._class_surplus.where("src = twin")
-        handed_back = owned.join(broadcast_if_small(own, self._twins.count), ["src", *self._scope])
+        members = with_twin(self.homes.rows, self.twins, "person_id", "twin").select("*", stand_in)
+        own = self.class_surplus.where("src = twin")
+        handed_back = owned.join(broadcast_if_small(own, self.twins.count), ["src", *self._scope])
         return [
             JoinSide(members, "class").join(excess, self.homes.count * groups),
             handed_back.withColumns({name: F.col(name) * F.col("surplus") for name in names}),
         ]
 
     @cached_property
-    def _class_surplus(self) -> DataFrame:
+    def class_surplus(self) -> DataFrame:
         """How many times too often crowds hand the values of class ``src`` to class ``twin``."""
-        stand_ins = self._twins.rows.where("person_id = twin")
+        stand_ins = self.twins.rows.where("person_id = twin")
         crowds = self.graph.rows.where(in_crowd()).join(stand_ins, ["person_id", *self._scope])
         within = crowds.groupBy(*self._scope, F.col("person_id").alias("src"), "twin").agg(
             (F.count("*") - 1).alias("surplus")
@@ -170,7 +159,7 @@ class Links:
     @cached_property
     def _surplus(self) -> JoinSide:
         """How many times too often sums over titles hand the value of ``person_id`` to ``dst``."""
-        repeats = both_ways(self._recounted_people).select("src", "dst", "surplus")
+        repeats = both_ways(self.recounted_people).select("src", "dst", "surplus")
         own = self.graph.rows.groupBy("person_id").count().select("person_id", "person_id", "count")
         surplus = stage(repeats.union(own).toDF("person_id", "dst", "surplus"))
         return JoinSide(surplus.rows, "person_id")

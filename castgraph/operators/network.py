@@ -7,6 +7,7 @@ from castgraph.defaults import COHORTS
 from castgraph.operators.frames import stack, top_per_group, zero_filled
 from castgraph.operators.graph import CastGraph, build_graph, is_usable
 from castgraph.operators.links import Links
+from castgraph.operators.repeats import Repeats
 
 
 def graph_summary(graph: CastGraph) -> DataFrame:
@@ -101,11 +102,11 @@ def yearly_growth(graph: CastGraph) -> DataFrame:
         .distinct()
         .select("year", F.lit(1).alias("active_people"), _is_first("person_id").alias("debuts"))
     )
-    repeats = Links(dated).repeats_by_year().withColumn("first", _is_first("person_a", "person_b"))
+    repeats = Repeats(Links(dated)).by_year().withColumn("first", _is_first("history"))
     of_repeats = repeats.select(
         "year",
-        (F.col("first") - F.col("shared_titles")).alias("new_links"),
-        (1 - F.col("first")).alias("repeated_links"),
+        (F.col("pairs") * (F.col("first") - F.col("shared_titles"))).alias("new_links"),
+        (F.col("pairs") * (1 - F.col("first"))).alias("repeated_links"),
     )
     figures = ("titles", "active_people", "debuts", "new_links", "repeated_links")
     return (

@@ -7,6 +7,7 @@ from castgraph.operators.frames import both_ways, stack, top_per_group
 from castgraph.operators.graph import CastGraph
 from castgraph.operators.joins import BLOCK_SIZE, JoinSide, join_in_blocks
 from castgraph.operators.links import Links
+from castgraph.operators.repeats import Repeats
 from castgraph.operators.shortlists import first_strangers
 from castgraph.operators.triangles import closing_corners
 from castgraph.workspace import stage
@@ -27,7 +28,7 @@ def top_collaborators(graph: CastGraph, k: int = 3) -> DataFrame:
         .select("person_id", "collaborator_id", F.lit(1).alias("shared_titles"))
     )
     candidates = (
-        stack(both_ways(links.repeats).toDF(*once.columns), once)
+        stack(both_ways(Repeats(links).leading(k + 1)).toDF(*once.columns), once)
         .groupBy("person_id", "collaborator_id")
         .agg(F.max("shared_titles").alias("shared_titles"))
     )
@@ -44,7 +45,9 @@ def similar_filmographies(
     sizes = graph.rows.groupBy("person_id").count().where(F.col("count") >= min_titles)
     sizes = stage(sizes).rows
     shared = F.col("shared_titles")
-    repeats = Links(graph).repeats
+    # Even with the shortest career allowed; a little is taken off against rounding errors.
+    need = F.ceil((F.col("count") + min_titles) * min_jaccard / (1 + min_jaccard) - 1e-6)
+    repeats = Repeats(Links(graph)).meeting(sizes.withColumn("need", need))
     return (
         repeats.join(sizes.toDF("person_a", "titles_a"), "person_a")
         .join(sizes.toDF("person_b", "titles_b"), "person_b")
@@ -61,7 +64,9 @@ def recurring_trios(graph: CastGraph, min_titles: int = 3) -> DataFrame:
     """
     if min_titles < 2:
         raise ValueError("A trio recurs only if it shares at least two titles.")
-    frequent = Links(graph).repeats.where(F.col("shared_titles") >= min_titles)
+    careers = graph.rows.groupBy("person_id").count().where(F.col("count") >= min_titles)
+    repeats = Repeats(Links(graph)).meeting(careers.withColumn("need", F.lit(min_titles)))
+    frequent = repeats.where(F.col("shared_titles") >= min_titles)
     triangles = closing_corners(both_ways(frequent))
     trios = stage(triangles.select("src", "dst", F.explode("thirds").alias("third")))
     seats = graph.rows.select("person_id", "title_id")

@@ -9,6 +9,7 @@ from castgraph.operators.frames import both_ways, stack
 from castgraph.operators.graph import CastGraph
 from castgraph.operators.joins import JoinSide
 from castgraph.operators.links import Links
+from castgraph.operators.repeats import Repeats
 from castgraph.operators.traversal import expand_frontier, for_linked_people, single_seed
 from castgraph.workspace import Stage, stage
 
@@ -45,12 +46,13 @@ def tie_strength_distances(graph: CastGraph, origin: int) -> DataFrame:
 
     Stepping through a title costs 1, so only the pairs that share more are needed as shortcuts.
     """
-    shortcuts = JoinSide(both_ways(Links(graph).repeats), "src")
+    repeats = Repeats(Links(graph))
+    shortcuts = JoinSide(both_ways(repeats.in_person).withColumnRenamed("dst", "person_id"), "src")
 
     def pass_on(improved: DataFrame, count: int) -> DataFrame:
-        nearer = shortcuts.join(improved.withColumnRenamed("person_id", "src"), count).select(
-            F.col("dst").alias("person_id"),
-            (F.col("distance") + 1 / F.col("shared_titles")).alias("distance"),
+        in_person = shortcuts.join(improved.withColumnRenamed("person_id", "src"), count)
+        nearer = stack(in_person, *repeats.through_crowds(improved, "distance", 1)).select(
+            "person_id", (F.col("distance") + 1 / F.col("shared_titles")).alias("distance")
         )
         return stack(expand_frontier(graph, improved, count), nearer)
 

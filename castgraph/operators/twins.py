@@ -47,3 +47,9 @@ def with_twin(rows: DataFrame, twins: Stage, person: str, name: str) -> DataFram
     *scope, _, _ = twins.rows.columns
     stand_ins = broadcast_if_small(twins.rows.toDF(*scope, person, name), twins.count)
     return rows.join(stand_ins, [person, *scope], "left").withColumn(name, F.coalesce(name, person))
+
+
+def stand_in_seats(graph: CastGraph, twins: Stage) -> DataFrame:
+    """The memberships in crowds, of one person per class."""
+    seats = with_twin(graph.rows.where(in_crowd()), twins, "person_id", "twin")
+    return seats.where("person_id = twin")
