@@ -39,8 +39,7 @@ def article_text(page: Page, recurring: Collection[int] = (), fixed: Collection[
     ``fixed`` subtrees, which nearly all its pages have, go wherever they are. ``recurring`` ones
     go too, unless they are written like the article's own paragraphs and lie among them.
     """
-    kinds = {element: _kind(element.tag, element.attributes) for element in page.elements}
-    titles = [element for element in page.elements if element.tag == "h1"]
+    kinds, titles = _landmarks(page)
     plain = _without_chrome(page, kinds, titles)
     repeated = [element for element in page.elements[1:] if element.digest in recurring]
     own = plain.without(repeated)
@@ -59,6 +58,12 @@ def article_text(page: Page, recurring: Collection[int] = (), fixed: Collection[
     return article.without(filter(is_template, repeated)).text()
 
 
+def undecided_subtrees(page: Page) -> set[int]:
+    """The subtrees with text that the markup leaves. No others bear on :func:`article_text`."""
+    plain = _without_chrome(page, *_landmarks(page))
+    return {element.digest for element in page.elements[1:] if plain.size(element)}
+
+
 class _Lines:
     """A choice among the lines of a page."""
 
@@ -87,6 +92,12 @@ class _Lines:
         return _Lines(self._page, [on and (n > 0) == inside for on, n in zip(self._chosen, depths)])
 
 
+def _landmarks(page: Page) -> tuple[dict[Element, int], list[Element]]:
+    """The kind of every element, and the titles."""
+    kinds = {element: _kind(element.tag, element.attributes) for element in page.elements}
+    return kinds, [element for element in page.elements if element.tag == "h1"]
+
+
 def _without_chrome(page: Page, kinds: dict[Element, int], titles: list[Element]) -> _Lines:
     """The lines that the markup does not set apart from the article."""
     whole = _Lines(page, [True] * len(page.lines))

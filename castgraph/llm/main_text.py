@@ -2,6 +2,7 @@
 
 Every block element's subtree is hashed, Spark counts the distinct pages of each host that have each
 hash, and a second pass deletes the subtrees that recur. Only hashes are shuffled for the count.
+A page is told only which of its own subtrees recur, so no row grows with the size of its host.
 """
 
 import itertools
@@ -10,31 +11,30 @@ from dataclasses import dataclass
 
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from castgraph.llm.arrays import as_structs, from_lists
-from castgraph.llm.article import article_text
+from castgraph.llm.article import article_text, undecided_subtrees
 from castgraph.llm.html_tree import Page
 from castgraph.llm.staging import settle
 from castgraph.llm.texts import text_of, text_udf
-from castgraph.operators.joins import JoinSide
+from castgraph.operators.joins import JoinSide, broadcast_if_small
 from castgraph.workspace import Stage
 
 _HOST = r"^\s*(?:[a-z][a-z0-9+.-]*:)?//(?:[^/?#]*@)?(\[[^\]]*\]|[^/?#:\s]*)"
+_OUTLINE = "content BIGINT, undecided ARRAY<BIGINT>, chrome ARRAY<BIGINT>"
 
 
 @dataclass(frozen=True)
 class TemplateLimits:
-    """A subtree recurs if at least ``min_pages`` and ``min_share`` of a host's pages have it.
+    """A subtree recurs if at least ``min_pages`` of a host's pages have it, however large the host.
 
     It is fixed, and removed even from among an article's paragraphs, at ``min_fixed_pages`` and
-    ``min_fixed_share``. The share also bounds a host's list of subtrees, at ``1 / min_share``
-    times those of its average page.
+    ``min_fixed_share``.
     """
 
     min_pages: int = 2
-    min_share: float = 0.02
     min_fixed_pages: int = 5
     min_fixed_share: float = 0.8
 
@@ -49,52 +49,78 @@ def extract_main_text(pages: DataFrame, limits: TemplateLimits = TemplateLimits(
     """
     host = F.xxhash64(F.nullif(F.regexp_extract(F.lower("url"), _HOST, 1), F.lit("")))
     rows = pages.select("page_id", "url", text_of("html"), host.alias("host"))
-    templates = _site_templates(rows, limits)
-    paired = JoinSide(rows, "host").join(templates.rows, templates.metrics["size"] or 0)
-    text = text_udf(_extract, "STRING")("html", "recurring", "fixed").alias("text")
+    # The id and the address keep the copies of one page from meeting in a single task.
+    rows = rows.withColumn("key", F.struct("page_id", F.xxhash64("url", "html").alias("source")))
+    templates = _page_templates(rows, limits)
+    lists = broadcast_if_small(templates.rows, templates.metrics["size"] or 0)
+    paired = rows.join(lists, "key", "left")
+    recurring, fixed = (F.coalesce(name, F.array()) for name in ("recurring", "fixed"))
+    text = text_udf(_extract, "STRING")("html", recurring, fixed).alias("text")
     extracted = paired.select("page_id", "url", text)
     return extracted.withColumn("n_chars", F.char_length("text").cast("long"))
 
 
-def _site_templates(rows: DataFrame, limits: TemplateLimits) -> Stage:
-    """For every ``host``, its ``recurring`` subtrees and the ``fixed`` ones among them."""
-    outline = text_udf(_outline, "content BIGINT, subtrees ARRAY<BIGINT>")("html").alias("page")
-    outlines = settle(rows.select("host", outline).select("host", "page.*"))
-    distinct_pages = F.count_distinct("content")
-    hosts = settle(outlines.rows.groupBy("host").agg(distinct_pages.alias("size")))
-    counts = (
-        outlines.rows.where(F.col("host") != F.xxhash64(F.lit(None)))
-        .select("host", "content", F.explode("subtrees").alias("subtree"))
-        .groupBy("host", "subtree")
-        .agg(distinct_pages.alias("pages"))
+def _page_templates(rows: DataFrame, limits: TemplateLimits) -> Stage:
+    """For each page's ``key``, its ``recurring`` subtrees, if any, and the ``fixed`` among them."""
+    outline = text_udf(_outline, _OUTLINE)("html").alias("page")
+    outlines = settle(rows.select("key", "host", outline).select("key", "host", "page.*"))
+    recurring = _recurring_subtrees(outlines.rows, limits)
+    undecided = _subtrees(outlines.rows, F.col("undecided"))
+    lists = (
+        JoinSide(undecided.select("key", "subtree", "id"), "id")
+        .join(recurring.rows, recurring.count)
+        .groupBy("key")
+        .agg(
+            F.collect_set("subtree").alias("recurring"),
+            F.collect_set(F.when(F.col("is_fixed"), F.col("subtree"))).alias("fixed"),
+        )
+    )
+    templates = settle(lists, size=F.sum(F.size("recurring") + 1))
+    for finished in (outlines, recurring):
+        finished.discard()
+    return templates
+
+
+def _subtrees(outlines: DataFrame, digests: Column) -> DataFrame:
+    """A row for each ``subtree`` of each page that has a host, with an ``id`` for the two."""
+    return (
+        outlines.where(F.col("host") != F.xxhash64(F.lit(None)))
+        .select("key", "host", "content", F.explode(digests).alias("subtree"))
+        .withColumn("id", F.xxhash64("host", "subtree"))
     )
+
+
+def _recurring_subtrees(outlines: DataFrame, limits: TemplateLimits) -> Stage:
+    """The ``id`` of each subtree that recurs in its host, and whether it ``is_fixed`` there."""
+    distinct_pages = F.count_distinct("content")
+    hosts = settle(outlines.groupBy("host").agg(distinct_pages.alias("size")))
+    # What the markup removes from one page still counts: another page may have it unmarked.
+    subtrees = _subtrees(outlines, F.concat("undecided", "chrome"))
+    counts = subtrees.groupBy("host", "id").agg(distinct_pages.alias("pages"))
     pages, size = F.col("pages"), F.col("size")
     repeated = settle(counts.where(pages >= limits.min_pages))
     is_fixed = (pages >= limits.min_fixed_pages) & (pages >= limits.min_fixed_share * size)
-    lists = (
+    recurring = settle(
         JoinSide(repeated.rows, "host")
         .join(hosts.rows, hosts.count)
-        .where(pages >= limits.min_share * size)
-        .unionByName(hosts.rows, allowMissingColumns=True)
-        .groupBy("host")
-        .agg(
-            F.collect_list("subtree").alias("recurring"),
-            F.collect_list(F.when(is_fixed, F.col("subtree"))).alias("fixed"),
-        )
+        .select("id", is_fixed.alias("is_fixed"))
     )
-    templates = settle(lists, size=F.sum(F.size("recurring") + 1))
-    for finished in (outlines, hosts, repeated):
+    for finished in (hosts, repeated):
         finished.discard()
-    return templates
+    return recurring
 
 
 def _outline(sources: pa.Array) -> pa.Array:
-    contents, subtrees = [], []
+    contents, undecided, chrome = [], [], []
     for page in map(Page, sources.to_pylist()):
         contents.append(xxhash.xxh3_64_intdigest(article_text(page).encode()) >> 1)
-        subtrees.append(list({element.digest for element in page.elements[1:]}))
+        digests = undecided_subtrees(page)
+        undecided.append(list(digests))
+        chrome.append(list({element.digest for element in page.elements[1:]} - digests))
     return as_structs(
-        content=pa.array(contents, pa.int64()), subtrees=pa.array(subtrees, pa.list_(pa.int64()))
+        content=pa.array(contents, pa.int64()),
+        undecided=pa.array(undecided, pa.list_(pa.int64())),
+        chrome=pa.array(chrome, pa.list_(pa.int64())),
     )
 
 

@@ -101,6 +101,33 @@ def test_subtrees_go_only_from_the_host_that_repeats_them(request, session):
     assert bag(extract_main_text(pages)) == expected
 
 
+@pytest.mark.parametrize("session", ["spark", "shuffling_spark"])
+def test_a_box_on_two_pages_goes_however_large_the_host(request, session):
+    def page(number, offer):
+        box = f"<div class=x1>Offer {offer} of the week</div>"
+        return f"<article><p>{prose(number, 30)}</p>{box}</article>"
+
+    rows = [(n, f"http://big.example/{n}", page(n, n // 2)) for n in range(301)]
+    rows.append((301, "http://other.example/", page(301, 0)))
+    texts = [prose(n, 30) for n in range(302)]
+    # Each of these two boxes occurs only once in its host.
+    texts[300] += "\nOffer 150 of the week"
+    texts[301] += "\nOffer 0 of the week"
+
+    found = extract_main_text(table(request.getfixturevalue(session), rows, _PAGES))
+    assert bag(found, "page_id", "text") == Counter(enumerate(texts))
+
+
+def test_a_box_in_one_pages_sidebar_goes_from_anothers_article(spark):
+    box = "<div class=x1>Offer of the week</div>"
+    rows = [
+        (0, "http://site.example/0", f"<article>{_STORY}{box}</article>"),
+        (1, "http://site.example/1", f"<article><p>Another story.</article><aside>{box}</aside>"),
+    ]
+    found = extract_main_text(table(spark, rows, _PAGES))
+    assert bag(found, "page_id", "text") == Counter(enumerate([_STORY_TEXT, "Another story."]))
+
+
 def test_no_pages_give_no_rows(spark):
     assert extract_main_text(table(spark, [], _PAGES)).collect() == []
 
