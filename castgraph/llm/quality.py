@@ -36,10 +36,14 @@ class QualityRules:
     """The limits. Words are runs of characters other than ASCII white space.
 
     A document fails on its own with fewer than ``min_words``, or with more than
-    ``max_repeat_percent`` of its words inside three-word windows that it repeats. A line is removed
-    when more than ``max_line_documents`` of a host's documents hold it, and these are more than
-    ``max_line_share`` of them all. A document is depleted when fewer than ``min_words_left``, or
-    less than ``min_share_left`` of its words, remain.
+    ``max_repeat_percent`` of its words inside three-word windows that it repeats. A line is
+    frequent when more than ``max_line_documents`` of a host's documents hold it, however large the
+    host. A document is depleted when fewer than ``min_words_left``, or less than ``min_share_left``
+    of its words, lie outside frequent lines.
+
+    Frequent lines are removed. But in a large host a line such as "Yes." recurs by chance, so those
+    held by at most ``max_line_share`` of the host stay in a document where all of them together
+    have at most ``max_chance_words``. That has no bearing on whether the document is kept.
     """
 
     min_words: int = 50
@@ -48,6 +52,7 @@ class QualityRules:
     max_line_share: float = 0.001
     min_words_left: int = 20
     min_share_left: float = 0.3
+    max_chance_words: int = 3
 
 
 def assess_quality(
@@ -99,11 +104,11 @@ def _verdicts(docs: DataFrame, rules: QualityRules, host: str) -> DataFrame:
     profiled = docs.select(_row_key(host), F.xxhash64(host).alias("host"), profile)
     profiles = settle(profiled.select("key", "host", "profile.*")).rows
 
-    words, removed = F.col("n_words"), F.coalesce("n_removed_words", F.lit(0))
+    words, frequent = F.col("n_words"), F.coalesce("n_frequent_words", F.lit(0))
     repetitive = 100 * F.col("n_repeat_words") > rules.max_repeat_percent * words
     failed = (words < rules.min_words) | repetitive
     needed = F.greatest(F.lit(rules.min_words_left), rules.min_share_left * words)
-    depleted = (removed > 0) & (words - removed < needed)
+    depleted = (frequent > 0) & (words - frequent < needed)
     return profiles.join(_removals(profiles, rules), "key", "left").select(
         "key",
         "key.doc_id",
@@ -111,12 +116,12 @@ def _verdicts(docs: DataFrame, rules: QualityRules, host: str) -> DataFrame:
         failed.alias("base_failed"),
         (~failed & ~depleted).alias("kept"),
         F.coalesce("removed_lines", F.array()).alias("removed_lines"),
-        removed.alias("n_removed_words"),
+        F.coalesce("n_removed_words", F.lit(0)).alias("n_removed_words"),
     )
 
 
 def _removals(profiles: DataFrame, rules: QualityRules) -> DataFrame:
-    """``removed_lines`` and ``n_removed_words`` for each ``key`` that loses a line."""
+    """``n_frequent_words``, ``removed_lines`` and ``n_removed_words`` per affected ``key``."""
     lines = (
         profiles.select("key", "host", F.posexplode("lines").alias("number", "line"))
         .where("line.n_words > 0")
@@ -124,27 +129,39 @@ def _removals(profiles: DataFrame, rules: QualityRules) -> DataFrame:
         .select("key", "host", "number", "line.n_words", "id")
     )
     frequent = _frequent_lines(profiles, lines, rules)
-    removed = JoinSide(lines.drop("host"), "id").join(frequent.rows, frequent.count)
-    distinct_lines = F.sort_array(F.collect_set(F.struct("number", "n_words"))).alias("lines")
-    words = F.aggregate("lines.n_words", F.lit(0).cast("long"), lambda total, more: total + more)
+    held = JoinSide(lines.drop("host"), "id").join(frequent.rows, frequent.count)
+    distinct_lines = F.sort_array(F.collect_set(F.struct("number", "n_words", "is_rare")))
+    found = F.col("lines")
+    by_chance = _words_in(F.filter(found, lambda line: line.is_rare)) <= rules.max_chance_words
+    removed = F.when(by_chance, F.filter(found, lambda line: ~line.is_rare)).otherwise(found)
     return (
-        removed.groupBy("key")
-        .agg(distinct_lines)
-        .select("key", F.col("lines.number").alias("removed_lines"), words.alias("n_removed_words"))
+        held.groupBy("key")
+        .agg(distinct_lines.alias("lines"))
+        .withColumn("removed", removed)
+        .select(
+            "key",
+            _words_in(found).alias("n_frequent_words"),
+            F.col("removed.number").alias("removed_lines"),
+            _words_in(F.col("removed")).alias("n_removed_words"),
+        )
     )
 
 
+def _words_in(lines: Column) -> Column:
+    return F.aggregate(lines, F.lit(0).cast("long"), lambda total, line: total + line.n_words)
+
+
 def _frequent_lines(profiles: DataFrame, lines: DataFrame, rules: QualityRules) -> Stage:
-    """The ``id`` of each line that is above both limits of its host."""
+    """The ``id`` of each frequent line, and whether it ``is_rare`` for the size of its host."""
     documents = F.count_distinct("key.content")
     hosts = settle(profiles.groupBy("host").agg(documents.alias("host_size")))
     counts = lines.groupBy("host", "id").agg(documents.alias("holders"))
     repeated = settle(counts.where(F.col("holders") > rules.max_line_documents))
+    is_rare = F.col("holders") <= rules.max_line_share * F.col("host_size")
     frequent = settle(
         JoinSide(repeated.rows, "host")
         .join(hosts.rows, hosts.count)
-        .where(F.col("holders") > rules.max_line_share * F.col("host_size"))
-        .select("id")
+        .select("id", is_rare.alias("is_rare"))
     )
     for finished in (hosts, repeated):
         finished.discard()

@@ -77,13 +77,19 @@ WITH texts AS (
         translate(line, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ123456789', 'abcdefghijklmnopqrstuvwxyz000000000'
         ), '[^\x20\x09-\x0D]+') AS normalised
     FROM split
-), judged AS (
-    SELECT *, count(DISTINCT content) OVER (PARTITION BY host, normalised)
-        > greatest(10, 0.001 * host_size) AS removed
+), counted AS (
+    SELECT *, count(DISTINCT content) OVER (PARTITION BY host, normalised) AS holders,
+        holders > 10 AS frequent, frequent AND holders <= 0.001 * host_size AS rare
     FROM lines WHERE len(normalised) > 0
+), judged AS (
+    SELECT *, frequent
+        AND (NOT rare OR sum(len(normalised)) FILTER (rare) OVER (PARTITION BY doc_id) > 3)
+        AS removed
+    FROM counted
 ), by_line AS (
     SELECT doc_id, count(*) - count(DISTINCT line) AS copies, count(*) FILTER (removed) AS gone,
-        sum(len(normalised)) FILTER (removed)::BIGINT AS words_gone
+        sum(len(normalised)) FILTER (removed)::BIGINT AS words_gone,
+        sum(len(normalised)) FILTER (frequent)::BIGINT AS words_shared
     FROM judged GROUP BY doc_id
 )
 SELECT doc_id, len(words) AS n_words,
@@ -92,7 +98,7 @@ SELECT doc_id, len(words) AS n_words,
     coalesce(copies, 0) AS n_dup_lines,
     coalesce(repeats.n, 0) AS n_repeat_words,
     n_words < 50 OR 100 * n_repeat_words > 50 * n_words AS base_failed,
-    NOT base_failed AND n_words - coalesce(words_gone, 0) >= greatest(20, 0.3 * n_words) AS kept,
+    NOT base_failed AND n_words - coalesce(words_shared, 0) >= greatest(20, 0.3 * n_words) AS kept,
     coalesce(words_gone, 0) AS n_removed_words,
     coalesce(gone, 0) AS n_removed_lines
 FROM texts LEFT JOIN repeats USING (doc_id) LEFT JOIN by_line USING (doc_id)

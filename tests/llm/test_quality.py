@@ -75,5 +75,22 @@ def test_a_line_below_the_share_of_its_host_stays(spark):
     assert bag(assess_quality(table(spark, rows, _SCHEMA), rules), "n_removed_words") == {(0,): 20}
 
 
+@pytest.mark.parametrize("session", ["spark", "shuffling_spark"])
+def test_unrelated_documents_of_a_host_change_no_verdict(request, session):
+    block = prose(-1, 80)
+    menu = "\n".join(prose(-n, 2) for n in range(2, 42))
+    texts = [f"{block}\n{prose(n, 20)}" for n in range(11)]
+    texts += [f"{menu}\n{prose(n, 20)}" for n in range(11, 22)]
+    texts += [f"{prose(n, 60)}\nFollow us for more" for n in range(22, 33)]
+    expected = [(False, 80)] * 22 + [(True, 4)] * 11
+
+    for unrelated in (0, 12_000):
+        corpus = texts + [prose(100 + n, 8) for n in range(unrelated)]
+        rows = [(n, text, "host") for n, text in enumerate(corpus)]
+        verdicts = assess_quality(table(request.getfixturevalue(session), rows, _SCHEMA))
+        found = bag(verdicts.where(f"doc_id < {len(texts)}"), "doc_id", "kept", "n_removed_words")
+        assert found == Counter((n, *verdict) for n, verdict in enumerate(expected))
+
+
 def test_no_documents_give_no_rows(spark):
     assert apply_quality_rules(table(spark, [], _SCHEMA)).count() == 0
