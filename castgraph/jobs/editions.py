@@ -12,7 +12,7 @@ from castgraph.jobs.maintenance import ListStore
 from castgraph.jobs.reports import publish_report
 from castgraph.operators.identity import catalogue_from_records
 from castgraph.sources.filesystem import create_file, full_name, matching_paths, open_file
-from castgraph.sources.store import BatchTable
+from castgraph.sources.store import BatchTable, current_folder
 from castgraph.workspace import transient_stages
 
 LATEST_REPORT = "actors.txt"
@@ -23,7 +23,10 @@ _MICROS_PER_DAY = 86_400_000_000
 
 @dataclass(frozen=True)
 class ReportEditions:
-    """The text files ``report-YYYY-MM.txt`` in one folder, and the latest again as ``actors.txt``.
+    """The reports ``report-YYYY-MM`` in one folder, and the latest again as one ``actors.txt``.
+
+    Each report is a stored result: its ``CURRENT`` names the folder whose part files, in order of
+    name, are the text. A run makes ``actors.txt`` once, from its last complete edition.
 
     An edition counts once its figures are stored, and is never written again. So a stopped run is
     simply started again, and a later run adds the months that have come since. Updates that turn up
@@ -47,18 +50,33 @@ class ReportEditions:
             store.load(records)
         months = sorted(month for (month,) in updates.select(_month()).distinct().collect())
         due = [month for month in months if _number(month) > published]
-        for month in due:
-            feed = updates.where(_month() <= month if month == due[0] else _month() == month)
-            figures.write(self._report(store.merge(feed), month), _number(month))
+        try:
+            for month in due:
+                feed = updates.where(_month() <= month if month == due[0] else _month() == month)
+                figures.write(self._report(store.merge(feed), month), _number(month))
+                published = _number(month)
+        finally:
+            # Also when nothing was due: the run before may have been stopped just ahead of this.
+            if published >= 0:
+                self._publish_latest(_numbered_month(published))
         return figures.read()
 
+    def _edition_path(self, month: date) -> str:
+        return f"{self.path}/report-{month:%Y-%m}"
+
+    def _publish_latest(self, month: date) -> None:
+        path = self._edition_path(month)
+        # An edition stored as a single text file was published together with its actors.txt.
+        if matching_paths(self.spark, f"{path}.txt") and not matching_paths(self.spark, path):
+            return
+        parts = matching_paths(self.spark, f"{current_folder(self.spark, path)}/part-*")
+        _concatenate(parts, f"{full_name(self.spark, self.path)}/{LATEST_REPORT}")
+
     def _report(self, records: DataFrame, month: date) -> DataFrame:
+        path = self._edition_path(month)
         with transient_stages(self.spark):
             people, appearances = catalogue_from_records(records)
-            report = publish_report(appearances, people, f"{self.path}/parts", self.origin_name)
-        parts = matching_paths(self.spark, f"{report.folder}/part-*")
-        for name in (f"report-{month:%Y-%m}.txt", LATEST_REPORT):
-            _concatenate(parts, f"{full_name(self.spark, self.path)}/{name}")
+            report = publish_report(appearances, people, path, self.origin_name)
         totals = report.figures.where("section = 'people'").selectExpr("cohort", "n AS linked")
         return (
             report.figures.where("section = 'distance'")
@@ -78,6 +96,11 @@ def _number(month: date) -> int:
     return 12 * month.year + month.month
 
 
+def _numbered_month(number: int) -> date:
+    year, month = divmod(number - 1, 12)
+    return date(year, month + 1, 1)
+
+
 def _concatenate(parts: list[str], name: str) -> None:
     with create_file(name) as whole:
         for part in parts:

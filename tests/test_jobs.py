@@ -4,6 +4,7 @@ import gzip
 import re
 from datetime import UTC, date, datetime, timedelta
 from pathlib import Path
+from unittest import mock
 
 import pytest
 
@@ -175,6 +176,14 @@ def test_a_feed_split_in_two_gives_the_same_records_in_either_order(spark, tmp_p
     assert changed == ["New\tNew"]
 
 
+def edition_parts(spark, path):
+    return sorted(Path(current_folder(spark, str(path))).glob("part-*"))
+
+
+def edition_text(spark, path):
+    return "".join(part.read_text(encoding="utf-8") for part in edition_parts(spark, path))
+
+
 def test_each_month_gets_an_edition_that_later_runs_leave_alone(spark, tmp_path):
     def update(number, kind, text, issued_day, *received):
         issued = datetime(2019, 1, issued_day, tzinfo=UTC)
@@ -194,10 +203,15 @@ def test_each_month_gets_an_edition_that_later_runs_leave_alone(spark, tmp_path)
             frame(spark, updates, SCHEMAS["record_updates"]),
         )
 
+    def january_files():
+        return {part: part.stat() for part in edition_parts(spark, tmp_path / "report-2019-01")}
+
     assert publish([]).collect() == []
     with pytest.raises(UnknownOriginError):
         publish(feed[:3])
-    january = (tmp_path / "report-2019-01.txt").stat()
+    latest = (tmp_path / "actors.txt").read_text(encoding="utf-8")
+    assert latest == edition_text(spark, tmp_path / "report-2019-02")
+    january = january_files()
     figures = publish(feed).collect()
     assert len(figures) == 3 * 2 * 6
     assert sorted(row for row in figures if row.n) == [
@@ -205,12 +219,33 @@ def test_each_month_gets_an_edition_that_later_runs_leave_alone(spark, tmp_path)
         for month, to_bo in ((1, 2), (2, 2), (3, 1))
         for cohort, distance, linked in ((1, to_bo, 1), (2, 1, 2))
     ]
-    assert (tmp_path / "report-2019-01.txt").stat() == january
+    assert january and january_files() == january
     latest = (tmp_path / "actors.txt").read_text(encoding="utf-8")
-    assert latest == (tmp_path / "report-2019-03.txt").read_text(encoding="utf-8")
+    assert latest == edition_text(spark, tmp_path / "report-2019-03")
     assert "At distance 1: 1 actors (100.00%) and 1 actresses (50.00%)" in latest
 
 
+def test_a_run_joins_only_its_last_edition_into_one_file(spark, tmp_path):
+    times = [datetime(2019, month, 1, tzinfo=UTC) for month in (11, 12)]
+    feed = [(n, 2, "put", f"Ann {n}\tA (2012)", time, time) for n, time in enumerate(times)]
+    records = [(2, 1, "Seed\tA (2012)")]
+
+    def publish():
+        ReportEditions(spark, str(tmp_path), "Seed").publish(
+            frame(spark, records, "cohort INT, record_no BIGINT, record_text STRING"),
+            frame(spark, feed, SCHEMAS["record_updates"]),
+        )
+
+    with mock.patch("castgraph.jobs.editions._concatenate") as concatenate:
+        publish()
+    assert concatenate.call_count == 1
+    # That run left no actors.txt, as if it had been stopped at the very end.
+    publish()
+    latest = (tmp_path / "actors.txt").read_text(encoding="utf-8")
+    assert latest == edition_text(spark, tmp_path / "report-2019-12")
+    assert latest != edition_text(spark, tmp_path / "report-2019-11")
+
+
 def test_downloads_become_lists_that_read_back_as_their_records(spark, tmp_path, output):
     folder = tmp_path / "downloads" / "cohort=1"
     folder.mkdir(parents=True)
