@@ -2,98 +2,99 @@
 
 Starting from the degree, everyone's value falls to the largest k that k of their neighbours reach,
 until nothing moves (Montresor, De Pellegrini and Miorandi, 2013). Nobody falls below the *floor*
-that their largest cast gives them, so those who are there need no more work. After the first pass,
-only the people whom a neighbour has fallen past are looked at, and only the changes are written.
+that their largest cast gives them, so those who are there need no more work. The bridges are
+shuffled once, and a pass moves only small numbers (see :mod:`castgraph.operators.districts`).
+Housemates are counted per level, never paired.
 """
 
-from pyspark.sql import DataFrame, Window
+import numpy as np
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from castgraph.operators.districts import Arrays, District, Districts, Zoning, channel, noted
 from castgraph.operators.frames import stack
 from castgraph.operators.graph import CastGraph
 from castgraph.operators.homes import Homes
-from castgraph.operators.joins import JoinSide, broadcast_if_small
-from castgraph.workspace import Stage, stage
+from castgraph.operators.packets import sums
 
 
 def core_numbers(graph: CastGraph) -> DataFrame:
     """Each linked person's ``degree`` and exact ``core`` number."""
     homes = Homes(graph)
-    floors = homes.graph.rows.groupBy("person_id").agg(
-        F.max("title_id").alias("home"), (F.max("cast_size") - 1).alias("floor")
-    )
-    people = stage(homes.degrees().join(floors, "person_id").withColumn("core", F.col("degree")))
-    bridges = JoinSide(homes.bridges().select(F.col("src").alias("person_id"), "dst"), "person_id")
-    state, stirred = people.rows, stage(people.rows.where("core > floor"))
-    changes = Stage(state.select("person_id", "home", "core").limit(0), count=0)
-    with bridges.pinned():
-        while stirred.count:
-            fallen = _lowered(stirred, state, people.count, bridges)
-            merged = stack(fallen, changes.rows.drop("before")).groupBy("person_id", "home")
-            spent = [stirred, changes]
-            changes = stage(
-                merged.agg(F.min("core").alias("core"), F.max("before").alias("before")),
-                fell=F.count("before"),
-            )
-            state = _with_changes(people.rows, changes)
-            stirred = stage(_stirred(state, changes, people.count, bridges))
-            for finished in spent:
-                finished.discard()
-    return state.select("person_id", "degree", F.col("core").cast("int"))
-
-
-def _with_changes(people: DataFrame, changes: Stage) -> DataFrame:
-    lower = changes.rows.select("person_id", F.col("core").alias("lower"))
-    changed = people.join(broadcast_if_small(lower, changes.count), "person_id", "left")
-    return changed.withColumn("core", F.coalesce("lower", "core")).drop("lower")
-
-
-def _lowered(stirred: Stage, state: DataFrame, size: int, bridges: JoinSide) -> DataFrame:
-    """Those who fall, from ``before`` to the largest ``core`` that as many neighbours reach."""
-    levels = broadcast_if_small(state.select("person_id", "core").toDF("dst", "level"), size)
-    outside = bridges.join(stirred.rows, stirred.count).join(levels, "dst")
-    person = ["person_id", "home", "floor", "core"]
-    neighbours = stack(outside, _housemates(stirred, state, size)).where("level > floor")
-    histogram = (
-        stack(neighbours, stirred.rows.withColumn("level", F.col("floor")))
-        .groupBy(*person, F.least("level", "core").alias("level"))
-        .agg(F.count("dst").alias("outside"), F.max("housemates").alias("housemates"))
-        .fillna(0)
-    )
-    downwards = Window.partitionBy("person_id").orderBy(F.desc("level"))
-    reaching = F.sum("outside").over(downwards) + F.max("housemates").over(downwards)
-    return (
-        histogram.withColumn("supported", F.greatest("floor", F.least("level", reaching)))
-        .groupBy("person_id", "home", F.col("core").alias("before"))
-        .agg(F.max("supported").alias("core"))
-        .where("core < before")
+    sizes = homes.residents(homes.rows.groupBy("home").count())
+    people = stack(homes.graph.rows, sizes).groupBy("person_id").agg(
+        F.max("home").alias("group"),
+        (F.max("cast_size") - 1).alias("floor"),
+        (F.max("count") - 1).alias("housemates"),
+        (F.sum("cast_size") - F.max("count") + 1).alias("load"),
     )
+    zoning = Zoning(people, value_bytes=4)
+    with Districts(zoning, _wires(homes, zoning), sums) as districts:
+        step, fell = districts.step(lambda district: _announce(district, _degrees(district))), 1
+        while fell:
+            inputs = districts.heard(step), noted(step, "core")
+            previous, step = step, districts.step(_lower, *inputs, fell=F.expr("sum(figures[0])"))
+            previous.discard()
+            fell = step.metrics["fell"]
+        return districts.rows(
+            lambda district: {"degree": _degrees(district), "core": district.core},
+            "degree BIGINT, core INT",
+            noted(step, "core"),
+        )
 
 
-def _housemates(stirred: Stage, state: DataFrame, size: int) -> DataFrame:
-    """Per person and ``level`` that they might hold, how many ``housemates`` reach that level."""
-    homes = broadcast_if_small(stirred.rows.select("home"), stirred.count)
-    counts = state.join(homes, "home", "semi").groupBy("home", "core").count()
-    home = Window.partitionBy("home")
-    reaching = F.sum("count").over(home.orderBy(F.desc("core")))
-    levels = counts.select(
-        "home",
-        F.col("core").alias("level"),
-        (reaching - 1).alias("housemates"),
-        (F.sum("count").over(home) - reaching).alias("below"),
-    )
-    return JoinSide(stirred.rows, "home").join(levels, size).where("degree - below > floor")
-
-
-def _stirred(state: DataFrame, changes: Stage, size: int, bridges: JoinSide) -> DataFrame:
-    """The people above their floor whose value lies within the falls of their neighbours."""
-    fallen = changes.rows.where(F.col("before").isNotNull())
-    span = [F.min("core").alias("low"), F.max("before").alias("high")]
-    bridged = bridges.join(fallen, changes.metrics["fell"]).groupBy(F.col("dst").alias("person_id"))
-    passed = [
-        state.where("core > floor")
-        .join(broadcast_if_small(falls.agg(*span), size), key)
-        .where("low < core AND core <= high")
-        for key, falls in (("person_id", bridged), ("home", fallen.groupBy("home")))
-    ]
-    return stack(*passed).select(*state.columns).distinct()
+def _wires(homes: Homes, zoning: Zoning) -> DataFrame:
+    """Everyone tells their value to their bridges.
+
+    A home that is split over districts also has a channel for each ``rise`` above its floor, which
+    counts the people who reach that level.
+    """
+    bridges = homes.bridges().selectExpr("src AS person_id", "src_home AS group", "dst")
+    people = zoning.people.rows.select("person_id", "group")
+    telling = people.select("*", *channel(people, "person_id", 0), F.lit(True).alias("sends"))
+    hearing = bridges.select("*", *channel(bridges, "dst", 0), F.lit(True).alias("receives"))
+    wires = [stack(telling, hearing.drop("dst")).withColumn("rise", F.lit(0))]
+    if zoning.split.count:
+        apart = bridges.join(F.broadcast(zoning.split.rows), "group", "semi")
+        counts = apart.groupBy("person_id", "group").count()
+        rises = counts.selectExpr("person_id", "group", "explode(sequence(1, int(count))) AS rise")
+        ends = ["bigint(rise) AS kind", "group AS key", "true AS sends", "true AS receives"]
+        wires.append(rises.selectExpr("*", *ends))
+    return stack(*wires)
+
+
+def _degrees(district: District) -> np.ndarray:
+    bridged = district.receives.person[district.receives.rise == 0]
+    return district.housemates + np.bincount(bridged, minlength=district.size)
+
+
+def _announce(district: District, core: np.ndarray) -> Arrays:
+    person, rise = district.sends.person, district.sends.rise
+    sent = np.where(rise == 0, core[person], core[person] >= district.floor[person] + rise)
+    return {"core": core.astype(np.int32), "sent": sent.astype(np.int32)[:, None]}
+
+
+def _lower(district: District) -> Arrays:
+    """Try for each person every level from their value down to just above their floor."""
+    core, floor, wires = district.core, district.floor, district.receives
+    room = core - floor
+    starts, owner = np.cumsum(room) - room, np.repeat(np.arange(district.size), room)
+    levels = (core + starts)[owner] - np.arange(len(owner))
+
+    unsettled = np.repeat(room > 0, wires.counts)
+    person, rise = wires.person[unsettled], wires.rise[unsettled]
+    heard = district.heard[unsettled, 0].astype(np.int64)
+    below = np.maximum(core[person] - heard, 0)
+    places = (starts[person] + below)[(rise == 0) & (below < room[person])]
+    running = np.cumsum(np.bincount(places + 1, minlength=len(owner) + 1))
+    outside = running[1:] - running[starts[owner]]
+
+    _, home, sizes = np.unique(district.group, return_inverse=True, return_counts=True)
+    lower = np.searchsorted(np.sort(home << 32 | core), home[owner] << 32 | levels)
+    at_home = np.cumsum(sizes)[home[owner]] - lower
+    counted = (0 < rise) & (rise <= room[person])
+    at_home[(starts + room)[person[counted]] - rise[counted]] = heard[counted]
+
+    held = owner[outside + at_home - 1 >= levels]
+    lowered = floor + np.bincount(held, minlength=district.size)
+    return _announce(district, lowered) | {"figures": np.array([np.sum(lowered < core)], float)}
