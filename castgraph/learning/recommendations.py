@@ -16,6 +16,7 @@ from castgraph.operators.communities import merge_homes
 from castgraph.operators.frames import number_rows, stack, top_per_group
 from castgraph.operators.graph import CastGraph, is_usable
 from castgraph.operators.homes import Homes
+from castgraph.operators.joins import shuffle_partitions
 from castgraph.operators.shortlists import first_allowed, first_strangers
 from castgraph.workspace import stage
 
@@ -125,6 +126,8 @@ def _recommend(readers: DataFrame, people: DataFrame, shortlist: _Shortlist, k:
     if short.count:
         everyone = stage(people.withColumn("troupe", F.lit(_EVERYONE))).rows
         offers = stack(offers, shortlist(short.rows, everyone))
+    # One shuffle by reader serves both the merging and the ranking.
+    offers = offers.repartition(shuffle_partitions(readers.sparkSession), reader)
     scored = offers.groupBy(reader, "candidate_id").agg(F.max("score").alias("score"))
     best = top_per_group(scored, [reader], [F.desc("score"), "candidate_id"], k)
     return best.select(reader, "rank", "candidate_id", "score")

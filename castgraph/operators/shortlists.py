@@ -7,10 +7,14 @@ from pyspark.sql import functions as F
 
 from castgraph.operators.frames import number_rows, stack, top_per_group
 from castgraph.operators.homes import Homes
-from castgraph.operators.joins import shuffle_partitions
+from castgraph.operators.joins import broadcast_if_small, fits_broadcast, shuffle_partitions
 from castgraph.workspace import stage
 
 _GROWTH = 4
+# The head of a ranking has so many entries for each one that is wanted.
+_HEAD_DEPTH = 8
+# The most barred candidates that a reader's row holds.
+MOST_LISTED = 900
 
 
 def first_allowed(
@@ -52,6 +56,59 @@ def first_allowed(
         waiting, start, stop = short.rows, stop, stop * _GROWTH
 
 
+def first_unbarred(
+    readers: DataFrame,
+    rankings: DataFrame,
+    reader: str,
+    ranking: Sequence[str],
+    barred: DataFrame,
+    k: int,
+    suits: Callable[[Column], Column] = lambda entry: F.lit(True),
+) -> DataFrame:
+    """:func:`first_allowed` for the entries that ``suits`` accepts and that are not ``barred``.
+
+    ``barred`` pairs a ``candidate_id`` with the ``reader``, and maybe with the ranking. A reader
+    meets the head of their ranking as one array, so the entries they pass over are never shuffled.
+    Only those whom the head leaves short, or who bar too many for one row, read entry by entry.
+    """
+    owner, depth = barred.drop("candidate_id").columns, _HEAD_DEPTH * k
+    entry = F.struct("position", *rankings.drop("position", *ranking).columns)
+    leading = rankings.where(F.col("position") <= depth)
+    heads = stage(
+        leading.groupBy(*ranking).agg(F.sort_array(F.collect_list(entry)).alias("_head")),
+        entries=F.sum(F.size("_head")),
+    )
+    in_the_way = barred
+    if fits_broadcast(readers.sparkSession, heads.metrics["entries"] or 0):
+        in_the_way = barred.join(F.broadcast(leading), "candidate_id", "semi")
+    listed = top_per_group(in_the_way, owner, ["candidate_id"], MOST_LISTED + 1)
+    lists = listed.groupBy(*owner).agg(F.collect_list("candidate_id").alias("_barred"))
+
+    def is_allowed(offer: Column) -> Column:
+        return suits(offer) & ~F.array_contains("_barred", offer.candidate_id).eqNullSafe(True)
+
+    short = (F.size("_found") < k) & (F.size("_head") == depth)
+    unsettled = short | (F.size("_barred") > MOST_LISTED).eqNullSafe(True)
+    read = stage(
+        readers.join(lists, owner, "left")
+        .join(broadcast_if_small(heads.rows, heads.count * depth), list(ranking))
+        .withColumn("_found", F.slice(F.filter("_head", is_allowed), 1, k))
+        .select(*readers.columns, "_found", unsettled.alias("_unsettled")),
+        unsettled=F.count_if("_unsettled"),
+    )
+    found = read.rows.where("NOT _unsettled").select(*readers.columns, F.inline("_found"))
+    if not read.metrics["unsettled"]:
+        return found
+    rest = read.rows.where("_unsettled").select(*readers.columns)
+    owners = broadcast_if_small(rest.select(*owner), read.metrics["unsettled"])
+    theirs = stage(barred.join(owners, owner, "semi")).rows
+
+    def allowed(offers: DataFrame) -> DataFrame:
+        return offers.where(suits(entry)).join(theirs, theirs.columns, "anti")
+
+    return stack(found, first_allowed(rest, rankings, reader, ranking, allowed, k))
+
+
 def first_strangers(
     homes: Homes,
     readers: DataFrame,
@@ -74,13 +131,15 @@ def first_strangers(
     ranking = [group, "for_largest"]
     listed_in = F.when(in_largest, F.lit([False])).otherwise(F.lit([False, True]))
     entries = members.join(largest, group).withColumn("for_largest", F.explode(listed_in))
-    rankings = stage(number_rows(entries.drop("home", "largest"), order, "position", ranking))
+    rankings = stage(number_rows(entries.drop("largest"), order, "position", ranking))
     placed = readers.join(homes.rows, "person_id").join(largest, group)
-    return first_allowed(
-        stage(placed.select("person_id", group, in_largest.alias("for_largest"))).rows,
+    own = in_largest.alias("for_largest"), F.col("home").alias("own_home")
+    return first_unbarred(
+        placed.select("person_id", group, *own),
         rankings.rows,
         reader="person_id",
         ranking=ranking,
-        allowed=lambda pairs: homes.strangers(pairs, "person_id", "candidate_id"),
+        barred=homes.bridges().select("src", "dst").toDF("person_id", "candidate_id"),
         k=k,
-    )
+        suits=lambda entry: entry.home != F.col("own_home"),
+    ).drop("home", "own_home")
