@@ -1,21 +1,27 @@
 """Who matters in the network: counts of shortest chains, betweenness and PageRank."""
 
+from functools import partial
+
+import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from castgraph.defaults import MAX_HOPS
-from castgraph.operators.frames import stack
+from castgraph.operators.circles import circle_sums, wire_circles
+from castgraph.operators.districts import Arrays, District, noted
+from castgraph.operators.frames import number_rows, stack
 from castgraph.operators.graph import CastGraph
 from castgraph.operators.links import Links
 from castgraph.operators.traversal import single_seed
 from castgraph.workspace import Stage, stage
 
 _SEARCH_KEY = ["person_id", "source_id"]
+_SOURCES_PER_BATCH = 32
 
 
 def shortest_chain_counts(graph: CastGraph, origin: int, max_hops: int = MAX_HOPS) -> DataFrame:
     """For everyone 1 to ``max_hops`` away, their ``predecessors`` and shortest ``chains``."""
-    levels = _count_chains(Links(graph), single_seed(graph.spark, origin), max_hops, "bigint")
+    levels = _count_chains(Links(graph), single_seed(graph.spark, origin), max_hops)
     counted = stack(*(at.rows.withColumn("distance", F.lit(hop)) for hop, at in enumerate(levels)))
     return counted.where("distance > 0").select("person_id", "distance", "predecessors", "chains")
 
@@ -24,29 +30,63 @@ def betweenness(graph: CastGraph, sources: DataFrame, max_hops: int = MAX_HOPS)
     """Each linked person's share of the shortest chains from the sources (Brandes, 2001).
 
     Chains are counted outwards level by level, and then each level hands its load back inwards.
+    A batch of sources is searched together, each in one column of the values.
     """
     links = Links(graph)
-    loads = [links.homes.rows.select("person_id", F.lit(0.0).alias("load"))]
-    with links.pinned():
-        levels = _count_chains(links, sources, max_hops, "double")
-        outer = Stage(levels[-1].rows.withColumn("load", F.lit(0.0)), levels[-1].count)
-        for level in reversed(levels[1:-1]):
-            per_chain = ((F.col("load") + 1) / F.col("chains")).alias("per_chain")
-            shares = outer.rows.select(*_SEARCH_KEY, per_chain)
-            handed = links.neighbour_sums(shares, outer.count, ["source_id"], levels[0].count)
-            load = F.col("chains") * F.coalesce("per_chain", F.lit(0.0))
-            outer = stage(level.rows.join(handed, _SEARCH_KEY, "left").withColumn("load", load))
-            loads.append(outer.rows)
-    return stack(*loads).groupBy("person_id").agg(F.sum("load").alias("betweenness"))
-
-
-def _count_chains(links: Links, sources: DataFrame, max_hops: int, number: str) -> list[Stage]:
-    """The levels of a search from each source, with the shortest chains counted as ``number``."""
+    numbered = stage(number_rows(sources.select("person_id").distinct(), ["person_id"], "source"))
+    width = max(min(numbered.count, _SOURCES_PER_BATCH), 1)
+    with wire_circles(links, numbered.rows, width) as districts:
+        loads = []
+        for first in range(1, numbered.count + 1, width):
+            levels = [districts.step(partial(_start_chains, sources=first + np.arange(width)))]
+            while len(levels) <= max_hops and levels[-1].metrics.get("reached", 1):
+                inputs = districts.heard(levels[-1]), noted(levels[-1], "seen")
+                reached = F.expr("sum(figures[0])")
+                levels.append(districts.step(_extend_chains, *inputs, reached=reached))
+            handed = []
+            for level in reversed(levels[1:]):
+                outer = districts.step(_hand_inwards, noted(level, "chains"), *handed, *loads)
+                handed, loads = [districts.heard(outer)], [noted(outer, "loads")]
+                level.discard()
+        return districts.rows(
+            lambda district: {"betweenness": _loads(district)}, "betweenness DOUBLE", *loads
+        )
+
+
+def _start_chains(district: District, sources: np.ndarray) -> Arrays:
+    seen = district.source[:, None] == sources
+    return {"seen": seen, "sent": seen[district.sends.person].astype(float)}
+
+
+def _extend_chains(district: District) -> Arrays:
+    # Whoever has sent a value is not on this level, so own values need not be taken off.
+    chains = np.where(district.seen, 0, circle_sums(district, own=0))
+    return {
+        "chains": chains,
+        "seen": district.seen | (chains > 0),
+        "sent": chains[district.sends.person],
+        "figures": np.array([np.count_nonzero(chains)], float),
+    }
+
+
+def _hand_inwards(district: District) -> Arrays:
+    chains = district.chains
+    load = chains * (circle_sums(district, own=0) if len(district.heard) else 0)
+    per_chain = np.divide(load + 1, chains, out=np.zeros_like(chains), where=chains > 0)
+    return {"loads": _loads(district) + load.sum(axis=1), "sent": per_chain[district.sends.person]}
+
+
+def _loads(district: District) -> np.ndarray:
+    return getattr(district, "loads", np.zeros(district.size))
+
+
+def _count_chains(links: Links, sources: DataFrame, max_hops: int) -> list[Stage]:
+    """The levels of a search from each source, with the shortest chains counted."""
     start = sources.select(
         "person_id",
         F.col("person_id").alias("source_id"),
         F.lit(0).cast("bigint").alias("predecessors"),
-        F.lit(1).cast(number).alias("chains"),
+        F.lit(1).cast("bigint").alias("chains"),
     )
     levels = [stage(start.distinct())]
     with links.pinned():
