@@ -17,6 +17,8 @@ from castgraph.workspace import Stage, stage
 
 _SEARCH_KEY = ["person_id", "source_id"]
 _SOURCES_PER_BATCH = 32
+# Guesses keep so many binary digits beyond those that the tolerance needs, and compress well.
+_SPARE_DIGITS = 26
 
 
 def shortest_chain_counts(graph: CastGraph, origin: int, max_hops: int = MAX_HOPS) -> DataFrame:
@@ -108,36 +110,44 @@ def pagerank(graph: CastGraph, damping: float = 0.85, tolerance: float = 0.01) -
     links = Links(graph)
     degrees = stage(links.degrees(), total=F.sum("degree"))
     teleport = (1 - damping) / max(degrees.count, 1)
-    guess, earlier, score, degree = map(F.col, ("guess", "earlier", "score", "degree"))
-    error = _relative_error_bound(F.abs(score - earlier), teleport, damping)
+    grain = teleport * tolerance / 2**_SPARE_DIGITS
+    start = 1 / (degrees.metrics["total"] or 1)
 
-    by_degree = degree / (degrees.metrics["total"] or 1)
-    start = degrees.rows.withColumns({"guess": by_degree, "earlier": by_degree})
-    state = Stage(start, degrees.count)
+    def offer(district: District, shares: np.ndarray | float) -> Arrays:
+        unit = np.exp2(np.floor(np.log2(grain / district.degree)))
+        rounded = np.rint(shares / unit) * unit
+        return {"shares": rounded, "sent": rounded[district.sends.person, None]}
+
+    def scores(district: District) -> np.ndarray:
+        return teleport + damping * circle_sums(district, district.shares[:, None])[:, 0]
+
+    def advance(district: District, weight: float) -> Arrays:
+        score, degree, earlier = scores(district), district.degree, district.earlier
+        residual = np.abs(score - district.shares * degree)
+        worst = np.max([residual, residual / degree, degree / np.maximum(score, teleport)], axis=1)
+        return offer(district, earlier + weight * (score / degree - earlier)) | {"figures": worst}
+
+    error = _relative_error_bound(teleport, damping)
     weight, next_weight = 1.0, 2 / (2 - damping**2)
-    with links.pinned():
+    with wire_circles(links, degrees.rows, columns=1) as districts:
+        earlier = guess = districts.step(partial(offer, shares=start))
         while True:
-            shares = state.rows.select("person_id", (guess / degree).alias("inflow"))
-            stepped = (
-                links.neighbour_sums(shares, state.count)
-                .join(state.rows, "person_id")
-                .withColumn("score", teleport + damping * F.col("inflow"))
-                .withColumns({"guess": earlier + weight * (score - earlier), "earlier": guess})
-            )
-            previous, state = state, stage(stepped.drop("inflow"), error=error)
-            previous.discard()
-            if (state.metrics["error"] or 0) <= tolerance / (1 + tolerance):
-                return state.rows.select("person_id", "score")
+            inputs = districts.heard(guess), noted(guess, "shares")
+            before = noted(earlier, "shares", "earlier")
+            stepped = districts.step(partial(advance, weight=weight), *inputs, before, error=error)
+            if (stepped.metrics["error"] or 0) <= tolerance / (1 + tolerance):
+                return districts.rows(lambda at: {"score": scores(at)}, "score DOUBLE", *inputs)
+            if earlier is not guess:
+                earlier.discard()
+            earlier, guess = guess, stepped
             weight, next_weight = next_weight, 1 / (1 - damping**2 * next_weight / 4)
 
 
-def _relative_error_bound(residual: Column, teleport: float, damping: float) -> Column:
+def _relative_error_bound(teleport: float, damping: float) -> Column:
     """The better of two bounds on every score's relative error, as an aggregate.
 
     A residual below some fraction of the teleport share gives an error below that fraction of the
     score. A residual below some multiple of the degree grows by at most 1 / (1 - damping).
     """
-    degree = F.col("degree")
-    degree_per_score = F.max(degree / F.greatest("score", F.lit(teleport)))
-    by_degree = F.max(residual / degree) * degree_per_score / (1 - damping)
-    return F.least(F.max(residual) / teleport, by_degree)
+    residual, per_degree, degree_per_score = (F.max(F.col("figures")[n]) for n in range(3))
+    return F.least(residual / teleport, per_degree * degree_per_score / (1 - damping))
