@@ -9,13 +9,20 @@ from pyspark.sql import functions as F
 
 from castgraph.operators.frames import grid, number_rows, stack
 from castgraph.operators.graph import CastGraph
-from castgraph.operators.joins import JoinSide, broadcast_if_small, join_in_blocks
+from castgraph.operators.joins import (
+    JoinSide,
+    broadcast_if_small,
+    join_in_blocks,
+    shuffle_partitions,
+)
 from castgraph.workspace import Stage, stage
 
 _MARKED_NAME = r"(?s)\A(.*)\(([IVXLC]+)\)\z"
 _PAIR = ["one", "other"]
 # Casts are searched this many members deep at first, and this many times deeper in each pass.
 _DEPTH_STEP = 32
+# Two entries whose casts hold at most so many people in all are compared as whole lists.
+_LISTED_COST = 4096
 
 
 def score_merge_rules(graph: CastGraph, people: DataFrame, most_common: int = 5) -> DataFrame:
@@ -26,17 +33,13 @@ def score_merge_rules(graph: CastGraph, people: DataFrame, most_common: int = 5)
     """
     seats = _entry_seats(graph, people)
     pairs = stage(_known_pairs(seats, people))
-    by_entry = JoinSide(seats.selectExpr("entry AS one", "title_id"), "one")
-    together = (
-        by_entry.join(pairs.rows, pairs.count)
-        .join(seats.selectExpr("entry AS other", "title_id"), ["other", "title_id"], "semi")
-        .select(*_PAIR, F.lit(True).alias("together"))
-    )
-    counts = _common_collaborators(graph, seats, pairs, most_common)
+    light = F.col("cost") <= _LISTED_COST
+    compared = [_compare_lists(graph, seats, pairs.rows.where(light), pairs.count)]
+    heavy = stage(pairs.rows.where(~light).drop("cost"))
+    if heavy.count:
+        compared.append(_compare_by_search(graph, seats, heavy, most_common))
     cases = (
-        stack(counts, together)
-        .groupBy(*_PAIR)
-        .agg(F.max("common").alias("common"), (F.count("together") > 0).alias("together"))
+        stack(*compared)
         .groupBy(F.expr("one.person_id = other.person_id AS same"), "common", "together")
         .count()
     )
@@ -66,7 +69,10 @@ def _entry_seats(graph: CastGraph, people: DataFrame) -> DataFrame:
 
 
 def _known_pairs(seats: DataFrame, people: DataFrame) -> DataFrame:
-    """The pairs to score: ``one`` has the smaller casts, and ``other`` has so many ``titles``."""
+    """The pairs to score: ``one`` has the smaller casts, and ``other`` has so many ``titles``.
+
+    The ``cost`` is the size of all casts of both.
+    """
     figures = F.sum("cast_size").alias("cost"), F.count("*").alias("titles")
     sizes = seats.groupBy("entry").agg(*figures)
     entries = stage(sizes.select("entry.person_id", F.struct("cost", "entry", "titles").alias("a")))
@@ -78,7 +84,46 @@ def _known_pairs(seats: DataFrame, people: DataFrame) -> DataFrame:
     namesakes = join_in_blocks(marked, others, ["stem"], "b", "count").where("mark != other_mark")
     halves = entries.rows.join(entries.rows.withColumnRenamed("a", "b"), "person_id")
     ordered = stack(halves, namesakes).where("a < b")
-    return ordered.selectExpr("a.entry AS one", "b.entry AS other", "b.titles AS titles")
+    return ordered.selectExpr(
+        "a.entry AS one", "b.entry AS other", "b.titles AS titles", "a.cost + b.cost AS cost"
+    )
+
+
+def _compare_lists(graph: CastGraph, seats: DataFrame, pairs: DataFrame, size: int) -> DataFrame:
+    """Per pair, its ``common`` collaborators and whether it is ``together`` in a title."""
+    small = graph.rows.where(F.col("cast_size") <= _LISTED_COST)
+    casts = small.groupBy("title_id").agg(F.collect_list("person_id").alias("members"))
+    ends = pairs.select(*_PAIR, F.posexplode(F.array(*_PAIR)).alias("end", "entry"))
+    met = seats.join(broadcast_if_small(ends, 4 * size), "entry").join(casts, "title_id")
+    titles, members = (
+        [F.collect_list(F.when(F.col("end") == end, F.col(name))) for end in (0, 1)]
+        for name in ("title_id", "members")
+    )
+    shared = F.array_intersect(*map(F.flatten, members))
+    themselves = F.array("one.person_id", "other.person_id")
+    # Dealt out first, so that no task has to sort all the casts that it hands out.
+    dealt = met.repartition(shuffle_partitions(graph.spark), *_PAIR)
+    return dealt.groupBy(*_PAIR).agg(
+        F.size(F.array_except(shared, themselves)).alias("common"),
+        F.arrays_overlap(*titles).alias("together"),
+    )
+
+
+def _compare_by_search(graph: CastGraph, seats: DataFrame, pairs: Stage, enough: int) -> DataFrame:
+    """The same for casts and careers of any size. Counting may stop at ``enough``."""
+    involved = pairs.rows.select(F.explode(F.array(*_PAIR)).alias("entry"))
+    seats = stage(seats.join(broadcast_if_small(involved, 2 * pairs.count), "entry", "semi")).rows
+    by_entry = JoinSide(seats.selectExpr("entry AS one", "title_id"), "one")
+    together = (
+        by_entry.join(pairs.rows, pairs.count)
+        .join(seats.selectExpr("entry AS other", "title_id"), ["other", "title_id"], "semi")
+        .select(*_PAIR, F.lit(True).alias("together"))
+    )
+    return (
+        stack(_common_collaborators(graph, seats, pairs, enough), together)
+        .groupBy(*_PAIR)
+        .agg(F.max("common").alias("common"), (F.count("together") > 0).alias("together"))
+    )
 
 
 def _common_collaborators(
