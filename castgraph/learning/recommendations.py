@@ -17,7 +17,7 @@ from castgraph.operators.frames import number_rows, stack, top_per_group
 from castgraph.operators.graph import CastGraph, is_usable
 from castgraph.operators.homes import Homes
 from castgraph.operators.joins import shuffle_partitions
-from castgraph.operators.shortlists import first_allowed, first_strangers
+from castgraph.operators.shortlists import first_strangers, first_unbarred
 from castgraph.workspace import stage
 
 # The default of ``troupe_passes``. Two merging passes give troupes of a few dozen people, and each
@@ -69,12 +69,12 @@ def recommend_cast(
             .agg((F.count("*") / F.max("cast_size")).alias("affinity"))
         )
         ranked = number_rows(_shares(members), _most_active_first(), "position", by=["troupe"])
-        return first_allowed(
+        return first_unbarred(
             tastes.rows,
             stage(ranked).rows,
             reader="title_id",
             ranking=["troupe"],
-            allowed=lambda offers: offers.join(seats, seats.columns, "anti"),
+            barred=seats,
             k=k,
         ).withColumn("score", F.col("affinity") * F.col("share"))
 
