@@ -69,11 +69,15 @@ class Homes:
         return per_person.agg(F.sum("degree").alias("degree"))
 
     def strangers(self, pairs: DataFrame, one: str, other: str) -> DataFrame:
-        """The rows of ``pairs`` in which two linked people differ and share no title."""
+        """The rows of ``pairs`` in which two linked people differ and share no title.
+
+        Rows that bring both homes along, as ``<one>_home`` and ``<other>_home``, are shuffled once.
+        """
         placed = pairs
         for person in (one, other):
-            homes = self.rows.toDF(person, f"{person}_home")
-            placed = placed.join(broadcast_if_small(homes, self.count), person)
+            if f"{person}_home" not in pairs.columns:
+                homes = self.rows.toDF(person, f"{person}_home")
+                placed = placed.join(broadcast_if_small(homes, self.count), person)
         apart = placed.where(F.col(f"{one}_home") != F.col(f"{other}_home"))
         bridged = self.bridges().select(F.col("src").alias(one), F.col("dst").alias(other))
         return apart.join(bridged, [one, other], "anti").select(*pairs.columns)

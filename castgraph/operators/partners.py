@@ -1,11 +1,11 @@
 """People who keep working together, and people who have not yet but might."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from castgraph.operators.frames import both_ways, stack, top_per_group
 from castgraph.operators.graph import CastGraph
-from castgraph.operators.joins import BLOCK_SIZE, JoinSide, join_in_blocks
+from castgraph.operators.joins import BLOCK_SIZE, JoinSide, broadcast_if_small, join_in_blocks
 from castgraph.operators.links import Links
 from castgraph.operators.repeats import Repeats
 from castgraph.operators.shortlists import first_strangers
@@ -138,8 +138,12 @@ def suggest_collaborators(graph: CastGraph, k: int = 5, hub_size: int = BLOCK_SI
     links = Links(graph)
     regular = both_ways(links.repeats).select("src", "dst").toDF("partner", "person_id")
     sizes = stage(regular.groupBy("partner").agg(F.count("*").alias("circle"))).rows
-    circles = regular.join(sizes, "partner")
-    members = circles.withColumnRenamed("person_id", "candidate_id")
+    homes = broadcast_if_small(links.homes.rows, links.homes.count)
+    housed = regular.join(homes, "person_id").withColumnRenamed("home", "person_id_home")
+    circles = stage(housed.join(sizes, "partner")).rows
+    members = circles.withColumnsRenamed(
+        {"person_id": "candidate_id", "person_id_home": "candidate_id_home"}
+    )
     is_hub = F.col("circle") > hub_size
     hubs = stage(
         circles.where(is_hub)
@@ -147,13 +151,14 @@ def suggest_collaborators(graph: CastGraph, k: int = 5, hub_size: int = BLOCK_SI
         .agg(F.max_by("partner", F.struct("circle", "partner")).alias("partner"))
     )
 
-    visitors = circles.join(hubs.rows, ["person_id", "partner"], "anti")
-    counted = (
-        join_in_blocks(visitors, members, ["partner"], "candidate_id", "circle")
+    at_hubs = broadcast_if_small(hubs.rows, hubs.count)
+    visitors = circles.join(at_hubs, ["person_id", "partner"], "anti")
+    met = join_in_blocks(visitors, members, ["partner"], "candidate_id", "circle")
+    candidates = (
+        links.homes.strangers(met, "person_id", "candidate_id")
         .groupBy("person_id", "candidate_id")
         .agg(F.count("*").alias("common_partners"))
     )
-    candidates = links.homes.strangers(counted, "person_id", "candidate_id")
     if hubs.count:
         candidates = _add_hub_circles(candidates, hubs.rows, members.where(is_hub), links, k)
     best = top_per_group(candidates, ["person_id"], [F.desc("common_partners"), "candidate_id"], k)
@@ -164,8 +169,12 @@ def _add_hub_circles(
     candidates: DataFrame, hubs: DataFrame, members: DataFrame, links: Links, k: int
 ) -> DataFrame:
     through_hub = F.col("circle").isNotNull().cast("int")
+    best_first = Window.partitionBy("person_id").orderBy(F.desc("common_partners"), "candidate_id")
     raised = (
-        candidates.join(hubs, "person_id", "left")
+        candidates.withColumn("rank", F.row_number().over(best_first))
+        .join(hubs, "person_id", "left")
+        # Without a hub no count can rise, so the first k are final.
+        .where((F.col("rank") <= k) | F.col("partner").isNotNull())
         .join(members, ["partner", "candidate_id"], "left")
         .withColumn("common_partners", F.col("common_partners") + through_hub)
     )
