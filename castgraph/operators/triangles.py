@@ -1,12 +1,12 @@
 """Triangles: how often two collaborators of one person have also worked together."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from castgraph.operators.frames import stack
 from castgraph.operators.graph import CastGraph
 from castgraph.operators.homes import Homes
-from castgraph.operators.joins import broadcast_if_small, shuffle_partitions
+from castgraph.operators.joins import shuffle_partitions
 from castgraph.workspace import stage
 
 
@@ -17,29 +17,41 @@ def closing_corners(edges: DataFrame) -> DataFrame:
     by the square root of the number of edges, so a hub's circle is never collected (Schank and
     Wagner, 2005).
     """
-    degrees = stage(edges.groupBy("src").count())
-    ranked = edges.select("src", "dst")
-    for end in ("src", "dst"):
-        renamed = degrees.rows.toDF(end, f"{end}_degree")
-        ranked = ranked.join(broadcast_if_small(renamed, degrees.count), end)
-    uphill = ranked.where(F.struct("src_degree", "src") < F.struct("dst_degree", "dst"))
-    lists = stage(uphill.groupBy("src").agg(F.collect_list("dst").alias("above"))).rows
-
-    spread = lists.repartition(shuffle_partitions(edges.sparkSession), "src")
-    bases = spread.withColumn("dst", F.explode("above"))
-    both = bases.join(lists.toDF("dst", "above_dst"), "dst")
+    return _closed(_uphill(edges.select("src", "dst")))
+
+
+def _uphill(edges: DataFrame, *figures: Column) -> DataFrame:
+    """Per ``src``, the ``figures`` of its edges and its neighbours ``above``, the lowest first."""
+    tasks = shuffle_partitions(edges.sparkSession)
+    ranked = (
+        edges.withColumn("dst_degree", F.count("*").over(Window.partitionBy("dst")))
+        .repartition(tasks, "src")
+        .withColumn("src_degree", F.count("*").over(Window.partitionBy("src")))
+    )
+    near, far = F.struct("src_degree", "src"), F.struct("dst_degree", "dst")
+    above = F.sort_array(F.collect_list(F.when(near < far, far)))["dst"]
+    return stage(ranked.groupBy("src").agg(above.alias("above"), *figures)).rows
+
+
+def _closed(lists: DataFrame) -> DataFrame:
+    """A third corner lies above both others, so only that end of a list goes to the second."""
+    bases = lists.select("src", "above", F.posexplode("above").alias("place", "dst"))
+    bases = bases.withColumn("above", F.slice("above", F.col("place") + 2, F.size("above")))
+    tops = lists.selectExpr("src AS dst", "above AS above_dst")
+    both = bases.where("size(above) > 0").join(tops, "dst")
     return both.select("src", "dst", F.array_intersect("above", "above_dst").alias("thirds"))
 
 
 def clustering_coefficients(graph: CastGraph) -> DataFrame:
     """Each linked person's exact ``triangles``, and their share of all pairs of collaborators."""
     homes = Homes(graph)
-    closed = closing_corners(homes.bridges()).withColumn("third", F.explode_outer("thirds"))
+    lists = _bridge_lists(homes)
+    closed = _closed(lists).withColumn("third", F.explode_outer("thirds"))
     across = closed.where(F.col("third").isNotNull()).select(
         F.explode(F.array("src", "dst", "third")).alias("person_id"), F.lit(1).alias("triangles")
     )
     totals = (
-        stack(homes.degrees(), _corners_at_home(homes), across)
+        stack(_at_home(homes, lists), across)
         .groupBy("person_id")
         .agg(F.sum("degree").alias("degree"), F.sum("triangles").alias("triangles"))
     )
@@ -54,10 +66,13 @@ def transitivity(graph: CastGraph) -> DataFrame:
     those across three homes are looked for.
     """
     homes = Homes(graph)
-    wedges = homes.degrees().select(F.expr("degree * (degree - 1) div 2").alias("wedges"))
-    at_home = _corners_at_home(homes).select(F.col("triangles").alias("corners"))
-    across = closing_corners(homes.bridges()).select(F.size("thirds").alias("across"))
-    parts = stack(wedges, at_home, across)
+    lists = _bridge_lists(homes)
+    at_home = _at_home(homes, lists).groupBy("person_id").agg(
+        F.expr("sum(degree) * (sum(degree) - 1) div 2").alias("wedges"),
+        F.sum("triangles").alias("corners"),
+    )
+    across = _closed(lists).select(F.size("thirds").alias("across"))
+    parts = stack(at_home.drop("person_id"), across)
     totals = parts.agg(*(F.sum(name).alias(name) for name in parts.columns)).fillna(0)
     triangles = F.expr("corners div 3") + F.col("across")
     return totals.select(
@@ -67,19 +82,23 @@ def transitivity(graph: CastGraph) -> DataFrame:
     )
 
 
-def _corners_at_home(homes: Homes) -> DataFrame:
-    """Partial counts per person of the ``triangles`` that have two or three corners in one home."""
+def _bridge_lists(homes: Homes) -> DataFrame:
+    """The bridges uphill, and what bridges add to ``degree`` and to ``triangles`` of two homes."""
+    # Someone who knows k people of another home forms a triangle with every two of them. Those
+    # k learn of it through their bridge, and the outsider through a row to themselves.
+    own = homes.rows.selectExpr("person_id AS src", "person_id AS dst", "home AS src_home")
+    ends = stack(own, homes.bridges()).repartition(shuffle_partitions(own.sparkSession), "dst")
+    known = ends.selectExpr("src", "dst", "count(*) OVER (PARTITION BY dst, src_home) - 1 AS mates")
+    corners = F.expr("if(src = dst, sum(mates) OVER (PARTITION BY dst) div 2, mates)")
+    figures = (F.count("*") - 1).alias("degree"), F.sum("corners").alias("triangles")
+    return _uphill(known.withColumn("corners", corners), *figures)
+
+
+def _at_home(homes: Homes, lists: DataFrame) -> DataFrame:
+    """Parts of everyone's ``degree``, and of the ``triangles`` with several corners in one home."""
     per_home = homes.rows.groupBy("home").agg(
-        F.expr("(count(*) - 1) * (count(*) - 2) div 2").alias("triangles")
-    )
-    # Someone who knows k people of another home forms a triangle with every two of them.
-    known = stage(homes.bridges().groupBy("src", "dst_home").count().where("count > 1")).rows
-    as_outsider = known.select(
-        F.col("src").alias("person_id"), F.expr("count * (count - 1) div 2").alias("triangles")
-    )
-    as_housemate = (
-        homes.bridges()
-        .join(known, ["src", "dst_home"])
-        .select(F.col("dst").alias("person_id"), (F.col("count") - 1).alias("triangles"))
+        (F.count("*") - 1).alias("degree"),
+        F.expr("(count(*) - 1) * (count(*) - 2) div 2").alias("triangles"),
     )
-    return stack(homes.residents(per_home).drop("home"), as_outsider, as_housemate)
+    bridged = lists.selectExpr("src AS person_id", "degree", "triangles")
+    return stack(homes.residents(per_home).drop("home"), bridged)
