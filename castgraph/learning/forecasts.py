@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from castgraph.operators.graph import CastGraph
+from castgraph.operators.joins import shuffle_partitions
 from castgraph.operators.listings import list_meetings
 from castgraph.workspace import stage
 
@@ -34,7 +35,7 @@ def predict_active_people(
     """For everyone with a title up to ``cutoff``, the ``probability`` of one in the years after."""
     past = graph.where(F.col("year") <= cutoff)
     step = _step_back(past, cutoff, horizon)
-    careers = _histories(past.rows, ["person_id"], cutoff, step)
+    careers = stage(_histories(past.rows, ["person_id"], cutoff, step)).rows
 
     def features(view: str) -> list[Column]:
         career = F.col(view)
@@ -49,9 +50,11 @@ def predict_repeat_collaborations(
     """For every pair linked up to ``cutoff``, the ``probability`` of a common title afterwards."""
     past = graph.where(F.col("year") <= cutoff)
     step = _step_back(past, cutoff, horizon)
-    careers = _histories(past.rows, ["person_id"], cutoff, step)
+    careers = stage(_histories(past.rows, ["person_id"], cutoff, step)).rows
     ends = ["person_a", "person_b"]
-    pairs = _histories(list_meetings(past.rows), ends, cutoff, step)
+    # One shuffle serves both the pairs' histories and the join with the first career.
+    met = list_meetings(past.rows).repartition(shuffle_partitions(graph.spark), "person_a")
+    pairs = _histories(met, ends, cutoff, step)
     for end in ends:
         pairs = pairs.join(careers.toDF(end, f"{end}_then", f"{end}_now"), end)
 
@@ -66,7 +69,7 @@ def predict_repeat_collaborations(
             F.greatest(one.idle, other.idle),
         ]
 
-    return _forecast(pairs, ends, features, cutoff, horizon / step)
+    return _forecast(stage(pairs).rows, ends, features, cutoff, horizon / step)
 
 
 def _step_back(past: CastGraph, cutoff: int, horizon: int) -> int:
@@ -89,7 +92,7 @@ def _histories(events: DataFrame, key: list[str], cutoff: int, horizon: int) ->
         )
 
     views = as_of(cutoff - horizon).alias("then"), as_of(cutoff).alias("now")
-    return stage(events.groupBy(*key).agg(*views)).rows
+    return events.groupBy(*key).agg(*views)
 
 
 def _forecast(
