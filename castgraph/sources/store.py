@@ -19,6 +19,7 @@ from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from castgraph.operators.joins import JoinSide, gather_pairs
 from castgraph.sources.filesystem import (
     completed_folders,
     mark_complete,
@@ -137,6 +138,19 @@ class BatchTable:
             rows = rows.join(matching, matching.columns, "semi").select(*rows.columns)
         return (_latest(rows, self._key) if len(versions) > 1 else rows).drop("_batch")
 
+    def read_pairs(self) -> DataFrame:
+        """:meth:`read` for a key of two columns, with a smaller shuffle if the first repeats."""
+        versions = _live_versions(self._spark, self._path)
+        rows = self._scan(versions)
+        if len(versions) > 1:
+            heavy = JoinSide(rows, self._key[0]).hot_keys.rows
+            rows = _latest(gather_pairs(rows, *self._key, heavy), [*self._key, "_salt"])
+        return rows.drop("_batch", "_salt")
+
+    def history(self, before: int) -> DataFrame:
+        """The rows before a batch, with any overridden ones that remain. It takes no shuffle."""
+        return self._scan(_live_versions(self._spark, self._path, before)).drop("_batch")
+
     def look_up(self, wanted: Stage, before: int | None = None) -> DataFrame:
         """The rows whose first column has a value that ``wanted`` has. Few cost little reading."""
         values = wanted.rows.select(self._sort_column)
@@ -163,7 +177,7 @@ class BatchTable:
             rows = _latest(rows.unionByName(self._scan(merged)), self._key)
         name = _new_name(kept[-1].number + 1 if kept else 0, batch)
         ordered = rows.drop("_batch").select("*", number).sortWithinPartitions(self._sort_column)
-        ordered.write.parquet(f"{self._path}/{name}")
+        ordered.write.parquet(f"{self._path}/{name}", compression="zstd")
         _publish(self._spark, self._path, [*(version.name for version in kept), name])
 
     def _scan(self, versions: list[_Version]) -> DataFrame:

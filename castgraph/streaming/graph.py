@@ -4,14 +4,20 @@ One credit can change people far away, which per-key stream state cannot express
 keep their state in stored tables, and each batch works outwards from what it touches.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from castgraph.defaults import MAX_HOPS
 from castgraph.operators.components import label_components, name_groups
 from castgraph.operators.frames import ordered_pair, stack
 from castgraph.operators.graph import is_usable
-from castgraph.operators.joins import JoinSide, join_in_blocks
+from castgraph.operators.joins import (
+    BLOCK_SIZE,
+    JoinSide,
+    fits_broadcast,
+    gather_pairs,
+    join_in_blocks,
+)
 from castgraph.operators.traversal import at_distance_zero, single_seed
 from castgraph.sources.store import BatchTable
 from castgraph.streaming.base import StreamJob
@@ -40,38 +46,80 @@ class FirstCollaborations(StreamJob):
         return rows.groupBy(*_SEAT).agg(F.min("credited_at").alias("entered_at"))
 
     def store(self, rows: DataFrame, batch: int) -> None:
-        known = self.entries.read(before=batch, matching=rows.select(*_SEAT))
-        # A further episode changes nothing; only a new or earlier entry meets the cast again.
-        moved = stage(
-            rows.join(known.withColumnRenamed("entered_at", "known_at"), _SEAT, "left")
-            .where("known_at IS NULL OR entered_at < known_at")
-            .drop("known_at")
-        ).rows
-        self.entries.write(moved, batch)
-
-        met = stage(_earliest(self._meetings(moved, batch))).rows
-        earlier = self.edges.read(before=batch, matching=met.select(*_PAIR))
-        self.edges.write(_earliest(stack(met, earlier)), batch)
+        known = _narrowed(self.entries.history(batch), Stage(rows, rows.count()), "title")
+        seats = stack(rows, known.withColumnRenamed("entered_at", "known_at"))
+        casts = _changed_casts(seats)
+        self.entries.write(casts.rows.where("moved").select(*_SEAT, "entered_at"), batch)
+
+        # Links only ever move earlier, so the earliest stored row of a pair is its current one.
+        linked = _narrowed(self.edges.history(batch), casts, "person_id", "person_a")
+        ends = stack(linked.select("person_a"), casts.rows.selectExpr("person_id AS person_a"))
+        offers = stack(
+            linked.withColumn("is_new", F.lit(False)),
+            _meetings(casts.rows).withColumn("is_new", F.lit(True)),
+        )
+        gathered = gather_pairs(offers, *_PAIR, JoinSide(ends, "person_a").hot_keys.rows)
+        first = F.min(F.struct("linked_at", "title", "is_new")).alias("first")
+        earliest = gathered.groupBy(*_PAIR, "_salt").agg(first).select(*_PAIR, "first.*")
+        self.edges.write(earliest.where("is_new").drop("is_new"), batch)
 
     def result(self) -> DataFrame:
-        return self.edges.read()
-
-    def _meetings(self, moved: DataFrame, batch: int) -> DataFrame:
-        titles = moved.select("title").distinct()
-        casts = stage(self.entries.read(before=batch + 1, matching=titles)).rows
-        sizes = stage(casts.groupBy("title").agg(F.count("*").alias("cast_size"))).rows
-        others = casts.toDF("title", "other", "other_entered_at").join(sizes, "title")
-        met = join_in_blocks(moved.join(sizes, "title"), others, ["title"], "other", "cast_size")
-        return met.where("person_id != other").select(
-            *ordered_pair("person_id", "other"),
-            F.greatest("entered_at", "other_entered_at").alias("linked_at"),
-            "title",
-        )
+        return self.edges.read_pairs()
+
 
+def _narrowed(stored: DataFrame, wanted: Stage, column: str, key: str | None = None) -> DataFrame:
+    """The stored rows that a small batch can touch. For a large one, filtering would cost more."""
+    if not fits_broadcast(stored.sparkSession, wanted.count):
+        return stored
+    values = wanted.rows.select(column).toDF(key or column)
+    return stored.join(F.broadcast(values), values.columns, "semi")
 
-def _earliest(meetings: DataFrame) -> DataFrame:
-    first = F.min(F.struct("linked_at", "title")).alias("first")
-    return meetings.groupBy(*_PAIR).agg(first).select(*_PAIR, "first.*")
+
+def _changed_casts(seats: DataFrame) -> Stage:
+    """Every entry, with its ``cast_size``, of the titles in which one is new or earlier: ``moved``.
+
+    A further episode changes nothing, so its cast does not meet again.
+    """
+    heavy = JoinSide(seats, "title").hot_keys.rows
+    entries = (
+        gather_pairs(seats, *_SEAT, heavy)
+        .groupBy("title", "_salt", "person_id")
+        .agg(F.min("entered_at").alias("offered_at"), F.min("known_at").alias("known_at"))
+        .withColumn("entered_at", F.least("offered_at", "known_at"))
+        .withColumn("moved", ~F.col("entered_at").eqNullSafe(F.col("known_at")))
+    )
+    figures = {"cast_size": F.count("*"), "changed": F.bool_or("moved")}
+    whole, split = (entries.join(F.broadcast(heavy), "title", how) for how in ("anti", "semi"))
+    cast = Window.partitionBy("title", "_salt")
+    totals = split.groupBy("title").agg(*(figure.alias(name) for name, figure in figures.items()))
+    sized = stack(
+        whole.withColumns({name: figure.over(cast) for name, figure in figures.items()}),
+        split.join(F.broadcast(totals), "title"),
+    )
+    return stage(sized.where("changed").select(*_SEAT, "entered_at", "moved", "cast_size"))
+
+
+def _meetings(casts: DataFrame) -> DataFrame:
+    """When every two people of a title meet there, once for each pair of whom either ``moved``."""
+    ordinary = F.col("cast_size") <= BLOCK_SIZE
+    others = ["other", "other_entered_at", "other_moved"]
+    members = F.collect_list(F.struct("person_id", "entered_at", "moved")).alias("members")
+    in_one_row = (
+        casts.where(ordinary)
+        .groupBy("title")
+        .agg(members)
+        .select("*", F.inline("members"))
+        .select("*", F.inline("members").alias(*others))
+        .where("person_id < other AND (moved OR other_moved)")
+    )
+    crowds = casts.where(~ordinary)
+    crowded = crowds.toDF("title", *others, "cast_size")
+    in_blocks = join_in_blocks(crowds.where("moved"), crowded, ["title"], "other", "cast_size")
+    return stack(in_one_row, in_blocks.where("person_id < other OR NOT other_moved")).select(
+        *ordered_pair("person_id", "other"),
+        F.greatest("entered_at", "other_entered_at").alias("linked_at"),
+        "title",
+    )
 
 
 class _Side:

@@ -1,10 +1,65 @@
 """Operators give exact results for a bounded amount of work, on made-up casts and names."""
 
 import random
+from datetime import timedelta
+from itertools import combinations
 
 import numpy as np
+import pytest
+from pyspark.sql import DataFrameWriter
 
+from castgraph.operators.graph import build_graph
+from castgraph.operators.joins import BLOCK_SIZE, BROADCAST_ROWS_SETTING
 from castgraph.operators.packets import pack, unpack
+from castgraph.streaming.graph import FirstCollaborations
+from tests.samples import START, frame
+
+
+class Meter:
+    """A session that broadcasts nothing, and what was shuffled for the tables that it wrote."""
+
+    def __init__(self, spark):
+        self.spark = spark.newSession()
+        self.spark.conf.set(BROADCAST_ROWS_SETTING, "0")
+        self.spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+        self.spark.conf.set("spark.sql.adaptive.enabled", "false")
+        self.rows = self.bytes = 0
+
+    def add(self, plan):
+        if plan.nodeName() == "Exchange":
+            self.rows += plan.metrics().apply("shuffleRecordsWritten").value()
+            self.bytes += plan.metrics().apply("shuffleBytesWritten").value()
+        for place in range(plan.children().size()):
+            self.add(plan.children().apply(place))
+
+    def graph(self, casts):
+        graph = graph_of(self.spark, casts)
+        self.rows = self.bytes = 0
+        return graph
+
+
+@pytest.fixture
+def meter(spark, monkeypatch):
+    meter, parquet = Meter(spark), DataFrameWriter.parquet
+
+    def noting(writer, *rest, **options):
+        if writer._df.sparkSession is meter.spark:
+            plan = writer._df.select("*")._jdf.queryExecution().executedPlan()
+            plan.execute().count()
+            meter.add(plan)
+        parquet(writer, *rest, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", noting)
+    return meter
+
+
+def seats_of(spark, casts):
+    rows = [(str(title), person) for title, cast in enumerate(casts) for person in cast]
+    return frame(spark, rows, "title STRING, person_id BIGINT")
+
+
+def graph_of(spark, casts):
+    return build_graph(seats_of(spark, casts))
 
 
 def test_sketches_that_mostly_agree_are_packed_by_their_differences():
@@ -14,3 +69,26 @@ def test_sketches_that_mostly_agree_are_packed_by_their_differences():
     packed = pack(sketches)
     np.testing.assert_array_equal(unpack(packed), sketches, strict=True)
     assert len(packed) < 25_000
+
+
+def test_first_meetings_are_exact_and_each_pair_is_shuffled_once_a_batch(meter, tmp_path):
+    chance = random.Random(7)
+    casts = [chance.sample(range(400), size) for size in [BLOCK_SIZE + 9, *[40] * 30]]
+    job, entered = FirstCollaborations(meter.spark, str(tmp_path)), {}
+    for batch in range(2):
+        rows = [
+            (str(title), person, START + timedelta(hours=chance.randrange(9)))
+            for title, cast in enumerate(casts)
+            for person in (cast if batch else cast[::2])
+        ]
+        schema = "title STRING, person_id BIGINT, entered_at TIMESTAMP"
+        job.store(frame(meter.spark, rows, schema), batch)
+        entered |= {row[:2]: min(row[2], entered.get(row[:2], row[2])) for row in rows}
+    first = {}
+    for title, cast in enumerate(casts):
+        for pair in combinations(sorted(cast), 2):
+            meeting = max(entered[str(title), person] for person in pair), str(title)
+            first[pair] = min(meeting, first.get(pair, meeting))
+    found = sorted(tuple(row.values()) for row in job.result().toArrow().to_pylist())
+    assert found == sorted(pair + meeting for pair, meeting in first.items())
+    assert meter.rows / len(first) < 2.5
