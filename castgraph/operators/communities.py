@@ -38,13 +38,17 @@ class Effort:
 
 
 class _Grouping:
-    """Link ``ends`` from each group to each other and to itself, and each group's ``volume``."""
+    """Link ``ends`` from each group to each other and to itself, and each group's ``volume``.
+
+    Two groups have as many ends either way, so only the way with ``src`` >= ``dst`` is kept.
+    """
 
     def __init__(self, ends: DataFrame) -> None:
         inside = F.when(F.col("src") == F.col("dst"), F.col("ends")).otherwise(0)
         summed = ends.groupBy("src", "dst").agg(F.sum("ends").alias("ends"))
-        self._ends = stage(summed, inside=F.sum(inside), total=F.sum("ends"))
-        volumes = self._ends.rows.groupBy("src").agg(F.sum("ends").alias("volume"))
+        self._ends = stage(summed, inside=F.sum(inside), total=F.sum(2 * F.col("ends") - inside))
+        owned = self._ends.rows.selectExpr("explode(array_distinct(array(src, dst))) src", "ends")
+        volumes = owned.groupBy("src").agg(F.sum("ends").alias("volume"))
         self._volumes = stage(volumes, squares=F.sum(F.pow("volume", 2)))
         self._total = self._ends.metrics["total"]
         by_chance = self._volumes.metrics["squares"] / self._total
@@ -55,7 +59,7 @@ class _Grouping:
         sizes = homes.rows.groupBy("home").count()
         inside = sizes.select("home", "home", F.col("count") * (F.col("count") - 1))
         between = homes.bridges().select("src_home", "dst_home", F.lit(1))
-        return cls(inside.union(between).toDF("src", "dst", "ends"))
+        return cls(inside.union(between).toDF("src", "dst", "ends").where("src >= dst"))
 
     def best_partners(self) -> Stage:
         """Per ``group``, the ``partner`` it would best merge with; itself if none would pay."""
@@ -63,6 +67,9 @@ class _Grouping:
         for end in ("src", "dst"):
             volumes = self._volumes.rows.toDF(end, f"{end}_volume")
             sized = sized.join(broadcast_if_small(volumes, self._volumes.count), end)
+        there = F.struct("src", "src_volume", "dst", "dst_volume")
+        back = F.expr("struct(dst src, dst_volume src_volume, src dst, src_volume dst_volume)")
+        sized = sized.select("ends", F.inline(F.array(there, back)))
         expected = F.col("src_volume") / self._total * F.col("dst_volume")
         gain = F.when(F.col("src") == F.col("dst"), 0).otherwise(F.col("ends") - expected)
         # Discounting large partners keeps a few groups from swallowing their surroundings.
@@ -71,11 +78,12 @@ class _Grouping:
         return stage(sized.groupBy(F.col("src").alias("group")).agg(best))
 
     def merged(self, labels: Stage) -> "_Grouping":
-        ends = self._ends.rows
+        ends = self._ends.rows.withColumn("was_apart", F.col("src") != F.col("dst"))
         for end in ("src", "dst"):
             renamed = broadcast_if_small(labels.rows.toDF(end, "label"), labels.count)
             ends = ends.join(renamed, end).withColumn(end, F.col("label")).drop("label")
-        return _Grouping(ends)
+        counted = "if(was_apart AND src = dst, 2, 1) * ends AS ends"
+        return _Grouping(ends.selectExpr("greatest(src, dst) src", "least(src, dst) dst", counted))
 
 
 def find_communities(graph: CastGraph, effort: Effort = Effort()) -> DataFrame:

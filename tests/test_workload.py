@@ -8,10 +8,13 @@ import numpy as np
 import pytest
 from pyspark.sql import DataFrameWriter
 
+from castgraph.operators.communities import merge_homes
 from castgraph.operators.graph import build_graph
+from castgraph.operators.homes import Homes
 from castgraph.operators.joins import BLOCK_SIZE, BROADCAST_ROWS_SETTING
 from castgraph.operators.packets import pack, unpack
 from castgraph.streaming.graph import FirstCollaborations
+from tests.running import staged_counts
 from tests.samples import START, frame
 
 
@@ -92,3 +95,13 @@ def test_first_meetings_are_exact_and_each_pair_is_shuffled_once_a_batch(meter,
     found = sorted(tuple(row.values()) for row in job.result().toArrow().to_pylist())
     assert found == sorted(pair + meeting for pair, meeting in first.items())
     assert meter.rows / len(first) < 2.5
+
+
+def test_the_links_between_two_groups_are_kept_once(spark):
+    trios = [[3 * home, 3 * home + 1, 3 * home + 2] for home in range(20)]
+    homes = Homes(graph_of(spark, [*trios, *combinations(range(0, 60, 3), 2)]))
+    homes.bridges()
+    with staged_counts() as counts:
+        _, modularity = merge_homes(homes, max_passes=0)
+    assert modularity == pytest.approx(60 / 250 - 1 / 20)
+    assert max(counts) == 20 + 190
