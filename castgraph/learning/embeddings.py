@@ -5,37 +5,99 @@ their titles. Few steps keep the local structure and wash out the noise (Chen et
 Accurate Network Embeddings via Very Sparse Random Projection", 2019).
 """
 
+from collections.abc import Callable
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from castgraph.operators.districts import Zoning, close_groups
 from castgraph.operators.graph import CastGraph
+from castgraph.operators.packets import sums
+from castgraph.tasks import ship_package
 from castgraph.workspace import stage
 
-# The coordinates that fit in one narrow row, for weighing vectors against the broadcast limit.
-_COORDINATES_PER_ROW = 4
+_GROUPING_PASSES = 1
 
 
 def embed_people(graph: CastGraph, dimensions: int = 32, steps: int = 2) -> DataFrame:
-    """Each linked person's ``embedding``, of length 1. The same graph gives the same vectors."""
+    """Each linked person's ``embedding``, of length 1. The same graph gives the same vectors.
+
+    People who work together are put in one district, and their vectors never leave its task. Only
+    one vector per title and district is shuffled, instead of one per membership.
+    """
+    if steps < 1:
+        raise ValueError("An embedding takes at least one step.")
+    ship_package()
     linked = graph.linked()
     axes = [f"x{axis}" for axis in range(dimensions)]
-    weight = dimensions // _COORDINATES_PER_ROW + 1
-    start = (f"xxhash64(person_id, '{axis}') / pow(2, 63) AS {axis}" for axis in axes)
-    seats = linked.rows.selectExpr("title_id", *start)
     with linked.pinned():
-        for _ in range(steps):
-            titles = _unit_sums(seats, "title_id", axes, "1")
-            # A title pulls harder the more collaborators it stands for.
-            casts = linked.casts_of(titles, per_title=weight)
-            people = stage(_unit_sums(casts, "person_id", axes, "sqrt(cast_size - 1)"))
-            seats = linked.titles_of(people.rows, people.count * weight)
-    return people.rows.select("person_id", F.array(*axes).alias("embedding"))
-
-
-def _unit_sums(vectors: DataFrame, key: str, axes: list[str], weight: str) -> DataFrame:
-    """The weighted sum of the vectors of each key, scaled to length 1."""
-    sums = F.expr("array({})".format(", ".join(f"sum({axis} * {weight})" for axis in axes)))
-    length = F.sqrt(F.aggregate("sums", F.lit(0.0), lambda total, value: total + value * value))
-    summed = vectors.groupBy(key).agg(sums.alias("sums")).withColumn("length", length)
-    scaled = (f"sums[{place}] / length AS {axis}" for place, axis in enumerate(axes))
-    return summed.selectExpr(key, *scaled)
+        zoning = Zoning(close_groups(linked, _GROUPING_PASSES), value_bytes=8 * dimensions)
+        seats = linked.titles_of(zoning.place(zoning.people.rows), zoning.people.count)
+        seats = stage(seats.select("part", "person_id", "title_id", "cast_size")).rows
+    # Starting points follow from the ids, so a cast that is shorter than a vector goes as ids.
+    short = F.col("cast_size") <= dimensions
+    stops = seats.groupBy("title_id").agg(
+        F.collect_set("part").alias("parts"),
+        F.max("cast_size").alias("cast_size"),
+        F.sort_array(F.collect_list(F.when(short, F.col("person_id")))).alias("members"),
+    )
+
+    def delivered(titles: DataFrame) -> DataFrame:
+        totals = titles.groupBy("title_id").agg(*(F.sum(axis).alias(axis) for axis in axes))
+        copies = stops.join(totals.hint("merge"), "title_id", "left")
+        copies = copies.withColumn("part", F.explode("parts")).drop("parts")
+        return copies.repartition(2 * zoning.count, "part")
+
+    def in_districts(titles: DataFrame, work: Callable, schema: str) -> DataFrame:
+        own = seats.selectExpr("part AS district", "person_id", "title_id AS seat")
+        districts = own.repartition(2 * zoning.count, "district").groupBy("district")
+        both = districts.cogroup(titles.drop("members").groupBy("part"))
+        return both.applyInArrow(lambda own, given: work(own, given, axes), schema)
+
+    points = (f"{_start('person_id', axis)} AS {axis}" for axis in axes)
+    from_ids = {
+        axis: F.expr(f"nvl({axis}, aggregate(members, 0D, (x, id) -> x + {_start('id', axis)}))")
+        for axis in axes
+    }
+    titles = delivered(linked.rows.where(~short).selectExpr("title_id", *points))
+    titles = titles.withColumns(from_ids)
+    pulls = ", ".join(["title_id BIGINT", *(f"{axis} DOUBLE" for axis in axes)])
+    for _ in range(steps - 1):
+        titles = delivered(in_districts(titles, _title_sums, pulls))
+    id_type = seats.schema["person_id"].dataType.simpleString()
+    return in_districts(titles, _embeddings, f"person_id {id_type}, embedding ARRAY<DOUBLE>")
+
+
+def _start(person: str, axis: str) -> str:
+    return f"xxhash64({person}, '{axis}') / pow(2, 63)"
+
+
+def _title_sums(seats: pa.Table, titles: pa.Table, axes: list[str]) -> pa.Table:
+    person, title, vectors = _centres(seats, titles, axes)
+    totals = sums(vectors[person], title, len(titles))
+    return pa.table({"title_id": titles["title_id"], **dict(zip(axes, totals.T, strict=True))})
+
+
+def _embeddings(seats: pa.Table, titles: pa.Table, axes: list[str]) -> pa.Table:
+    _, _, vectors = _centres(seats, titles, axes)
+    starts = np.arange(len(vectors) + 1, dtype=np.int32) * len(axes)
+    embeddings = pa.ListArray.from_arrays(starts, vectors.ravel())
+    return pa.table({"person_id": seats["person_id"].unique(), "embedding": embeddings})
+
+
+def _centres(seats: pa.Table, titles: pa.Table, axes: list[str]) -> tuple[np.ndarray, ...]:
+    """Each seat's person and title by number, and each person's vector amid their titles."""
+    people = seats["person_id"].unique()
+    person = pc.index_in(seats["person_id"], people).to_numpy()
+    title = pc.index_in(seats["seat"], titles["title_id"]).to_numpy()
+    # A title pulls harder the more collaborators it stands for.
+    weights = np.sqrt(titles["cast_size"].to_numpy() - 1)
+    pulls = _unit(np.stack([titles[axis].to_numpy() for axis in axes], axis=1)) * weights[:, None]
+    return person, title, _unit(sums(pulls[title], person, len(people)))
+
+
+def _unit(vectors: np.ndarray) -> np.ndarray:
+    return vectors / np.linalg.norm(vectors, axis=1, keepdims=True)

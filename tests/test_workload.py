@@ -8,12 +8,14 @@ import numpy as np
 import pytest
 from pyspark.sql import DataFrameWriter
 
+from castgraph.learning.embeddings import embed_people
 from castgraph.operators.communities import merge_homes
 from castgraph.operators.graph import build_graph
 from castgraph.operators.homes import Homes
 from castgraph.operators.joins import BLOCK_SIZE, BROADCAST_ROWS_SETTING
 from castgraph.operators.packets import pack, unpack
 from castgraph.streaming.graph import FirstCollaborations
+from castgraph.workspace import stage
 from tests.running import staged_counts
 from tests.samples import START, frame
 
@@ -105,3 +107,22 @@ def test_the_links_between_two_groups_are_kept_once(spark):
         _, modularity = merge_homes(homes, max_passes=0)
     assert modularity == pytest.approx(60 / 250 - 1 / 20)
     assert max(counts) == 20 + 190
+
+
+def test_embeddings_move_less_than_a_vector_per_membership(meter):
+    chance = random.Random(10)
+    casts = [chance.sample(range(1500), chance.choice([20, 50])) for _ in range(80)]
+    graph = meter.graph(casts)
+    found = dict(stage(embed_people(graph)).rows.collect())
+    points = (f"xxhash64(id, 'x{axis}') / pow(2, 63)" for axis in range(32))
+    vectors = dict(enumerate(np.array(meter.spark.range(1500).selectExpr(*points).collect())))
+    for _ in range(2):
+        totals = {}
+        for cast in casts:
+            centre = sum(vectors[person] for person in cast)
+            pull = centre / np.linalg.norm(centre) * (len(cast) - 1) ** 0.5
+            totals |= {person: totals.get(person, 0) + pull for person in cast}
+        vectors = {person: total / np.linalg.norm(total) for person, total in totals.items()}
+    assert found.keys() == vectors.keys()
+    np.testing.assert_allclose([found[p] for p in vectors], list(vectors.values()), atol=1e-12)
+    assert meter.bytes / graph.size < 200
