@@ -10,10 +10,12 @@ from pyspark.sql import functions as F
 from castgraph.defaults import ORIGIN_NAME
 from castgraph.jobs.maintenance import ListStore
 from castgraph.jobs.reports import publish_report
-from castgraph.operators.identity import catalogue_from_records
+from castgraph.operators.frames import stack
+from castgraph.operators.identity import PERSON_KEY, catalogue_from_records
+from castgraph.operators.updates import record_versions
 from castgraph.sources.filesystem import create_file, full_name, matching_paths, open_file
 from castgraph.sources.store import BatchTable, current_folder
-from castgraph.workspace import transient_stages
+from castgraph.workspace import stage, transient_stages
 
 LATEST_REPORT = "actors.txt"
 
@@ -21,6 +23,34 @@ _FIGURES = "edition DATE, cohort INT, distance INT, n BIGINT, linked BIGINT, pct
 _MICROS_PER_DAY = 86_400_000_000
 
 
+class _Catalogues:
+    """The people and appearances of a store's lists, at each stop on its way through ``updates``.
+
+    Most people are in no update. Their records are cleaned and numbered once for all editions.
+    """
+
+    def __init__(self, store: ListStore, updates: DataFrame) -> None:
+        self._store = store
+        named = stage(record_versions(updates).select(PERSON_KEY).distinct()).rows
+        listed = store.table("records").where("source = 'list'")
+        marked = listed.join(named.withColumn("named", F.lit(True)), PERSON_KEY, "left")
+        marked = stage(marked).rows
+        self._replaceable = stage(marked.where("named").drop("named")).rows
+        self._steady = [stage(rows).rows for rows in _catalogue(marked.where("named IS NULL"), 0)]
+
+    def of(self, records: DataFrame) -> list[DataFrame]:
+        """``people`` and ``appearances`` for the records that the store now holds."""
+        not_yet = self._replaceable.join(self._store.table("versions"), PERSON_KEY, "anti")
+        changing = _catalogue(stack(records.where("source = 'update'"), not_yet), 1)
+        return [stack(*parts) for parts in zip(self._steady, changing, strict=True)]
+
+
+def _catalogue(records: DataFrame, parity: int) -> tuple[DataFrame, DataFrame]:
+    """A catalogue with only even or only odd ids. A lower cohort has the smaller ids in both."""
+    person_id = F.expr(f"shiftleft(bigint(nvl(cohort, 0)), 32) + 2 * person_id + {parity}")
+    return catalogue_from_records(records, renumbered=person_id)
+
+
 @dataclass(frozen=True)
 class ReportEditions:
     """The reports ``report-YYYY-MM`` in one folder, and the latest again as one ``actors.txt``.
@@ -51,10 +81,13 @@ class ReportEditions:
         months = sorted(month for (month,) in updates.select(_month()).distinct().collect())
         due = [month for month in months if _number(month) > published]
         try:
-            for month in due:
-                feed = updates.where(_month() <= month if month == due[0] else _month() == month)
-                figures.write(self._report(store.merge(feed), month), _number(month))
-                published = _number(month)
+            with transient_stages(self.spark):
+                catalogues = _Catalogues(store, updates) if due else None
+                for month in due:
+                    arrived = _month() <= month if month == due[0] else _month() == month
+                    merged = store.merge(updates.where(arrived))
+                    figures.write(self._report(catalogues, merged, month), _number(month))
+                    published = _number(month)
         finally:
             # Also when nothing was due: the run before may have been stopped just ahead of this.
             if published >= 0:
@@ -72,10 +105,10 @@ class ReportEditions:
         parts = matching_paths(self.spark, f"{current_folder(self.spark, path)}/part-*")
         _concatenate(parts, f"{full_name(self.spark, self.path)}/{LATEST_REPORT}")
 
-    def _report(self, records: DataFrame, month: date) -> DataFrame:
+    def _report(self, catalogues: _Catalogues, records: DataFrame, month: date) -> DataFrame:
         path = self._edition_path(month)
         with transient_stages(self.spark):
-            people, appearances = catalogue_from_records(records)
+            people, appearances = catalogues.of(records)
             report = publish_report(appearances, people, path, self.origin_name)
         totals = report.figures.where("section = 'people'").selectExpr("cohort", "n AS linked")
         return (

@@ -3,7 +3,7 @@
 In the lists a person is a cohort and a name: several records with both in common are one person.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from castgraph.operators.cleaning import (
@@ -58,11 +58,16 @@ def explode_appearances(encoded: DataFrame) -> DataFrame:
 
 
 def catalogue_from_records(
-    records: DataFrame, rules: CleaningRules = DEFAULT_RULES
+    records: DataFrame, rules: CleaningRules = DEFAULT_RULES, renumbered: Column | None = None
 ) -> tuple[DataFrame, DataFrame]:
-    """Turn raw records into the ``people`` and ``appearances`` that the graph operators take."""
+    """Turn raw records into the ``people`` and ``appearances`` that the graph operators take.
+
+    ``renumbered`` makes other distinct ids from the ``cohort`` and the dense ``person_id``.
+    """
     filmographies = stage_filmographies(records, rules)
     ids = assign_ids(filmographies)
+    if renumbered is not None:
+        ids = ids.withColumn("person_id", renumbered)
     return people_dimension(ids), explode_appearances(encode_filmographies(filmographies, ids))
 
 

@@ -1,19 +1,22 @@
 """Operators give exact results for a bounded amount of work, on made-up casts and names."""
 
 import random
-from datetime import timedelta
+from datetime import UTC, datetime, timedelta
 from itertools import combinations
+from unittest import mock
 
 import numpy as np
 import pytest
 from pyspark.sql import DataFrameWriter
 
+from castgraph.jobs import editions
 from castgraph.learning.embeddings import embed_people
 from castgraph.operators.communities import merge_homes
 from castgraph.operators.graph import build_graph
 from castgraph.operators.homes import Homes
 from castgraph.operators.joins import BLOCK_SIZE, BROADCAST_ROWS_SETTING
 from castgraph.operators.packets import pack, unpack
+from castgraph.sources.tables import SCHEMAS
 from castgraph.streaming.graph import FirstCollaborations
 from castgraph.workspace import stage
 from tests.running import staged_counts
@@ -126,3 +129,27 @@ def test_embeddings_move_less_than_a_vector_per_membership(meter):
     assert found.keys() == vectors.keys()
     np.testing.assert_allclose([found[p] for p in vectors], list(vectors.values()), atol=1e-12)
     assert meter.bytes / graph.size < 200
+
+
+def test_records_without_updates_are_cleaned_once_for_all_editions(spark, tmp_path):
+    times = [datetime(2019, month, 1, tzinfo=UTC) for month in (1, 2)]
+    texts = ["Ann\tB (2012)", "Seed\tB (2012)"]
+    feed = [(n, 1, "put", texts[n], time, time) for n, time in enumerate(times)]
+    names = [(2, "Seed"), *((1, f"Extra {n}") for n in range(50))]
+    records = [(cohort, n, f"{name}\tA (2012)") for n, (cohort, name) in enumerate(names)]
+    session, counted, clean = spark.newSession(), [], editions.catalogue_from_records
+
+    def noting(rows, **options):
+        if rows.sparkSession is session:
+            counted.append(rows.count())
+        return clean(rows, **options)
+
+    with mock.patch.object(editions, "catalogue_from_records", noting):
+        figures = editions.ReportEditions(session, str(tmp_path), "Seed").publish(
+            frame(session, records, "cohort INT, record_no BIGINT, record_text STRING"),
+            frame(session, feed, SCHEMAS["record_updates"]),
+        )
+    # In February a namesake in the lower cohort becomes the origin.
+    found = figures.where("n > 0").orderBy("edition").select("cohort", "distance", "n", "linked")
+    assert found.collect() == [(1, 1, 50, 50), (1, 1, 1, 52)]
+    assert sum(counted) == len(records) + 1 + 2
