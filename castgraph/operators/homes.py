@@ -14,7 +14,14 @@ from pyspark.sql import functions as F
 
 from castgraph.operators.frames import stack
 from castgraph.operators.graph import CastGraph
-from castgraph.operators.joins import JoinSide, broadcast_if_small, join_in_blocks
+from castgraph.operators.joins import (
+    BLOCK_SIZE,
+    JoinSide,
+    broadcast_if_small,
+    gather_pairs,
+    heavy_keys,
+    join_in_blocks,
+)
 from castgraph.workspace import Stage, stage
 
 
@@ -28,9 +35,13 @@ class Homes:
     def __init__(self, graph: CastGraph, scope: Sequence[str] = ()) -> None:
         self.graph = graph.linked()
         self._key = ["person_id", *scope]
-        homes = stage(self.graph.rows.groupBy(self._key).agg(F.max("title_id").alias("home")))
-        self.rows = homes.rows
-        self.count = homes.count
+        homes = self.graph.rows.groupBy(self._key).agg(
+            F.max("title_id").alias("home"),
+            (F.sum("cast_size") - F.max("cast_size")).alias("met_away"),
+        )
+        self._people = stage(homes, met_away=F.sum("met_away"))
+        self.rows = self._people.rows.drop("met_away")
+        self.count = self._people.count
 
     def meetings(self, both_away: bool, among: DataFrame | None = None) -> DataFrame:
         """Who meets whom in a title that is not home to at least one of them, or to either.
@@ -57,6 +68,11 @@ class Homes:
         back = there.select("other", "person_id", "other_home", "home")
         return there.union(back).toDF("src", "dst", "src_home", "dst_home")
 
+    def busiest(self) -> DataFrame:
+        """The :func:`heavy_keys` among people, by how many others they meet away from home."""
+        meetings = self._people.rows.select("person_id", "met_away")
+        return heavy_keys(meetings, self._people.metrics["met_away"] or 0)
+
     def residents(self, per_home: DataFrame) -> DataFrame:
         """Hand the values of each ``home`` to every person who lives there."""
         return JoinSide(self.rows, "home").join(per_home, self.graph.title_count)
@@ -84,5 +100,17 @@ class Homes:
 
     @cached_property
     def _bridges(self) -> Stage:
-        crossing = self.meetings(both_away=False).where("other_home != home")
-        return stage(crossing.select("person_id", "other", "home", "other_home").distinct())
+        # An ordinary cast is paired up inside one row, which takes one shuffle instead of three.
+        ordinary = F.col("cast_size") <= BLOCK_SIZE
+        in_one_row = (
+            self.graph.rows.where(ordinary)
+            .join(broadcast_if_small(self.rows, self.count), self._key)
+            .groupBy("title_id")
+            .agg(F.sort_array(F.collect_list(F.struct("home", "person_id"))).alias("members"))
+            .select("members", F.inline("members"))
+            .select("person_id", "home", F.inline("members").alias("other_home", "other"))
+        )
+        in_blocks = self.meetings(both_away=False, among=self.graph.rows.where(~ordinary))
+        crossing = stack(in_one_row, in_blocks[in_one_row.columns]).where("other_home < home")
+        once = gather_pairs(crossing, "person_id", "other", self.busiest()).distinct()
+        return stage(once.select("person_id", "other", "home", "other_home"))

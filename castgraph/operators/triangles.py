@@ -66,7 +66,7 @@ def transitivity(graph: CastGraph) -> DataFrame:
     those across three homes are looked for.
     """
     homes = Homes(graph)
-    lists = _bridge_lists(homes)
+    lists = _bridge_lists(homes, per_person=False)
     at_home = _at_home(homes, lists).groupBy("person_id").agg(
         F.expr("sum(degree) * (sum(degree) - 1) div 2").alias("wedges"),
         F.sum("triangles").alias("corners"),
@@ -82,14 +82,19 @@ def transitivity(graph: CastGraph) -> DataFrame:
     )
 
 
-def _bridge_lists(homes: Homes) -> DataFrame:
-    """The bridges uphill, and what bridges add to ``degree`` and to ``triangles`` of two homes."""
+def _bridge_lists(homes: Homes, per_person: bool = True) -> DataFrame:
+    """The bridges uphill, and what bridges add to ``degree`` and to ``triangles`` of two homes.
+
+    Without ``per_person``, the outsider gets all three corners, so that no bridge carries a count.
+    """
     # Someone who knows k people of another home forms a triangle with every two of them. Those
     # k learn of it through their bridge, and the outsider through a row to themselves.
     own = homes.rows.selectExpr("person_id AS src", "person_id AS dst", "home AS src_home")
     ends = stack(own, homes.bridges()).repartition(shuffle_partitions(own.sparkSession), "dst")
     known = ends.selectExpr("src", "dst", "count(*) OVER (PARTITION BY dst, src_home) - 1 AS mates")
-    corners = F.expr("if(src = dst, sum(mates) OVER (PARTITION BY dst) div 2, mates)")
+    outside = F.expr("sum(mates) OVER (PARTITION BY dst) div 2")
+    kept, sent = (outside, F.col("mates")) if per_person else (outside * 3, F.lit(0))
+    corners = F.when(F.col("src") == F.col("dst"), kept).otherwise(sent)
     figures = (F.count("*") - 1).alias("degree"), F.sum("corners").alias("triangles")
     return _uphill(known.withColumn("corners", corners), *figures)
 

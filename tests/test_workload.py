@@ -153,3 +153,14 @@ def test_records_without_updates_are_cleaned_once_for_all_editions(spark, tmp_pa
     found = figures.where("n > 0").orderBy("edition").select("cohort", "distance", "n", "linked")
     assert found.collect() == [(1, 1, 50, 50), (1, 1, 1, 52)]
     assert sum(counted) == len(records) + 1 + 2
+
+
+def test_ordinary_casts_are_paired_up_without_a_join(meter):
+    chance = random.Random(14)
+    casts = [chance.sample(range(900), 2) for _ in range(1000)]
+    homes = Homes(meter.graph(casts))
+    home = dict(homes.rows.collect())
+    crossing = {tuple(sorted(cast)) for cast in casts if home[cast[0]] != home[cast[1]]}
+    found = homes.bridges().where("src < dst").select("src", "dst")
+    assert sorted(found.collect()) == sorted(crossing)
+    assert meter.rows / homes.graph.size < 4.5
