@@ -19,7 +19,7 @@ from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from castgraph.operators.joins import JoinSide, gather_pairs
+from castgraph.operators.joins import JoinSide, broadcast_if_small, gather_pairs
 from castgraph.sources.filesystem import (
     completed_folders,
     mark_complete,
@@ -155,7 +155,7 @@ class BatchTable:
         """The rows whose first column has a value that ``wanted`` has. Few cost little reading."""
         values = wanted.rows.select(self._sort_column)
         if wanted.count > _MOST_PUSHED_KEYS:
-            return self.read(before, matching=values)
+            return self.read(before, matching=broadcast_if_small(values, wanted.count))
         listed = [value for (value,) in values.collect()]
         return self.read(before).where(F.col(self._sort_column).isin(listed))
 

@@ -128,19 +128,24 @@ class _Side:
     def __init__(self, key: str, distances: BatchTable, seats: BatchTable, batch: int) -> None:
         self._key, self._distances, self._seats, self._batch = key, distances, seats, batch
         self._lowered: list[DataFrame] = []
+        self.all_seats = JoinSide(seats.read(), key)
 
     def across(self, seats: Stage) -> DataFrame:
         """The stored distance of this side's end of each seat, beside the seat's other end."""
-        known = self._distances.look_up(seats, self._batch)
-        return JoinSide(seats.rows, self._key).join(known, seats.count).drop(self._key)
+        known = stage(self._distances.look_up(seats, self._batch))
+        return JoinSide(seats.rows, self._key).join(known.rows, known.count).drop(self._key)
 
     def accept(self, offers: DataFrame) -> Stage:
         """Take the offers that are better than what is known, and return them."""
         best = stage(self._smallest(offers))
         if not best.count:
             return best
-        stored = self._distances.look_up(best, self._batch)
-        known = stack(stored, *self._lowered).withColumnRenamed("distance", "known")
+        if fits_broadcast(offers.sparkSession, best.count):
+            stored = self._distances.look_up(best, self._batch)
+        else:
+            stored = self._distances.history(self._batch)
+        since = (_narrowed(rows, best, self._key) for rows in self._lowered)
+        known = stack(stored, *since).withColumnRenamed("distance", "known")
         better = self._smallest(stack(best.rows, known)).where("known IS NULL OR distance < known")
         lowered = stage(better.drop("known"))
         self._lowered.append(lowered.rows)
@@ -148,7 +153,9 @@ class _Side:
 
     def pass_on(self, lowered: Stage) -> DataFrame:
         """The new distances, beside the other end of each of their seats."""
-        seats = JoinSide(self._seats.look_up(lowered), self._key)
+        seats = self.all_seats
+        if fits_broadcast(lowered.rows.sparkSession, lowered.count):
+            seats = JoinSide(self._seats.look_up(lowered), self._key)
         return seats.join(lowered.rows, lowered.count).drop(self._key)
 
     def save(self) -> None:
@@ -197,10 +204,12 @@ class Distances(StreamJob):
         titles = _Side("title", self.title_distances, self.casts, batch)
         one_further = {"distance": F.col("distance") + 1}
         moved = people.accept(stack(self._origin, titles.across(fresh).withColumns(one_further)))
-        entries = stack(people.across(fresh), people.pass_on(moved))
-        while (entered := titles.accept(entries.where(F.col("distance") < self._max_hops))).count:
-            moved = people.accept(titles.pass_on(entered).withColumns(one_further))
-            entries = people.pass_on(moved)
+        in_reach = F.col("distance") < self._max_hops
+        with people.all_seats.pinned(), titles.all_seats.pinned():
+            entries = stack(people.across(fresh), people.pass_on(moved))
+            while (entered := titles.accept(entries.where(in_reach))).count:
+                moved = people.accept(titles.pass_on(entered).withColumns(one_further))
+                entries = people.pass_on(moved)
         titles.save()
         people.save()
 

@@ -17,7 +17,7 @@ from castgraph.operators.homes import Homes
 from castgraph.operators.joins import BLOCK_SIZE, BROADCAST_ROWS_SETTING
 from castgraph.operators.packets import pack, unpack
 from castgraph.sources.tables import SCHEMAS
-from castgraph.streaming.graph import FirstCollaborations
+from castgraph.streaming.graph import Distances, FirstCollaborations
 from castgraph.workspace import stage
 from tests.running import staged_counts
 from tests.samples import START, frame
@@ -164,3 +164,12 @@ def test_ordinary_casts_are_paired_up_without_a_join(meter):
     found = homes.bridges().where("src < dst").select("src", "dst")
     assert sorted(found.collect()) == sorted(crossing)
     assert meter.rows / homes.graph.size < 4.5
+
+
+def test_a_large_batch_does_not_shuffle_all_seats_for_every_link(meter, tmp_path):
+    far_off = [range(100, 200)] * 100
+    seats = seats_of(meter.spark, [[0, 1], [1, 2], [2, 3], [3, 4], *far_off])
+    job = Distances(meter.spark, str(tmp_path), origin=0, max_hops=3)
+    job.store(seats, 0)
+    assert sorted(job.result().collect()) == [(0, 0), (1, 1), (2, 2), (3, 3)]
+    assert meter.rows / seats.count() < 5
