@@ -14,7 +14,7 @@ from castgraph.learning.embeddings import embed_people
 from castgraph.operators.communities import merge_homes
 from castgraph.operators.graph import build_graph
 from castgraph.operators.homes import Homes
-from castgraph.operators.joins import BLOCK_SIZE, BROADCAST_ROWS_SETTING
+from castgraph.operators.joins import BLOCK_SIZE, BROADCAST_ROWS_SETTING, JoinSide
 from castgraph.operators.packets import pack, unpack
 from castgraph.sources.tables import SCHEMAS
 from castgraph.streaming.graph import Distances, FirstCollaborations
@@ -173,3 +173,9 @@ def test_a_large_batch_does_not_shuffle_all_seats_for_every_link(meter, tmp_path
     job.store(seats, 0)
     assert sorted(job.result().collect()) == [(0, 0), (1, 1), (2, 2), (3, 3)]
     assert meter.rows / seats.count() < 5
+
+
+def test_hot_keys_are_found_without_shuffling_every_key(meter):
+    rows = meter.spark.range(32_000).selectExpr("if(id < 5000, -1, id) AS key")
+    assert JoinSide(rows, "key").hot_keys.rows.collect() == [(-1, 3)]
+    assert meter.rows < 1000
