@@ -1,12 +1,16 @@
 """Matching typed names and titles: exactly, regardless of spelling, or up to one typo."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from castgraph.functions.text import folded, single_spaced, without_character
-from castgraph.operators.joins import shuffle_partitions
+from castgraph.operators.frames import stack
+from castgraph.operators.joins import BUCKETS_PER_TASK, JoinSide, shuffle_partitions
 from castgraph.workspace import stage
 
+# Bits for the tables that a text comes from.
+_LEFT, _RIGHT = 1, 2
+
 
 def name_directory(people: DataFrame) -> DataFrame:
     """Per exact ``person_name``, the smallest ``person_id`` and the number of ``matches``.
@@ -37,18 +41,27 @@ def title_spelling_variants(appearances: DataFrame) -> DataFrame:
 def within_one_edit(left: DataFrame, right: DataFrame) -> DataFrame:
     """All pairs of a text from each one-column table at most one edit apart, with their ``edits``.
 
-    Two such texts become equal when at most one character is taken from each, so an equi-join on
-    those shortened forms finds every pair without comparing unrelated texts.
+    Two such texts become equal when at most one character is taken from each, so grouping those
+    shortened forms finds every pair without comparing unrelated texts. The edit leaves one half of
+    both untouched. So a text is shuffled by its halves, and its many forms are made where it
+    arrives. Only where very many texts share a half are the forms themselves shuffled.
     """
     (one,), (other,) = left.columns, right.columns
-    # Spark underestimates exploded rows, and without the hint might broadcast them.
-    right_forms = _shortened_forms(right, other).drop("place").hint("merge")
+    tasks = shuffle_partitions(left.sparkSession)
+    sides = stack(
+        left.toDF("text").withColumn("sides", F.lit(_LEFT)),
+        right.toDF("text").withColumn("sides", F.lit(_RIGHT)),
+    )
+    texts = stage(sides.dropna().groupBy("text").agg(F.bit_or("sides").alias("sides"))).rows
+    equal = texts.where(F.col("sides") == _LEFT | _RIGHT).selectExpr("text one", "text other")
+    halves = _by_halves(texts, tasks * BUCKETS_PER_TASK)
+    hot = F.broadcast(JoinSide(halves, "bucket").hot_keys.rows)
+    ordinary = halves.join(hot, "bucket", "anti").repartition(tasks, "bucket")
+    crowded = halves.join(hot, "bucket", "semi").repartition(tasks)
     return (
-        _shortened_forms(left, one)
-        .join(right_forms, "form")
-        # Equal texts share every form, and one of those is enough.
-        .where((F.col(one) != F.col(other)) | (F.col("place") == 0))
-        .select(one, other, F.levenshtein(one, other, threshold=1).alias("edits"))
+        stack(equal, _sharing_a_form(ordinary), _sharing_a_form(crowded))
+        .toDF(one, other)
+        .withColumn("edits", F.levenshtein(one, other, threshold=1))
         .where("edits >= 0")
         .distinct()
     )
@@ -78,8 +91,36 @@ def suggest_names(asked: DataFrame, people: DataFrame) -> DataFrame:
     return suggested.select("asked_name", "closest.person_id", "closest.edits")
 
 
-def _shortened_forms(texts: DataFrame, column: str) -> DataFrame:
-    distinct = texts.distinct().repartition(shuffle_partitions(texts.sparkSession))
-    places = distinct.withColumn("place", F.explode(F.sequence(F.lit(0), F.length(column))))
-    form = F.xxhash64(without_character(F.col(column), F.col("place")))
-    return places.withColumn("form", form)
+def _by_halves(texts: DataFrame, buckets: int) -> DataFrame:
+    """Each text four times: to be ``cut`` by 0 or 1, in the ``bucket`` of its ``front`` or back."""
+    ways = texts.withColumn("cut", F.explode(F.lit([0, 1])))
+    ways = ways.withColumn("front", F.explode(F.lit([True, False])))
+    size = F.length("text") - F.col("cut")
+    front, back = F.left("text", _middle()), F.right("text", size - _middle())
+    half = F.when(F.col("front"), front).otherwise(back)
+    return ways.withColumn("bucket", F.pmod(F.xxhash64("front", size, half), F.lit(buckets)))
+
+
+def _middle() -> Column:
+    return F.expr("int((length(text) - cut) div 2)")
+
+
+def _sharing_a_form(halves: DataFrame) -> DataFrame:
+    """A left text and another right one that are equal once cut outside the half they share."""
+    first = F.when(F.col("front"), _middle() + 1).otherwise(1) * F.col("cut")
+    last = F.when(F.col("front"), F.length("text")).otherwise(_middle()) * F.col("cut")
+    places = halves.withColumn("place", F.explode(F.when(first <= last, F.sequence(first, last))))
+    forms = places.withColumn("form", F.xxhash64(without_character(F.col("text"), F.col("place"))))
+    texts = (
+        F.collect_set(F.when(F.col("sides").bitwiseAND(side) != 0, F.col("text"))).alias(name)
+        for side, name in ((_LEFT, "lefts"), (_RIGHT, "rights"))
+    )
+    return (
+        forms.withColumn("sharers", F.count("*").over(Window.partitionBy("form", "bucket")))
+        .where("sharers > 1")
+        .groupBy("form", "bucket")
+        .agg(*texts)
+        .withColumn("one", F.explode("lefts"))
+        .select("one", F.explode("rights").alias("other"))
+        .where("one != other")
+    )

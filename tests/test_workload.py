@@ -15,10 +15,12 @@ from castgraph.operators.communities import merge_homes
 from castgraph.operators.graph import build_graph
 from castgraph.operators.homes import Homes
 from castgraph.operators.joins import BLOCK_SIZE, BROADCAST_ROWS_SETTING, JoinSide
+from castgraph.operators.names import within_one_edit
 from castgraph.operators.packets import pack, unpack
 from castgraph.sources.tables import SCHEMAS
 from castgraph.streaming.graph import Distances, FirstCollaborations
 from castgraph.workspace import stage
+from tests.brute_force import edit_distance
 from tests.running import staged_counts
 from tests.samples import START, frame
 
@@ -179,3 +181,16 @@ def test_hot_keys_are_found_without_shuffling_every_key(meter):
     rows = meter.spark.range(32_000).selectExpr("if(id < 5000, -1, id) AS key")
     assert JoinSide(rows, "key").hot_keys.rows.collect() == [(-1, 3)]
     assert meter.rows < 1000
+
+
+def test_near_names_are_found_without_shuffling_every_shortened_form(meter):
+    chance = random.Random(17)
+    names = ["".join(chance.choices("abcdefgh", k=24)) for _ in range(120)]
+    names += [name[:at] + name[at + 1 :] for at, name in enumerate(names[:24])]
+    names += [name[:at] + "z" + name[at + 1 :] for at, name in enumerate(names[:24])]
+    names += [f"ab{number}" for number in range(10, 100)]
+    table = frame(meter.spark, [(name,) for name in names], "name STRING")
+    found = stage(within_one_edit(table, table.toDF("other"))).rows.collect()
+    alike = ((a, b) for a in names for b in names if a[0] == b[0] or a[-1] == b[-1])
+    assert sorted(found) == sorted((a, b, n) for a, b in alike if (n := edit_distance(a, b)) <= 1)
+    assert meter.rows / len(names) < 24
