@@ -10,8 +10,7 @@ from pyspark.sql import functions as F
 
 from castgraph.operators.frames import stack
 from castgraph.operators.graph import CastGraph
-from castgraph.operators.joins import broadcast_if_small
-from castgraph.operators.lanes import distances_from_each
+from castgraph.operators.lanes import assign_lanes, search_lanes, unpack_lanes
 from castgraph.operators.traversal import hops_from
 from castgraph.workspace import Stage, stage
 
@@ -23,43 +22,57 @@ _CENTRAL_PROBES = 8
 
 def diameter_bounds(graph: CastGraph, origin: int, slack: int = 2) -> DataFrame:
     """One row: the size of the origin's network, and bounds on its diameter ``slack`` apart."""
-    reached = hops_from(graph, origin, max_hops=None)
-    distances = stage(reached.withColumn("source_id", F.lit(origin))).rows
-    summary = distances.agg(
-        F.count("*").alias("people"), F.max("distance").alias("origin_eccentricity")
-    )
-    bounds = _eccentricity_bounds(distances)
-    lower = bounds.metrics["highest_floor"]
-    upper = 2 * lower
-    while upper - lower > slack:
-        distances = distances_from_each(graph, _probes(bounds.rows, lower), max_hops=None)
-        bounds = _eccentricity_bounds(distances, bounds.rows)
+    linked = graph.linked()
+    with linked.pinned():
+        reached = hops_from(linked, origin, max_hops=None)
+        summary = reached.agg(
+            F.count("*").alias("people"), F.max("distance").alias("origin_eccentricity")
+        )
+        bounds = _eccentricity_bounds(reached.withColumn("lanes", F.lit(1).cast("bigint")))
         lower = bounds.metrics["highest_floor"]
-        upper = min(upper, _upper_bound(distances, bounds.rows, lower))
+        upper = 2 * lower
+        while upper - lower > slack:
+            sources = _probes(bounds.rows, lower).select("person_id").distinct()
+            reached = search_lanes(linked, assign_lanes(sources, ["person_id"]).rows, max_hops=None)
+            bounds = _eccentricity_bounds(reached, bounds.rows)
+            lower = bounds.metrics["highest_floor"]
+            upper = min(upper, _upper_bound(reached, bounds.rows, lower))
     return summary.withColumns({"lower_bound": F.lit(lower), "upper_bound": F.lit(upper)})
 
 
-def _eccentricity_bounds(distances: DataFrame, *earlier: DataFrame) -> Stage:
-    """Everyone's ``floor`` and ``ceiling`` from some searches and any earlier bounds."""
-    farthest = stage(distances.groupBy("source_id").agg(F.max("distance").alias("eccentricity")))
-    distance, eccentricity = F.col("distance"), F.col("eccentricity")
-    implied = distances.join(broadcast_if_small(farthest.rows, farthest.count), "source_id").select(
+def _eccentricity_bounds(reached: DataFrame, *earlier: DataFrame) -> Stage:
+    """Everyone's ``floor`` and ``ceiling`` from one batch of searches and any earlier bounds.
+
+    Searches of equal eccentricity imply the same bounds, so a word of lanes is tested against one
+    mask per eccentricity, and is never unpacked into a row per search.
+    """
+    masks = _largest_per_lane(reached, "distance").groupBy("distance")
+    masks = masks.agg(F.expr("bit_or(shiftleft(1L, lane))")).collect()
+    eccentricities = F.array(
+        *(F.when(F.col("lanes").bitwiseAND(mask) != 0, farthest) for farthest, mask in masks)
+    )
+    distance = F.col("distance")
+    implied = reached.select(
         "person_id",
-        F.greatest(distance, eccentricity - distance).alias("floor"),
-        (eccentricity + distance).alias("ceiling"),
+        F.greatest(distance, F.array_max(eccentricities) - distance).alias("floor"),
+        (F.array_min(eccentricities) + distance).alias("ceiling"),
     )
     per_person = stack(implied, *earlier).groupBy("person_id")
     tightest = per_person.agg(F.max("floor").alias("floor"), F.min("ceiling").alias("ceiling"))
     return stage(tightest, highest_floor=F.max("floor"))
 
 
-def _upper_bound(distances: DataFrame, bounds: DataFrame, lower: int) -> int:
+def _upper_bound(reached: DataFrame, bounds: DataFrame, lower: int) -> int:
     """People farther apart than ``lower`` both have a higher ceiling, and meet at any source."""
-    suspects = distances.join(bounds.where(F.col("ceiling") > lower), "person_id")
-    per_source = suspects.groupBy("source_id").agg(
-        F.least(F.max("distance") * 2, F.max("ceiling")).alias("bound")
-    )
-    return max(lower, per_source.agg(F.min("bound")).first()[0] or 0)
+    suspects = reached.join(bounds.where(F.col("ceiling") > lower), "person_id")
+    per_source = _largest_per_lane(suspects, "distance", "ceiling")
+    bound = F.least(F.col("distance") * 2, "ceiling")
+    return max(lower, per_source.agg(F.min(bound)).first()[0] or 0)
+
+
+def _largest_per_lane(reached: DataFrame, *figures: str) -> DataFrame:
+    words = reached.groupBy(*figures).agg(F.bit_or("lanes").alias("lanes"))
+    return unpack_lanes(words).groupBy("lane").agg(*(F.max(name).alias(name) for name in figures))
 
 
 def _probes(bounds: DataFrame, lower: int) -> DataFrame:

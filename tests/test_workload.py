@@ -12,6 +12,7 @@ from pyspark.sql import DataFrameWriter
 from castgraph.jobs import editions
 from castgraph.learning.embeddings import embed_people
 from castgraph.operators.communities import merge_homes
+from castgraph.operators.diameter import diameter_bounds
 from castgraph.operators.graph import build_graph
 from castgraph.operators.homes import Homes
 from castgraph.operators.joins import BLOCK_SIZE, BROADCAST_ROWS_SETTING, JoinSide
@@ -194,3 +195,14 @@ def test_near_names_are_found_without_shuffling_every_shortened_form(meter):
     alike = ((a, b) for a in names for b in names if a[0] == b[0] or a[-1] == b[-1])
     assert sorted(found) == sorted((a, b, n) for a, b in alike if (n := edit_distance(a, b)) <= 1)
     assert meter.rows / len(names) < 24
+
+
+def test_diameter_bounds_need_no_row_per_person_and_search(meter):
+    graph = meter.graph([range(2000), [0, -1], [-1, -2], [1, -3]])
+    with mock.patch.object(type(graph.rows), "first", autospec=True) as first:
+        first.side_effect = lambda rows: (
+            stage(rows.toDF("bound")).rows if rows.sparkSession is meter.spark else rows
+        ).head()
+        (found,) = diameter_bounds(graph, origin=-2, slack=0).collect()
+    assert found == (2003, 4, 4, 4)
+    assert meter.rows / graph.size < 32
