@@ -5,11 +5,15 @@ from pyspark.sql import functions as F
 
 from castgraph.defaults import MAX_HOPS
 from castgraph.operators.components import label_components
-from castgraph.operators.frames import both_ways, ordered_pair, stack
+from castgraph.operators.frames import both_ways, stack
 from castgraph.operators.graph import CastGraph
+from castgraph.operators.joins import broadcast_if_small
 from castgraph.operators.traversal import hops_from
 from castgraph.workspace import stage
 
+# What the origin's own titles hang under.
+_NO_TITLE = -1
+
 
 def title_distances(graph: CastGraph, origin: int, max_hops: int = MAX_HOPS) -> DataFrame:
     """Each title's smallest distance, and the smallest id in its cast with that distance."""
@@ -36,24 +40,44 @@ def shortest_chains(graph: CastGraph, origin: int, max_hops: int = MAX_HOPS) ->
 def cut_people(graph: CastGraph, origin: int) -> DataFrame:
     """The people on every chain from the origin to someone else, and how many ``dependents``.
 
-    A link outside the search tree closes a loop, and tree links on common loops form a *block*
-    that no single person can cut (Tarjan and Vishkin, 1985). Everyone beneath the topmost links
-    of a block depends on the person from whom those links hang.
+    The search tree is one of titles: each hangs from its nearest member, under the title through
+    which that person was reached. Any other membership closes a loop, and titles on common loops
+    form a *block* that no single person can cut (Tarjan and Vishkin, 1985). Everyone beneath the
+    topmost titles of a block depends on the person from whom those titles hang.
     """
-    tree = stage(_search_tree(graph, origin, hops_from(graph, origin, max_hops=None))).rows
-    steps = tree.select("person_id", "parent", F.array("person_id").alias("chain"))
-    chains = _trace_to_origin(steps, origin, ["chain"]).drop("parent")
-
-    # A person stands for the tree link to their parent.
-    blocks = label_components(_links_on_one_loop(graph, chains)).toDF("person_id", "block")
-    placed = tree.join(blocks, "person_id", "left")
-    placed = stage(placed.withColumn("block", F.coalesce("block", "person_id"))).rows
+    linked = graph.linked()
+    with linked.pinned():
+        entries = stage(_title_entries(linked, hops_from(linked, origin, max_hops=None))).rows
+        first = F.min_by("title_id", F.struct("distance", "title_id")).alias("parent")
+        reached = stage(linked.casts_of(entries.drop("nearest_id")).groupBy("person_id").agg(first))
+        seats = linked.titles_of(reached.rows, reached.count).where("title_id != parent")
+        nearest = broadcast_if_small(entries.drop("distance"), graph.title_count)
+        closing = seats.join(nearest, "title_id").where("person_id != nearest_id")
+        loops = stage(closing.select("title_id", "parent").toDF("a", "b")).rows
+    above = broadcast_if_small(reached.rows.toDF("nearest_id", "parent"), reached.count)
+    steps = entries.join(above, "nearest_id").select(
+        "title_id",
+        F.when(F.col("distance") > 0, F.col("parent")).otherwise(_NO_TITLE).alias("parent"),
+        F.array("title_id").alias("titles"),
+        F.array("nearest_id").alias("chain"),
+    )
+    chains = _trace_to_origin(steps, _NO_TITLE, ["titles", "chain"], "title_id")
+
+    blocks = label_components(_titles_on_one_loop(loops, chains)).toDF("title_id", "block")
+    placed = entries.join(blocks, "title_id", "left")
+    placed = stage(placed.withColumn("block", F.coalesce("block", "title_id"))).rows
     tops = stage(placed.groupBy("block").agg(F.min("distance").alias("distance"))).rows
-    hanging = placed.where(F.col("parent") != origin).join(tops, ["block", "distance"], "semi")
-    beneath = chains.select(F.explode("chain").alias("person_id")).groupBy("person_id").count()
+    hanging = placed.where("distance > 0").join(tops, ["block", "distance"], "semi")
+    newcomers = reached.rows.groupBy(F.col("parent").alias("title_id")).count()
+    beneath = (
+        chains.join(newcomers, "title_id")
+        .select(F.explode("titles").alias("title_id"), "count")
+        .groupBy("title_id")
+        .agg(F.sum("count").alias("count"))
+    )
     return (
-        hanging.join(beneath, "person_id")
-        .groupBy(F.col("parent").alias("person_id"))
+        hanging.join(beneath, "title_id")
+        .groupBy(F.col("nearest_id").alias("person_id"))
         .agg(F.sum("count").alias("dependents"))
     )
 
@@ -72,13 +96,15 @@ def _search_tree(graph: CastGraph, origin: int, reached: DataFrame) -> DataFrame
     return casts.groupBy("person_id").agg(F.min(step).alias("step")).select("person_id", "step.*")
 
 
-def _trace_to_origin(steps: DataFrame, origin: int, arrays: list[str]) -> DataFrame:
+def _trace_to_origin(
+    steps: DataFrame, origin: int, arrays: list[str], node: str = "person_id"
+) -> DataFrame:
     """Prepend the ``arrays`` of each row's ``parent``, doubling, until that is the origin."""
     unfinished = F.col("parent") != origin
     state = stage(steps, unfinished=F.count_if(unfinished))
     while state.metrics["unfinished"]:
         above = state.rows.select(
-            F.col("person_id").alias("parent"), F.struct("parent", *arrays).alias("above")
+            F.col(node).alias("parent"), F.struct("parent", *arrays).alias("above")
         )
         longer = {name: F.concat(f"above.{name}", name) for name in arrays}
         extended = (
@@ -93,23 +119,16 @@ def _trace_to_origin(steps: DataFrame, origin: int, arrays: list[str]) -> DataFr
     return state.rows
 
 
-def _links_on_one_loop(graph: CastGraph, chains: DataFrame) -> DataFrame:
-    """Pairs ``(a, b)`` of people whose tree links lie on a common loop."""
-    # Linking a cast to two of its members holds it together against any one loss, as all pairs do.
-    posts = graph.rows.groupBy("title_id").agg(
-        F.array(F.min("person_id"), F.max("person_id")).alias("posts")
+def _titles_on_one_loop(loops: DataFrame, chains: DataFrame) -> DataFrame:
+    """The titles ``(a, b)`` at which loops close, and each with those above it on such a loop."""
+    people = chains.select("title_id", "chain")
+    forks = (
+        loops.join(people.toDF("a", "chain_a"), "a")
+        .join(people.toDF("b", "chain_b"), "b")
+        .select("a", "b", F.size(F.array_intersect("chain_a", "chain_b")).alias("fork"))
     )
-    spokes = graph.casts_of(posts).withColumn("post", F.explode("posts"))
-    fork = F.size(F.array_intersect("chain_a", "chain_b"))
-    closing = stage(
-        spokes.select(*ordered_pair("person_id", "post"))
-        .distinct()
-        .join(chains.toDF("person_a", "chain_a"), "person_a")
-        .join(chains.toDF("person_b", "chain_b"), "person_b")
-        .where(fork < F.least(F.size("chain_a"), F.size("chain_b")))
-        .select("person_a", "person_b", fork.alias("fork"))
-    ).rows
-    highest_fork = both_ways(closing).groupBy("src").agg(F.min("fork")).toDF("person_id", "fork")
-    below_fork = F.slice("chain", F.col("fork") + 1, F.size("chain"))
-    climbing = chains.join(highest_fork, "person_id").select("person_id", F.explode(below_fork))
-    return stack(closing.drop("fork").toDF("a", "b"), climbing.toDF("a", "b"))
+    highest = both_ways(forks, "a", "b").groupBy("src").agg(F.min("fork")).toDF("title_id", "fork")
+    # A loop takes in every title below the last person whom both chains have in common.
+    below_fork = F.slice("titles", F.col("fork"), F.size("titles"))
+    climbing = chains.join(highest, "title_id").select("title_id", F.explode(below_fork))
+    return stack(loops, climbing.toDF("a", "b"))

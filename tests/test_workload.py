@@ -11,6 +11,7 @@ from pyspark.sql import DataFrameWriter
 
 from castgraph.jobs import editions
 from castgraph.learning.embeddings import embed_people
+from castgraph.operators.chains import cut_people
 from castgraph.operators.communities import merge_homes
 from castgraph.operators.diameter import diameter_bounds
 from castgraph.operators.graph import build_graph
@@ -206,3 +207,25 @@ def test_diameter_bounds_need_no_row_per_person_and_search(meter):
         (found,) = diameter_bounds(graph, origin=-2, slack=0).collect()
     assert found == (2003, 4, 4, 4)
     assert meter.rows / graph.size < 32
+
+
+def test_cut_people_are_found_on_a_tree_of_titles(spark):
+    chance = random.Random(21)
+    casts = [chance.sample(range(70), chance.randint(2, 3)) for _ in range(45)]
+    casts += [[casts[0][0], *range(100, 400)], [399, 400]]
+    origin = casts[0][1]
+
+    def reached(without=None):
+        known, size = {origin}, 0
+        while size < len(known):
+            size = len(known)
+            known = known.union(*(cast for cast in casts if known & set(cast))) - {without}
+        return len(known)
+
+    people = set().union(*casts) - {origin}
+    lost = {person: reached() - reached(person) - 1 for person in people}
+    graph = graph_of(spark, casts)
+    with staged_counts() as counts:
+        found = dict(cut_people(graph, origin).collect())
+    assert found == {person: dependents for person, dependents in lost.items() if dependents > 0}
+    assert sum(counts) / graph.size < 4
