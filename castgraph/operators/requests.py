@@ -18,6 +18,8 @@ from castgraph.operators.two_sided import meet_in_the_middle
 from castgraph.workspace import stage
 
 _PAIR = ["person_a", "person_b"]
+# For someone in a smaller share of the pairs, searching from both ends is the cheaper way.
+_POPULAR_SHARE = 0.002
 
 
 def asked_names(requests: DataFrame) -> DataFrame:
@@ -44,15 +46,17 @@ def pair_distances(graph: CastGraph, pairs: DataFrame, max_hops: int = MAX_HOPS)
     Most questions are about a few people. One search from each of those answers all of theirs,
     and the remaining pairs search from both ends.
     """
-    asked = stage(pairs.distinct()).rows
-    same_person = asked.where("person_a = person_b").withColumn("distance", F.lit(0))
-    pairs = asked.where("person_a != person_b")
+    asked = stage(pairs.distinct())
+    same_person = asked.rows.where("person_a = person_b").withColumn("distance", F.lit(0))
+    pairs = asked.rows.where("person_a != person_b")
     ends = both_ways(pairs)
-    most_asked = ends.groupBy("src").count().orderBy(F.desc("count"), "src").limit(LANES_PER_BATCH)
+    often = ends.groupBy("src").count().where(F.col("count") >= asked.count * _POPULAR_SHARE)
+    most_asked = often.orderBy(F.desc("count"), "src").limit(LANES_PER_BATCH)
     lanes = assign_lanes(most_asked.select("src"), ["src"])
     popular = broadcast_if_small(lanes.rows, lanes.count)
 
-    reached = search_lanes(graph, lanes.rows.withColumnRenamed("src", "person_id"), max_hops)
+    seeds = lanes.rows.withColumnRenamed("src", "person_id")
+    reached = search_lanes(graph.linked(), seeds, max_hops)
     from_popular = (
         ends.join(popular, "src")
         .join(reached.withColumnRenamed("person_id", "dst"), ["dst", "batch"])

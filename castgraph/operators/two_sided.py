@@ -20,13 +20,16 @@ def meet_in_the_middle(graph: CastGraph, pairs: DataFrame, max_hops: int) -> Dat
     """The ``distance`` of each distinct pair ``person_a`` < ``person_b`` within ``max_hops``."""
     linked = graph.linked()
     careers = stage(linked.rows.groupBy("person_id").agg(F.count("*").alias("career")))
-    weighed = stage(linked.titles_of(careers.rows, careers.count).drop("year"))
-    seats = Memberships(weighed.rows, weighed.count, graph.title_count)
     ends = F.posexplode(F.array(*_PAIR)).alias("end", "person_id")
     start = pairs.select(*_PAIR, ends).join(careers.rows, "person_id")
     columns = ["end", "0 AS depth", "person_id AS node", "career AS cost", "false AS met"]
     levels = [stage(start.selectExpr(*_PAIR, *columns))]
     fronts = [_advance_fronts(levels[0].rows)]
+    # No chain passes through someone with a single title, so they matter only as its end.
+    lone_ends = levels[0].rows.where("cost = 1").selectExpr("node AS person_id", "cost AS career")
+    walkers = stack(careers.rows.where("career > 1"), lone_ends.distinct())
+    weighed = stage(linked.titles_of(walkers, careers.count).drop("year"))
+    seats = Memberships(weighed.rows, weighed.count, graph.title_count)
     with seats.pinned():
         while fronts[-1].metrics["open"] and len(levels) <= 2 * max_hops:
             level = _half_step(seats, levels, fronts[-1])

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrameWriter
 
 from castgraph.jobs import editions
 from castgraph.learning.embeddings import embed_people
+from castgraph.operators import requests
 from castgraph.operators.chains import cut_people
 from castgraph.operators.communities import merge_homes
 from castgraph.operators.diameter import diameter_bounds
@@ -229,3 +230,20 @@ def test_cut_people_are_found_on_a_tree_of_titles(spark):
         found = dict(cut_people(graph, origin).collect())
     assert found == {person: dependents for person, dependents in lost.items() if dependents > 0}
     assert sum(counts) / graph.size < 4
+
+
+def test_people_who_are_seldom_asked_for_get_no_search_of_the_whole_graph(spark, monkeypatch):
+    session, sources, search = spark.newSession(), [], requests.search_lanes
+
+    def noting(graph, seeds, max_hops):
+        if graph.spark is session:
+            sources.extend(row.person_id for row in seeds.collect())
+        return search(graph, seeds, max_hops)
+
+    monkeypatch.setattr(requests, "search_lanes", noting)
+    graph = graph_of(session, [range(2000), [1, 2000], [2, 2001]])
+    expected = [(0, other, 1) for other in range(1, 2000)] + [(5, 6, 1), (7, 2000, 2)]
+    pairs = [row[:2] for row in expected] + [(2000, 2001)]
+    asked = frame(session, pairs, "person_a BIGINT, person_b BIGINT")
+    assert sorted(requests.pair_distances(graph, asked, max_hops=2).collect()) == expected
+    assert sources == [0]
